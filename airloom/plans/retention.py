@@ -1,0 +1,18 @@
+"""Keep the run logs short."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from airloom.sources.run_log import ENTRIES_KEPT, recent_entries
+from airloom.storage.table import Table
+
+
+def trim_log(log: DataFrame, path: str, entries_kept: int = ENTRIES_KEPT) -> Table:
+    """Replace the JSON table at ``path`` with each collector's newest entries of ``log``."""
+    kept = recent_entries(log, entries_kept).select(
+        "entry_id", "collector_id", "recency", "ts", "stage", "status", "detail"
+    )
+    table = Table(log.sparkSession, path, kept.schema, ["entry_id"], file_format="json")
+    table.replace(kept)
+    return table
