@@ -1,7 +1,7 @@
 """History features that go by the clock, so that missed or extra runs shift nothing.
 
-Each is an as-of or range lookup. Joining a city to itself would cost the square of its rows, so
-the values are instead copied to the times at which they matter and scanned once, in order.
+Each is an as-of or range lookup. Joining a city to itself, or sliding a frame over it, would cost
+the square of its rows per hour. Here every row is scanned a fixed number of times, in order.
 """
 
 from __future__ import annotations
@@ -23,29 +23,19 @@ KNOWN_VALUES = ("aqi", "temp_c", "windspeed_kmh")
 
 def clock_lag_features(readings: DataFrame) -> DataFrame:
     """The index as it was 1, 3, 6 and 24 hours before each reading, or up to an hour earlier."""
-    at, shift = F.col("at"), F.col("shift")
-
-    def timeline(rows: DataFrame) -> DataFrame:
-        copies = rows.withColumn("shift", F.explode(F.lit([0, *LAG_HOURS])))
-        return copies.where((shift == 0) | F.col("aqi").isNotNull()).select(
-            "city",
-            (F.unix_micros("ts") + shift.cast("long") * MICROS_PER_HOUR).alias("at"),
-            (shift == 0).alias("asks"),
-            "shift",
-            "aqi",
-        )
-
-    order = KeyOrder.sampled_from(timeline(readings), ["city"], ["at", "asks"])
-    last_seen = {
-        f"aqi_{hours}h_ago": Running.max(F.when(shift == hours, F.struct("at", "aqi")))
-        for hours in LAG_HOURS
-    }
-    oldest = at - LAG_TOLERANCE_HOURS * MICROS_PER_HOUR
-    lags = {name: F.when(F.col(name)["at"] >= oldest, F.col(name)["aqi"]) for name in last_seen}
-    return (
-        order.running(timeline(current_readings(readings)), **last_seen)
-        .where("asks")
-        .select("city", F.timestamp_micros(at).alias("ts"), *named(lags))
+    at = F.unix_micros("ts")
+    distances = {f"aqi_{hours}h_ago": hours * MICROS_PER_HOUR for hours in LAG_HOURS}
+    # A reading makes work both at its own time and at those at which it is looked up.
+    busy_times = F.explode(F.array(at, *[at + distance for distance in distances.values()]))
+    order = KeyOrder.sampled_from(readings.select("city", busy_times.alias("at")), ["city"], ["at"])
+
+    def if_recent(name: str) -> Column:
+        oldest = F.col("at") - distances[name] - LAG_TOLERANCE_HOURS * MICROS_PER_HOUR
+        return F.when(F.col(name)["at"] >= oldest, F.col(name)["aqi"]).alias(name)
+
+    timeline = current_readings(readings).select("city", at.alias("at"), "aqi")
+    return order.as_of(timeline, "aqi", **distances).select(
+        "city", F.timestamp_micros("at").alias("ts"), *map(if_recent, distances)
     )
 
 

@@ -8,28 +8,33 @@ that go by the clock.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airloom.functions.numeric import array_mean, array_variance, rounded
+from airloom.functions.numeric import rounded
 from airloom.operators.frames import named
 from airloom.operators.ordered import KeyOrder
 from airloom.operators.ranking import newest
 from airloom.sources.tables import READING_ORDER, clean_readings
 
 HISTORY_ROWS = 48
-HISTORY = "aqi_history"
 LAGS = (1, 3, 6, 24)
 LAG_NAMES = tuple(f"aqi_lag_{steps}h" for steps in LAGS)
 
+_HISTORY_LENGTH = "_history_length"
 
-def with_history(
-    rows: DataFrame, order: Sequence[str] = READING_ORDER, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Add each row's history as an array, oldest first. One window serves all features."""
-    cities = KeyOrder.sampled_from(rows if sample_from is None else sample_from, ["city"], order)
-    return cities.preceding(rows, "aqi", HISTORY_ROWS, HISTORY)
+
+def city_order(rows: DataFrame, order: Sequence[str] = READING_ORDER) -> KeyOrder:
+    """The order within each city, cutting up the cities that are hot in ``rows``."""
+    return KeyOrder.sampled_from(rows, ["city"], order)
+
+
+def with_history(rows: DataFrame, cities: KeyOrder | None = None) -> DataFrame:
+    """Add the working columns that the feature columns below read. One window serves them all."""
+    return (cities or city_order(rows)).looking_back(rows, "aqi", HISTORY_ROWS, _history)
 
 
 def lead_in(rows: DataFrame, order: Sequence[str], since: Column) -> DataFrame:
@@ -45,14 +50,15 @@ def lag_columns() -> dict[str, Column]:
 
 def rolling_columns() -> dict[str, Column]:
     """Mean, spread and peak of the last values, each null until there are enough of them."""
+    mean_of_3 = _mean(_last(3))
     statistics = {
-        "aqi_rolling_3h_mean": array_mean(_last(3)),
-        "aqi_rolling_3h_std": F.sqrt(array_variance(_last(3))),
-        "aqi_rolling_6h_mean": array_mean(_last(6)),
-        "aqi_rolling_24h_mean": array_mean(_last(24)),
-        "aqi_rolling_24h_max": F.array_max(_last(24)),
+        "aqi_rolling_3h_mean": (3, mean_of_3),
+        "aqi_rolling_3h_std": (3, F.sqrt(_mean([(value - mean_of_3) ** 2 for value in _last(3)]))),
+        "aqi_rolling_6h_mean": (6, _mean(_last(6))),
+        "aqi_rolling_24h_mean": (24, _mean(_last(24))),
+        "aqi_rolling_24h_max": (24, F.greatest(*_last(24))),
     }
-    return {name: rounded(value, 2) for name, value in statistics.items()}
+    return {name: _given(count, rounded(value, 2)) for name, (count, value) in statistics.items()}
 
 
 def change_columns() -> dict[str, Column]:
@@ -100,12 +106,37 @@ def recent_history(readings: DataFrame) -> DataFrame:
     return recent.select("reading_id", "city", "recency", "ts", "aqi")
 
 
+def _history(city: WindowSpec) -> dict[str, Column]:
+    """The previous index values, and how many values the 48 previous rows hold.
+
+    A sliding frame would be aggregated anew for every row. Lags and growing frames cost one step
+    each, and Spark drops the lags that no feature reads.
+    """
+
+    def values_up_to(offset: int) -> Column:
+        return F.count("aqi").over(city.rowsBetween(Window.unboundedPreceding, offset))
+
+    lags = {
+        f"_back_{steps}": F.expr(f"lag(aqi, {steps}) IGNORE NULLS").over(city)
+        for steps in range(1, max(LAGS) + 1)
+    }
+    return {_HISTORY_LENGTH: values_up_to(-1) - values_up_to(-1 - HISTORY_ROWS), **lags}
+
+
+def _given(count: int, value: Column) -> Column:
+    return F.when(F.col(_HISTORY_LENGTH) >= count, value)
+
+
 def _back(steps: int) -> Column:
-    return F.try_element_at(HISTORY, F.lit(-steps))
+    return _given(steps, F.col(f"_back_{steps}"))
+
+
+def _last(count: int) -> list[Column]:
+    return [F.col(f"_back_{steps}") for steps in range(count, 0, -1)]
 
 
-def _last(count: int) -> Column:
-    return F.when(F.array_size(HISTORY) >= count, F.slice(HISTORY, -count, count))
+def _mean(values: Sequence[Column]) -> Column:
+    return reduce(add, values) / len(values)
 
 
 def _rate(later: Column, earlier: Column, steps: int) -> Column:

@@ -15,9 +15,14 @@ from airloom.features.calendar import calendar_columns
 from airloom.features.targets import target_columns
 from airloom.features.weather import Weather, diurnal_columns, measured_columns, thermal_columns
 from airloom.operators.frames import named
-from airloom.sources.tables import clean_readings, current_snapshots
+from airloom.operators.ranking import latest
+from airloom.operators.slicing import TimeSpan
+from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from airloom.sources.tables import clean_readings
 
 SOURCE_ID = "source_id"
+# All that later rows need to know of a feature row.
+PAST_ROW = record(city=STRING, timestamp=TIMESTAMP, aqi=DOUBLE, **{SOURCE_ID: LONG})
 
 # At one instant, readings come before feature rows unless told otherwise; ids break other ties.
 _TIER = "tier"
@@ -45,25 +50,24 @@ def momentary_features(snapshots: DataFrame, source_id: str) -> DataFrame:
 
 def from_own_history(snapshots: DataFrame) -> DataFrame:
     """One feature row per city and instant, with the city's earlier snapshots as its history."""
-    rows = momentary_features(current_snapshots(snapshots), "snapshot_id")
-    times = snapshots.select("city", F.col("fetched_at_utc").alias("timestamp"))
-    return _complete(history.with_history(rows, ["timestamp"], sample_from=times))
+    # Features come first, so that the lists of a snapshot are never shuffled.
+    versions = momentary_features(snapshots, "snapshot_id")
+    rows = latest(versions, catalog.KEY, [SOURCE_ID])
+    return _complete(history.with_history(rows, history.city_order(versions, ["timestamp"])))
 
 
 def on_stored_history(
     momentary: DataFrame,
+    span: TimeSpan,
     readings: DataFrame,
     earlier_rows: DataFrame,
     simultaneous_readings_count: bool = True,
 ) -> DataFrame:
     """Complete new rows with a history of readings, earlier feature rows and each other.
 
-    Of the stored rows, only those within the new rows' time span and each city's last 48 before
-    it reach the window. ``momentary`` is read several times and should be cached.
+    Of the stored rows, only those within the new rows' time ``span`` and each city's last 48
+    before it reach the window. ``momentary`` is read several times and should be cached.
     """
-    span = momentary.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp")))
-    since, until = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span.first())
-
     new = momentary.withColumns({_TIER: F.lit(0), "is_new": F.lit(True)})
     stored = (
         clean_readings(readings)
@@ -72,15 +76,11 @@ def on_stored_history(
         .select(*_TIMELINE)
         .union(earlier_rows.withColumn(_TIER, F.lit(0)).select(*_TIMELINE))
     )
-    meanwhile = stored.where(F.col("timestamp").between(since, until))
-    # A row that is computed again must not find itself in its history.
-    context = history.lead_in(stored, _ORDER, since).unionByName(
-        meanwhile.join(new, ["city", *_ORDER], "left_anti")
-    )
+    meanwhile = stored.where(F.col("timestamp").between(span.start, span.end))
+    context = history.lead_in(stored, _ORDER, span.start).union(meanwhile)
     timeline = history.with_history(
         new.unionByName(context, allowMissingColumns=True),
-        _ORDER,
-        sample_from=meanwhile.union(new.select(*_TIMELINE)),
+        history.city_order(meanwhile.union(new.select(*_TIMELINE)), _ORDER),
     )
     return _complete(timeline.where("is_new"))
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.numeric import array_variance, nonzero, rounded
+from airloom.functions.numeric import array_variance, has_no_nulls, nonzero, rounded
 from airloom.functions.thermal import heat_index, wind_chill
 from airloom.sources.snapshot_files import ABSENT_KEYS
 
@@ -113,8 +113,7 @@ def humidity_swing_columns(weather: Weather) -> dict[str, Column]:
 
 def is_usable_series(values: Column) -> Column:
     """Whether an hourly list has at least two entries and no hole; never null."""
-    usable = (F.array_size(values) >= 2) & F.forall(values, lambda value: value.isNotNull())
-    return usable.eqNullSafe(True)
+    return has_no_nulls(values) & (F.array_size(values) >= 2)
 
 
 def _range(values: Column) -> Column:
@@ -122,4 +121,4 @@ def _range(values: Column) -> Column:
 
 
 def _variance(values: Column) -> Column:
-    return rounded(array_variance(F.when(F.array_size(values) >= 2, values)), 4)
+    return F.when(F.array_size(values) >= 2, rounded(array_variance(values), 4))

@@ -1,8 +1,11 @@
-"""Strictly typed access to JSON documents through Spark's variant type.
+"""Read JSON text so that a value of the wrong type becomes null and affects nothing else.
 
-A schema-driven JSON reader cannot tell an absent key from a null one, turns numbers into text
-and lets one bad entry spoil a whole list. Here a value of the wrong JSON type becomes null and
-affects nothing else. Paths are dotted key names; the empty path is the value itself.
+``from_json`` alone lets one bad entry spoil its list, keeps half of a cut-off document and
+ignores text after the end. It is fast, though, so :func:`parse` lets it read every document that
+fits the schema, and takes only the others apart value by value, as variants.
+
+In a schema, a variant field keeps an absent key apart from a null one. A string field takes any
+value as text; to refuse other types, declare a variant and read it with :func:`text`.
 """
 
 from __future__ import annotations
@@ -17,62 +20,55 @@ from pyspark.sql.types import (
     IntegralType,
     StringType,
     StructType,
+    VariantType,
 )
 
+from airloom.functions.binding import let
 from airloom.functions.numeric import whole
+from airloom.schemas import BOOLEAN, STRING, record
+
+_END_MARK = "end_of_document"
+_STRICT = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def parse(content: Column, schema: StructType) -> Column:
+    """The object in ``content`` as ``schema``; null unless it is exactly one valid object."""
+    # Spark stops reading after the first value. Inside a frame it has to reach the end mark.
+    framed = F.concat(F.lit('{"found":['), content, F.lit(f'],"{_END_MARK}":true}}'))
+    frame = record(found=ArrayType(schema), misfit=STRING, **{_END_MARK: BOOLEAN})
+
+    def unframe(read: Column) -> Column:
+        fits = read["misfit"].isNull() & read[_END_MARK] & (F.array_size(read["found"]) == 1)
+        salvaged = let(parse_value(content), lambda value: _decode(value, "", schema))
+        return F.when(fits, read["found"][0]).otherwise(salvaged)
 
-_END_MARK = "airloom: end of document"
+    return let(F.from_json(framed, frame, _STRICT), unframe)
 
 
-def parse_document(content: Column) -> Column:
-    """Parse exactly one JSON value; null if the text is cut off, invalid or goes on after it."""
-    # Spark stops reading after the first value. Inside a list it has to reach the end mark.
+def parse_value(content: Column) -> Column:
+    """Exactly one JSON value as a variant; null if the text is invalid or goes on after it."""
     framed = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{_END_MARK}"]')))
-    return F.aggregate(
-        F.array(framed),
-        F.lit(None).cast("variant"),
-        lambda _, parsed: F.when(
+    return let(
+        framed,
+        lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
             F.try_variant_get(parsed, "$[0]", "variant"),
         ),
     )
 
 
-def member(value: Column, path: str) -> Column:
-    """The value at ``path``. It is SQL null only if a key on the way is absent."""
-    return _get(value, path, "variant") if path else value
-
-
-def is_absent(value: Column, path: str) -> Column:
-    """Whether ``path`` leads nowhere. A key that holds JSON null is not absent."""
-    return member(value, path).isNull()
-
-
-def is_object(value: Column, path: str = "") -> Column:
-    """Whether there is an object at ``path``; never null."""
-    return _get(value, path, "struct<>").isNotNull()
-
-
 def members(value: Column, path: str = "") -> Column:
-    """The object at ``path`` as a map of variants."""
+    """The object at a variant's dotted ``path`` as a map of variants."""
     return _get(value, path, "map<string,variant>")
 
 
-def entries(value: Column, path: str = "") -> Column:
-    """The list at ``path`` as an array of variants."""
-    return _get(value, path, "array<variant>")
-
-
-def entry(value: Column, path: str, position: Column) -> Column:
-    """One entry of the list at ``path``, without unpacking the others."""
-    return F.try_variant_get(
-        value, F.concat(F.lit(f"$.{path}["), position.cast("string"), F.lit("]")), "variant"
-    )
-
-
 def number(value: Column, path: str = "") -> Column:
     """The number at ``path``. Unlike a cast, this refuses ``"12"`` and ``true``."""
-    return F.to_json(member(value, path)).try_cast("double")
+    return F.to_json(_get(value, path, "variant")).try_cast("double")
 
 
 def text(value: Column, path: str = "") -> Column:
@@ -80,34 +76,27 @@ def text(value: Column, path: str = "") -> Column:
     return _get(value, path, "binary").cast("string")
 
 
-def decode(value: Column, path: str, data_type: DataType) -> Column:
+def _decode(value: Column, path: str, data_type: DataType) -> Column:
     """The value at ``path`` as ``data_type``, with null for each part that does not fit."""
     match data_type:
         case StructType():
-            return F.when(is_object(value, path), decode_fields(value, path, data_type))
+            prefix = f"{path}." if path else ""
+            fields = [_decode(value, prefix + f.name, f.dataType).alias(f.name) for f in data_type]
+            return F.when(_get(value, path, "struct<>").isNotNull(), F.struct(*fields))
         case ArrayType():
-            return F.transform(
-                entries(value, path), lambda item: decode(item, "", data_type.elementType)
-            )
-        case StringType():
-            return text(value, path)
+            entries = _get(value, path, "array<variant>")
+            return F.transform(entries, lambda entry: _decode(entry, "", data_type.elementType))
+        case StringType() | VariantType():
+            return _get(value, path, data_type.simpleString())
         case DoubleType():
             return number(value, path)
         case IntegralType():
             return whole(number(value, path), data_type)
         case BooleanType():
-            literal = F.to_json(member(value, path))
+            literal = F.to_json(_get(value, path, "variant"))
             return F.when(literal.isin("true", "false"), literal == "true")
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}.")
 
 
-def decode_fields(value: Column, path: str, schema: StructType) -> Column:
-    """Decode what is known to be an object. Spark skips the fields that nobody reads."""
-    prefix = f"{path}." if path else ""
-    return F.struct(
-        *[decode(value, prefix + field.name, field.dataType).alias(field.name) for field in schema]
-    )
-
-
 def _get(value: Column, path: str, as_type: str) -> Column:
     return F.try_variant_get(value, f"$.{path}" if path else "$", as_type)

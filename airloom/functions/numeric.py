@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# Slightly above one half, so that the order of a floating-point sum cannot flip a tie.
-_HALF = 0.500001
-# From here on every double is whole, and floor() would soon overflow its bigint.
-_NO_FRACTION = 2.0**53
+from airloom.functions.binding import let
+
+# Pushes a tie upward by more than the order of a floating-point sum can move it.
+_TIE_BREAK = 1e-6
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def rounded(value: Column, decimals: int) -> Column:
     """Round half up, to the same result however the input was partitioned."""
     scale = 10.0**decimals
-    shifted = value * scale + _HALF
-    return F.when(F.abs(shifted) < _NO_FRACTION, F.floor(shifted)).otherwise(shifted) / scale
+    # Adding zero turns -0.0 into 0.0.
+    return F.rint(value * scale + _TIE_BREAK) / scale + 0.0
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -46,21 +48,16 @@ def whole(number: Column, data_type: DataType) -> Column:
     return F.when(number % 1 == 0, number.try_cast(data_type))
 
 
-def array_mean(values: Column) -> Column:
-    """Mean of an array; null if it is empty or holds a null."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.try_divide(total, F.array_size(values))
+def has_no_nulls(values: Column) -> Column:
+    """Whether an array has entries and all are present. Nulls sort first."""
+    return F.get(F.sort_array(values), 0).isNotNull()
 
 
 def array_variance(values: Column) -> Column:
     """Two-pass population variance of an array; null if it is empty or holds a null."""
-    count = F.array_size(values)
 
-    def around_mean(total: Column) -> Column:
-        mean = F.try_divide(total, count)
-        squares = F.aggregate(
-            values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) * (value - mean)
-        )
-        return F.try_divide(squares, count)
+    def mean_of(term: Callable[[Column], Column]) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+        return F.try_divide(total, F.array_size(values))
 
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value, around_mean)
+    return let(mean_of(lambda value: value), lambda mean: mean_of(lambda value: (value - mean) ** 2))

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airloom.functions.air_quality import category
@@ -20,9 +21,10 @@ from airloom.session import materialize
 from airloom.sources.tables import indexed_readings
 
 
-def train_next_day(readings: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """Fit on the days whose morrow precedes ``cutoff``, and predict from the cutoff on."""
-    days = (
+def prepare(readings: DataFrame) -> DataFrame:
+    """The model's inputs for each city and UTC date, and the outcome where it is known."""
+    tomorrow = F.max("mean_aqi").over(_days(1, 1)).alias("tomorrow")
+    return (
         indexed_readings(readings)
         .groupBy("city", utc_date("ts").alias("dt"))
         .agg(
@@ -30,34 +32,43 @@ def train_next_day(readings: DataFrame, cutoff: date, folder: str) -> DataFrame:
             F.max_by("aqi", "ts").alias("closing_aqi"),
             *[F.avg(name).alias(name) for name in training.TYPICAL_WEATHER],
         )
+        .select("city", "dt", tomorrow, *named(_inputs()))
+        .withColumn("actual_category", category(F.col("tomorrow")))
     )
-    calendar = Window.partitionBy("city").orderBy(F.unix_date("dt"))
-    level = training.log_index(F.col("mean_aqi"))
-    closing = training.log_index(F.col("closing_aqi"))
-    inputs = {
-        "level": level,
-        "closing": closing,
-        "closing_change": or_zero(closing - F.max(closing).over(calendar.rangeBetween(-1, -1))),
-        "level_7d": F.avg(level).over(calendar.rangeBetween(-6, 0)),
-        "level_28d": F.avg(level).over(calendar.rangeBetween(-27, 0)),
-        **training.weather_inputs(),
-    }
-    tomorrow = F.max("mean_aqi").over(calendar.rangeBetween(1, 1))
-    examples = materialize(
-        days.select("city", "dt", tomorrow.alias("tomorrow"), *named(inputs))
-        .where(F.col("tomorrow").isNotNull())
-        .withColumn("actual_category", category(F.col("tomorrow"))),
-        "next-day-examples",
-    )
+
+
+def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Forecast the category of the day after each prepared one."""
+    predicted = category(training.from_log_index(F.col("prediction"))).alias("predicted_category")
+    return model.transform(prepared).select("city", "dt", "actual_category", predicted)
+
+
+def train(readings: DataFrame, cutoff: date, folder: str) -> DataFrame:
+    """Fit on the days whose morrow precedes ``cutoff``, and predict from the cutoff on."""
+    examples = materialize(prepare(readings).dropna(subset=["tomorrow"]), "next-day-examples")
     past = examples.where(F.date_add("dt", 1) < F.lit(cutoff))
     model = training.fit_and_save(
-        [training.assembler(inputs), training.ridge()],
+        [training.assembler(_inputs()), training.ridge()],
         past.withColumn("label", training.log_index(F.col("tomorrow"))),
         folder,
     )
-    predicted = category(training.from_log_index(F.col("prediction")))
-    predictions = model.transform(examples.where(F.col("dt") >= F.lit(cutoff))).select(
-        "city", "dt", "actual_category", predicted.alias("predicted_category")
-    )
+    predictions = predict(model, examples.where(F.col("dt") >= F.lit(cutoff)))
     training.report_hits(predictions, "actual_category", "predicted_category", past, folder)
     return predictions
+
+
+def _inputs() -> dict[str, Column]:
+    level = training.log_index(F.col("mean_aqi"))
+    closing = training.log_index(F.col("closing_aqi"))
+    return {
+        "level": level,
+        "closing": closing,
+        "closing_change": or_zero(closing - F.max(closing).over(_days(-1, -1))),
+        "level_7d": F.avg(level).over(_days(-6, 0)),
+        "level_28d": F.avg(level).over(_days(-27, 0)),
+        **training.weather_inputs(),
+    }
+
+
+def _days(first: int, last: int) -> WindowSpec:
+    return Window.partitionBy("city").orderBy(F.unix_date("dt")).rangeBetween(first, last)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.features.calendar import cycle_columns
@@ -19,17 +20,9 @@ from airloom.session import materialize
 LAG_HOURS = (1, 2, 3, 24)
 
 
-def train_next_hour(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
-    """Fit on the hours whose outcome precedes ``cutoff``, and predict those from it on."""
-    inputs = {
-        "index": F.col("index"),
-        "fine_dust": F.coalesce("pm25_iaqi", "index"),
-        **{f"index_{lag}h_ago": F.coalesce(hours_later("index", -lag), "index") for lag in LAG_HOURS},
-        "step_yesterday": or_zero(hours_later("index", -23) - hours_later("index", -24)),
-        **training.weather_inputs(),
-        **cycle_columns("hour", F.col("hour") % 24, 24),
-    }
-    hours = (
+def prepare(readings: DataFrame) -> DataFrame:
+    """The model's inputs for each city and hour, and the outcome where it is known."""
+    return (
         hourly_index(readings, "pm25_iaqi", *training.TYPICAL_WEATHER)
         .withColumn("index", on_scale(F.col("aqi")))
         .select(
@@ -38,22 +31,40 @@ def train_next_hour(readings: DataFrame, cutoff: datetime, folder: str) -> DataF
             start_of_hour(F.col("hour") + 1).alias("outcome_start"),
             F.col("aqi").alias("current_aqi"),
             hours_later("aqi", 1).alias("actual_aqi"),
-            *named(inputs),
+            *named(_inputs()),
         )
     )
-    examples = materialize(hours.where(F.col("actual_aqi").isNotNull()), "next-hour-examples")
+
+
+def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Forecast the hour after each prepared one."""
+    predicted = on_scale(F.col("prediction")).alias("predicted_aqi")
+    return model.transform(prepared).select(
+        "city", "hour_start", "current_aqi", "actual_aqi", predicted
+    )
+
+
+def train(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+    """Fit on the hours whose outcome precedes ``cutoff``, and predict those from it on."""
+    examples = materialize(prepare(readings).dropna(subset=["actual_aqi"]), "next-hour-examples")
     past = examples.where(F.col("outcome_start") < F.lit(cutoff))
     model = training.fit_and_save(
-        [training.assembler(inputs), training.ridge()],
+        [training.assembler(_inputs()), training.ridge()],
         past.withColumn("label", on_scale(F.col("actual_aqi"))),
         folder,
     )
-    predictions = model.transform(examples.where(F.col("hour_start") >= F.lit(cutoff))).select(
-        "city",
-        "hour_start",
-        "current_aqi",
-        "actual_aqi",
-        on_scale(F.col("prediction")).alias("predicted_aqi"),
-    )
+    predictions = predict(model, examples.where(F.col("hour_start") >= F.lit(cutoff)))
     training.report_errors(predictions, training.mean_of(past, "actual_aqi"), folder)
     return predictions
+
+
+def _inputs() -> dict[str, Column]:
+    lags = {f"index_{lag}h_ago": hours_later("index", -lag) for lag in LAG_HOURS}
+    return {
+        "index": F.col("index"),
+        "fine_dust": F.coalesce("pm25_iaqi", "index"),
+        **{name: F.coalesce(lag, "index") for name, lag in lags.items()},
+        "step_yesterday": or_zero(hours_later("index", -23) - hours_later("index", -24)),
+        **training.weather_inputs(),
+        **cycle_columns("hour", F.col("hour") % 24, 24),
+    }

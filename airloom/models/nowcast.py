@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.features.calendar import calendar_columns
@@ -21,51 +22,62 @@ _CONDITIONS = (*training.TYPICAL_WEATHER, *_CALENDAR)
 _INPUTS = ("city_level", "city_cycle", *[f"unusual_{name}" for name in _CONDITIONS])
 
 
-def train_nowcast(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+def prepare(readings: DataFrame, folder: str) -> DataFrame:
+    """The inputs for each current reading, for the model that was trained in ``folder``."""
+    return _with_inputs(_conditions(readings), _read_cities(readings.sparkSession, folder))
+
+
+def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Estimate the index of each prepared reading."""
+    predicted = training.from_log_index(F.col("prediction")).alias("predicted_aqi")
+    return model.transform(prepared).select("city", "ts", "actual_aqi", predicted)
+
+
+def train(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Fit on the readings before ``cutoff``, and estimate the index of all from it on.
 
     One-hot cities would grow the model with the data. Each city is instead described by a few
     averages of its training rows, which are saved beside the model as the table ``cities``.
     """
-    calendar = calendar_columns("ts")
-    rows = materialize(
-        current_readings(readings).select(
-            "city",
-            "ts",
-            F.col("aqi").alias("actual_aqi"),
-            training.log_index(F.col("aqi")).alias("label"),
-            *named(training.weather_inputs()),
-            *[calendar[name].alias(name) for name in (*_CYCLE, *_CALENDAR)],
-        ),
-        "nowcast-rows",
-    )
-    is_past = F.col("ts") < F.lit(cutoff)
-    past = rows.where(is_past & F.col("label").isNotNull())
-
-    past.groupBy("city").agg(
+    rows = materialize(_conditions(readings), "nowcast-rows")
+    is_later = F.col("ts") >= F.lit(cutoff)
+    is_example = ~is_later & F.col("label").isNotNull()
+    rows.where(is_example).groupBy("city").agg(
         F.avg("label").alias("usual_level"),
         *[F.avg(name).alias(f"usual_{name}") for name in _CONDITIONS],
         *[F.covar_pop("label", name).alias(f"swing_{name}") for name in _CYCLE],
     ).write.parquet(f"{folder}/cities")
-    cities = readings.sparkSession.read.parquet(f"{folder}/cities")
 
-    model = training.fit_and_save(
-        [training.assembler(_INPUTS), training.ridge()], _with_inputs(past, cities), folder
-    )
-    predictions = model.transform(_with_inputs(rows.where(~is_past), cities)).select(
+    prepared = _with_inputs(rows, _read_cities(readings.sparkSession, folder))
+    stages = [training.assembler(_INPUTS), training.ridge()]
+    model = training.fit_and_save(stages, prepared.where(is_example), folder)
+    predictions = predict(model, prepared.where(is_later))
+    baseline = training.mean_of(rows.where(is_example), "actual_aqi")
+    training.report_errors(predictions, baseline, folder)
+    return predictions
+
+
+def _conditions(readings: DataFrame) -> DataFrame:
+    calendar = calendar_columns("ts")
+    return current_readings(readings).select(
         "city",
         "ts",
-        "actual_aqi",
-        training.from_log_index(F.col("prediction")).alias("predicted_aqi"),
+        F.col("aqi").alias("actual_aqi"),
+        training.log_index(F.col("aqi")).alias("label"),
+        *named(training.weather_inputs()),
+        *[calendar[name].alias(name) for name in (*_CYCLE, *_CALENDAR)],
     )
-    training.report_errors(predictions, training.mean_of(past, "actual_aqi"), folder)
-    return predictions
+
+
+def _read_cities(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/cities")
 
 
 def _with_inputs(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Compare rows with what is usual in their city. An unseen city is taken for average."""
+    average_level = cities.agg(F.avg("usual_level")).first()[0]
     inputs = {
-        "city_level": F.coalesce("usual_level", training.mean_of(cities, "usual_level")),
+        "city_level": F.coalesce("usual_level", F.lit(average_level)),
         "city_cycle": or_zero(sum(F.col(name) * F.col(f"swing_{name}") for name in _CYCLE)),
     }
     for name in _CONDITIONS:

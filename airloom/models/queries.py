@@ -10,14 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airloom.features.rows import from_own_history
-from airloom.models import backtest, per_city
+from airloom.models import backtest, next_day, next_hour, nowcast, per_city, sequence, trend
 from airloom.models.clusters import cluster_cities
 from airloom.models.importance import rank_features
-from airloom.models.next_day import train_next_day
-from airloom.models.next_hour import train_next_hour
-from airloom.models.nowcast import train_nowcast
-from airloom.models.sequence import train_sequence
-from airloom.models.trend import train_trend
 from airloom.session import new_folder
 from airloom.sources.tables import read_table
 from airloom.storage.table import Table
@@ -32,7 +27,7 @@ def next_hour_aqi_model(
 ) -> DataFrame:
     """Learn next hour's index, and predict it for every hour from the cutoff on."""
     readings = read_table(spark, data_dir, "readings")
-    return train_next_hour(readings, cutoff, new_folder(spark, "next-hour-model"))
+    return next_hour.train(readings, cutoff, new_folder(spark, "next-hour-model"))
 
 
 def next_day_category_model(
@@ -41,7 +36,7 @@ def next_day_category_model(
     """Learn tomorrow's health category, and predict it for every day from the cutoff on."""
     readings = read_table(spark, data_dir, "readings")
     first_test_day = cutoff.astimezone(UTC).date()
-    return train_next_day(readings, first_test_day, new_folder(spark, "next-day-model"))
+    return next_day.train(readings, first_test_day, new_folder(spark, "next-day-model"))
 
 
 def trend_direction_model(
@@ -49,7 +44,7 @@ def trend_direction_model(
 ) -> DataFrame:
     """Learn the trend label without the feed's forecast, and predict it from the cutoff on."""
     snapshots = read_table(spark, data_dir, "snapshots")
-    return train_trend(snapshots, cutoff, new_folder(spark, "trend-model"))
+    return trend.train(snapshots, cutoff, new_folder(spark, "trend-model"))
 
 
 def current_aqi_model(
@@ -57,7 +52,7 @@ def current_aqi_model(
 ) -> DataFrame:
     """Learn the index from place, time and weather, and estimate it from the cutoff on."""
     readings = read_table(spark, data_dir, "readings")
-    return train_nowcast(readings, cutoff, new_folder(spark, "nowcast-model"))
+    return nowcast.train(readings, cutoff, new_folder(spark, "nowcast-model"))
 
 
 def sequence_model_forecast(
@@ -65,7 +60,7 @@ def sequence_model_forecast(
 ) -> DataFrame:
     """Learn the next six hours from the last 24, and forecast them from the cutoff on."""
     readings = read_table(spark, data_dir, "readings")
-    return train_sequence(readings, cutoff, new_folder(spark, "sequence-model"))
+    return sequence.train(readings, cutoff, new_folder(spark, "sequence-model"))
 
 
 def city_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:

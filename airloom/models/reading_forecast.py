@@ -18,6 +18,7 @@ from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from airloom.session import cached
 from airloom.sources.tables import clean_readings
 
+READING_COLUMNS = ("reading_id", "city", "ts", "aqi", "pm25_iaqi", *training.TYPICAL_WEATHER)
 FORECAST = record(
     reading_id=LONG, city=STRING, ts=TIMESTAMP, forecast_hour=TIMESTAMP, predicted_aqi=DOUBLE
 )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Interaction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,49 +23,61 @@ from airloom.session import materialize
 
 HORIZONS = (1, 2, 3, 4, 5, 6)
 
+_STEPS = {f"step_{lag}": lag for lag in range(SEQUENCE_HOURS)}
+_FLAGS = {f"in_{hours}h": hours for hours in HORIZONS}
 
-def train_sequence(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
-    """Fit on outcomes before ``cutoff``, and forecast from every origin at or after it.
 
-    An hour that is missing from an input sequence takes the value of the origin.
+def prepare(readings: DataFrame) -> DataFrame:
+    """The input sequence of each city and origin hour, and the outcomes that are known.
+
+    An hour that is missing from a sequence takes the value of the origin.
     """
-    steps = {
-        f"step_{lag}": F.coalesce(hours_later("index", -lag), "index")
-        for lag in range(SEQUENCE_HOURS)
-    }
+    steps = {name: F.coalesce(hours_later("index", -lag), "index") for name, lag in _STEPS.items()}
     outcomes = F.array(*[hours_later("aqi", horizon) for horizon in HORIZONS])
-    origins = materialize(
+    return (
         hourly_index(readings)
         .withColumn("index", on_scale(F.col("aqi")))
-        .select("city", "hour", "aqi", outcomes.alias("outcomes"), *named(steps)),
-        "sequence-origins",
+        .select("city", "hour", "aqi", outcomes.alias("outcomes"), *named(steps))
     )
 
-    horizon = F.col("horizon_hours")
-    flags = {f"in_{hours}h": (horizon == hours).cast("double") for hours in HORIZONS}
-    by_horizon = F.map_from_arrays(F.lit(list(HORIZONS)), "outcomes")
-    examples = (
-        origins.select("*", F.explode(by_horizon).alias("horizon_hours", "actual_aqi"))
-        .where(F.col("actual_aqi").isNotNull())
-        .withColumns({**flags, "constant": F.lit(1.0), "label": on_scale(F.col("actual_aqi"))})
-    )
-    stages = [
-        training.assembler([*steps, "constant"], "sequence"),
-        training.assembler(flags, "horizon"),
-        Interaction(inputCols=["horizon", "sequence"], outputCol="features"),
-        training.ridge(),
-    ]
-    past = examples.where(start_of_hour(F.col("hour") + horizon) < F.lit(cutoff))
-    model = training.fit_and_save(stages, past, folder)
 
-    origin_hour = start_of_hour(F.col("hour"))
-    predictions = model.transform(examples.where(origin_hour >= F.lit(cutoff))).select(
+def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Forecast every horizon of each prepared origin."""
+    return model.transform(_by_horizon(prepared)).select(
         "city",
-        origin_hour.alias("origin_hour"),
+        start_of_hour(F.col("hour")).alias("origin_hour"),
         "horizon_hours",
         "actual_aqi",
         on_scale(F.col("prediction")).alias("predicted_aqi"),
     )
-    baseline = training.mean_of(origins.where(origin_hour < F.lit(cutoff)), "aqi")
+
+
+def train(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+    """Fit on outcomes before ``cutoff``, and predict the known ones of origins from it on."""
+    origins = materialize(prepare(readings), "sequence-origins")
+    outcome_start = start_of_hour(F.col("hour") + F.col("horizon_hours"))
+    is_known = F.col("actual_aqi").isNotNull()
+    past = _by_horizon(origins).where(is_known & (outcome_start < F.lit(cutoff)))
+    stages = [
+        training.assembler([*_STEPS, "constant"], "sequence"),
+        training.assembler(_FLAGS, "horizon"),
+        Interaction(inputCols=["horizon", "sequence"], outputCol="features"),
+        training.ridge(),
+    ]
+    model = training.fit_and_save(
+        stages, past.withColumn("label", on_scale(F.col("actual_aqi"))), folder
+    )
+    is_later = start_of_hour(F.col("hour")) >= F.lit(cutoff)
+    predictions = predict(model, origins.where(is_later)).where(is_known)
+    baseline = training.mean_of(origins.where(~is_later), "aqi")
     training.report_errors(predictions, baseline, folder, by=["horizon_hours"])
     return predictions
+
+
+def _by_horizon(origins: DataFrame) -> DataFrame:
+    outcomes = F.explode(F.map_from_arrays(F.lit(list(HORIZONS)), "outcomes"))
+    horizon = F.col("horizon_hours")
+    flags = {name: (horizon == hours).cast("double") for name, hours in _FLAGS.items()}
+    return origins.select("*", outcomes.alias("horizon_hours", "actual_aqi")).withColumns(
+        {**flags, "constant": F.lit(1.0)}
+    )

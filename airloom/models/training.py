@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.errors import MissingInputError
 from airloom.functions.air_quality import on_scale
 
 # Unremarkable weather, which stands in where a value is missing.
@@ -57,7 +58,7 @@ def fit_and_save(
 ) -> PipelineModel:
     """Fit the stages, save the model, and return it as loaded from the folder."""
     if examples.isEmpty():
-        raise LookupError("There are no training examples before the cutoff.")
+        raise MissingInputError("There are no training examples before the cutoff.")
     Pipeline(stages=list(stages)).fit(examples).save(f"{folder}/model")
     return load_model(folder)
 

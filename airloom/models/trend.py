@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.features.hourly import city_hours
-from airloom.features.rows import SOURCE_ID, momentary_features
+from airloom.features.targets import forecast_trend, listed_forecast
+from airloom.features.weather import Weather, measured_columns
 from airloom.functions.clock import hour_number
 from airloom.functions.numeric import or_zero
 from airloom.models import training
@@ -23,17 +25,41 @@ CONTEXT_HOURS = {"last_6h": (-6, -1), "last_day": (-24, -1), "day_before": (-48,
 MAX_ITERATIONS = 20
 
 
-def train_trend(snapshots: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
-    """Fit on the snapshots before ``cutoff``, and predict the label of those from it on."""
-    dust = F.col("dust")
-    inputs = {
-        "dust_level": or_zero(dust),
-        "dust_missing": dust.isNull().cast("double"),
-        **{f"above_{name}": or_zero(dust - F.col(name)) for name in CONTEXT_HOURS},
-        **training.weather_inputs(),
+def prepare(snapshots: DataFrame) -> DataFrame:
+    """The model's inputs for each current snapshot, and its label if it has a forecast."""
+    air, weather = F.col("aqicn"), measured_columns(Weather.of(snapshots))
+    versions = snapshots.select(
+        "snapshot_id",
+        "city",
+        "fetched_at_utc",
+        hour_number("fetched_at_utc").alias("hour"),
+        training.log_index(air["pm25_iaqi"]).alias("dust"),
+        forecast_trend(listed_forecast(air, 1), air["pm25_iaqi"]).alias("actual_direction"),
+        *[weather[name].alias(name) for name in training.TYPICAL_WEATHER],
+    )
+    rows = current_snapshots(versions)
+    levels = {
+        name: F.avg("dust").over(city_hours().rangeBetween(*hours))
+        for name, hours in CONTEXT_HOURS.items()
     }
-    examples = materialize(_with_context(snapshots).withColumns(inputs), "trend-examples")
-    is_past = F.col("timestamp") < F.lit(cutoff)
+    context = (
+        rows.groupBy("city", "hour")
+        .agg(F.avg("dust").alias("dust"))
+        .select("city", "hour", *named(levels))
+    )
+    return lookup(rows, context, ["hour", "city"], "snapshot_id", versions).withColumns(_inputs())
+
+
+def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+    """Tell the trend of each prepared snapshot."""
+    predicted = (F.col("prediction") - 1).cast("int").alias("predicted_direction")
+    return model.transform(prepared).select("snapshot_id", "actual_direction", predicted)
+
+
+def train(snapshots: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+    """Fit on the labelled snapshots before ``cutoff``, and predict those from it on."""
+    examples = materialize(prepare(snapshots).dropna(subset=["actual_direction"]), "trend-examples")
+    is_past = F.col("fetched_at_utc") < F.lit(cutoff)
     past = examples.where(is_past)
 
     # Three rows. Without weights, the rarest label would hardly ever be predicted.
@@ -43,41 +69,20 @@ def train_trend(snapshots: DataFrame, cutoff: datetime, folder: str) -> DataFram
         family="multinomial", weightCol="weight", maxIter=MAX_ITERATIONS, regParam=1e-3
     )
     model = training.fit_and_save(
-        [training.assembler(inputs), classifier],
+        [training.assembler(_inputs()), classifier],
         weighted.withColumn("label", F.col("actual_direction") + 1),
         folder,
     )
-    predictions = model.transform(examples.where(~is_past)).select(
-        "snapshot_id",
-        "actual_direction",
-        (F.col("prediction") - 1).cast("int").alias("predicted_direction"),
-    )
+    predictions = predict(model, examples.where(~is_past))
     training.report_hits(predictions, "actual_direction", "predicted_direction", past, folder)
     return predictions
 
 
-def _with_context(snapshots: DataFrame) -> DataFrame:
-    """The labelled snapshots, each with its city's fine dust in the hours before it."""
-    rows = materialize(
-        momentary_features(current_snapshots(snapshots), "snapshot_id").select(
-            F.col(SOURCE_ID).alias("snapshot_id"),
-            "city",
-            "timestamp",
-            hour_number("timestamp").alias("hour"),
-            training.log_index(F.col("pm25_iaqi")).alias("dust"),
-            F.col("target_trend_direction").alias("actual_direction"),
-            *training.TYPICAL_WEATHER,
-        ),
-        "trend-rows",
-    )
-    levels = {
-        name: F.avg("dust").over(city_hours().rangeBetween(*hours))
-        for name, hours in CONTEXT_HOURS.items()
+def _inputs() -> dict[str, Column]:
+    dust = F.col("dust")
+    return {
+        "dust_level": or_zero(dust),
+        "dust_missing": dust.isNull().cast("double"),
+        **{f"above_{name}": or_zero(dust - F.col(name)) for name in CONTEXT_HOURS},
+        **training.weather_inputs(),
     }
-    context = (
-        rows.groupBy("city", "hour")
-        .agg(F.avg("dust").alias("dust"))
-        .select("city", "hour", *named(levels))
-    )
-    labelled = rows.where(F.col("actual_direction").isNotNull())
-    return lookup(labelled, context, ["hour", "city"], spread_by="snapshot_id")

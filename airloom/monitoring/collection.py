@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.features.hourly import city_hours
 from airloom.functions.clock import hour_number, start_of_hour, utc_date
-from airloom.operators.ordered import KeyOrder, Running, Span
+from airloom.operators.ordered import KeyOrder
 from airloom.sources.tables import current_readings
 
 MIN_SPELL_READINGS = 6
@@ -42,19 +42,14 @@ def stuck_sensor_spells(readings: DataFrame, min_readings: int = MIN_SPELL_READI
     reports = current_readings(readings).select(
         "city", "ts", F.struct("aqi", "pm25_iaqi", "pm10_iaqi").alias("report")
     )
-    compared = order.running(reports, previous=Running.max(F.struct("ts", "report"), Span.BEFORE))
-    changed = ~F.col("report").eqNullSafe(F.col("previous.report"))
-    return (
-        order.running(compared, first_ts=Running.max(F.when(changed, F.col("ts"))))
-        .where(F.col("report.aqi").isNotNull())
-        .groupBy("city", "first_ts")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n_readings"),
-            F.max("report.aqi").alias("aqi"),
-        )
-        .where(F.col("n_readings") >= min_readings)
+    spells = order.streaks(reports, "report", min_readings).select(
+        "city",
+        F.col("first").alias("first_ts"),
+        F.col("last").alias("last_ts"),
+        F.col("length").alias("n_readings"),
+        "report.aqi",
     )
+    return spells.where(F.col("aqi").isNotNull())
 
 
 def approx_store_coverage(readings: DataFrame) -> DataFrame:

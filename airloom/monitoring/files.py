@@ -25,7 +25,7 @@ def feature_file_audit(files: DataFrame) -> DataFrame:
     """Count each file's lines by how they fit its header."""
     counts = {name: F.count_if(F.col("verdict") == kind) for name, kind in _VERDICT_COUNTS.items()}
     return (
-        ff.check_lines(files)
+        ff.read_lines(files)
         .groupBy("file_id", F.array_size("header").alias("n_columns"))
         .agg(*named(counts))
     )
@@ -41,7 +41,7 @@ def store_status(files: DataFrame) -> DataFrame:
     # Other files only vouch for their collector, and need no parsing.
     measured = files.withColumn("content", F.when(is_backup, F.col("content")).otherwise(""))
     per_file = (
-        ff.check_lines(measured)
+        ff.read_lines(measured)
         .groupBy("file_id", "collector_id", F.when(is_backup, F.col("file_name")).alias("backup"))
         .agg(
             F.count_if(~verdict.isin(ff.HEADER, ff.BLANK)).alias("n_rows"),
@@ -58,7 +58,7 @@ def store_status(files: DataFrame) -> DataFrame:
 
 def backup_reconcile(files: DataFrame) -> DataFrame:
     """The keys on which a collector's daily files and backups disagree, with a ``finding``."""
-    lines = ff.with_values(ff.good_lines(ff.check_lines(files)), schemas.record(aqi=schemas.DOUBLE))
+    lines = ff.good_lines(ff.read_lines(files, schemas.record(aqi=schemas.DOUBLE)))
     folders = (ff.FEATURES_FOLDER, ff.BACKUP_FOLDER)
 
     def last_index(folder: str) -> Column:
@@ -83,7 +83,7 @@ def backup_reconcile(files: DataFrame) -> DataFrame:
 
 def store_type_inference(files: DataFrame) -> DataFrame:
     """Each CSV column's store type, and how many of its values are lost as no numbers."""
-    cells = ff.good_lines(ff.check_lines(files)).select(F.inline(F.arrays_zip("header", "fields")))
+    cells = ff.good_lines(ff.read_lines(files)).select(F.inline(F.arrays_zip("header", "fields")))
     value = F.col("fields")
     is_number = parse_number(value).isNotNull()
     counts = cells.groupBy(F.col("header").alias("column_name")).agg(

@@ -16,6 +16,8 @@ from airloom.operators.ranking import newest
 from airloom.sources import run_log
 from airloom.sources.tables import current_snapshots
 
+_RECEIPT = schemas.record(store_upload=schemas.BOOLEAN, feature_count=schemas.INT)
+
 
 def run_results(log: DataFrame) -> DataFrame:
     """One record per run: how far it got, how long it took and whether its upload worked."""
@@ -33,16 +35,14 @@ def run_results(log: DataFrame) -> DataFrame:
         .when(F.col("receipt").isNotNull(), "complete")
         .otherwise("stopped")
     )
-    document = F.col("document")
-    return with_costly_columns(runs, document=js.parse_document(F.col("receipt"))).select(
+    return with_costly_columns(runs, document=js.parse(F.col("receipt"), _RECEIPT)).select(
         "entry_id",
         "collector_id",
         "started_at",
         "last_stage",
         outcome.alias("outcome"),
         "seconds",
-        js.decode(document, "store_upload", schemas.BOOLEAN).alias("store_upload"),
-        js.decode(document, "feature_count", schemas.INT).alias("feature_count"),
+        "document.*",
     )
 
 
@@ -88,8 +88,7 @@ def run_summary(snapshots: DataFrame) -> DataFrame:
     # After this cut no city has more than 49 rows, so none can be hot.
     recent = newest(rows, ["city"], ["timestamp"], history.HISTORY_ROWS + 1)
     conditions = (
-        KeyOrder(["city"], ["timestamp"])
-        .preceding(recent, "aqi", history.HISTORY_ROWS, history.HISTORY)
+        history.with_history(recent, KeyOrder(["city"], ["timestamp"]))
         .where(F.col("recency") == 1)
         .withColumns(history.change_columns())
     )

@@ -43,10 +43,8 @@ def key_profile(files: DataFrame) -> DataFrame:
 
     A shift in these counts is usually the first sign that a feed has changed.
     """
-    usable = snapshot_files.check_files(files).where(F.col("status") == snapshot_files.OK)
-    records = [js.members(F.col("document"), name).alias(name) for name in snapshot_files.RECORDS]
     values = (
-        usable.select(*records)
+        snapshot_files.raw_records(files)
         .unpivot([], None, "record", "members")
         .select("record", F.posexplode_outer("members").alias("pos", "key_name", "value"))
     )

@@ -24,6 +24,11 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer removes from unions and joins."""
+    return spark.range(1).select().limit(0).to(schema.toNullable())
+
+
 def literal_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:

@@ -1,28 +1,23 @@
 """Window functions over ordered keys, exact and parallel even within one hot key.
 
 ``Window.partitionBy("city")`` sorts a whole city in one task. :class:`KeyOrder` instead cuts
-each hot key into consecutive blocks at sampled positions, runs the window per block, and hands
-every block a small summary of the others. Without hot keys it is the plain one-shuffle window.
+each hot key into consecutive blocks, runs the window per block, and hands every block a small
+summary of the others. Without hot keys it is the plain one-shuffle window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from airloom.functions.clock import ISO_TEXT_OPTIONS
-from airloom.operators import skew
+from airloom.operators.blocks import BLOCK, Cuts
 from airloom.operators.frames import named
 from airloom.operators.ranking import newest
 
-_BLOCK = "_block"
-_LEAD_IN = "_lead_in"
-
 
 class Span(Enum):
     """Which rows of its key a row aggregates."""
@@ -66,117 +61,157 @@ class KeyOrder:
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def sampled_from(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Choose the cuts. ``rows`` need only resemble the rows that will be windowed."""
-        sample = skew.sample_hot_keys(rows, keys, order)
-        if sample is None:
-            return cls(keys, order)
-        position = F.row_number().over(Window.partitionBy(skew.KEY_HASH).orderBy(*order))
-        cuts = (
-            sample.withColumn("_position", position)
-            .where(F.col("_position") % skew.SAMPLES_PER_BLOCK == 0)
-            .select(skew.KEY_HASH, *order)
-            .orderBy(skew.KEY_HASH, *order)
-            .limit(skew.MAX_BLOCKS)
-        )
-        texts = [row[0] for row in cuts.select(F.to_json(F.struct("*"), ISO_TEXT_OPTIONS)).collect()]
-        if not texts:
-            return cls(keys, order)
-        literal = F.from_json(
-            F.lit(f"[{','.join(texts)}]"), ArrayType(cuts.schema), ISO_TEXT_OPTIONS
-        )
-        return cls(keys, order, _block_number(keys, order, literal, len(texts)))
+        return cls(keys, order, Cuts.sampled_from(rows, keys, order))
 
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add one column for each aggregate."""
-        if self.block is None:
-            return rows.withColumns(_windowed(aggregates, self.keys, self.order))
-        block_keys = [*self.keys, _BLOCK]
-        blocked = rows.withColumn(_BLOCK, self.block)
-        # One row per block of a hot key, so at most twice MAX_BLOCKS.
-        carried = F.broadcast(self._other_blocks(blocked, aggregates))
-        combined = {
-            name: running.combine(F.col(name), F.col("_carried")[name])
-            for name, running in aggregates.items()
+        within_block = {
+            name: each.aggregate(each.value).over(each.span.window(self._block_keys, self.order))
+            for name, each in aggregates.items()
         }
+        return self._across_blocks(self._blocked(rows), within_block, aggregates)
+
+    def looking_back(
+        self,
+        rows: DataFrame,
+        value: str,
+        count: int,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+    ) -> DataFrame:
+        """Add window ``columns`` that depend only on ``value`` in the ``count`` previous rows."""
+        if self.cuts is None:
+            return rows.withColumns(columns(self._in_block))
+        blocked = self._blocked(rows)
+        lead_ins = self._lead_ins(blocked, value, count).withColumn("_lead_in", F.lit(True))
         return (
-            blocked.withColumns(_windowed(aggregates, block_keys, self.order))
-            .join(carried, block_keys, "left")
-            .select(*rows.columns, *named(combined))
+            blocked.unionByName(lead_ins, allowMissingColumns=True)
+            .withColumns(columns(self._in_block))
+            .where(F.col("_lead_in").isNull())
+            .drop(BLOCK, "_lead_in")
         )
 
-    def preceding(self, rows: DataFrame, value: str, count: int, into: str) -> DataFrame:
-        """Add the non-null ``value`` of the ``count`` rows before each row, oldest first."""
+    def as_of(self, rows: DataFrame, value: str, **distances: int) -> DataFrame:
+        """For each positive distance, add the last non-null ``value`` at least that far back.
+
+        The order must be one integer column. A result is a struct of that column and the value.
+        """
+        (position,) = self.order
+        has_value = F.col(value).isNotNull()
+        known = F.when(has_value, F.struct(position, value))
+        within_block = {
+            name: F.last(known, ignorenulls=True).over(
+                self._in_block.rangeBetween(Window.unboundedPreceding, -distance)
+            )
+            for name, distance in distances.items()
+        }
+        if self.cuts is None:
+            return rows.withColumns(within_block)
+        # A hot key's value is also sent to each block in which it first comes into reach.
+        shift = F.col("_shift")
+        shifts = F.when(self.cuts.is_hot & has_value, F.lit([0, *distances.values()]))
+        copies = rows.withColumn("_shift", F.explode(shifts.otherwise(F.lit([0]))))
+        in_reach = {
+            name: Running.max(F.when(shift == distance, known))
+            for name, distance in distances.items()
+        }
+        blocked = self.cuts.assign(copies, [F.col(position) + shift])
+        return self._across_blocks(blocked, within_block, in_reach).where(shift == 0).drop("_shift")
 
-        def values(keys: Sequence[str]) -> Column:
-            frame = Window.partitionBy(*keys).orderBy(*self.order).rowsBetween(-count, -1)
-            return F.collect_list(value).over(frame)
+    def streaks(self, rows: DataFrame, value: str, min_length: int) -> DataFrame:
+        """The unbroken series of at least ``min_length`` rows that share a non-null ``value``.
 
-        if self.block is None:
-            return rows.withColumn(into, values(self.keys))
-        blocked = rows.withColumn(_BLOCK, self.block)
+        The order must be one column without repeats. A streak has its key, its value, its
+        ``first`` and ``last`` position and its ``length``.
+        """
+        (position,) = self.order
+
+        def repeats(window: WindowSpec) -> Column:
+            return F.col(value).eqNullSafe(F.lag(value).over(window))
+
+        marks = {
+            "_changes": ~repeats(self._in_block),
+            "_opens": F.lag(position).over(self._in_block).isNull(),
+            "_closes": F.lead(position).over(self._in_block).isNull(),
+        }
+        so_far = Span.THROUGH.window(self._block_keys, self.order)
+        pieces = (
+            self._blocked(rows)
+            .withColumns(marks)
+            .withColumn("first", F.max(F.when(F.col("_changes"), F.col(position))).over(so_far))
+            .groupBy(*self._block_keys, "first", value)
+            .agg(
+                F.max(position).alias("last"),
+                F.count("*").alias("length"),
+                *[F.bool_or(mark).alias(mark) for mark in ("_opens", "_closes")],
+            )
+        )
+        # Only the two outer pieces of a block can go on in another, so only those have to meet.
+        is_outer = F.col("_opens") | F.col("_closes")
+        long_enough = F.col("length") >= min_length
+        outer = Window.partitionBy(*self.keys, F.when(~is_outer, F.col("first"))).orderBy("first")
         return (
-            blocked.unionByName(self._lead_ins(blocked, value, count), allowMissingColumns=True)
-            .withColumn(into, values([*self.keys, _BLOCK]))
-            .where(F.col(_LEAD_IN).isNull())
-            .drop(_BLOCK, _LEAD_IN)
+            pieces.where(is_outer | long_enough)
+            .withColumn("_start", F.when(~(F.col("_opens") & repeats(outer)), F.col("first")))
+            .withColumn("first", F.max("_start").over(outer))
+            .groupBy(*self.keys, value, "first")
+            .agg(F.max("last").alias("last"), F.sum("length").alias("length"))
+            .where(long_enough)
         )
 
-    def _other_blocks(self, blocked: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """What the other blocks of its key contribute to every row of a block."""
-        totals, carried = {}, {}
+    @property
+    def _block_keys(self) -> list[str]:
+        return [*self.keys, BLOCK] if self.cuts else list(self.keys)
+
+    @property
+    def _in_block(self) -> WindowSpec:
+        return Window.partitionBy(*self._block_keys).orderBy(*self.order)
+
+    def _blocked(self, rows: DataFrame) -> DataFrame:
+        return self.cuts.assign(rows, self.order) if self.cuts else rows
+
+    def _across_blocks(
+        self, blocked: DataFrame, within_block: dict[str, Column], aggregates: Mapping[str, Running]
+    ) -> DataFrame:
+        """Add the columns ``within_block``, combined with what the key's other blocks hold."""
+        windowed = blocked.withColumns(within_block)
+        if self.cuts is None:
+            return windowed
+        totals, carried, combined = {}, {}, {}
         for name, running in aggregates.items():
             span = Span.BEFORE if running.span is Span.THROUGH else running.span
             sides = [Span.BEFORE, Span.AFTER] if span is Span.WHOLE else [span]
-            parts = [running.aggregate(name).over(s.window(self.keys, [_BLOCK])) for s in sides]
+            parts = [running.aggregate(name).over(s.window(self.keys, [BLOCK])) for s in sides]
             totals[name] = running.aggregate(running.value)
             carried[name] = running.combine(*parts) if span is Span.WHOLE else parts[0]
-        return (
-            blocked.where(F.col(_BLOCK).isNotNull())
-            .groupBy(*self.keys, _BLOCK)
+            combined[name] = running.combine(F.col(name), F.col("_carried")[name])
+        # One row per block of a hot key, so at most twice MAX_BLOCKS.
+        summaries = (
+            blocked.where(self.cuts.is_hot)
+            .groupBy(*self._block_keys)
             .agg(*named(totals))
-            .select(*self.keys, _BLOCK, F.struct(*named(carried)).alias("_carried"))
+            .select(*self._block_keys, F.struct(*named(carried)).alias("_carried"))
+        )
+        return (
+            windowed.join(F.broadcast(summaries), self._block_keys, "left")
+            .withColumns(combined)
+            .select(*windowed.drop(BLOCK).columns)
         )
 
     def _lead_ins(self, blocked: DataFrame, value: str, count: int) -> DataFrame:
         """Copies of the ``count`` rows before each block, labelled as rows of that block."""
-        block_keys = [*self.keys, _BLOCK]
         tails = (
-            newest(blocked.where(F.col(_BLOCK).isNotNull()), block_keys, self.order, count)
-            .groupBy(*block_keys)
+            newest(blocked.where(self.cuts.is_hot), self._block_keys, self.order, count)
+            .groupBy(*self._block_keys)
             .agg(F.collect_list(F.struct(*self.order, value)).alias("_tail"))
         )
         # A block may be short but is never empty, so `count` earlier tails are always enough.
-        earlier = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(-count, -1)
+        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(-count, -1)
         newest_first = F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)), asc=False)
         return tails.withColumn("_tail", F.slice(newest_first, 1, count)).select(
-            *block_keys, F.inline("_tail"), F.lit(True).alias(_LEAD_IN)
+            *self._block_keys, F.inline("_tail")
         )
-
-
-def _windowed(
-    aggregates: dict[str, Running], keys: Sequence[str], order: Sequence[str]
-) -> dict[str, Column]:
-    return {
-        name: running.aggregate(running.value).over(running.span.window(keys, order))
-        for name, running in aggregates.items()
-    }
-
-
-def _block_number(keys: Sequence[str], order: Sequence[str], cuts: Column, count: int) -> Column:
-    """The number of cuts at or before a row, by binary search; null if its key is not cut."""
-    key = skew.key_hash(keys)
-    row = F.struct(key, *order)
-    cut_keys = cuts[skew.KEY_HASH]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= row, found + step).otherwise(found)
-
-    def if_cut(found: Column) -> Column:
-        return F.when((F.get(cut_keys, found - 1) == key) | (F.get(cut_keys, found) == key), found)
-
-    steps = [1 << power for power in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_cut)

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_BLOCK_ROWS_SETTING = "spark.airloom.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 20_000
+DEFAULT_MIN_BLOCK_ROWS = 100_000
 BLOCKS_PER_PARTITION = 4
 MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 32
 HOT_FROM_BLOCKS = 2
 
 KEY_HASH = "_key_hash"
-SHARE = "_share"
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -33,8 +32,8 @@ def sample_hot_keys(
 ) -> DataFrame | None:
     """Sample the rows of hot keys, about ``SAMPLES_PER_BLOCK`` to a block.
 
-    The result has ``KEY_HASH``, ``columns`` and the key's number of sampled rows as ``SHARE``.
-    It is None if the whole table is too small to hold a hot key.
+    The result has ``KEY_HASH`` and ``columns``. It is None if the whole table is too small to
+    hold a hot key.
     """
     settings = rows.sparkSession.conf
     total = rows.count()
@@ -49,6 +48,7 @@ def sample_hot_keys(
     return (
         rows.select(key_hash(keys), *columns)
         .sample(fraction=SAMPLES_PER_BLOCK / block_rows, seed=0)
-        .withColumn(SHARE, F.count("*").over(Window.partitionBy(KEY_HASH)))
-        .where(F.col(SHARE) >= HOT_FROM_BLOCKS * SAMPLES_PER_BLOCK)
+        .withColumn("_sampled", F.count("*").over(Window.partitionBy(KEY_HASH)))
+        .where(F.col("_sampled") >= HOT_FROM_BLOCKS * SAMPLES_PER_BLOCK)
+        .drop("_sampled")
     )

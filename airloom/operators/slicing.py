@@ -1,15 +1,39 @@
-"""Cut a table into consecutive stretches of time."""
+"""Measure the stretch of time that a table covers, or cut it into consecutive stretches."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.clock import utc_date
+
 _QUANTILE_ACCURACY = 100
 
 
+@dataclass(frozen=True)
+class TimeSpan:
+    """The first and last instant of some rows, null without any, and the UTC dates they are on.
+
+    The instants are literals, so that a filter on them is pushed down to the files.
+    """
+
+    start: Column
+    end: Column
+    dates: frozenset[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time_column: str) -> TimeSpan:
+        """Measure ``rows`` in one pass. The calendar bounds the number of dates."""
+        micros = F.unix_micros(time_column)
+        bounds = rows.agg(F.min(micros), F.max(micros), F.collect_set(utc_date(time_column)))
+        start, end, dates = bounds.first()
+        return cls(_instant(start), _instant(end), frozenset(dates))
+
+
 def time_slices(rows: DataFrame, time_column: str, count: int) -> list[DataFrame]:
     """``count`` parts of about equal size, in order of time. Equal times stay together."""
     if count == 1:
@@ -17,10 +41,14 @@ def time_slices(rows: DataFrame, time_column: str, count: int) -> list[DataFrame
     shares = [step / count for step in range(1, count)]
     quantiles = F.percentile_approx(F.unix_micros(time_column), shares, _QUANTILE_ACCURACY)
     micros = rows.agg(quantiles).first()[0] or [0] * len(shares)
-    cuts = [F.timestamp_micros(F.lit(cut)) for cut in micros]
+    cuts = [_instant(cut) for cut in micros]
     time = F.col(time_column)
     return [
         rows.where(time < cuts[0]),
         *[rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)],
         rows.where(time >= cuts[-1]),
     ]
+
+
+def _instant(micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("long"))

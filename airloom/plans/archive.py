@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.clock import utc_date
 from airloom.schemas import LONG, READINGS, TIMESTAMP, record, types_of
+from airloom.session import concurrently
 from airloom.sources.tables import READING_KEY, READING_VERSION, clean_readings
 from airloom.storage.table import Table
 
@@ -39,8 +40,8 @@ def export_daily(readings: DataFrame, folder: str) -> DataFrame:
         Table(readings.sparkSession, f"{folder}/{name}", READINGS, dated_by="ts", file_format="csv")
         for name in ("daily", "backup")
     )
-    daily.replace(clean_readings(readings))
-    backup.replace(clean_readings(readings))
+    rows = clean_readings(readings)
+    concurrently(rows.sparkSession, lambda: daily.replace(rows), lambda: backup.replace(rows))
 
     day = utc_date("ts").alias("dt")
     summary = (

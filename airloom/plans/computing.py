@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.features.rows import SOURCE_ID, momentary_features, on_stored_history
-from airloom.operators.ranking import latest
+from airloom.errors import MissingInputError
+from airloom.features.history import HISTORY_ROWS
+from airloom.features.rows import PAST_ROW, SOURCE_ID, momentary_features, on_stored_history
+from airloom.operators.ranking import latest, newest
+from airloom.operators.slicing import TimeSpan
 from airloom.plans.lake import Lake
 from airloom.session import cached
 from airloom.sources import snapshot_files
 from airloom.sources.run_log import COMPUTING
-from airloom.sources.tables import SNAPSHOT_KEY
+from airloom.storage.table import Load
+
+# Runs overlap in time, so the newest loads of the history are always read whole.
+OPEN_LOADS = 24
 
 
 def compute(
@@ -19,42 +25,58 @@ def compute(
     snapshots: DataFrame,
     source_id: str,
     readings: DataFrame,
+    name: str | None = None,
     simultaneous_readings_count: bool = True,
-) -> DataFrame:
-    """Append a feature row to the history and the daily files for each snapshot that has none.
-
-    Returns the stored rows of all the given snapshots, whichever run computed them.
-    """
+) -> Load:
+    """Append a feature row to the history and the daily files for each snapshot that has none."""
     with (
         lake.logged(COMPUTING) as details,
         cached(momentary_features(snapshots, source_id)) as momentary,
     ):
-        dates = lake.history.dates_of(momentary)
-        lake.history.append_new(
-            on_stored_history(momentary, readings, lake.history.read(), simultaneous_readings_count)
-        )
+        span = TimeSpan.of(momentary, "timestamp")
+        new = lake.history.unstored(momentary, span.dates)
+        earlier = _earlier_rows(lake, span)
+        rows = on_stored_history(new, span, readings, earlier, simultaneous_readings_count)
+        load = lake.history.append(rows, name)
         lake.daily_files.follow(lake.history)
         details["daily_files"] = lake.daily_files.path
-    keys = snapshots.select(
-        F.col("fetched_at_utc").alias("timestamp"), "city", F.col(source_id).alias(SOURCE_ID)
-    )
-    return lake.history.read(dates).join(keys, keys.columns, "left_semi")
-
+    return load
 
-def compute_files(lake: Lake, files: DataFrame, readings: DataFrame) -> DataFrame:
-    """Run stage 2 on snapshot files, quarantining the unusable ones.
 
-    Of several files for one city and instant, the one with the greatest id counts.
-    """
+def compute_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
+    """Run stage 2 on snapshot files, quarantining the unusable ones."""
     with cached(snapshot_files.scan_files(files)) as scanned:
-        lake.rejected_files.append_new(snapshot_files.rejected(scanned))
-        snapshots = latest(snapshot_files.accepted(scanned), SNAPSHOT_KEY, ["file_id"])
-        return compute(lake, snapshots, "file_id", readings)
+        compute_scanned(lake, scanned, readings)
+
+
+def compute_scanned(lake: Lake, scanned: DataFrame, readings: DataFrame) -> None:
+    """Run stage 2 on files that are already parsed and cheap to read again."""
+    lake.rejected_files.append_new(snapshot_files.rejected(scanned))
+    compute(lake, snapshot_files.last_versions(scanned), "file_id", readings)
 
 
-def replay_latest(lake: Lake, snapshots: DataFrame, readings: DataFrame) -> DataFrame:
+def replay_latest(lake: Lake, snapshots: DataFrame, readings: DataFrame) -> None:
     """Run stage 2 on each city's newest snapshot, against what was measured before it."""
     if snapshots.isEmpty():
-        raise LookupError("There is no snapshot to replay. Land some first.")
-    newest = latest(snapshots, ["city"], ["fetched_at_utc", "snapshot_id"])
-    return compute(lake, newest, "snapshot_id", readings, simultaneous_readings_count=False)
+        raise MissingInputError("There is no snapshot to replay. Land some first.")
+    last = latest(snapshots, ["city"], ["fetched_at_utc", "snapshot_id"])
+    compute(lake, last, "snapshot_id", readings, simultaneous_readings_count=False)
+
+
+def _earlier_rows(lake: Lake, span: TimeSpan) -> DataFrame:
+    """The stored feature rows that can be history for rows in ``span``.
+
+    Older loads are folded into each city's last 48 rows, so the cost of a run does not grow with
+    the age of the lake. Only a run that reaches back into their time reads everything.
+    """
+    history, tails = lake.history, lake.history_tails
+
+    def last_rows(rows: DataFrame) -> DataFrame:
+        return newest(rows, ["city"], ["timestamp", SOURCE_ID], HISTORY_ROWS)
+
+    loads = history.loads_missing_from(tails)
+    for load in loads[:-OPEN_LOADS]:
+        tails.merge(history.read_loads(load), last_rows, load.name)
+    if tails.loads() and tails.read().where(F.col("timestamp") >= span.start).isEmpty():
+        return history.read_loads(*loads[-OPEN_LOADS:]).select(*PAST_ROW.names).union(tails.read())
+    return history.read()

@@ -28,8 +28,15 @@ def run_hourly(
     """
     land(lake, air_responses, weather_responses, cities)
     for load in lake.snapshots.loads_missing_from(lake.store.table):
-        rows = compute(lake, lake.snapshots.read_load(load), "run_id", readings)
-        store(lake, rows, [SOURCE_ID], load.name)
+        compute_and_store(lake, lake.snapshots.read_loads(load), "run_id", readings, load.name)
+
+
+def compute_and_store(
+    lake: Lake, snapshots: DataFrame, source_id: str, readings: DataFrame, name: str
+) -> None:
+    """Run stages 2 and 3. Under the same ``name``, a second try does only what is left."""
+    computed = compute(lake, snapshots, source_id, readings, name)
+    store(lake, lake.history.read_loads(computed), [SOURCE_ID], name)
 
 
 def run_outcomes(lake: Lake, air_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from airloom import catalog, schemas
-from airloom.features.rows import SOURCE_ID
+from airloom.features.rows import PAST_ROW, SOURCE_ID
 from airloom.operators.frames import literal_frame
 from airloom.schemas import LONG, STRING, TIMESTAMP, record, types_of
 from airloom.session import new_folder
@@ -50,6 +51,7 @@ class Lake:
         self.history = table(
             f"{self.root}/history", HISTORY_ROW, [*catalog.KEY, SOURCE_ID], "timestamp"
         )
+        self.history_tails = table(f"{self.root}/history_tails", PAST_ROW)
         self.daily_files = table(f"{self.root}/features", features, (), "timestamp", "csv")
         # The backup keeps every version of a row, so all of its columns are its key.
         self.backup = table(f"{self.root}/backup", features, features.names, "timestamp", "csv")
@@ -85,6 +87,7 @@ class Lake:
         self._log(stage, SUCCESS, json.dumps(details))
 
     def _log(self, stage: str, status: str, detail: str) -> None:
+        logging.getLogger(__name__).info("%s: %s %s", stage, status, detail)
         entry = {
             "entry_id": time.time_ns(),
             "collector_id": JOB_COLLECTOR_ID,

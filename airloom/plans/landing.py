@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.operators.frames import named
 from airloom.plans.lake import Lake
 from airloom.session import cached
 from airloom.sources import responses
@@ -21,14 +20,11 @@ def assemble_runs(
     Answers are flattened where they are read, so only the records are shuffled. City and time
     are those of the weather answer, if there is one.
     """
-    document = F.col("document")
-    air_fields = responses.air_fields(document, F.col("city"))
-    weather_fields = responses.weather_fields(document, F.col("hour_index"))
     runs = responses.side_by_side(
-        responses.check_air(air_responses),
-        _answer("air-feed", air_fields),
-        responses.with_hour_index(responses.check_weather(weather_responses), cities),
-        _answer("weather-feed", weather_fields, "latitude", "longitude"),
+        responses.with_air_record(air_responses),
+        _answer("air-feed"),
+        responses.with_weather_record(weather_responses, cities),
+        _answer("weather-feed", "latitude", "longitude"),
     )
     reasons = [
         F.concat(F.lit(f"{source}: "), responses.reason_of(F.col(source)))
@@ -60,6 +56,6 @@ def land(
         details["snapshots"] = f"{lake.snapshots.path}/{load.folder}"
 
 
-def _answer(source: str, fields: dict[str, Column], *attributes: str) -> Column:
-    record = F.struct(F.lit(source).alias("source"), *named(fields))
+def _answer(source: str, *attributes: str) -> Column:
+    record = F.col("record").withField("source", F.lit(source))
     return F.struct("city", "fetched_at", "reason", record.alias("record"), *attributes)

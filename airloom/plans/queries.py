@@ -16,7 +16,7 @@ from airloom.operators.slicing import time_slices
 from airloom.plans import archive, computing, hourly, landing, repair, resuming, storing
 from airloom.plans.labelling import write_labels
 from airloom.plans.lake import Lake
-from airloom.plans.retention import trim_log
+from airloom.plans.upkeep import trim_log
 from airloom.session import new_folder
 from airloom.sources.feature_files import daily_files
 from airloom.sources.tables import read_documents, read_responses, read_table

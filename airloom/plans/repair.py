@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airloom.features import history
 from airloom.functions.clock import MICROS_PER_HOUR
 from airloom.operators.frames import named
+from airloom.operators.slicing import TimeSpan
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from airloom.session import materialize
 from airloom.sources.tables import READING_ORDER, clean_readings
@@ -36,14 +37,13 @@ def repair_lags(table: Table, readings: DataFrame, late: DataFrame) -> DataFrame
     Lags are recomputed from the earliest late reading on, and only dates with a difference are
     rewritten. Returns the changed rows with an ``action``, ``inserted`` or ``updated``.
     """
-    micros = late.agg(F.unix_micros(F.min("ts"))).first()[0]
-    since = F.timestamp_micros(F.lit(micros).cast("long"))
+    since = TimeSpan.of(late, "ts").start
     affected = F.col("ts") >= since
 
     timeline = clean_readings(readings).select("reading_id", "city", "ts", "aqi")
     needed = timeline.where(affected).union(history.lead_in(timeline, READING_ORDER, since))
     recomputed = (
-        history.with_history(needed, sample_from=timeline.where(affected))
+        history.with_history(needed, history.city_order(timeline.where(affected)))
         .where(affected)
         .select("reading_id", "city", "ts", *named(history.lag_columns()))
     )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom import catalog
+from airloom.errors import MissingInputError
 from airloom.features.rows import from_own_history
 from airloom.operators.ranking import latest
 from airloom.plans.lake import Lake
-from airloom.session import cached, materialize
+from airloom.session import materialize
 from airloom.sources import feature_files
 from airloom.sources.run_log import STORING
 from airloom.sources.tables import current_readings
@@ -21,9 +22,11 @@ def store(lake: Lake, rows: DataFrame, version: list[str], name: str | None = No
     """Back up and upsert ``rows``. Of several with one key, the greatest ``version`` counts.
 
     The backup comes first, so it is complete even if the upsert fails. ``name`` marks the load
-    in the store, for callers that need to know later whether it got through.
+    in the store, for callers that need to know later whether it got through. ``rows`` are read
+    several times and should come from a table.
     """
-    with lake.logged(STORING) as details, cached(latest(rows, catalog.KEY, version)) as winners:
+    winners = latest(rows, catalog.KEY, version)
+    with lake.logged(STORING) as details:
         details["store_upload"] = False
         backup = lake.backup.append_new(winners)
         details["csv_backup"] = f"{lake.backup.path}/{backup.folder}"
@@ -34,8 +37,8 @@ def store(lake: Lake, rows: DataFrame, version: list[str], name: str | None = No
 
 
 def seed_store(lake: Lake, readings: DataFrame) -> None:
-    """Start the store with the measured history. This happens once per lake."""
-    lake.store.upsert(current_readings(readings).withColumnRenamed("ts", "timestamp"), "seed")
+    """Add the measured history to the store, once per lake. It replaces no stored row."""
+    lake.store.insert(current_readings(readings).withColumnRenamed("ts", "timestamp"), "seed")
 
 
 def backfill_store(lake: Lake, snapshots: DataFrame) -> None:
@@ -48,9 +51,9 @@ def store_files(lake: Lake, files: DataFrame) -> DataFrame:
 
     Returns the whole store with an ``action``: ``inserted``, ``updated`` or ``kept``.
     """
-    lines = feature_files.check_lines(files)
+    lines = _parsed_once(feature_files.read_lines(files, catalog.FEATURE_SCHEMA))
     lake.rejected_lines.append_new(feature_files.rejected_lines(lines))
-    rows = _typed(feature_files.good_lines(lines))
+    rows = feature_files.good_lines(lines)
 
     table = lake.store.table
     touched = table.dates_of(rows)
@@ -76,20 +79,18 @@ def store_files(lake: Lake, files: DataFrame) -> DataFrame:
 def store_last_lines(lake: Lake, files: DataFrame) -> DataFrame:
     """Run stage 3 on the last good line of each collector's newest file, and return the lines."""
     if files.isEmpty():
-        raise LookupError("There is no feature file to store. Compute features first.")
-    rows = _typed(feature_files.last_lines(files))
+        raise MissingInputError("There is no feature file to store. Compute features first.")
+    rows = _parsed_once(feature_files.last_lines(files, catalog.FEATURE_SCHEMA))
     store(lake, rows, ["file_id"])
     return rows
 
 
-def _typed(lines: DataFrame) -> DataFrame:
-    """Parse lines into feature rows once, for the several passes that follow."""
-    rows = feature_files.with_values(lines, catalog.FEATURE_SCHEMA).select(
-        "file_id",
-        "line_no",
-        "collector_id",
-        "file_name",
-        F.array_size("header").alias("feature_count"),
-        *catalog.FEATURE_SCHEMA.names,
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """Keep the parsed lines for the passes that follow. Only a bad line needs its text."""
+    slim = lines.withColumns(
+        {
+            "feature_count": F.array_size("header"),
+            "line": F.when(F.col("verdict") != feature_files.GOOD, F.col("line")),
+        }
     )
-    return materialize(rows, "typed-lines")
+    return materialize(slim.drop("header", "fields"), "parsed-lines")

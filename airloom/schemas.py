@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 BOOLEAN = BooleanType()
@@ -21,6 +22,7 @@ INT = IntegerType()
 LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
+VARIANT = VariantType()
 DOUBLES = ArrayType(DOUBLE)
 STRINGS = ArrayType(STRING)
 

@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these. They make output easier to read and large jobs faster.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# No result depends on any of these settings. They only make the jobs faster.
+TUNING = {
+    # Few bytes can mean much work here, such as one file for each of many dates.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and 68 columns easily generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The default type has no statistics by which a filter on time could skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default, listing a table takes one task for every date.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+}
+SESSION_SETTINGS = {
+    **TUNING,
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -28,7 +42,20 @@ def build_session(
     builder = SparkSession.builder.appName("airloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply ``TUNING`` for a while, wherever the session has no value of its own."""
+    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, TUNING[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -46,7 +73,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in the shared folder."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with tuned(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -56,8 +84,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with tuned(rows.sparkSession):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions side by side, and wait for all of them even if one fails."""
+    with tuned(spark), ThreadPoolExecutor(len(actions)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for result in results:
+        result.result()

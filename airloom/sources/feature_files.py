@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from airloom import schemas
 from airloom.functions.clock import parse_instant
@@ -37,28 +37,39 @@ REJECTED_LINE = schemas.record(
     verdict=schemas.STRING,
 )
 
+_KEY = ("timestamp", "city")
+
 
 def daily_files(files: DataFrame) -> DataFrame:
     """The files that wait for upload, as opposed to their backups."""
     return files.where(F.col("folder") == FEATURES_FOLDER)
 
 
-def check_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     """One row per line, the header being line 1, with a ``verdict`` on how it fits the header.
 
     Beside the file's columns, a row has ``line_no``, ``line``, the arrays ``header`` and
-    ``fields``, and its key ``timestamp`` and ``city``. An empty file has one row and no columns.
+    ``fields``, its key ``timestamp`` and ``city``, and the typed columns of ``schema``. A column
+    that a file lacks is null, as is a numeric field that holds no finite number. An empty file
+    has one row and an empty header.
     """
     content, line, first_line = F.col("content"), F.col("line"), F.col("first_line")
-    with_lines = with_costly_columns(files, lines=split_lines(content), is_empty=content == "")
-    with_header = with_lines.withColumn("first_line", F.col("lines")[0]).withColumn(
-        "header", F.when(F.col("is_empty"), F.array()).otherwise(split_fields(first_line))
+    columns = [field for field in schema or [] if field.name not in _KEY]
+    names = [*_KEY, *[field.name for field in columns]]
+    header = F.when(F.col("is_empty"), F.array()).otherwise(split_fields(F.col("lines")[0]))
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
+
+    per_file = with_costly_columns(files, lines=split_lines(content), is_empty=content == "")
+    per_file = with_costly_columns(per_file, first_line=F.col("lines")[0], header=header)
+    lines = per_file.withColumn("places", places).select(
+        "*", F.posexplode("lines").alias("position", "line")
     )
-    lines = with_header.select("*", F.posexplode("lines").alias("position", "line"))
+    texts = {name: _field(F.col("places")[index]) for index, name in enumerate(names)}
     keyed = with_costly_columns(
         with_costly_columns(lines, fields=split_fields(line)),
-        timestamp=parse_instant(_field("timestamp")),
-        city=_field("city"),
+        timestamp=parse_instant(texts["timestamp"]),
+        city=texts["city"],
+        numbers=F.transform(F.transform("places", _field), parse_number),
     )
     surplus = F.array_size("fields") - F.array_size("header")
     verdict = (
@@ -70,8 +81,18 @@ def check_lines(files: DataFrame) -> DataFrame:
         .when(F.col("timestamp").isNull() | F.col("city").isNull(), BAD_KEY)
         .otherwise(GOOD)
     )
-    return keyed.withColumns({"line_no": F.col("position") + 1, "verdict": verdict}).drop(
-        "content", "lines", "is_empty", "first_line", "position"
+    values = {"line_no": F.col("position") + 1, "verdict": verdict}
+    for field in columns:
+        number = F.col("numbers")[names.index(field.name)]
+        match field.dataType:
+            case StringType():
+                values[field.name] = texts[field.name]
+            case IntegralType():
+                values[field.name] = whole(number, field.dataType)
+            case _:
+                values[field.name] = number
+    return keyed.withColumns(values).drop(
+        "content", "lines", "is_empty", "first_line", "places", "position", "numbers"
     )
 
 
@@ -85,31 +106,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("verdict").isin(GOOD, HEADER)).select(*REJECTED_LINE.names)
 
 
-def with_values(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed columns of ``schema``, apart from the key that the lines already have.
-
-    A column that a file lacks is null, as is a numeric field that holds no finite number.
-    """
-    values = {}
-    for field in schema:
-        if field.name in lines.columns:
-            continue
-        value = _field(field.name)
-        if field.dataType != schemas.STRING:
-            value = parse_number(value)
-        if isinstance(field.dataType, IntegralType):
-            value = whole(value, field.dataType)
-        values[field.name] = value
-    return lines.withColumns(values)
-
-
-def last_lines(files: DataFrame) -> DataFrame:
+def last_lines(files: DataFrame, schema: StructType) -> DataFrame:
     """The last good line of each collector's newest file. Older files are not tried."""
     newest_files = latest(files, ["collector_id"], ["file_name", "file_id"])
-    return latest(good_lines(check_lines(newest_files)), ["collector_id"], ["line_no"])
+    return latest(good_lines(read_lines(newest_files, schema)), ["collector_id"], ["line_no"])
 
 
-def _field(name: str) -> Column:
-    """A line's text under the header ``name``; null if it is empty or there is no such column."""
-    position = F.array_position("header", name).cast("int") - 1
-    return F.nullif(F.get("fields", position), F.lit(""))
+def _field(place: Column) -> Column:
+    """A line's field at a place counted from 1; null if it is empty or there is none."""
+    text = F.get("fields", place - 1)
+    return F.when(text != "", text)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_PATTERN = "*.json"
-FEATURE_PATTERN = "*.csv"
+FEATURE_PATTERN = "features_*.csv"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _PATH_BITS = 30
@@ -19,15 +21,25 @@ def read_folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     newest version of a document has the greatest id.
     """
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    return _as_documents(spark.read.load(path, "binaryFile", _BINARY_FILE, **options))
+    files = spark.read.load(path, "binaryFile", _BINARY_FILE, **options)
+    return _as_documents(files.unionByName(_empty_files(files), allowMissingColumns=True))
 
 
 def watch_folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Like :func:`read_folder`, as a stream of the files that appear."""
+    """Like :func:`read_folder`, as a stream of the files that appear and are not empty."""
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
     return _as_documents(spark.readStream.load(path, "binaryFile", _BINARY_FILE, **options))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file without content, but gives no row for it."""
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(paths, "path string")
+    return listed.join(files.select("path"), "path", "left_anti").withColumns(
+        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
+    )
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     changed = F.shiftleft(F.unix_seconds("modificationTime"), _PATH_BITS)
     return files.select(

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airloom import schemas
 from airloom.functions import clock
 from airloom.functions import json_values as js
 from airloom.operators.frames import named, with_costly_columns
 from airloom.operators.ranking import latest
+from airloom.schemas import DOUBLE, DOUBLES, STRING, STRINGS, VARIANT, record
 from airloom.sources.cities import with_city_attributes
 
 AIR = "air"
@@ -65,35 +67,59 @@ FORECAST_KEYS = {
     "precipitation_mm": "precipitation",
 }
 
+_WEATHER_TYPES = schemas.types_of(schemas.WEATHER_RECORD)
+
+AIR_BODY = record(
+    status=STRING,
+    data=record(
+        aqi=DOUBLE,
+        dominentpol=VARIANT,
+        city=record(name=VARIANT),
+        iaqi=record(**dict.fromkeys(STATION_KEYS.values(), record(v=DOUBLE))),
+        forecast=record(
+            daily=record(**dict.fromkeys(schemas.FORECAST_POLLUTANTS, schemas.FORECAST))
+        ),
+    ),
+)
+WEATHER_BODY = record(
+    current_weather=record(**{key: _WEATHER_TYPES[name] for name, key in CURRENT_KEYS.items()}),
+    hourly=record(**dict.fromkeys(HOURLY_KEYS.values(), DOUBLES)),
+    daily=schemas.DAILY_WEATHER,
+)
+# Just enough of a body to check it and to read its headline value. The parser skips the rest.
+AIR_HEADLINE = record(status=STRING, data=record(aqi=DOUBLE))
+WEATHER_HEADLINE = record(
+    current_weather=record(temperature=DOUBLE), hourly=record(temperature_2m=DOUBLES)
+)
+
+_FORECAST_BODY = record(
+    utc_offset_seconds=DOUBLE,
+    hourly=record(time=STRINGS, **dict.fromkeys(FORECAST_KEYS.values(), DOUBLES)),
+)
 _FIRST_ERROR_STATUS = 400
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add the parsed body as ``document``; null after a failed request or for broken JSON."""
     body = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, F.col("body"))
-    return with_costly_columns(responses, document=js.parse_document(body))
+    return with_costly_columns(responses, document=js.parse(body, schema))
 
 
-def check_air(responses: DataFrame) -> DataFrame:
+def check_air(responses: DataFrame, schema: StructType = AIR_HEADLINE) -> DataFrame:
     """Add ``document`` and the ``reason`` why an air answer is unusable, null if it is usable."""
-    document = F.col("document")
     reason = (
         _delivery_fault()
-        .when(~is_granted(document), "refused")
-        .when(~js.is_object(document, "data"), "incomplete")
+        .when(~is_granted(), "refused")
+        .when(F.col("document.data").isNull(), "incomplete")
     )
-    return parse_bodies(responses).withColumn("reason", reason)
+    return parse_bodies(responses, schema).withColumn("reason", reason)
 
 
-def check_weather(responses: DataFrame) -> DataFrame:
+def check_weather(responses: DataFrame, schema: StructType = WEATHER_HEADLINE) -> DataFrame:
     """Add ``document`` and the ``reason`` why a weather answer is unusable, else null."""
-    document = F.col("document")
-    complete = js.is_object(document, "current_weather") & ~js.is_absent(
-        document, "hourly.temperature_2m[0]"
-    )
-    return parse_bodies(responses).withColumn(
-        "reason", _delivery_fault().when(~complete, "incomplete")
-    )
+    incomplete = F.col("document.current_weather").isNull() | (_listed_hours() == 0)
+    reason = _delivery_fault().when(incomplete, "incomplete")
+    return parse_bodies(responses, schema).withColumn("reason", reason)
 
 
 def usable(checked: DataFrame) -> DataFrame:
@@ -101,85 +127,68 @@ def usable(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull())
 
 
-def is_granted(document: Column) -> Column:
+def is_granted() -> Column:
     """Whether the air feed served the request. It refuses with HTTP status 200 too."""
-    return js.text(document, "status").eqNullSafe("ok")
+    return F.col("document.status").eqNullSafe("ok")
 
 
-def reported_index(document: Column) -> Column:
-    """The overall index in an air answer."""
-    return js.number(document, "data.aqi")
+def reported_index() -> Column:
+    """The overall index in a parsed air answer."""
+    return F.col("document.data.aqi")
 
 
-def reported_temperature(document: Column) -> Column:
-    """The current temperature in a weather answer."""
-    return js.number(document, "current_weather.temperature")
+def reported_temperature() -> Column:
+    """The current temperature in a parsed weather answer."""
+    return F.col("document.current_weather.temperature")
 
 
-def air_fields(document: Column, city: Column) -> dict[str, Column]:
-    """The fields of an air record. A station that gives no name is named after the city."""
-    station = js.member(document, "data.city.name")
-    return {
-        "station": F.when(station.isNull(), city).otherwise(js.text(station)),
-        "aqi": reported_index(document),
-        "dominant_pollutant": js.text(document, "data.dominentpol"),
-        **{name: js.number(document, f"data.iaqi.{key}.v") for name, key in STATION_KEYS.items()},
+def with_air_record(responses: DataFrame) -> DataFrame:
+    """Check air answers and add their flat ``record``. A nameless station gets the city's name."""
+    data = F.col("document.data")
+    station = data["city"]["name"]
+    fields = {
+        "station": F.when(station.isNull(), F.col("city")).otherwise(js.text(station)),
+        "aqi": reported_index(),
+        "dominant_pollutant": js.text(data["dominentpol"]),
+        **{name: data["iaqi"][key]["v"] for name, key in STATION_KEYS.items()},
         **{
-            f"forecast_{key}": F.coalesce(
-                js.decode(document, f"data.forecast.daily.{key}", schemas.FORECAST), F.array()
-            )
+            f"forecast_{key}": F.coalesce(data["forecast"]["daily"][key], F.array())
             for key in schemas.FORECAST_POLLUTANTS
         },
     }
+    return check_air(responses, AIR_BODY).withColumn("record", F.struct(*named(fields)))
 
 
-def with_hour_index(checked: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the city's attributes, and the position of the fetch hour in the hourly lists.
+def with_weather_record(responses: DataFrame, cities: DataFrame) -> DataFrame:
+    """Check weather answers and add the city's attributes and the flat ``record``.
 
-    The lists start at the city's own midnight. If they end early, their last entry stands in.
+    The record holds the present, this hour, the local day and the next days. The feed's hourly
+    lists start at the city's own midnight. If they end early, their last hour stands in.
     """
+    now, hourly = F.col("document.current_weather"), F.col("document.hourly")
     local_hour = clock.hour_of_day(clock.wall_clock("fetched_at", F.col("tz")))
-    last = F.array_size(js.entries(F.col("document"), "hourly.temperature_2m")) - 1
-    placed = with_city_attributes(checked, cities, spread_by="run_id")
-    return placed.withColumn("hour_index", F.greatest(F.least(local_hour, last), F.lit(0)))
-
-
-def weather_fields(document: Column, hour_index: Column) -> dict[str, Column]:
-    """The fields of a weather record: now, this hour, the local day and the next days."""
-    types = schemas.types_of(schemas.WEATHER_RECORD)
-
-    def first_day(key: str) -> Column:
-        hours = F.slice(js.entries(document, f"hourly.{key}"), 1, HOURS_KEPT)
-        return F.transform(hours, lambda value: js.number(value))
-
-    return {
-        **{
-            name: js.decode(document, f"current_weather.{key}", types[name])
-            for name, key in CURRENT_KEYS.items()
-        },
-        **{
-            name: js.number(js.entry(document, f"hourly.{key}", hour_index))
-            for name, key in HOURLY_KEYS.items()
-        },
-        **{name: first_day(key) for name, key in DAY_LIST_KEYS.items()},
-        "daily": js.decode(document, "daily", schemas.DAILY_WEATHER),
+    fields = {
+        **{name: now[key] for name, key in CURRENT_KEYS.items()},
+        "hour_index": F.col("hour_index"),
+        **{name: F.get(hourly[key], "hour_index") for name, key in HOURLY_KEYS.items()},
+        **{name: F.slice(hourly[key], 1, HOURS_KEPT) for name, key in DAY_LIST_KEYS.items()},
+        "daily": F.col("document.daily"),
     }
+    return (
+        check_weather(with_city_attributes(responses, cities, spread_by="run_id"), WEATHER_BODY)
+        .withColumn("hour_index", F.least(local_hour, _listed_hours() - 1))
+        .withColumn("record", F.struct(*named(fields)))
+    )
 
 
 def air_records(responses: DataFrame) -> DataFrame:
     """One flat air record for each run with a usable answer."""
-    fields = air_fields(F.col("document"), F.col("city"))
-    return usable(check_air(responses)).select("run_id", *named(fields)).dropDuplicates(["run_id"])
+    return _records(with_air_record(responses))
 
 
 def weather_records(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """One flat weather record, with its ``hour_index``, for each run with a usable answer."""
-    fields = weather_fields(F.col("document"), F.col("hour_index"))
-    return (
-        with_hour_index(usable(check_weather(responses)), cities)
-        .select("run_id", "hour_index", *named(fields))
-        .dropDuplicates(["run_id"])
-    )
+    return _records(with_weather_record(responses, cities))
 
 
 def review_answers(air_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:
@@ -187,7 +196,7 @@ def review_answers(air_responses: DataFrame, weather_responses: DataFrame) -> Da
 
     An answer that never came is listed as missing, under its partner's city and time.
     """
-    message = F.when(F.col("reason") == "refused", js.text(F.col("document"), "data"))
+    message = F.when(F.col("reason") == "refused", js.text(js.parse_value(F.col("body")), "data"))
     answer = F.struct(
         "city", "fetched_at", "http_status", "body", "reason", message.alias("message")
     )
@@ -237,9 +246,8 @@ def pair_by_hour(air_responses: DataFrame, weather_responses: DataFrame) -> Data
         last = latest(answers, ["city", "hour_start"], ["fetched_at", "run_id"])
         return last.drop("fetched_at").withColumnRenamed("run_id", f"{source}_run_id")
 
-    document = F.col("document")
-    air = last_of_hour(check_air(air_responses), AIR, reported_index(document).alias("aqi"))
-    temperature = reported_temperature(document).alias("current_temp_c")
+    air = last_of_hour(check_air(air_responses), AIR, reported_index().alias("aqi"))
+    temperature = reported_temperature().alias("current_temp_c")
     weather = last_of_hour(check_weather(weather_responses), WEATHER, temperature)
     return air.join(weather, ["city", "hour_start"]).select(
         "city", "hour_start", "air_run_id", "weather_run_id", "aqi", "current_temp_c"
@@ -248,35 +256,29 @@ def pair_by_hour(air_responses: DataFrame, weather_responses: DataFrame) -> Data
 
 def hourly_forecasts(weather_responses: DataFrame) -> DataFrame:
     """One row per city and forecast hour, from the newest answer that covers the hour."""
-    document = F.col("document")
-    lists = {
-        name: js.decode(document, f"hourly.{key}", schemas.DOUBLES)
-        for name, key in FORECAST_KEYS.items()
-    }
+    lists = {name: F.col("document.hourly")[key] for name, key in FORECAST_KEYS.items()}
+    # A city's answers of one day all list the same hours. Only the newest has to be unfolded.
     answers = (
-        parse_bodies(weather_responses)
-        .select(
-            "run_id",
-            "city",
-            "fetched_at",
-            js.number(document, "utc_offset_seconds").alias("offset"),
-            js.decode(document, "hourly.time", schemas.STRINGS).alias("times"),
-            *named(lists),
+        parse_bodies(weather_responses, _FORECAST_BODY)
+        .groupBy("city", "document.utc_offset_seconds", F.col("document.hourly.time").alias("times"))
+        .agg(
+            F.count_distinct("run_id").alias("n_answers"),
+            F.max(F.struct("fetched_at", "run_id", *named(lists))).alias("answer"),
         )
-        .dropDuplicates(["run_id"])
     )
-    offset = F.rint(F.col("offset") * clock.MICROS_PER_SECOND).try_cast("long")
+    offset = F.rint(F.col("utc_offset_seconds") * clock.MICROS_PER_SECOND).try_cast("long")
     local_time = F.unix_micros(clock.parse_wall_clock(F.col("time")))
-    values = [F.get(name, "position").alias(name) for name in FORECAST_KEYS]
+    values = [F.get(f"answer.{name}", "position").alias(name) for name in FORECAST_KEYS]
     forecasts = answers.select("*", F.posexplode("times").alias("position", "time")).select(
         "city",
         F.timestamp_micros(F.try_subtract(local_time, offset)).alias("valid_at"),
-        F.struct("fetched_at", "run_id", "position", *values).alias("forecast"),
+        "n_answers",
+        F.struct("answer.fetched_at", "answer.run_id", "position", *values).alias("forecast"),
     )
     return (
         forecasts.where(F.col("valid_at").isNotNull())
         .groupBy("valid_at", "city")
-        .agg(F.max("forecast").alias("newest"), F.count("*").alias("n_forecasts"))
+        .agg(F.max("forecast").alias("newest"), F.sum("n_answers").alias("n_forecasts"))
         .select(
             "city",
             "valid_at",
@@ -287,10 +289,18 @@ def hourly_forecasts(weather_responses: DataFrame) -> DataFrame:
     )
 
 
+def _records(flattened: DataFrame) -> DataFrame:
+    return usable(flattened).dropDuplicates(["run_id"]).select("run_id", "record.*")
+
+
+def _listed_hours() -> Column:
+    return F.coalesce(F.array_size("document.hourly.temperature_2m"), F.lit(0))
+
+
 def _delivery_fault() -> Column:
     status = F.col("http_status")
     return (
         F.when(status.isNull(), "no_answer")
         .when(status >= _FIRST_ERROR_STATUS, "http_error")
-        .when(~js.is_object(F.col("document")), "bad_json")
+        .when(F.col("document").isNull(), "bad_json")
     )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom import schemas
 from airloom.functions import json_values as js
 from airloom.functions.clock import parse_instant
 from airloom.operators.frames import with_costly_columns
+from airloom.operators.ranking import latest
+from airloom.sources.tables import SNAPSHOT_KEY
 
 OK = "ok"
 RECORDS = ("aqicn", "openmeteo")
@@ -23,38 +27,41 @@ TYPED_SNAPSHOT = schemas.record(
 )
 REJECTED_FILE = schemas.record(**schemas.types_of(schemas.SNAPSHOT_FILES), status=schemas.STRING)
 
+_NAMES = ("station", "dominant_pollutant")
+_KEY = {"city": schemas.VARIANT, "fetched_at_utc": schemas.STRING}
+_AIR = schemas.types_of(schemas.AIR_RECORD) | dict.fromkeys(_NAMES, schemas.VARIANT)
+_DOCUMENT = schemas.types_of(schemas.SNAPSHOT_DOCUMENT) | _KEY | {"aqicn": schemas.record(**_AIR)}
+
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, its ``city`` and ``fetched_at_utc``, and a ``status``.
+def scan_files(files: DataFrame) -> DataFrame:
+    """Every file with its ``status``, and with its typed snapshot if ok, else its content.
 
     A file is ``corrupt`` unless it holds one JSON object, ``incomplete`` if that lacks the city,
     the time or one of the two records, and otherwise ``ok``.
     """
-    document = F.col("document")
-    city = js.text(document, "city")
-    fetched_at = parse_instant(js.text(document, "fetched_at_utc"))
-    complete = city.isNotNull() & fetched_at.isNotNull()
-    for name in RECORDS:
-        complete &= js.is_object(document, name)
-    status = F.when(complete, OK).when(js.is_object(document), "incomplete").otherwise("corrupt")
-    parsed = with_costly_columns(files, document=js.parse_document(F.col("content")))
-    return parsed.withColumns({"status": status, "city": city, "fetched_at_utc": fetched_at})
-
-
-def scan_files(files: DataFrame) -> DataFrame:
-    """Every file with its ``status``, and with its typed snapshot if ok, else its content."""
-    document = F.col("document")
-    weather_keys = F.map_keys(js.members(document, "openmeteo"))
-    declared_keys = F.lit(schemas.WEATHER_RECORD.names)
+    content, air, weather = F.col("content"), F.col("document.aqicn"), F.col("document.openmeteo")
+    parsed = with_costly_columns(files, document=js.parse(content, schemas.record(**_DOCUMENT)))
+    named_air = air
+    for name in _NAMES:
+        named_air = named_air.withField(name, js.text(air[name]))
     typed = {
-        "latitude": js.number(document, "latitude"),
-        "longitude": js.number(document, "longitude"),
-        "aqicn": js.decode_fields(document, "aqicn", schemas.AIR_RECORD),
-        "openmeteo": js.decode_fields(document, "openmeteo", schemas.WEATHER_RECORD),
-        ABSENT_KEYS: F.array_except(declared_keys, weather_keys),
-        "content": F.when(F.col("status") != OK, F.col("content")),
+        "latitude": F.col("document.latitude"),
+        "longitude": F.col("document.longitude"),
+        "aqicn": named_air,
+        "openmeteo": weather,
+        "content": F.when(F.col("status") != OK, content),
     }
-    return check_files(files).withColumns(typed).drop("document")
+    complete = with_costly_columns(parsed, **{ABSENT_KEYS: _absent_keys(content, weather)})
+    return _with_status(complete, [air, weather]).withColumns(typed).drop("document")
+
+
+def raw_records(files: DataFrame) -> DataFrame:
+    """The two records of every usable file as maps of variants, unknown keys included."""
+    schema = schemas.record(**_KEY, **dict.fromkeys(RECORDS, schemas.VARIANT))
+    parsed = with_costly_columns(files, document=js.parse(F.col("content"), schema))
+    records = {name: js.members(F.col("document")[name]) for name in RECORDS}
+    checked = _with_status(with_costly_columns(parsed, **records), map(F.col, RECORDS))
+    return checked.where(F.col("status") == OK).select(*RECORDS)
 
 
 def accepted(scanned: DataFrame) -> DataFrame:
@@ -62,6 +69,31 @@ def accepted(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("status") == OK).select(*TYPED_SNAPSHOT.names)
 
 
+def last_versions(scanned: DataFrame) -> DataFrame:
+    """One typed snapshot per city and instant, from the usable file with the greatest id."""
+    return latest(accepted(scanned), SNAPSHOT_KEY, ["file_id"])
+
+
 def rejected(scanned: DataFrame) -> DataFrame:
-    """The other files, with their content and their status as the reason."""
+    """The unusable files, with their content and their status as the reason."""
     return scanned.where(F.col("status") != OK).select(*REJECTED_FILE.names)
+
+
+def _with_status(parsed: DataFrame, records: Iterable[Column]) -> DataFrame:
+    city = js.text(F.col("document.city"))
+    fetched_at = parse_instant(F.col("document.fetched_at_utc"))
+    complete = city.isNotNull() & fetched_at.isNotNull()
+    for record in records:
+        complete &= record.isNotNull()
+    status = F.when(F.col("document").isNull(), "corrupt").when(~complete, "incomplete")
+    return parsed.withColumns(
+        {"status": status.otherwise(OK), "city": city, "fetched_at_utc": fetched_at}
+    )
+
+
+def _absent_keys(content: Column, weather: Column) -> Column:
+    """Only a record with a null field can lack a key, so only its text is searched again."""
+    declared = schemas.WEATHER_RECORD.names
+    has_null = F.greatest(*[weather[name].isNull() for name in declared])
+    present = F.json_object_keys(F.get_json_object(content, "$.openmeteo"))
+    return F.when(has_null, F.array_except(F.lit(declared), present)).otherwise(F.array())

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numeric import nan_to_null
+from airloom.operators.frames import empty_frame
 from airloom.operators.ranking import latest
-from airloom.schemas import INPUT_TABLES
+from airloom.schemas import INPUT_TABLES, READINGS
+from airloom.storage.files import find
 
 # The time leads each key because Spark sorts fastest on a nearly unique first column.
 READING_KEY = ("ts", "city")
@@ -21,6 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the readings. A new installation has no such table, and so no rows."""
+    if find(spark, data_dir, "readings.parquet"):
+        return read_table(spark, data_dir, "readings")
+    return empty_frame(spark, READINGS)
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of JSON or CSV texts, spread out for parsing.
 

@@ -68,7 +68,14 @@ class FeatureStore:
         self._define(TABLE_NAME)
         self.table.upsert(rows, name)
 
-    def view(self, name: str = TRAINING_VIEW, labels: Sequence[str] = catalog.LABELS) -> FeatureView:
+    def insert(self, rows: DataFrame, name: str | None = None) -> None:
+        """Like :meth:`upsert`, but a row that is already stored stays as it is."""
+        self._define(TABLE_NAME)
+        self.table.append_new(rows, name)
+
+    def view(
+        self, name: str = TRAINING_VIEW, labels: Sequence[str] = catalog.LABELS
+    ) -> FeatureView:
         """Get a view and register it for SQL. ``labels`` count only when it is first defined."""
         self._define(name, labels)
         self.table.read().createOrReplaceTempView(name)

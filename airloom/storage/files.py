@@ -14,7 +14,13 @@ def literal_path(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(folder)}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    jvm = spark._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    path = hadoop.Path(f"{literal_path(folder)}/{pattern}")
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not matches:
+        return []
+    # One text for all matches saves a call into the JVM for each.
+    paths = jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(matches)).mkString("\0")
     depth = pattern.count("/") + 1
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    return sorted("/".join(match.split("/")[-depth:]) for match in paths.split("\0"))

@@ -13,8 +13,9 @@ stays valid, and lost tasks can be recomputed from it. A table has one writer at
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
 
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.functions.clock import ISO_TEXT_OPTIONS, utc_date
-from airloom.session import cached
+from airloom.operators.frames import empty_frame
+from airloom.session import tuned
 from airloom.storage.files import find, literal_path
 
 _APPEND = "append"
@@ -68,7 +70,8 @@ class Table:
     """A table at ``path``, split by the UTC date of column ``dated_by`` if that is given.
 
     Every write takes an optional ``name`` and does nothing if a load of that name is complete.
-    That makes a repeated stream batch or a rerun harmless.
+    That makes a repeated stream batch or a rerun harmless. A keyed write first looks up the
+    dates of its rows, unless it is told their ``dates``, and reads only those of the table.
     """
 
     spark: SparkSession
@@ -77,17 +80,26 @@ class Table:
     key: Sequence[str] = ()
     dated_by: str | None = None
     file_format: str = "parquet"
+    _listings: dict[Load, dict[date | None, str]] = field(default_factory=dict, init=False)
 
     def loads(self) -> list[Load]:
         """The complete loads, oldest first."""
-        markers = find(self.spark, self.path, "[0-9]*.*.*.*/_SUCCESS")
-        parts = [marker.partition("/")[0].split(".") for marker in markers]
-        return sorted(Load(int(sequence), *rest) for sequence, *rest in parts)
+        parts = [folder.split(".") for folder in find(self.spark, self.path, "[0-9]*.*.*.*")]
+        begun = sorted(Load(int(sequence), *rest) for sequence, *rest in parts)
+        attempts = Counter(load.sequence for load in begun)
+
+        def is_complete(load: Load) -> bool:
+            # A number is only given out after the previous one has succeeded.
+            if attempts[load.sequence] == 1 and attempts[load.sequence + 1]:
+                return True
+            return bool(find(self.spark, self.path, f"{load.folder}/_SUCCESS"))
+
+        return list(filter(is_complete, begun))
 
     def loads_missing_from(self, other: Table) -> list[Load]:
-        """The loads for which a table further downstream has no load of the same name."""
+        """The appends for which a table further downstream has no load of the same name."""
         done = {load.name for load in other.loads()}
-        return [load for load in self.loads() if load.name not in done]
+        return [load for load in self.loads() if load.mode == _APPEND and load.name not in done]
 
     def dates(self) -> set[date]:
         """The dates for which a dated table holds rows."""
@@ -102,15 +114,20 @@ class Table:
         """The table, or the given dates of it. A table that does not exist yet is empty."""
         return self._read(self.folders(dates))
 
-    def read_load(self, load: Load) -> DataFrame:
-        """The rows that one load wrote."""
-        by_date = self._folders_by_date([load])
+    def read_loads(self, *loads: Load) -> DataFrame:
+        """The rows that these appends wrote."""
+        by_date = self._folders_by_date(loads)
         return self._read([path for paths in by_date.values() for path in paths])
 
     def dates_of(self, rows: DataFrame) -> set[date]:
         """The dates that ``rows`` fall on. Their number is bounded by the calendar."""
         return {row[0] for row in rows.select(utc_date(self.dated_by)).distinct().collect()}
 
+    def unstored(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table."""
+        stored = self._stored_beside(rows, dates)
+        return rows if stored is None else self._without_keys(rows, stored)
+
     def append(self, rows: DataFrame, name: str | None = None) -> Load:
         """Add ``rows`` as they are."""
         return self._write(rows, _APPEND, name)
@@ -118,46 +135,57 @@ class Table:
     def follow(self, source: Table) -> None:
         """Catch up with an append-only table by copying the loads that are missing here."""
         for load in source.loads_missing_from(self):
-            self.append(source.read_load(load), load.name)
+            self.append(source.read_loads(load), load.name)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> Load:
         """Let ``rows`` stand for the dates they fall on, or for all of an undated table."""
         return self._write(rows, _REPLACE, name)
 
-    def append_new(self, rows: DataFrame, name: str | None = None) -> Load:
+    def append_new(
+        self, rows: DataFrame, name: str | None = None, dates: Collection[date] | None = None
+    ) -> Load:
         """Add the rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        return self._write_against_stored(
-            rows, lambda stored, new: self._without_keys(new, stored), _APPEND, name
-        )
+        return self.append(self.unstored(self._conform(rows), dates), name)
 
-    def upsert(self, rows: DataFrame, name: str | None = None) -> Load:
+    def upsert(
+        self, rows: DataFrame, name: str | None = None, dates: Collection[date] | None = None
+    ) -> Load:
         """Insert ``rows``, each replacing the stored row with its key. They must not repeat one."""
-        return self._write_against_stored(
-            rows, lambda stored, new: self._without_keys(stored, new).union(new), _REPLACE, name
-        )
+        if (stored := self._stored_beside(rows, dates)) is not None:
+            rows = self._without_keys(stored, rows).union(self._conform(rows))
+        return self.replace(rows, name)
 
     def merge(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> Load:
         """Pool ``rows`` with the stored rows of their dates and store what ``reduce`` leaves."""
+        rows = self._conform(rows)
+        if (stored := self._stored_beside(rows, None)) is not None:
+            rows = stored.union(rows)
+        return self.replace(reduce(rows), name)
+
+    def compact(self) -> None:
+        """Rewrite each date that several appends have added to as one folder of larger files."""
+        by_date = self._folders_by_date(self.loads())
+        scattered = [path for paths in by_date.values() if len(paths) > 1 for path in paths]
+        if scattered:
+            self.replace(self._read(scattered))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose data files later loads have replaced."""
+        loads = self.loads()
+        current = {path for paths in self._folders_by_date(loads).values() for path in paths}
+        written = [path for load in loads for path in self._folders_of(load).values()]
+        return [path for path in written if path not in current]
+
+    def _stored_beside(self, rows: DataFrame, dates: Collection[date] | None) -> DataFrame | None:
+        """The stored rows that can share a key with ``rows``; None if there are none."""
         if not self.loads():
-            return self.replace(reduce(self._conform(rows)), name)
-        return self._write_against_stored(
-            rows, lambda stored, new: reduce(stored.union(new)), _REPLACE, name
-        )
-
-    def _write_against_stored(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        mode: str,
-        name: str | None,
-    ) -> Load:
-        if not self.loads():
-            return self._write(rows, mode, name)
-        with cached(rows):
-            stored = self.read(self.dates_of(rows) if self.dated_by else None)
-            return self._write(combine(stored, self._conform(rows)), mode, name)
+            return None
+        if dates is None and self.dated_by:
+            dates = self.dates_of(rows)
+        folders = self.folders(dates)
+        return self._read(folders) if folders else None
 
     def _write(self, rows: DataFrame, mode: str, name: str | None) -> Load:
         if name is not None and not name.replace("-", "_").isidentifier():
@@ -166,8 +194,8 @@ class Table:
         for load in loads:
             if load.name == name:
                 return load
-        attempt = uuid.uuid4().hex[:12]
-        load = Load(loads[-1].sequence + 1 if loads else 0, mode, name or f"load-{attempt}", attempt)
+        sequence, attempt = loads[-1].sequence + 1 if loads else 0, uuid.uuid4().hex[:12]
+        load = Load(sequence, mode, name or f"load-{attempt}", attempt)
         rows = self._conform(rows)
         if self.dated_by:
             # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
@@ -175,31 +203,40 @@ class Table:
             writer = dated.write.partitionBy("dt")
         else:
             writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/{load.folder}", self.file_format, **_WRITE_OPTIONS[self.file_format]
-        )
+        with tuned(rows.sparkSession):
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
+                f"{self.path}/{load.folder}", self.file_format, **_WRITE_OPTIONS[self.file_format]
+            )
         return load
 
+    def _folders_of(self, load: Load) -> dict[date | None, str]:
+        """A complete load's folders by date. They never change, so they are listed only once."""
+        root = f"{self.path}/{load.folder}"
+        if not self.dated_by:
+            return {None: root}
+        if load not in self._listings:
+            self._listings[load] = {
+                date.fromisoformat(name.removeprefix("dt=")): f"{root}/{name}"
+                for name in find(self.spark, root, "dt=*")
+            }
+        return self._listings[load]
+
     def _folders_by_date(self, loads: Sequence[Load]) -> dict[date | None, list[str]]:
         current: dict[date | None, list[str]] = {}
         for load in loads:
-            root = f"{self.path}/{load.folder}"
-            if self.dated_by:
-                names = find(self.spark, root, "dt=*")
-                held = {date.fromisoformat(n.removeprefix("dt=")): f"{root}/{n}" for n in names}
-            else:
-                held = {None: root}
-            for day, folder in held.items():
-                kept = current.get(day, []) if load.mode == _APPEND else []
-                current[day] = [*kept, folder]
+            for day, folder in self._folders_of(load).items():
+                if load.mode == _REPLACE:
+                    current.pop(day, None)
+                current.setdefault(day, []).append(folder)
         return current
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self._conform(self.spark.range(1).select().limit(0))
+            return empty_frame(self.spark, self.schema)
         paths = [literal_path(folder) for folder in folders]
         options = _READ_OPTIONS[self.file_format]
-        return self.spark.read.load(paths, self.file_format, self.schema, **options)
+        with tuned(self.spark):
+            return self.spark.read.load(paths, self.file_format, self.schema, **options)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Order and describe the columns as declared; those that ``rows`` lack become null."""

@@ -29,7 +29,7 @@ class FirstArrivals(StreamJob):
     def process(self, batch: DataFrame, name: str) -> None:
         """Append the new keys, looking only at the stored dates that the batch touches."""
         firsts = earliest(clean_readings(batch), READING_KEY, READING_VERSION)
-        self.readings.append_new(firsts, name)
+        self.readings.append_new(firsts, name, self.readings.dates_of(batch))
 
 
 class LateQuarantine(StreamJob):

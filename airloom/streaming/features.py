@@ -1,4 +1,4 @@
-"""History features, computed batch by batch."""
+"""Features, computed batch by batch."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.features import history
+from airloom.plans.hourly import compute_and_store
+from airloom.plans.lake import Lake
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record, types_of
+from airloom.session import cached
+from airloom.sources import snapshot_files
 from airloom.sources.tables import clean_readings
 from airloom.streaming.job import StreamJob
 
@@ -20,6 +24,8 @@ class HistoryFeatures(StreamJob):
     order, the result equals one batch job over all of them.
     """
 
+    reads = tuple(_RECENT_READING.names)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._columns = history.history_columns()
@@ -29,8 +35,27 @@ class HistoryFeatures(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         """Append the features of the batch, then move each city's recent history on."""
-        new = clean_readings(batch).select(*_RECENT_READING.names, F.lit(True).alias("is_new"))
+        new = clean_readings(batch).select(*self.reads, F.lit(True).alias("is_new"))
         rows = new.unionByName(self.recent.read(), allowMissingColumns=True)
-        features = history.with_history(rows, sample_from=batch).where("is_new")
+        features = history.with_history(rows, history.city_order(batch)).where("is_new")
         self.features.append(features.withColumns(self._columns), name)
         self.recent.replace(history.recent_history(rows), name)
+
+
+class LandedFileFeatures(StreamJob):
+    """Stages 2 and 3 as a stream: compute and store the feature rows of files as they land.
+
+    ``folder`` is the root of the lake, and ``readings`` is the history from before the lake.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, readings: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.lake = Lake(spark, folder)
+        self.readings = readings
+
+    def process(self, batch: DataFrame, name: str) -> None:
+        """Quarantine the unusable files, and take the others through to the feature store."""
+        with cached(snapshot_files.scan_files(batch)) as scanned:
+            self.lake.rejected_files.append(snapshot_files.rejected(scanned), name)
+            snapshots = snapshot_files.last_versions(scanned)
+            compute_and_store(self.lake, snapshots, "file_id", self.readings, name)

@@ -47,18 +47,16 @@ class SourcePairing(StreamJob):
     @staticmethod
     def answers(air_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:
         """The stream that this job takes: both feeds, reduced to their headline values."""
-        document = F.col("document")
-        index = F.when(responses.is_granted(document), responses.reported_index(document))
+        air = responses.parse_bodies(air_responses, responses.AIR_HEADLINE)
+        weather = responses.parse_bodies(weather_responses, responses.WEATHER_HEADLINE)
+        index = F.when(responses.is_granted(), responses.reported_index())
 
-        def side(feed: DataFrame, source: str, value: Column) -> DataFrame:
-            answer = F.struct("city", "fetched_at", value.alias("value"))
-            return responses.parse_bodies(feed).select(
-                "run_id", answer.alias(source), F.col("fetched_at").alias("last_at")
-            )
+        def side(parsed: DataFrame, source: str, value: Column) -> DataFrame:
+            answer = F.struct("city", "fetched_at", value.alias("value")).alias(source)
+            return parsed.select("run_id", answer, F.col("fetched_at").alias("last_at"))
 
-        return side(air_responses, AIR, index).unionByName(
-            side(weather_responses, WEATHER, responses.reported_temperature(document)),
-            allowMissingColumns=True,
+        return side(air, AIR, index).unionByName(
+            side(weather, WEATHER, responses.reported_temperature()), allowMissingColumns=True
         )
 
     def process(self, batch: DataFrame, name: str) -> None:

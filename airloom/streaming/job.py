@@ -21,7 +21,12 @@ from airloom.storage.table import Table
 
 
 class StreamJob(ABC):
-    """A streaming job whose tables and checkpoint live together in ``folder``."""
+    """A streaming job whose tables and checkpoint live together in ``folder``.
+
+    ``reads`` names the columns of the stream that the job looks at.
+    """
+
+    reads: Sequence[str] = ("*",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airloom.session import new_folder
+from airloom.session import new_folder, tuned
 from airloom.streaming.job import StreamJob
 
 
@@ -21,8 +21,9 @@ class Inbox:
     schema: StructType
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        rows.write.mode("append").parquet(self.path)
+        """Add rows as new files. A declared column that they lack will be null."""
+        with tuned(self.spark):
+            rows.write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
         """The rows of the files as they arrive."""
@@ -42,5 +43,5 @@ def replay(
     inboxes = [Inbox(job.spark, new_folder(job.spark, "inbox"), feed[0].schema) for feed in feeds]
     for parts in zip(*feeds, strict=True):
         for inbox, part in zip(inboxes, parts, strict=True):
-            inbox.deliver(part)
+            inbox.deliver(part.select(*job.reads))
         job.catch_up(combine(*[inbox.stream() for inbox in inboxes]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airloom.functions.air_quality import category_or_unknown
 from airloom.functions.clock import hour_number, start_of_hour
-from airloom.models.reading_forecast import FORECAST, ReadingForecaster
+from airloom.models.reading_forecast import FORECAST, READING_COLUMNS, ReadingForecaster
 from airloom.operators.ranking import latest
 from airloom.schemas import DOUBLE, INT, LONG, READINGS, STRING, TIMESTAMP, record, types_of
 from airloom.session import cached
@@ -40,6 +40,8 @@ class OnlineStore(StreamJob):
 class HourlyCategories(StreamJob):
     """Count readings and cities per clock hour and health category, late ones included."""
 
+    reads = ("city", "ts", "aqi")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.totals = self.table("totals", _CELL_TOTALS, list(_CELL))
@@ -75,6 +77,8 @@ class HourlyCategories(StreamJob):
 class ForecastScoring(StreamJob):
     """Give each arriving reading a forecast of the next hour from a saved model."""
 
+    reads = READING_COLUMNS
+
     def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
         super().__init__(spark, folder)
         self.forecaster = ReadingForecaster.load(model_folder)
