@@ -4,7 +4,7 @@ WITH usable AS (
         coalesce([
             CASE WHEN json_type(e) = 'OBJECT' THEN {
                 'avg': TRY_CAST((e -> 'avg')::TEXT AS DOUBLE),
-                'day': CASE WHEN json_type(e, 'day') = 'VARCHAR' THEN e ->> 'day' END,
+                'day': e ->> 'day',
                 'max': TRY_CAST((e -> 'max')::TEXT AS DOUBLE),
                 'min': TRY_CAST((e -> 'min')::TEXT AS DOUBLE)
             } END

@@ -12,7 +12,8 @@ SELECT
     TRY_CAST((now -> 'temperature')::TEXT AS DOUBLE) AS current_temp_c,
     TRY_CAST((now -> 'windspeed')::TEXT AS DOUBLE) AS current_wind_kmh,
     TRY_CAST((now -> 'winddirection')::TEXT AS DOUBLE) AS current_wind_dir,
-    TRY_CAST((now -> 'weathercode')::TEXT AS BIGINT) AS weathercode,
+    CASE WHEN TRY_CAST((now -> 'weathercode')::TEXT AS DOUBLE) % 1 = 0
+        THEN TRY_CAST(now ->> 'weathercode' AS BIGINT) END AS weathercode,
     i::INT AS hour_index,
     TRY_CAST((hourly -> 'temperature_2m' -> i)::TEXT AS DOUBLE) AS hourly_temp_c,
     TRY_CAST((hourly -> 'relativehumidity_2m' -> i)::TEXT AS DOUBLE) AS hourly_humidity,

@@ -16,7 +16,13 @@ _SHARED_TABLE = re.compile(r"\b(?:FROM|JOIN) (_\w+)")
 
 def statements() -> dict[str, str]:
     """A self-contained statement over the input tables for each query that has one."""
-    return {name: _with_shared_tables(name) for name in _texts() if not name.startswith("_")}
+    return {name: with_shared_tables(text) for name, text in _texts().items() if name[0] != "_"}
+
+
+def with_shared_tables(statement: str) -> str:
+    """Put the definitions of the shared tables that a statement uses in front of it."""
+    tables = ",\n".join(f"{name} AS (\n{_texts()[name]})" for name in _shared_tables(statement))
+    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if tables else statement
 
 
 @cache
@@ -25,15 +31,9 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
-def _shared_tables(name: str) -> list[str]:
-    """The shared tables that a file needs, each after those that it needs itself."""
+def _shared_tables(statement: str) -> list[str]:
+    """The shared tables that a statement needs, each after those that it needs itself."""
     needed = []
-    for table in _SHARED_TABLE.findall(_texts()[name]):
-        needed += [*_shared_tables(table), table]
+    for name in _SHARED_TABLE.findall(statement):
+        needed += [*_shared_tables(_texts()[name]), name]
     return list(dict.fromkeys(needed))
-
-
-def _with_shared_tables(name: str) -> str:
-    texts = _texts()
-    tables = ",\n".join(f"{table} AS (\n{texts[table]})" for table in _shared_tables(name))
-    return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})" if tables else texts[name]

@@ -11,7 +11,7 @@ from airloom.plans.lake import Lake
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record, types_of
 from airloom.session import cached
 from airloom.sources import snapshot_files
-from airloom.sources.tables import clean_readings
+from airloom.sources.tables import clean_readings, current_snapshots
 from airloom.streaming.job import StreamJob
 
 _RECENT_READING = record(reading_id=LONG, city=STRING, ts=TIMESTAMP, aqi=DOUBLE)
@@ -42,8 +42,8 @@ class HistoryFeatures(StreamJob):
         self.recent.replace(history.recent_history(rows), name)
 
 
-class LandedFileFeatures(StreamJob):
-    """Stages 2 and 3 as a stream: compute and store the feature rows of files as they land.
+class SnapshotFeatures(StreamJob):
+    """Stages 2 and 3 as a stream: compute and store the feature rows of arriving snapshots.
 
     ``folder`` is the root of the lake, and ``readings`` is the history from before the lake.
     """
@@ -53,6 +53,14 @@ class LandedFileFeatures(StreamJob):
         self.lake = Lake(spark, folder)
         self.readings = readings
 
+    def process(self, batch: DataFrame, name: str) -> None:
+        """Take one snapshot per city and instant through to the feature store."""
+        compute_and_store(self.lake, current_snapshots(batch), "snapshot_id", self.readings, name)
+
+
+class LandedFileFeatures(SnapshotFeatures):
+    """The same for a stream of snapshot files."""
+
     def process(self, batch: DataFrame, name: str) -> None:
         """Quarantine the unusable files, and take the others through to the feature store."""
         with cached(snapshot_files.scan_files(batch)) as scanned:

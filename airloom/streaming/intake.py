@@ -67,9 +67,11 @@ class SourcePairing(StreamJob):
                 return
             # A pair is dated by its later answer, so a copy of either is never dated after it.
             dates = {day for day in self.paired.dates() if day >= min(arrival_dates)}
-            unpaired = batch.distinct().join(self.paired.read(dates), "run_id", "left_anti")
-            runs = responses.collapse_runs(unpaired.unionByName(self.waiting.read())).withColumn(
-                "last_at", F.greatest("air.fetched_at", "weather.fetched_at")
+            # Those that wait are checked too: an earlier try of this batch may have paired them.
+            runs = (
+                responses.collapse_runs(batch.unionByName(self.waiting.read()))
+                .join(self.paired.read(dates), "run_id", "left_anti")
+                .withColumn("last_at", F.greatest("air.fetched_at", "weather.fetched_at"))
             )
             complete = F.col(AIR).isNotNull() & F.col(WEATHER).isNotNull()
             with cached(runs):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from airloom.models.queries import READINGS_CUTOFF
 from airloom.models.reading_forecast import ReadingForecaster
+from airloom.operators.frames import empty_frame
 from airloom.operators.slicing import time_slices
+from airloom.schemas import READINGS
 from airloom.session import new_folder
 from airloom.sources.tables import read_table
 from airloom.streaming.arrivals import FirstArrivals, LateQuarantine
-from airloom.streaming.features import HistoryFeatures
+from airloom.streaming.features import HistoryFeatures, SnapshotFeatures
 from airloom.streaming.intake import SnapshotIntake, SourcePairing
 from airloom.streaming.replay import replay
 from airloom.streaming.serving import ForecastScoring, HourlyCategories, OnlineStore
@@ -36,6 +38,13 @@ def stream_snapshot_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and store full feature rows as snapshots arrive; the store equals a backfill."""
+    job = SnapshotFeatures(spark, new_folder(spark, "live-lake"), empty_frame(spark, READINGS))
+    replay(job, time_slices(read_table(spark, data_dir, "snapshots"), "fetched_at_utc", DELIVERIES))
+    return job.lake.store.table.read()
+
+
 def stream_pair_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the two feeds' answers as they arrive, and list the runs that lack one."""
     feeds = [

@@ -51,7 +51,8 @@ def _sorted_rows(table: pa.Table) -> list[dict[str, Any]]:
 def _same(one: Any, other: Any) -> bool:
     match one, other:
         case float(), float():
-            return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
+            both_nan = math.isnan(one) and math.isnan(other)
+            return both_nan or math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
         case list(), list():
             return len(one) == len(other) and all(map(_same, one, other))
         case dict(), dict():

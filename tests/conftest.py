@@ -9,7 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from airloom.operators.skew import MIN_BLOCK_ROWS_SETTING
+from airloom.plans.lake import Lake
 from airloom.session import CHECKPOINT_SETTING, build_session
+from tests.awkward import awkward_tables
+from tests.samples import write_tables
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +40,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """Sample tables that are large enough to train on."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of edge cases, damage and hot keys."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def small_blocks(spark: SparkSession) -> Iterator[None]:
+    """Let a few dozen rows make a key hot."""
+    spark.conf.set(MIN_BLOCK_ROWS_SETTING, "1")
+    yield
+    spark.conf.unset(MIN_BLOCK_ROWS_SETTING)
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    """An empty lake."""
+    return Lake(spark, str(tmp_path / "lake"))
