@@ -8,7 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from airloom.errors import MissingInputError
 from airloom.features import labels
@@ -101,6 +101,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     storing.backfill_store(Lake(spark, args.lake), read_table(spark, args.data, "snapshots"))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the feature store from its CSV backup."""
+    storing.restore_store(Lake(spark, args.lake))
+
+
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store what was really measured an hour and a day after each reading."""
     readings = read_table(spark, args.data, "readings")
@@ -143,6 +148,7 @@ _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {
     "watch": (_watch, ["--data", "--lake", "--inbox", "--every"]),
     "resume": (_resume, ["--data", "--lake"]),
     "backfill": (_backfill, ["--data", "--lake"]),
+    "restore": (_restore, ["--lake"]),
     "label": (_label, ["--data", "--lake", "--since"]),
     "compact": (_compact, ["--lake"]),
     "status": (_status, ["--lake"]),

@@ -8,7 +8,7 @@ that go by the clock.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,9 +32,9 @@ def city_order(rows: DataFrame, order: Sequence[str] = READING_ORDER) -> KeyOrde
     return KeyOrder.sampled_from(rows, ["city"], order)
 
 
-def with_history(rows: DataFrame, cities: KeyOrder | None = None) -> DataFrame:
+def with_history(rows: DataFrame, cities: KeyOrder | None = None, of: str = "aqi") -> DataFrame:
     """Add the working columns that the feature columns below read. One window serves them all."""
-    return (cities or city_order(rows)).looking_back(rows, "aqi", HISTORY_ROWS, _history)
+    return (cities or city_order(rows)).looking_back(rows, of, HISTORY_ROWS, partial(_history, of))
 
 
 def lead_in(rows: DataFrame, order: Sequence[str], since: Column) -> DataFrame:
@@ -106,18 +106,18 @@ def recent_history(readings: DataFrame) -> DataFrame:
     return recent.select("reading_id", "city", "recency", "ts", "aqi")
 
 
-def _history(city: WindowSpec) -> dict[str, Column]:
-    """The previous index values, and how many values the 48 previous rows hold.
+def _history(value: str, city: WindowSpec) -> dict[str, Column]:
+    """The previous values, and how many values the 48 previous rows hold.
 
     A sliding frame would be aggregated anew for every row. Lags and growing frames cost one step
     each, and Spark drops the lags that no feature reads.
     """
 
     def values_up_to(offset: int) -> Column:
-        return F.count("aqi").over(city.rowsBetween(Window.unboundedPreceding, offset))
+        return F.count(value).over(city.rowsBetween(Window.unboundedPreceding, offset))
 
     lags = {
-        f"_back_{steps}": F.expr(f"lag(aqi, {steps}) IGNORE NULLS").over(city)
+        f"_back_{steps}": F.expr(f"lag({value}, {steps}) IGNORE NULLS").over(city)
         for steps in range(1, max(LAGS) + 1)
     }
     return {_HISTORY_LENGTH: values_up_to(-1) - values_up_to(-1 - HISTORY_ROWS), **lags}

@@ -14,6 +14,8 @@ SECONDS_PER_DAY = 86_400
 # Options with which Spark's JSON and CSV code keeps instants to the microsecond.
 ISO_TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
+# The years 1 to 9999. An offset can push a placeholder like 0001-01-01 out of them.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = rf"{_DATE}T\d\d:\d\d"
 _INSTANT = rf"{_MINUTE}:\d\d(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)"
@@ -46,7 +48,8 @@ def wall_clock(instant: Column | str, zone: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Read an ISO-8601 time with seconds and an offset; null unless it is a real time."""
-    return _matching(text, _INSTANT).try_cast("timestamp")
+    instant = _matching(text, _INSTANT).try_cast("timestamp")
+    return F.when(F.unix_seconds(instant).between(*_CALENDAR_SECONDS), instant)
 
 
 def parse_wall_clock(text: Column) -> Column:

@@ -60,4 +60,7 @@ def array_variance(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
         return F.try_divide(total, F.array_size(values))
 
-    return let(mean_of(lambda value: value), lambda mean: mean_of(lambda value: (value - mean) ** 2))
+    def around(mean: Column) -> Column:
+        return mean_of(lambda value: (value - mean) ** 2)
+
+    return let(mean_of(lambda value: value), around)

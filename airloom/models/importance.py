@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from airloom.models import training
 from airloom.operators.frames import literal_frame
 from airloom.operators.joins import lookup
 from airloom.schemas import DOUBLE, INT, STRING, record
-from airloom.session import materialize
+from airloom.session import materialize, tuned
 
 MODEL_INPUTS = tuple(
     field.name
@@ -44,22 +45,20 @@ def rank_features(feature_rows: DataFrame, folder: str) -> DataFrame:
     means = {name: averages[name] or 0.0 for name in MODEL_INPUTS}
 
     forest = RandomForestRegressor(numTrees=TREES, maxDepth=TREE_DEPTH, seed=0)
-    model = training.fit_and_save(
-        [training.assembler(MODEL_INPUTS), forest], past.fillna(means), folder
-    )
+    stages = [training.assembler(MODEL_INPUTS), forest]
+    fitted = training.fit_and_save(stages, past.fillna(means), folder).stages[-1]
 
-    trials = later.fillna(means).withColumn(
-        "hidden", F.explode(F.lit([_NOTHING_HIDDEN, *MODEL_INPUTS]))
-    )
-    masked = {
-        name: F.when(F.col("hidden") == name, mean).otherwise(F.col(name))
+    inputs = [
+        F.coalesce(F.when(F.col("hidden") != name, F.col(name)), F.lit(mean))
         for name, mean in means.items()
-    }
-    scored = model.transform(trials.withColumns(masked))
+    ]
+    trials = later.withColumn("hidden", F.explode(F.lit([_NOTHING_HIDDEN, *MODEL_INPUTS])))
+    scored = fitted.transform(trials.withColumn("features", array_to_vector(F.array(*inputs))))
     error = F.avg(F.abs(F.col("prediction") - F.col("label")))
-    errors = dict(scored.groupBy("hidden").agg(error).collect())
+    with tuned(scored.sparkSession):
+        errors = dict(scored.groupBy("hidden").agg(error).collect())
 
-    shares = dict(zip(MODEL_INPUTS, model.stages[-1].featureImportances.toArray(), strict=True))
+    shares = dict(zip(MODEL_INPUTS, fitted.featureImportances.toArray(), strict=True))
     ranking = [
         {
             "rank": rank,

@@ -2,29 +2,36 @@
 
 The model is a linear map from the input sequence to each horizon, which is a strong baseline
 for such tasks (Zeng et al., "Are Transformers Effective for Time Series Forecasting?", 2023).
-Crossing the sequence with the horizon fits all six maps in one pass.
+MLlib would need two passes over the examples for each horizon. Here every task sums up the
+normal equations of all six at once, and only those few thousand sums leave the cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Interaction
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.features.hourly import SEQUENCE_HOURS, hourly_index, hours_later
+from airloom.errors import MissingInputError
+from airloom.features.hourly import SEQUENCE_HOURS, city_hours, hourly_index
 from airloom.functions.air_quality import on_scale
 from airloom.functions.clock import start_of_hour
 from airloom.models import training
-from airloom.operators.frames import named
+from airloom.operators.frames import literal_frame
+from airloom.schemas import DOUBLES, INT, record
 from airloom.session import materialize
 
 HORIZONS = (1, 2, 3, 4, 5, 6)
 
-_STEPS = {f"step_{lag}": lag for lag in range(SEQUENCE_HOURS)}
-_FLAGS = {f"in_{hours}h": hours for hours in HORIZONS}
+# For each horizon: the intercept, then a weight for each input hour from the origin backward.
+Model = dict[int, list[float]]
+
+_STEPS = [f"step_{lag}" for lag in range(SEQUENCE_HOURS)]
+_WEIGHTS = record(horizon_hours=INT, weights=DOUBLES)
 
 
 def prepare(readings: DataFrame) -> DataFrame:
@@ -32,52 +39,86 @@ def prepare(readings: DataFrame) -> DataFrame:
 
     An hour that is missing from a sequence takes the value of the origin.
     """
-    steps = {name: F.coalesce(hours_later("index", -lag), "index") for name, lag in _STEPS.items()}
-    outcomes = F.array(*[hours_later("aqi", horizon) for horizon in HORIZONS])
+    around = city_hours().rangeBetween(1 - SEQUENCE_HOURS, max(HORIZONS))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "aqi")).over(around))
+
+    def index_in(hours: int) -> Column:
+        return F.try_element_at("by_hour", F.col("hour") + hours)
+
+    steps = {name: on_scale(F.coalesce(index_in(-lag), "aqi")) for lag, name in enumerate(_STEPS)}
     return (
         hourly_index(readings)
-        .withColumn("index", on_scale(F.col("aqi")))
-        .select("city", "hour", "aqi", outcomes.alias("outcomes"), *named(steps))
+        .withColumn("by_hour", by_hour)
+        .withColumns(steps | {f"aqi_in_{hours}h": index_in(hours) for hours in HORIZONS})
+        .drop("by_hour", "n_readings")
     )
 
 
-def predict(model: PipelineModel, prepared: DataFrame) -> DataFrame:
+def predict(model: Model, prepared: DataFrame) -> DataFrame:
     """Forecast every horizon of each prepared origin."""
-    return model.transform(_by_horizon(prepared)).select(
-        "city",
-        start_of_hour(F.col("hour")).alias("origin_hour"),
-        "horizon_hours",
-        "actual_aqi",
-        on_scale(F.col("prediction")).alias("predicted_aqi"),
+
+    def forecast(hours: int) -> Column:
+        terms = zip(model[hours], ["1", *_STEPS], strict=True)
+        return F.struct(
+            F.lit(hours).alias("horizon_hours"),
+            F.col(f"aqi_in_{hours}h").alias("actual_aqi"),
+            F.expr(" + ".join(f"{weight!r}D * {step}" for weight, step in terms)).alias("sum"),
+        )
+
+    origin_hour = start_of_hour(F.col("hour")).alias("origin_hour")
+    return (
+        prepared.select("city", origin_hour, F.inline(F.array(*map(forecast, HORIZONS))))
+        .withColumn("predicted_aqi", on_scale(F.col("sum")))
+        .drop("sum")
     )
 
 
 def train(readings: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     """Fit on outcomes before ``cutoff``, and predict the known ones of origins from it on."""
+    spark = readings.sparkSession
     origins = materialize(prepare(readings), "sequence-origins")
-    outcome_start = start_of_hour(F.col("hour") + F.col("horizon_hours"))
-    is_known = F.col("actual_aqi").isNotNull()
-    past = _by_horizon(origins).where(is_known & (outcome_start < F.lit(cutoff)))
-    stages = [
-        training.assembler([*_STEPS, "constant"], "sequence"),
-        training.assembler(_FLAGS, "horizon"),
-        Interaction(inputCols=["horizon", "sequence"], outputCol="features"),
-        training.ridge(),
+
+    def is_past(hours_ahead: int) -> Column:
+        return start_of_hour(F.col("hour") + hours_ahead) < F.lit(cutoff)
+
+    labels = [
+        F.when(is_past(hours), on_scale(F.col(f"aqi_in_{hours}h"))).alias(f"label_{hours}h")
+        for hours in HORIZONS
     ]
-    model = training.fit_and_save(
-        stages, past.withColumn("label", on_scale(F.col("actual_aqi"))), folder
-    )
-    is_later = start_of_hour(F.col("hour")) >= F.lit(cutoff)
-    predictions = predict(model, origins.where(is_later)).where(is_known)
-    baseline = training.mean_of(origins.where(~is_later), "aqi")
-    training.report_errors(predictions, baseline, folder, by=["horizon_hours"])
+    past = origins.where(is_past(0))
+    fitted = _fit(past.select(F.lit(1.0).alias("constant"), *_STEPS, *labels))
+    rows = [{"horizon_hours": hours, "weights": weights} for hours, weights in fitted.items()]
+    literal_frame(spark, rows, _WEIGHTS).write.parquet(f"{folder}/model")
+
+    forecasts = predict(load_model(spark, folder), origins.where(~is_past(0)))
+    predictions = forecasts.where(F.col("actual_aqi").isNotNull())
+    training.report_errors(predictions, training.mean_of(past, "aqi"), folder, by=["horizon_hours"])
     return predictions
 
 
-def _by_horizon(origins: DataFrame) -> DataFrame:
-    outcomes = F.explode(F.map_from_arrays(F.lit(list(HORIZONS)), "outcomes"))
-    horizon = F.col("horizon_hours")
-    flags = {name: (horizon == hours).cast("double") for name, hours in _FLAGS.items()}
-    return origins.select("*", outcomes.alias("horizon_hours", "actual_aqi")).withColumns(
-        {**flags, "constant": F.lit(1.0)}
-    )
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """The model that :func:`train` left in ``folder``."""
+    return dict(spark.read.schema(_WEIGHTS).parquet(f"{folder}/model").collect())
+
+
+def _fit(examples: DataFrame) -> Model:
+    """Least squares of each of the last six columns, where it is not null, on the others."""
+    width, horizons = 1 + SEQUENCE_HOURS, len(HORIZONS)
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((horizons, width + 1, width + 1))
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            for horizon, labels in enumerate(values[:, width:].T):
+                known = np.column_stack([values[:, :width], labels])[~np.isnan(labels)]
+                sums[horizon] += known.T @ known
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
+    parts = examples.mapInArrow(sum_products, "cell long, total double")
+    totals = [total for _, total in sorted(parts.groupBy("cell").sum("total").collect())]
+    if not any(totals):
+        raise MissingInputError("There are no training examples before the cutoff.")
+    return {
+        hours: np.linalg.lstsq(sums[:width, :width], sums[:width, width], rcond=1e-12)[0].tolist()
+        for hours, sums in zip(HORIZONS, np.reshape(totals, (horizons, width + 1, -1)), strict=True)
+    }

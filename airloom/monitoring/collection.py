@@ -1,16 +1,20 @@
-"""Checks on whether readings keep coming, and keep changing."""
+"""Checks on whether readings keep coming, keep changing and make sense."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom.features import history
 from airloom.features.hourly import city_hours
-from airloom.functions.clock import hour_number, start_of_hour, utc_date
+from airloom.functions.clock import MICROS_PER_HOUR, hour_number, start_of_hour, utc_date
 from airloom.operators.ordered import KeyOrder
-from airloom.sources.tables import current_readings
+from airloom.schemas import SUB_INDICES
+from airloom.sources.tables import clean_readings, current_readings, indexed_readings
 
 MIN_SPELL_READINGS = 6
+# Feeds round the index and its sub-indices separately.
+INDEX_TOLERANCE = 1
 # 2^14 buckets give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -36,6 +40,53 @@ def collection_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def lag_staleness(readings: DataFrame) -> DataFrame:
+    """How old the values behind each city's lag features really are.
+
+    Lags count rows, so missed runs stretch them and extra collectors shrink them. A value is on
+    time if its age is within half an hour of the ``lag_hours`` in the feature's name.
+    """
+    now, age = F.unix_micros("ts"), F.col("age")
+    timed = clean_readings(readings).withColumn("indexed_at", F.when(F.isnotnull("aqi"), now))
+    ages = F.array(*[now - then for then in history.lag_columns().values()])
+    by_lag = F.explode(F.map_from_arrays(F.lit(list(history.LAGS)), ages))
+    error = F.abs(age - F.col("lag_hours") * MICROS_PER_HOUR)
+    return (
+        history.with_history(timed, of="indexed_at")
+        .select("city", by_lag.alias("lag_hours", "age"))
+        .where(age.isNotNull())
+        .groupBy("city", "lag_hours")
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.avg(age) / MICROS_PER_HOUR).alias("mean_age_hours"),
+            (F.max(age) / MICROS_PER_HOUR).alias("max_age_hours"),
+            F.avg((error <= MICROS_PER_HOUR // 2).cast("int")).alias("on_time_share"),
+        )
+    )
+
+
+def index_consistency(readings: DataFrame) -> DataFrame:
+    """Count each city's readings that break the rule that the index is its worst sub-index.
+
+    The index is *understated* below that sub-index and *unexplained* above it. It is
+    *misattributed* if the pollutant named as dominant is not the worst.
+    """
+    worst, index = F.greatest(*SUB_INDICES), F.col("aqi")
+    dominant = F.concat(F.lower("dominant_poll"), F.lit("_iaqi"))
+    named = F.coalesce(*[F.when(dominant == name, F.col(name)) for name in SUB_INDICES])
+    return (
+        indexed_readings(readings)
+        .where(worst.isNotNull())
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("n_checked"),
+            F.count_if(index < worst - INDEX_TOLERANCE).alias("n_understated"),
+            F.count_if(index > worst + INDEX_TOLERANCE).alias("n_unexplained"),
+            F.count_if(named < worst - INDEX_TOLERANCE).alias("n_misattributed"),
+        )
+    )
+
+
 def stuck_sensor_spells(readings: DataFrame, min_readings: int = MIN_SPELL_READINGS) -> DataFrame:
     """The series in which a city's feed repeated the same index and dust values."""
     order = KeyOrder.sampled_from(readings, ["city"], ["ts"])

@@ -73,6 +73,16 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.collection_gaps(read_table(spark, data_dir, "readings"))
 
 
+def lag_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours back each city's row-counting lag features really reach."""
+    return collection.lag_staleness(read_table(spark, data_dir, "readings"))
+
+
+def index_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each city's index or dominant pollutant contradicts its sub-indices."""
+    return collection.index_consistency(read_table(spark, data_dir, "readings"))
+
+
 def stuck_sensor_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which the air feed kept repeating one report for a city."""
     return collection.stuck_sensor_spells(read_table(spark, data_dir, "readings"))

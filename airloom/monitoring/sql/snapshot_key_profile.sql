@@ -1,5 +1,7 @@
 WITH records AS (
-    SELECT doc, unnest(['aqicn', 'openmeteo']) AS record FROM _snapshot_documents WHERE status = 'ok'
+    SELECT doc, unnest(['aqicn', 'openmeteo']) AS record
+    FROM _snapshot_documents
+    WHERE status = 'ok'
 ), members AS (
     SELECT record, key_name, json_type(doc -> record -> key_name) AS kind,
         TRY_CAST((doc -> record -> key_name)::TEXT AS DOUBLE) AS number

@@ -1,4 +1,4 @@
-"""A lookup join that spreads hot keys over many tasks."""
+"""A lookup join that spreads hot keys over many tasks, and a null-safe anti join."""
 
 from __future__ import annotations
 
@@ -42,6 +42,12 @@ def lookup(
     return salted.drop(_SALTS).join(repeated.drop(_SALTS), [*keys, _SALT], "left").drop(_SALT)
 
 
+def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` that none of ``others`` equals in ``columns``, where null equals null."""
+    values = F.struct(*columns)
+    return rows.join(others.select(values.alias("_other")), values == F.col("_other"), "left_anti")
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """A broadcast table of two integers for each of at most ``MAX_BLOCKS`` keys."""
     sample = skew.sample_hot_keys(rows, keys)

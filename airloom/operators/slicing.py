@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +33,12 @@ class TimeSpan:
         return cls(_instant(start), _instant(end), frozenset(dates))
 
 
-def time_slices(rows: DataFrame, time_column: str, count: int) -> list[DataFrame]:
-    """``count`` parts of about equal size, in order of time. Equal times stay together."""
-    if count == 1:
-        return [rows]
-    shares = [step / count for step in range(1, count)]
-    quantiles = F.percentile_approx(F.unix_micros(time_column), shares, _QUANTILE_ACCURACY)
-    micros = rows.agg(quantiles).first()[0] or [0] * len(shares)
-    cuts = [_instant(cut) for cut in micros]
-    time = F.col(time_column)
-    return [
-        rows.where(time < cuts[0]),
-        *[rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)],
-        rows.where(time >= cuts[-1]),
-    ]
+def slice_number(rows: DataFrame, time_column: str, count: int) -> Column:
+    """Number ``count`` stretches of time with about equally many rows, from 0."""
+    micros = F.unix_micros(time_column)
+    shares = [step / count for step in range(count)]
+    starts = rows.agg(F.percentile_approx(micros, shares, _QUANTILE_ACCURACY)).first()[0] or []
+    return sum([(micros >= start).cast("int") for start in starts[1:]], F.lit(0))
 
 
 def _instant(micros: int | None) -> Column:

@@ -14,7 +14,7 @@ from airloom.plans.lake import Lake
 from airloom.session import cached
 from airloom.sources import snapshot_files
 from airloom.sources.run_log import COMPUTING
-from airloom.storage.table import Load
+from airloom.storage.loads import Load
 
 # Runs overlap in time, so the newest loads of the history are always read whole.
 OPEN_LOADS = 24
@@ -37,7 +37,7 @@ def compute(
         new = lake.history.unstored(momentary, span.dates)
         earlier = _earlier_rows(lake, span)
         rows = on_stored_history(new, span, readings, earlier, simultaneous_readings_count)
-        load = lake.history.append(rows, name)
+        load = lake.history.append(rows, name, span.dates)
         lake.daily_files.follow(lake.history)
         details["daily_files"] = lake.daily_files.path
     return load

@@ -36,7 +36,7 @@ def compute_and_store(
 ) -> None:
     """Run stages 2 and 3. Under the same ``name``, a second try does only what is left."""
     computed = compute(lake, snapshots, source_id, readings, name)
-    store(lake, lake.history.read_loads(computed), [SOURCE_ID], name)
+    store(lake, lake.history.read_loads(computed), [SOURCE_ID], name, lake.history.dates(computed))
 
 
 def run_outcomes(lake: Lake, air_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:

@@ -53,8 +53,7 @@ class Lake:
         )
         self.history_tails = table(f"{self.root}/history_tails", PAST_ROW)
         self.daily_files = table(f"{self.root}/features", features, (), "timestamp", "csv")
-        # The backup keeps every version of a row, so all of its columns are its key.
-        self.backup = table(f"{self.root}/backup", features, features.names, "timestamp", "csv")
+        self.backup = table(f"{self.root}/backup", features, (), "timestamp", "csv")
         self.store = FeatureStore(spark, f"{self.root}/store")
 
         quarantine = f"{self.root}/quarantine"

@@ -22,7 +22,7 @@ def assemble_runs(
     """
     runs = responses.side_by_side(
         responses.with_air_record(air_responses),
-        _answer("air-feed"),
+        _answer("air-feed", responses.names_no_station().alias("nameless")),
         responses.with_weather_record(weather_responses, cities),
         _answer("weather-feed", "latitude", "longitude"),
     )
@@ -30,13 +30,15 @@ def assemble_runs(
         F.concat(F.lit(f"{source}: "), responses.reason_of(F.col(source)))
         for source in (AIR, WEATHER)
     ]
+    city = F.coalesce("weather.city", "air.city")
+    station = F.when(F.col("air.nameless"), city).otherwise(F.col("air.record.station"))
     return runs.select(
         "run_id",
         F.coalesce("weather.fetched_at", "air.fetched_at").alias("fetched_at_utc"),
-        F.coalesce("weather.city", "air.city").alias("city"),
+        city.alias("city"),
         "weather.latitude",
         "weather.longitude",
-        F.col("air.record").alias("aqicn"),
+        F.col("air.record").withField("station", station).alias("aqicn"),
         F.col("weather.record").alias("openmeteo"),
         F.nullif(F.concat_ws("; ", *reasons), F.lit("")).alias("reason"),
     )
@@ -51,11 +53,12 @@ def land(
         lake.logged(LANDING) as details,
         cached(assemble_runs(air_responses, weather_responses, cities)) as runs,
     ):
-        lake.failed_runs.append_new(runs.where(failed))
-        load = lake.snapshots.append_new(runs.where(~failed))
+        dates = lake.snapshots.dates_of(runs)
+        lake.failed_runs.append_new(runs.where(failed), dates=dates)
+        load = lake.snapshots.append_new(runs.where(~failed), dates=dates)
         details["snapshots"] = f"{lake.snapshots.path}/{load.folder}"
 
 
-def _answer(source: str, *attributes: str) -> Column:
+def _answer(source: str, *attributes: Column | str) -> Column:
     record = F.col("record").withField("source", F.lit(source))
     return F.struct("city", "fetched_at", "reason", record.alias("record"), *attributes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airloom import catalog
 from airloom.features import history, labels
 from airloom.features.rows import SOURCE_ID
-from airloom.operators.slicing import time_slices
+from airloom.operators.slicing import slice_number
 from airloom.plans import archive, computing, hourly, landing, repair, resuming, storing
 from airloom.plans.labelling import write_labels
 from airloom.plans.lake import Lake
@@ -144,8 +144,8 @@ def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the training view over a backfilled store, and return inputs with their labels."""
-    view = _backfilled(spark, data_dir).store.view()
-    return view.examples().select(
+    inputs, outcomes = _backfilled(spark, data_dir).store.view().split()
+    return inputs.join(outcomes, list(catalog.KEY)).select(
         "city",
         "timestamp",
         "hour",
@@ -166,9 +166,10 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the readings into a keyed table load by load, in the order of their arrival."""
     table = archive.keyed_history(spark, new_folder(spark, "keyed-history"))
-    loads = time_slices(read_table(spark, data_dir, "readings"), "stored_at", HISTORY_LOADS)
-    for number, load in enumerate(loads):
-        archive.merge_readings(table, load, f"arrivals-{number}")
+    readings = read_table(spark, data_dir, "readings")
+    load = slice_number(readings, "stored_at", HISTORY_LOADS)
+    for number in range(HISTORY_LOADS):
+        archive.merge_readings(table, readings.where(load == number), f"arrivals-{number}")
     return table.read().select(
         "city",
         "ts",

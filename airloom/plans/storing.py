@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from airloom import catalog
 from airloom.errors import MissingInputError
 from airloom.features.rows import from_own_history
+from airloom.operators.joins import without_matches
 from airloom.operators.ranking import latest
 from airloom.plans.lake import Lake
-from airloom.session import materialize
 from airloom.sources import feature_files
 from airloom.sources.run_log import STORING
 from airloom.sources.tables import current_readings
+from airloom.storage.table import Dates
 
 
-def store(lake: Lake, rows: DataFrame, version: list[str], name: str | None = None) -> None:
+def store(
+    lake: Lake, rows: DataFrame, version: list[str], name: str | None = None, dates: Dates = None
+) -> None:
     """Back up and upsert ``rows``. Of several with one key, the greatest ``version`` counts.
 
     The backup comes first, so it is complete even if the upsert fails. ``name`` marks the load
@@ -28,11 +31,12 @@ def store(lake: Lake, rows: DataFrame, version: list[str], name: str | None = No
     winners = latest(rows, catalog.KEY, version)
     with lake.logged(STORING) as details:
         details["store_upload"] = False
-        backup = lake.backup.append_new(winners)
+        dates = lake.backup.dates_of(rows) if dates is None else dates
+        backup = lake.backup.append(_not_backed_up(lake, winners, dates), dates=dates)
         details["csv_backup"] = f"{lake.backup.path}/{backup.folder}"
         details["timestamp"] = datetime.now(UTC).isoformat()
         details["feature_count"] = len(catalog.FEATURE_SCHEMA)
-        lake.store.upsert(winners, name)
+        lake.store.upsert(winners, name, dates)
         details["store_upload"] = True
 
 
@@ -43,7 +47,12 @@ def seed_store(lake: Lake, readings: DataFrame) -> None:
 
 def backfill_store(lake: Lake, snapshots: DataFrame) -> None:
     """Compute the feature rows of a whole archive of snapshots and upsert them."""
-    lake.store.upsert(from_own_history(snapshots))
+    lake.store.upsert(from_own_history(snapshots), dates=lake.snapshots.dates_of(snapshots))
+
+
+def restore_store(lake: Lake, dates: Dates = None) -> None:
+    """Upsert the backup, or some dates of it, after the store was lost or an upsert failed."""
+    lake.store.upsert(_last_backed_up(lake, dates))
 
 
 def store_files(lake: Lake, files: DataFrame) -> DataFrame:
@@ -51,14 +60,14 @@ def store_files(lake: Lake, files: DataFrame) -> DataFrame:
 
     Returns the whole store with an ``action``: ``inserted``, ``updated`` or ``kept``.
     """
-    lines = _parsed_once(feature_files.read_lines(files, catalog.FEATURE_SCHEMA))
+    lines = feature_files.parsed_once(feature_files.read_lines(files, catalog.FEATURE_SCHEMA))
     lake.rejected_lines.append_new(feature_files.rejected_lines(lines))
     rows = feature_files.good_lines(lines)
 
     table = lake.store.table
     touched = table.dates_of(rows)
     keys_before = table.read(touched).select(*catalog.KEY, F.lit(True).alias("was_stored"))
-    store(lake, rows, ["file_id", "line_no"])
+    store(lake, rows, ["file_id", "line_no"], dates=touched)
 
     keys_written = rows.select(*catalog.KEY, F.lit(True).alias("was_written")).distinct()
     action = (
@@ -80,17 +89,18 @@ def store_last_lines(lake: Lake, files: DataFrame) -> DataFrame:
     """Run stage 3 on the last good line of each collector's newest file, and return the lines."""
     if files.isEmpty():
         raise MissingInputError("There is no feature file to store. Compute features first.")
-    rows = _parsed_once(feature_files.last_lines(files, catalog.FEATURE_SCHEMA))
+    rows = feature_files.parsed_once(feature_files.last_lines(files, catalog.FEATURE_SCHEMA))
     store(lake, rows, ["file_id"])
     return rows
 
 
-def _parsed_once(lines: DataFrame) -> DataFrame:
-    """Keep the parsed lines for the passes that follow. Only a bad line needs its text."""
-    slim = lines.withColumns(
-        {
-            "feature_count": F.array_size("header"),
-            "line": F.when(F.col("verdict") != feature_files.GOOD, F.col("line")),
-        }
-    )
-    return materialize(slim.drop("header", "fields"), "parsed-lines")
+def _last_backed_up(lake: Lake, dates: Dates) -> DataFrame:
+    """The backup keeps every version of a row, and its paths sort in the order of writing."""
+    versions = lake.backup.read(dates).withColumn("path", F.input_file_name())
+    return latest(versions, catalog.KEY, ["path"]).drop("path")
+
+
+def _not_backed_up(lake: Lake, rows: DataFrame, dates: Dates) -> DataFrame:
+    if not lake.backup.folders(dates):
+        return rows
+    return without_matches(rows, _last_backed_up(lake, dates), catalog.FEATURE_SCHEMA.names)

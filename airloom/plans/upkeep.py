@@ -25,9 +25,10 @@ def trim_log(log: DataFrame, path: str, entries_kept: int = ENTRIES_KEPT) -> Tab
 def compact_lake(lake: Lake) -> list[str]:
     """Merge the small files of hourly runs date by date, and trim the lake's own log.
 
+    The backup stays as it is, since the order of its loads tells the versions of a row apart.
     Nothing is deleted. Returns the folders whose data files no new reader will need.
     """
-    appended = [lake.snapshots, lake.failed_runs, lake.history, lake.daily_files, lake.backup]
+    appended = [lake.snapshots, lake.failed_runs, lake.history, lake.daily_files]
     for table in appended:
         table.compact()
     lake.run_log.replace(recent_entries(lake.run_log.read()))

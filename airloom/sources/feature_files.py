@@ -16,6 +16,7 @@ from airloom.functions.csv_text import split_fields, split_lines
 from airloom.functions.numeric import parse_number, whole
 from airloom.operators.frames import with_costly_columns
 from airloom.operators.ranking import latest
+from airloom.session import materialize
 
 FEATURES_FOLDER = "features"
 BACKUP_FOLDER = "backup"
@@ -96,6 +97,17 @@ def read_lines(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     )
 
 
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """Keep lines for several passes: their values, their ``feature_count``, and bad ones' text."""
+    slim = lines.withColumns(
+        {
+            "feature_count": F.array_size("header"),
+            "line": F.when(F.col("verdict") != GOOD, F.col("line")),
+        }
+    )
+    return materialize(slim.drop("header", "fields"), "parsed-lines")
+
+
 def good_lines(lines: DataFrame) -> DataFrame:
     """The lines that fit their header and have a valid key."""
     return lines.where(F.col("verdict") == GOOD)

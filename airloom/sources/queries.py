@@ -85,13 +85,13 @@ def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load daily files with differing columns into one typed table, quarantining bad lines."""
     folder = new_folder(spark, "daily-lines")
     files = feature_files.daily_files(read_documents(spark, data_dir, "feature_files"))
-    lines = feature_files.read_lines(files, schemas.MEASURES)
+    lines = feature_files.parsed_once(feature_files.read_lines(files, schemas.MEASURES))
     rows = feature_files.good_lines(lines).select(
         "file_id", "line_no", "timestamp", "city", *schemas.MEASURES.names
     )
     key = ["file_id", "line_no"]
     table = Table(spark, f"{folder}/rows", rows.schema, key, dated_by="timestamp")
     quarantine = Table(spark, f"{folder}/quarantine", feature_files.REJECTED_LINE, key)
-    table.append_new(rows)
-    quarantine.append_new(feature_files.rejected_lines(feature_files.read_lines(files)))
+    table.append_new(rows, dates=table.dates_of(rows))
+    quarantine.append_new(feature_files.rejected_lines(lines))
     return table.read()

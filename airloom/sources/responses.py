@@ -142,12 +142,17 @@ def reported_temperature() -> Column:
     return F.col("document.current_weather.temperature")
 
 
+def names_no_station() -> Column:
+    """Whether a parsed air answer leaves out its station's name. A null name is not left out."""
+    return F.col("document.data.city.name").isNull()
+
+
 def with_air_record(responses: DataFrame) -> DataFrame:
     """Check air answers and add their flat ``record``. A nameless station gets the city's name."""
     data = F.col("document.data")
-    station = data["city"]["name"]
+    station = js.text(data["city"]["name"])
     fields = {
-        "station": F.when(station.isNull(), F.col("city")).otherwise(js.text(station)),
+        "station": F.when(names_no_station(), F.col("city")).otherwise(station),
         "aqi": reported_index(),
         "dominant_pollutant": js.text(data["dominentpol"]),
         **{name: data["iaqi"][key]["v"] for name, key in STATION_KEYS.items()},
@@ -260,7 +265,8 @@ def hourly_forecasts(weather_responses: DataFrame) -> DataFrame:
     # A city's answers of one day all list the same hours. Only the newest has to be unfolded.
     answers = (
         parse_bodies(weather_responses, _FORECAST_BODY)
-        .groupBy("city", "document.utc_offset_seconds", F.col("document.hourly.time").alias("times"))
+        .withColumn("times", F.col("document.hourly.time"))
+        .groupBy("city", "document.utc_offset_seconds", "times")
         .agg(
             F.count_distinct("run_id").alias("n_answers"),
             F.max(F.struct("fetched_at", "run_id", *named(lists))).alias("answer"),

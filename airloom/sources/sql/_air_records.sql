@@ -16,10 +16,10 @@ WITH usable AS (
     WHERE source = 'air' AND reason IS NULL
 )
 SELECT
-    run_id, city, fetched_at,
-    CASE coalesce(json_type(doc, '$.data.city.name'), 'ABSENT')
-        WHEN 'ABSENT' THEN city
-        WHEN 'VARCHAR' THEN doc ->> '$.data.city.name'
+    run_id, city, fetched_at, json_type(doc, '$.data.city.name') IS NULL AS nameless,
+    CASE
+        WHEN nameless THEN city
+        WHEN json_type(doc, '$.data.city.name') = 'VARCHAR' THEN doc ->> '$.data.city.name'
     END AS station,
     TRY_CAST((doc -> '$.data.aqi')::TEXT AS DOUBLE) AS aqi,
     CASE WHEN json_type(doc, '$.data.dominentpol') = 'VARCHAR'

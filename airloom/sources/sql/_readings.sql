@@ -1,2 +1,6 @@
--- Every reading, with a NaN index as null.
-SELECT * REPLACE (CASE WHEN NOT isnan(aqi) THEN aqi END AS aqi) FROM readings
+-- Every reading, with NaN as null.
+SELECT reading_id, city, ts, stored_at, weathercode, dominant_poll, list_filter(
+    [COLUMNS(* EXCLUDE (reading_id, city, ts, stored_at, weathercode, dominant_poll))],
+    lambda v: NOT isnan(v)
+)[1]
+FROM readings

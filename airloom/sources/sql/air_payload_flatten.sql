@@ -1 +1 @@
-SELECT * EXCLUDE (city, fetched_at) FROM _air_records
+SELECT * EXCLUDE (city, fetched_at, nameless) FROM _air_records

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.functions.numeric import nan_to_null
 from airloom.operators.frames import empty_frame
 from airloom.operators.ranking import latest
 from airloom.schemas import INPUT_TABLES, READINGS
-from airloom.storage.files import find
+from airloom.storage.files import find, measure
 
 # The time leads each key because Spark sorts fastest on a nearly unique first column.
 READING_KEY = ("ts", "city")
@@ -17,6 +16,8 @@ READING_VERSION = ("stored_at", "reading_id")
 READING_ORDER = ("ts", "reading_id")
 SNAPSHOT_KEY = ("fetched_at_utc", "city")
 
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
@@ -34,11 +35,12 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of JSON or CSV texts, spread out for parsing.
 
     Text compresses so well that a few small files can hold far more work than one core should
-    do. A table of many files is parsed where it is scanned.
+    do. A table that keeps all cores busy as it is gets parsed where it is scanned.
     """
     documents = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return documents.repartition(cores) if len(documents.inputFiles()) < cores else documents
+    files, size = measure(spark, f"{data_dir}/{name}.parquet")
+    return documents.repartition(cores) if max(files, size / _SPLIT_BYTES) < cores else documents
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,8 +52,8 @@ def read_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
-    """Turn a NaN index into null, so that there is one kind of missing value."""
-    return readings.withColumn("aqi", nan_to_null("aqi"))
+    """Turn NaN into null, so that there is one kind of missing value."""
+    return readings.replace(float("nan"), None, [n for n, t in readings.dtypes if t == "double"])
 
 
 def current_readings(readings: DataFrame) -> DataFrame:

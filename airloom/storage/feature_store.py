@@ -13,7 +13,7 @@ from airloom import catalog
 from airloom.operators.frames import literal_frame
 from airloom.schemas import INT, STRING, STRINGS, record
 from airloom.storage.files import literal_path
-from airloom.storage.table import Table
+from airloom.storage.table import Dates, Table
 
 # The names under which consumers find the feature table and its training view.
 TABLE_NAME = "weather_aqi_features"
@@ -63,10 +63,10 @@ class FeatureStore:
         )
         self._definitions = Table(spark, f"{root}/definitions", _DEFINITION, file_format="json")
 
-    def upsert(self, rows: DataFrame, name: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> None:
         """Create the table if it is missing, and upsert rows with distinct keys."""
         self._define(TABLE_NAME)
-        self.table.upsert(rows, name)
+        self.table.upsert(rows, name, dates)
 
     def insert(self, rows: DataFrame, name: str | None = None) -> None:
         """Like :meth:`upsert`, but a row that is already stored stays as it is."""

@@ -12,6 +12,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path``, and their size in bytes."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    summary = root.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(root)
+    return summary.getFileCount(), summary.getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
     jvm = spark._jvm

@@ -1,35 +1,25 @@
-"""Keyed, date-partitioned tables of plain Parquet, CSV or JSON files.
-
-Overwriting partitions in place loses data if a job stops between deleting and renaming. Every
-write here is therefore an ordinary Spark write to a new folder, a *load*::
-
-    <table>/000007.replace.<name>.<attempt>/dt=2025-03-18/part-*.parquet
-
-A load counts once Spark has put its ``_SUCCESS`` marker there. It either adds to the dates it
-holds or replaces them. Nothing is ever changed or deleted, so a DataFrame that was read earlier
-stays valid, and lost tasks can be recomputed from it. A table has one writer at a time.
-"""
+"""Keyed, date-partitioned tables of plain Parquet, CSV or JSON files."""
 
 from __future__ import annotations
 
-import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airloom.functions.clock import ISO_TEXT_OPTIONS, utc_date
 from airloom.operators.frames import empty_frame
+from airloom.operators.joins import without_matches
 from airloom.session import tuned
 from airloom.storage.files import find, literal_path
+from airloom.storage.loads import APPEND, REPLACE, Load, complete_loads
 
-_APPEND = "append"
-_REPLACE = "replace"
+Dates = Collection[date] | None
+
+# Up to this many dates, every task writes its own file for each, and no shuffle is needed.
+_FEW_DATES = 5
 
 _CSV_OPTIONS = {
     **ISO_TEXT_OPTIONS,
@@ -51,27 +41,16 @@ _READ_OPTIONS = {
 }
 
 
-class Load(NamedTuple):
-    """One write to a table. The fields are the parts of its folder's name."""
-
-    sequence: int
-    mode: str
-    name: str
-    attempt: str
-
-    @property
-    def folder(self) -> str:
-        """The folder's name within the table."""
-        return f"{self.sequence:06d}.{self.mode}.{self.name}.{self.attempt}"
-
-
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, split by the UTC date of column ``dated_by`` if that is given.
 
-    Every write takes an optional ``name`` and does nothing if a load of that name is complete.
-    That makes a repeated stream batch or a rerun harmless. A keyed write first looks up the
-    dates of its rows, unless it is told their ``dates``, and reads only those of the table.
+    Every write is all or nothing; see :mod:`airloom.storage.loads`. It takes two options:
+
+    * ``name``: if a load of that name is complete, nothing is written. That makes a repeated
+      stream batch or a rerun harmless.
+    * ``dates``: all the dates that the rows can fall on. A keyed write reads only those of the
+      table, and needs an extra pass over its rows to find them if it is not told.
     """
 
     spark: SparkSession
@@ -82,133 +61,118 @@ class Table:
     file_format: str = "parquet"
     _listings: dict[Load, dict[date | None, str]] = field(default_factory=dict, init=False)
 
-    def loads(self) -> list[Load]:
-        """The complete loads, oldest first."""
-        parts = [folder.split(".") for folder in find(self.spark, self.path, "[0-9]*.*.*.*")]
-        begun = sorted(Load(int(sequence), *rest) for sequence, *rest in parts)
-        attempts = Counter(load.sequence for load in begun)
-
-        def is_complete(load: Load) -> bool:
-            # A number is only given out after the previous one has succeeded.
-            if attempts[load.sequence] == 1 and attempts[load.sequence + 1]:
-                return True
-            return bool(find(self.spark, self.path, f"{load.folder}/_SUCCESS"))
-
-        return list(filter(is_complete, begun))
-
-    def loads_missing_from(self, other: Table) -> list[Load]:
-        """The appends for which a table further downstream has no load of the same name."""
-        done = {load.name for load in other.loads()}
-        return [load for load in self.loads() if load.mode == _APPEND and load.name not in done]
-
-    def dates(self) -> set[date]:
-        """The dates for which a dated table holds rows."""
-        return set(self._folders_by_date(self.loads()))
-
-    def folders(self, dates: Collection[date] | None = None) -> list[str]:
-        """The folders whose files make up the table, or the given dates of it."""
-        by_date = self._folders_by_date(self.loads())
-        return [path for day in by_date if dates is None or day in dates for path in by_date[day]]
-
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Dates = None) -> DataFrame:
         """The table, or the given dates of it. A table that does not exist yet is empty."""
         return self._read(self.folders(dates))
 
     def read_loads(self, *loads: Load) -> DataFrame:
-        """The rows that these appends wrote."""
-        by_date = self._folders_by_date(loads)
-        return self._read([path for paths in by_date.values() for path in paths])
+        """The rows that these loads wrote."""
+        return self._read([path for load in loads for path in self._folders_of(load).values()])
 
-    def dates_of(self, rows: DataFrame) -> set[date]:
-        """The dates that ``rows`` fall on. Their number is bounded by the calendar."""
-        return {row[0] for row in rows.select(utc_date(self.dated_by)).distinct().collect()}
-
-    def unstored(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
-        """Those of ``rows`` whose key is not in the table."""
-        stored = self._stored_beside(rows, dates)
-        return rows if stored is None else self._without_keys(rows, stored)
-
-    def append(self, rows: DataFrame, name: str | None = None) -> Load:
+    def append(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> Load:
         """Add ``rows`` as they are."""
-        return self._write(rows, _APPEND, name)
-
-    def follow(self, source: Table) -> None:
-        """Catch up with an append-only table by copying the loads that are missing here."""
-        for load in source.loads_missing_from(self):
-            self.append(source.read_loads(load), load.name)
+        return self._write(rows, APPEND, name, dates)
 
-    def replace(self, rows: DataFrame, name: str | None = None) -> Load:
+    def replace(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> Load:
         """Let ``rows`` stand for the dates they fall on, or for all of an undated table."""
-        return self._write(rows, _REPLACE, name)
+        return self._write(rows, REPLACE, name, dates)
 
-    def append_new(
-        self, rows: DataFrame, name: str | None = None, dates: Collection[date] | None = None
-    ) -> Load:
+    def append_new(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> Load:
         """Add the rows whose key is not stored yet. ``rows`` must not repeat a key."""
-        return self.append(self.unstored(self._conform(rows), dates), name)
+        return self.append(self.unstored(self._conform(rows), dates), name, dates)
 
-    def upsert(
-        self, rows: DataFrame, name: str | None = None, dates: Collection[date] | None = None
-    ) -> Load:
+    def upsert(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> Load:
         """Insert ``rows``, each replacing the stored row with its key. They must not repeat one."""
         if (stored := self._stored_beside(rows, dates)) is not None:
-            rows = self._without_keys(stored, rows).union(self._conform(rows))
-        return self.replace(rows, name)
+            rows = without_matches(stored, rows, self.key).union(self._conform(rows))
+        return self.replace(rows, name, dates)
 
     def merge(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], name: str | None = None
     ) -> Load:
         """Pool ``rows`` with the stored rows of their dates and store what ``reduce`` leaves."""
-        rows = self._conform(rows)
-        if (stored := self._stored_beside(rows, None)) is not None:
-            rows = stored.union(rows)
-        return self.replace(reduce(rows), name)
+        dates = self.dates_of(rows) if self.dated_by else None
+        return self.replace(reduce(self.read(dates).union(self._conform(rows))), name, dates)
+
+    def follow(self, source: Table) -> None:
+        """Catch up with an append-only table by copying the loads that are missing here."""
+        for load in source.loads_missing_from(self):
+            self.append(source.read_loads(load), load.name, source.dates(load))
 
     def compact(self) -> None:
         """Rewrite each date that several appends have added to as one folder of larger files."""
-        by_date = self._folders_by_date(self.loads())
-        scattered = [path for paths in by_date.values() if len(paths) > 1 for path in paths]
-        if scattered:
+        by_date = self._folders_by_date().values()
+        if scattered := [path for paths in by_date if len(paths) > 1 for path in paths]:
             self.replace(self._read(scattered))
 
+    def unstored(self, rows: DataFrame, dates: Dates = None) -> DataFrame:
+        """Those of ``rows`` whose key is not in the table."""
+        stored = self._stored_beside(rows, dates)
+        return rows if stored is None else without_matches(rows, stored, self.key)
+
+    def dates(self, *loads: Load) -> set[date]:
+        """The dates for which a dated table, or the given loads of it, hold rows."""
+        return {day for load in loads or self.loads() for day in self._folders_of(load)}
+
+    def dates_of(self, rows: DataFrame) -> set[date]:
+        """The dates that ``rows`` fall on. Their number is bounded by the calendar."""
+        return {row[0] for row in rows.select(utc_date(self.dated_by)).distinct().collect()}
+
+    def loads(self) -> list[Load]:
+        """The complete loads, oldest first."""
+        return complete_loads(self.spark, self.path)
+
+    def loads_missing_from(self, other: Table) -> list[Load]:
+        """The appends for which a table further downstream has no load of the same name."""
+        done = {load.name for load in other.loads()}
+        return [load for load in self.loads() if load.mode == APPEND and load.name not in done]
+
+    def folders(self, dates: Dates = None) -> list[str]:
+        """The folders whose files make up the table, or the given dates of it."""
+        by_date = self._folders_by_date()
+        return [path for day in by_date if dates is None or day in dates for path in by_date[day]]
+
     def superseded_folders(self) -> list[str]:
         """The folders whose data files later loads have replaced."""
-        loads = self.loads()
-        current = {path for paths in self._folders_by_date(loads).values() for path in paths}
-        written = [path for load in loads for path in self._folders_of(load).values()]
-        return [path for path in written if path not in current]
-
-    def _stored_beside(self, rows: DataFrame, dates: Collection[date] | None) -> DataFrame | None:
-        """The stored rows that can share a key with ``rows``; None if there are none."""
-        if not self.loads():
-            return None
-        if dates is None and self.dated_by:
-            dates = self.dates_of(rows)
-        folders = self.folders(dates)
-        return self._read(folders) if folders else None
+        written = {path for load in self.loads() for path in self._folders_of(load).values()}
+        return sorted(written.difference(self.folders()))
 
-    def _write(self, rows: DataFrame, mode: str, name: str | None) -> Load:
-        if name is not None and not name.replace("-", "_").isidentifier():
-            raise ValueError(f"A load name has only letters, digits, - and _, unlike {name!r}.")
-        loads = self.loads()
-        for load in loads:
+    def _write(self, rows: DataFrame, mode: str, name: str | None, dates: Dates) -> Load:
+        earlier = self.loads()
+        for load in earlier:
             if load.name == name:
                 return load
-        sequence, attempt = loads[-1].sequence + 1 if loads else 0, uuid.uuid4().hex[:12]
-        load = Load(sequence, mode, name or f"load-{attempt}", attempt)
+        load = Load.after(earlier, mode, name)
         rows = self._conform(rows)
         if self.dated_by:
-            # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
-            dated = rows.withColumn("dt", utc_date(self.dated_by)).hint("rebalance", "dt")
-            writer = dated.write.partitionBy("dt")
-        else:
-            writer = rows.write
+            rows = rows.withColumn("dt", utc_date(self.dated_by))
+            if dates is None or len(dates) > _FEW_DATES:
+                # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
+                rows = rows.hint("rebalance", "dt")
         with tuned(rows.sparkSession):
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-                f"{self.path}/{load.folder}", self.file_format, **_WRITE_OPTIONS[self.file_format]
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
+                f"{self.path}/{load.folder}",
+                self.file_format,
+                partitionBy="dt" if self.dated_by else None,
+                **_WRITE_OPTIONS[self.file_format],
             )
         return load
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        paths = [literal_path(folder) for folder in folders]
+        options = _READ_OPTIONS[self.file_format]
+        with tuned(self.spark):
+            return self.spark.read.load(paths, self.file_format, self.schema, **options)
+
+    def _stored_beside(self, rows: DataFrame, dates: Dates) -> DataFrame | None:
+        """The stored rows that can share a key with ``rows``; None if there are none."""
+        if dates is None and self.dated_by and self.loads():
+            dates = self.dates_of(rows)
+        folders = self.folders(dates)
+        return self._read(folders) if folders else None
+
     def _folders_of(self, load: Load) -> dict[date | None, str]:
         """A complete load's folders by date. They never change, so they are listed only once."""
         root = f"{self.path}/{load.folder}"
@@ -221,28 +185,15 @@ class Table:
             }
         return self._listings[load]
 
-    def _folders_by_date(self, loads: Sequence[Load]) -> dict[date | None, list[str]]:
+    def _folders_by_date(self) -> dict[date | None, list[str]]:
         current: dict[date | None, list[str]] = {}
-        for load in loads:
+        for load in self.loads():
             for day, folder in self._folders_of(load).items():
-                if load.mode == _REPLACE:
+                if load.mode == REPLACE:
                     current.pop(day, None)
                 current.setdefault(day, []).append(folder)
         return current
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        paths = [literal_path(folder) for folder in folders]
-        options = _READ_OPTIONS[self.file_format]
-        with tuned(self.spark):
-            return self.spark.read.load(paths, self.file_format, self.schema, **options)
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Order and describe the columns as declared; those that ``rows`` lack become null."""
         return rows.to(self.schema.toNullable())
-
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        # Within a struct, null equals null.
-        key = F.struct(*self.key)
-        return rows.join(others.select(key.alias("_key")), key == F.col("_key"), "left_anti")

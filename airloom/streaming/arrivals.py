@@ -55,12 +55,12 @@ class LateQuarantine(StreamJob):
         arrivals = KeyOrder.sampled_from(batch, ["city"], READING_VERSION)
         behind = F.unix_micros("newest_ts") - F.unix_micros("ts")
         is_late = (behind > self.max_hours_behind * MICROS_PER_HOUR).eqNullSafe(True)
-        judged = (
+        marked = (
             arrivals.running(rows, newest_ts=Running.max("ts", Span.BEFORE))
             .where(F.col("reading_id").isNotNull())
             .withColumn("minutes_behind", F.floor(behind / MICROS_PER_MINUTE))
         )
-        with cached(judged):
-            self.history.append(judged.where(~is_late), name)
-            self.quarantine.append(judged.where(is_late), name)
+        with cached(marked):
+            self.history.append(marked.where(~is_late), name)
+            self.quarantine.append(marked.where(is_late), name)
         self.clocks.replace(rows.groupBy("city").agg(F.max("ts").alias("ts")), name)

@@ -75,7 +75,7 @@ class SourcePairing(StreamJob):
             )
             complete = F.col(AIR).isNotNull() & F.col(WEATHER).isNotNull()
             with cached(runs):
-                self.paired.append(runs.where(complete), name)
+                self.paired.append(runs.where(complete), name, arrival_dates)
                 self.waiting.replace(runs.where(~complete), name)
 
     def runs(self) -> DataFrame:

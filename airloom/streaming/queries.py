@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 from airloom.models.queries import READINGS_CUTOFF
 from airloom.models.reading_forecast import ReadingForecaster
 from airloom.operators.frames import empty_frame
-from airloom.operators.slicing import time_slices
 from airloom.schemas import READINGS
 from airloom.session import new_folder
-from airloom.sources.tables import read_table
+from airloom.sources.tables import read_documents, read_responses, read_table
 from airloom.streaming.arrivals import FirstArrivals, LateQuarantine
 from airloom.streaming.features import HistoryFeatures, SnapshotFeatures
 from airloom.streaming.intake import SnapshotIntake, SourcePairing
 from airloom.streaming.replay import replay
 from airloom.streaming.serving import ForecastScoring, HourlyCategories, OnlineStore
 
-DELIVERIES = 3
-
 
 def stream_snapshot_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the snapshot files in no particular order, keeping one per city and instant."""
-    files = read_table(spark, data_dir, "snapshot_files")
-    delivery = F.pmod(F.xxhash64("file_id"), F.lit(DELIVERIES))
     job = SnapshotIntake(spark, new_folder(spark, "snapshot-intake"))
-    replay(job, [files.where(delivery == number) for number in range(DELIVERIES)])
+    replay(job, read_documents(spark, data_dir, "snapshot_files"))
     return job.snapshots.read().select(
         "city",
         "fetched_at_utc",
@@ -41,32 +36,28 @@ def stream_snapshot_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store full feature rows as snapshots arrive; the store equals a backfill."""
     job = SnapshotFeatures(spark, new_folder(spark, "live-lake"), empty_frame(spark, READINGS))
-    replay(job, time_slices(read_table(spark, data_dir, "snapshots"), "fetched_at_utc", DELIVERIES))
+    replay(job, read_table(spark, data_dir, "snapshots"), in_order_of="fetched_at_utc")
     return job.lake.store.table.read()
 
 
 def stream_pair_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the two feeds' answers as they arrive, and list the runs that lack one."""
-    feeds = [
-        time_slices(read_table(spark, data_dir, name), "fetched_at", DELIVERIES)
-        for name in ("air_responses", "weather_responses")
-    ]
     job = SourcePairing(spark, new_folder(spark, "source-pairing"))
-    replay(job, *feeds, combine=job.answers)
+    replay(job, *read_responses(spark, data_dir), in_order_of="fetched_at", combine=job.answers)
     return job.runs()
 
 
 def stream_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the first reading to arrive for each city and instant."""
     job = FirstArrivals(spark, new_folder(spark, "first-arrivals"))
-    replay(job, _readings_by("stored_at", spark, data_dir))
+    replay(job, read_table(spark, data_dir, "readings"), in_order_of="stored_at")
     return job.readings.read().select("city", "ts", "reading_id", "stored_at", "aqi")
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute history features as readings arrive, carrying each city's last 48 along."""
     job = HistoryFeatures(spark, new_folder(spark, "history-features"))
-    replay(job, _readings_by("ts", spark, data_dir))
+    replay(job, read_table(spark, data_dir, "readings"), in_order_of="ts")
     return job.features.read().select(
         "reading_id",
         "aqi_lag_1h",
@@ -80,14 +71,14 @@ def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert the readings that arrive over three hours behind their city's newest one."""
     job = LateQuarantine(spark, new_folder(spark, "late-quarantine"))
-    replay(job, _readings_by("stored_at", spark, data_dir))
+    replay(job, read_table(spark, data_dir, "readings"), in_order_of="stored_at")
     return job.quarantine.read().select("reading_id", "city", "ts", "newest_ts", "minutes_behind")
 
 
 def stream_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's newest values ready for serving."""
     job = OnlineStore(spark, new_folder(spark, "online-store"))
-    replay(job, _readings_by("stored_at", spark, data_dir))
+    replay(job, read_table(spark, data_dir, "readings"), in_order_of="stored_at")
     return job.newest.read().select(
         "city",
         "reading_id",
@@ -104,7 +95,7 @@ def stream_online_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of readings and cities in each health category up to date."""
     job = HourlyCategories(spark, new_folder(spark, "hourly-categories"))
-    replay(job, _readings_by("stored_at", spark, data_dir))
+    replay(job, read_table(spark, data_dir, "readings"), in_order_of="stored_at")
     return job.dashboard()
 
 
@@ -115,9 +106,5 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_folder = new_folder(spark, "reading-forecaster")
     ReadingForecaster.train(readings.where(is_past), model_folder)
     job = ForecastScoring(spark, new_folder(spark, "forecast-scoring"), model_folder)
-    replay(job, time_slices(readings.where(~is_past), "ts", DELIVERIES))
+    replay(job, readings.where(~is_past), in_order_of="ts")
     return job.forecasts.read()
-
-
-def _readings_by(time_column: str, spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return time_slices(read_table(spark, data_dir, "readings"), time_column, DELIVERIES)

@@ -2,46 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airloom.operators.slicing import slice_number
 from airloom.session import new_folder, tuned
+from airloom.storage.files import literal_path
 from airloom.streaming.job import StreamJob
 
+DELIVERIES = 3
+
 
 @dataclass(frozen=True)
-class Inbox:
-    """A folder in which Parquet files arrive."""
+class Recording:
+    """A table, written as one folder of files for each delivery."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows as new files. A declared column that they lack will be null."""
-        with tuned(self.spark):
-            rows.write.mode("append").parquet(self.path)
+    @classmethod
+    def of(cls, rows: DataFrame, delivery: Column, *columns: str) -> Recording:
+        """Write ``columns`` in a single pass. The other declared columns will be null."""
+        spark = rows.sparkSession
+        path = new_folder(spark, "recording")
+        with tuned(spark):
+            numbered = rows.select(*columns, delivery.alias("delivery"))
+            numbered.write.parquet(path, partitionBy="delivery")
+        return cls(spark, path, rows.schema)
 
-    def stream(self) -> DataFrame:
-        """The rows of the files as they arrive."""
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+    def stream(self, delivered: int) -> DataFrame:
+        """The stream at the time when that many deliveries have arrived."""
+        numbers = ",".join(map(str, range(delivered)))
+        folders = f"{literal_path(self.path)}/delivery={{{numbers}}}"
+        return self.spark.readStream.schema(self.schema).parquet(folders)
 
 
 def replay(
     job: StreamJob,
-    *feeds: Sequence[DataFrame],
+    *tables: DataFrame,
+    in_order_of: str | None = None,
+    deliveries: int = DELIVERIES,
     combine: Callable[..., DataFrame] = lambda stream: stream,
 ) -> None:
-    """Deliver each feed part by part, restarting the job from its checkpoint after each part.
+    """Deliver tables part by part, restarting the job from its checkpoint after each part.
 
-    A part can be many files, so the job must not look while it is being written. With several
-    feeds, ``combine`` makes one stream of their streams.
+    The parts follow the time column ``in_order_of``, or no order at all. Each is one micro-batch
+    however many files it has. With several tables, ``combine`` makes one stream of theirs.
     """
-    inboxes = [Inbox(job.spark, new_folder(job.spark, "inbox"), feed[0].schema) for feed in feeds]
-    for parts in zip(*feeds, strict=True):
-        for inbox, part in zip(inboxes, parts, strict=True):
-            inbox.deliver(part.select(*job.reads))
-        job.catch_up(combine(*[inbox.stream() for inbox in inboxes]))
+
+    def delivery_of(rows: DataFrame) -> Column:
+        if in_order_of:
+            return slice_number(rows, in_order_of, deliveries)
+        return F.pmod(F.xxhash64("*"), F.lit(deliveries))
+
+    recordings = [Recording.of(rows, delivery_of(rows), *job.reads) for rows in tables]
+    for delivered in range(1, deliveries + 1):
+        job.catch_up(combine(*[recording.stream(delivered) for recording in recordings]))

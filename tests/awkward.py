@@ -55,7 +55,7 @@ def _readings(rng: Random) -> list[Record]:
                 ts = at(hours, rng.choice([0] * 20 + [1, 1, -1]))
                 delay = at(rng.choice([0] * 9 + [1, 3, 50]), rng.choice([0, 1])) - at(0)
                 rows.append(
-                    {name: rng.choice(_MEASURES) for name in doubles}
+                    {name: rng.choice([*_MEASURES, float("nan")]) for name in doubles}
                     | {"city": city, "ts": ts, "stored_at": ts + delay, "aqi": rng.choice(_INDICES)}
                     | {"dominant_poll": rng.choice(["pm25", "PM25", "o3", "", None]), **forced}
                     | ({"humidity_pct": 55.3} if city == "Ébra 新区" else {})

@@ -97,9 +97,9 @@ STORED = {
 def test_a_real_snapshot_gives_the_row_that_was_stored_for_it(spark):
     snapshots = [
         snapshot(0, 122, snapshot_id=number, fetched_at_utc=EVENING - timedelta(hours=number))
-        for number in (1, 2)
+        for number in range(3)
     ]
-    snapshots.append(snapshot(0, snapshot_id=0, fetched_at_utc=EVENING, aqicn=AIR, openmeteo=WEATHER))
+    snapshots[0] |= {"aqicn": AIR, "openmeteo": WEATHER}
     features = rows.from_own_history(frame(spark, snapshots, schemas.SNAPSHOTS))
     row = records(features, "timestamp")[-1]
     assert {name: row[name] for name in STORED} == STORED

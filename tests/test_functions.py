@@ -76,6 +76,7 @@ def test_an_instant_needs_seconds_and_an_offset_and_must_exist(evaluate):
     valid = ["2025-03-05T10:00:00.5Z", "2025-03-05T15:45:00.500000+05:45"]
     invalid = ["2025-03-05T10:00:00", "2025-03-05 10:00:00Z", "2025-02-29T10:00:00Z"]
     invalid += ["2025-03-05T24:00:00Z", "2025-03-05T10:00:00.1234567Z", "2025-03-05T10:00Z"]
+    invalid += ["0001-01-01T00:00:00+01:00"]
     instant = datetime(2025, 3, 5, 10, 0, 0, 500_000, UTC)
     results = evaluate(clock.parse_instant, "string", valid + invalid)
     assert results == [instant] * len(valid) + [None] * len(invalid)

@@ -14,6 +14,7 @@ from airloom.plans import archive, computing, hourly, repair, resuming, storing,
 from airloom.plans.labelling import write_labels
 from airloom.plans.lake import Lake
 from airloom.sources.tables import read_table
+from airloom.storage.feature_store import FeatureStore
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.outages import stopped_at
@@ -83,7 +84,7 @@ def test_a_compacted_lake_reports_the_same_and_goes_on(lake, run_hourly):
     run_hourly({1: 75})
     assert all(Path(folder).is_dir() for folder in upkeep.compact_lake(lake))
     assert records(upkeep.lake_status(lake)) == [
-        {"total_rows": 2, "feature_count": 68, "backup_files": 1, "last_backup": "2025-03-05"}
+        {"total_rows": 2, "feature_count": 68, "backup_files": 2, "last_backup": "2025-03-05"}
     ]
     run_hourly({2: 160})
     (newest,) = records(upkeep.latest_conditions(lake))
@@ -152,6 +153,16 @@ def test_storing_backs_up_first_and_can_be_repeated(lake, readings, daily_file):
     assert receipt.keys() >= {"csv_backup", "timestamp"}
 
 
+def test_a_lost_store_is_restored_with_the_last_version_of_each_row(spark, tmp_path, lake):
+    for aqi in (1, 2, 1):
+        row = {"timestamp": at(0), "city": 'O\'Hare, "Field" ', "aqi": aqi, "dominant_poll": ""}
+        storing.store(lake, frame(spark, [row], catalog.FEATURE_SCHEMA), ["aqi"])
+    lost = lake.store.table.read()
+    lake.store = FeatureStore(spark, str(tmp_path / "new store"))
+    storing.restore_store(lake)
+    assert_same_rows(lake.store.table.read(), lost)
+
+
 def test_storing_the_last_line_twice_changes_nothing(lake, daily_file):
     for _ in range(2):
         storing.store_last_lines(lake, daily_file)

@@ -134,8 +134,8 @@ def test_nowcast_is_useful_without_any_later_air_value(tmp_path, readings, sql,
 def test_streamed_forecasts(spark, sample_dir, sql, error_ratio):
     forecasts = stream_forecast_scoring(spark, sample_dir)
     expected = sql(
-        f"""SELECT reading_id, r.city, ts, date_trunc('hour', ts) + INTERVAL 1 HOUR AS forecast_hour,
-            actual_aqi
+        f"""SELECT reading_id, r.city, ts, actual_aqi,
+            date_trunc('hour', ts) + INTERVAL 1 HOUR AS forecast_hour
         FROM _readings r
         LEFT JOIN (
             SELECT city, date_trunc('hour', ts) AS hour_start, avg(aqi) AS actual_aqi
@@ -164,7 +164,8 @@ def test_predictions_are_the_same_without_the_future(
     for name, known in (("all", rows), ("so-far", rows.where(F.col(time) < F.lit(now)))):
         folder = str(tmp_path / name)
         model.train(known, cutoff, folder)
-        predicted = model.predict(load_model(folder), model.prepare(known))
+        saved = sequence.load_model(spark, folder) if model is sequence else load_model(folder)
+        predicted = model.predict(saved, model.prepare(known))
         predictions.append(predicted.select(predicted.colRegex("`(?!actual_).*`")))
     with_future, without = predictions
     key = [name for name in without.columns if not name.startswith(("predicted_", "current_"))]

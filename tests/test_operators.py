@@ -13,7 +13,7 @@ from airloom.operators.blocks import BLOCK, Cuts
 from airloom.operators.joins import lookup
 from airloom.operators.least_squares import fit_per_key
 from airloom.operators.ordered import KeyOrder, Running, Span
-from airloom.operators.slicing import time_slices
+from airloom.operators.slicing import slice_number
 from airloom.schemas import READINGS
 from airloom.sources.cities import with_city_attributes
 from airloom.sources.tables import read_table
@@ -174,6 +174,7 @@ def test_least_squares_match_numpy_and_refuse_dependent_inputs(spark):
 
 def test_time_slices_keep_every_row_once_and_equal_times_together(spark):
     readings = frame(spark, [reading(number, number // 10, 1) for number in range(90)], READINGS)
-    parts = [column(part, "reading_id") for part in time_slices(readings, "ts", 3)]
+    part_of = slice_number(readings, "ts", 3)
+    parts = [column(readings.where(part_of == part), "reading_id") for part in range(3)]
     assert [number for part in parts for number in part] == list(range(90))
     assert all(part and len(part) % 10 == 0 for part in parts)

@@ -13,7 +13,7 @@ from airloom.storage.table import Table
 from airloom.streaming.arrivals import FirstArrivals, LateQuarantine
 from airloom.streaming.features import HistoryFeatures, LandedFileFeatures
 from airloom.streaming.intake import SnapshotIntake, SourcePairing
-from airloom.streaming.replay import Inbox, replay
+from airloom.streaming.replay import replay
 from airloom.streaming.serving import ForecastScoring, HourlyCategories, OnlineStore
 from tests import samples
 from tests.compare import assert_same_rows
@@ -29,14 +29,15 @@ def halves(rows, order):
 
 def run_with_outage(job, last_table, first, second):
     """Deliver two parts, with a stop just before the last write of the second."""
-    inbox = Inbox(job.spark, f"{job.folder}-inbox", first.schema)
-    inbox.deliver(first)
-    job.catch_up(inbox.stream())
-    inbox.deliver(second)
+    inbox = f"{job.folder}-inbox"
+    first.write.parquet(inbox)
+    stream = job.spark.readStream.schema(first.schema).parquet(inbox)
+    job.catch_up(stream)
+    second.write.parquet(inbox, mode="append")
     with stopped_at(last_table):
-        job.catch_up(inbox.stream())
+        job.catch_up(stream)
     for _ in range(2):
-        job.catch_up(inbox.stream())
+        job.catch_up(stream)
 
 
 @pytest.mark.parametrize(
@@ -65,7 +66,8 @@ def test_cuts_and_restarts_change_no_table(
 def test_every_reading_is_either_history_or_quarantined(spark, tmp_path, awkward_dir):
     readings = read_table(spark, awkward_dir, "readings")
     job = LateQuarantine(spark, str(tmp_path))
-    replay(job, halves(readings, READING_VERSION))
+    replay(job, readings, in_order_of="stored_at", deliveries=2)
+    assert len(job.history.loads()) == 2
     late = job.quarantine.read().select(*readings.columns)
     assert not late.isEmpty()
     assert_same_rows(job.history.read().union(late), readings)
