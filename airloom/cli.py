@@ -26,7 +26,8 @@ _OPTIONS = {
     "name": {"help": "name of a query; see the command 'list'"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--lake": {"required": True, "help": "folder in which the jobs keep their tables"},
-    "--files": {"help": "read the collectors' files from this folder and not from their table"},
+    "--files": {"help": "take the collectors' files from this folder"},
+    "--table": {"action": "store_true", "help": "take the collectors' files from their table"},
     "--inbox": {"required": True, "help": "folder in which snapshot files land"},
     "--last-only": {"action": "store_true", "help": "only each collector's very last row"},
     "--every": {"help": "keep polling at this interval, like '5 minutes'"},
@@ -52,13 +53,15 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compute(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage 2: compute the feature rows of snapshot files."""
-    files = (
-        folders.read_folder(spark, args.files, folders.SNAPSHOT_PATTERN)
-        if args.files
-        else read_documents(spark, args.data, "snapshot_files")
-    )
-    computing.compute_files(Lake(spark, args.lake), files, read_history(spark, args.data))
+    """Stage 2: compute the feature rows of what has landed, or of snapshot files."""
+    lake, readings = Lake(spark, args.lake), read_history(spark, args.data)
+    if args.files:
+        files = folders.read_folder(spark, args.files, folders.SNAPSHOT_PATTERN)
+        computing.compute_files(lake, files, readings)
+    elif args.table:
+        computing.compute_files(lake, read_documents(spark, args.data, "snapshot_files"), readings)
+    else:
+        computing.compute_landed(lake, readings)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,8 +71,11 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage 3: back up and upsert daily feature files."""
+    """Stage 3: back up and upsert what has been computed, or daily feature files."""
     lake = Lake(spark, args.lake)
+    if not (args.files or args.table or args.last_only):
+        storing.store_computed(lake)
+        return
     files = (
         folders.read_folder(spark, args.files, folders.FEATURE_PATTERN)
         if args.files
@@ -142,9 +148,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {
     "run": (_run, ["--data", "--lake"]),
     "land": (_land, ["--data", "--lake"]),
-    "compute": (_compute, ["--data", "--lake", "--files"]),
+    "compute": (_compute, ["--data", "--lake", "--files", "--table"]),
     "replay": (_replay, ["--data", "--lake"]),
-    "store": (_store, ["--data", "--lake", "--files", "--last-only"]),
+    "store": (_store, ["--data", "--lake", "--files", "--table", "--last-only"]),
     "watch": (_watch, ["--data", "--lake", "--inbox", "--every"]),
     "resume": (_resume, ["--data", "--lake"]),
     "backfill": (_backfill, ["--data", "--lake"]),

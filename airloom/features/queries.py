@@ -28,14 +28,14 @@ def local_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's weather, falling back between observed and forecast values."""
-    return _per_snapshot(spark, data_dir, weather.measured_columns(_weather()))
+    return _per_snapshot(spark, data_dir, weather.measured_columns(Weather()))
 
 
 def absent_key_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather inputs of every usable snapshot file, with defaults for its absent keys."""
     files = read_documents(spark, data_dir, "snapshot_files")
     snapshots = snapshot_files.accepted(snapshot_files.scan_files(files))
-    inputs = Weather.of(snapshots)
+    inputs = Weather(from_files=True)
     return snapshots.withColumns(weather.measured_columns(inputs)).select(
         "file_id",
         "temp_c",
@@ -52,7 +52,7 @@ def absent_key_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thermal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat index, wind chill and felt-temperature difference of each snapshot."""
-    return _per_snapshot(spark, data_dir, weather.thermal_columns(_weather()))
+    return _per_snapshot(spark, data_dir, weather.thermal_columns(Weather()))
 
 
 def pollutant_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def pollutant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four products and ratios of pollution and weather of each snapshot."""
-    return _per_snapshot(spark, data_dir, air.interaction_columns(F.col("aqicn"), _weather()))
+    return _per_snapshot(spark, data_dir, air.interaction_columns(F.col("aqicn"), Weather()))
 
 
 def diurnal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's swing in temperature, wind and humidity according to each snapshot."""
-    columns = weather.diurnal_columns(_weather()) | weather.humidity_swing_columns(_weather())
+    columns = weather.diurnal_columns(Weather()) | weather.humidity_swing_columns(Weather())
     return _per_snapshot(spark, data_dir, columns)
 
 
@@ -128,10 +128,6 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.sequence_windows(read_table(spark, data_dir, "readings"))
 
 
-def _weather() -> Weather:
-    return Weather(F.col("openmeteo"))
-
-
 def _per_snapshot(spark: SparkSession, data_dir: str, columns: Mapping[str, Column]) -> DataFrame:
     """Copies of a snapshot are dropped after the projection, so only its result is shuffled."""
     snapshots = read_table(spark, data_dir, "snapshots")

@@ -5,7 +5,9 @@ Snapshots come from runs, files or a typed table. Their id travels along as ``so
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom import catalog
@@ -18,6 +20,7 @@ from airloom.operators.frames import named
 from airloom.operators.ranking import latest
 from airloom.operators.slicing import TimeSpan
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from airloom.sources.snapshot_files import ABSENT_KEYS
 from airloom.sources.tables import clean_readings
 
 SOURCE_ID = "source_id"
@@ -32,20 +35,8 @@ _TIMELINE = ("city", *_ORDER, "aqi")
 
 def momentary_features(snapshots: DataFrame, source_id: str) -> DataFrame:
     """The key and the 54 columns that need no history."""
-    air, weather = F.col("aqicn"), Weather.of(snapshots)
-    columns = {
-        SOURCE_ID: F.col(source_id),
-        "timestamp": F.col("fetched_at_utc"),
-        "city": F.col("city"),
-        **calendar_columns("fetched_at_utc"),
-        **measured_columns(weather),
-        **thermal_columns(weather),
-        **pollutant_columns(air),
-        **interaction_columns(air, weather),
-        **diurnal_columns(weather),
-        **target_columns(air),
-    }
-    return snapshots.select(*named(columns))
+    columns = _momentary_columns(from_files=ABSENT_KEYS in snapshots.columns)
+    return snapshots.select(F.col(source_id).alias(SOURCE_ID), *columns)
 
 
 def from_own_history(snapshots: DataFrame) -> DataFrame:
@@ -85,6 +76,24 @@ def on_stored_history(
     return _complete(timeline.where("is_new"))
 
 
+@cache
+def _momentary_columns(from_files: bool) -> tuple[Column, ...]:
+    """Built once, since that takes thousands of calls into the JVM and a stream repeats it."""
+    air, weather = F.col("aqicn"), Weather(from_files)
+    columns = {
+        "timestamp": F.col("fetched_at_utc"),
+        "city": F.col("city"),
+        **calendar_columns("fetched_at_utc"),
+        **measured_columns(weather),
+        **thermal_columns(weather),
+        **pollutant_columns(air),
+        **interaction_columns(air, weather),
+        **diurnal_columns(weather),
+        **target_columns(air),
+    }
+    return tuple(named(columns))
+
+
 def _complete(rows: DataFrame) -> DataFrame:
     with_features = rows.withColumns(history.history_columns())
     return with_features.select(*catalog.FEATURE_SCHEMA.names, SOURCE_ID)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airloom.functions.numeric import array_variance, has_no_nulls, nonzero, rounded
@@ -30,27 +30,20 @@ INTERACTION_DEFAULTS = {"hourly_humidity": 50.0, "current_wind_kmh": 10.0}
 
 @dataclass(frozen=True)
 class Weather:
-    """A weather record, and the names of the keys that its file left out if those are known."""
+    """The weather record of a snapshot. Only snapshots ``from_files`` can have absent keys."""
 
-    record: Column
-    absent_keys: Column | None = None
-
-    @classmethod
-    def of(cls, snapshots: DataFrame) -> Weather:
-        """The weather of a table of snapshots. A table that was born typed has no absent keys."""
-        absent_keys = F.col(ABSENT_KEYS) if ABSENT_KEYS in snapshots.columns else None
-        return cls(F.col("openmeteo"), absent_keys)
+    from_files: bool = False
 
     def value(self, key: str, defaults: Mapping[str, float] = DEFAULTS) -> Column:
         """A field of the record, or its default where the key was absent."""
-        if self.absent_keys is None or key not in defaults:
-            return self.record[key]
-        absent = F.array_contains(self.absent_keys, key)
-        return F.when(absent, defaults[key]).otherwise(self.record[key])
+        given = F.col(f"openmeteo.{key}")
+        if self.from_files and key in defaults:
+            return F.when(F.array_contains(ABSENT_KEYS, key), defaults[key]).otherwise(given)
+        return given
 
     def preferred(self, key: str, fallback: str) -> Column:
         """One field unless it is null or zero, else another as it is."""
-        return F.coalesce(nonzero(self.record[key]), self.value(fallback))
+        return F.coalesce(nonzero(self.value(key)), self.value(fallback))
 
     @cached_property
     def temperature(self) -> Column:

@@ -10,6 +10,8 @@ value as text; to refuse other types, declare a variant and read it with :func:`
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -35,21 +37,22 @@ _STRICT = {
 }
 
 
-def parse(content: Column, schema: StructType) -> Column:
-    """The object in ``content`` as ``schema``; null unless it is exactly one valid object."""
+@cache
+def parse(content: str, schema: StructType) -> Column:
+    """The object in column ``content`` as ``schema``; null unless it is one valid object."""
     # Spark stops reading after the first value. Inside a frame it has to reach the end mark.
     framed = F.concat(F.lit('{"found":['), content, F.lit(f'],"{_END_MARK}":true}}'))
     frame = record(found=ArrayType(schema), misfit=STRING, **{_END_MARK: BOOLEAN})
 
     def unframe(read: Column) -> Column:
         fits = read["misfit"].isNull() & read[_END_MARK] & (F.array_size(read["found"]) == 1)
-        salvaged = let(parse_value(content), lambda value: _decode(value, "", schema))
+        salvaged = let(parse_value(content), lambda value: _decode(value, "", schema)).cast(schema)
         return F.when(fits, read["found"][0]).otherwise(salvaged)
 
     return let(F.from_json(framed, frame, _STRICT), unframe)
 
 
-def parse_value(content: Column) -> Column:
+def parse_value(content: Column | str) -> Column:
     """Exactly one JSON value as a variant; null if the text is invalid or goes on after it."""
     framed = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{_END_MARK}"]')))
     return let(
@@ -77,11 +80,11 @@ def text(value: Column, path: str = "") -> Column:
 
 
 def _decode(value: Column, path: str, data_type: DataType) -> Column:
-    """The value at ``path`` as ``data_type``, with null for each part that does not fit."""
+    """The value at ``path`` in the shape of ``data_type``, null in each part that does not fit."""
     match data_type:
         case StructType():
             prefix = f"{path}." if path else ""
-            fields = [_decode(value, prefix + f.name, f.dataType).alias(f.name) for f in data_type]
+            fields = [_decode(value, prefix + field.name, field.dataType) for field in data_type]
             return F.when(_get(value, path, "struct<>").isNotNull(), F.struct(*fields))
         case ArrayType():
             entries = _get(value, path, "array<variant>")

@@ -56,20 +56,25 @@ def prepare(readings: DataFrame) -> DataFrame:
 
 def predict(model: Model, prepared: DataFrame) -> DataFrame:
     """Forecast every horizon of each prepared origin."""
-
-    def forecast(hours: int) -> Column:
-        terms = zip(model[hours], ["1", *_STEPS], strict=True)
-        return F.struct(
+    horizons = [
+        F.struct(
             F.lit(hours).alias("horizon_hours"),
             F.col(f"aqi_in_{hours}h").alias("actual_aqi"),
-            F.expr(" + ".join(f"{weight!r}D * {step}" for weight, step in terms)).alias("sum"),
+            F.lit(weights).alias("weights"),
         )
-
-    origin_hour = start_of_hour(F.col("hour")).alias("origin_hour")
+        for hours, weights in model.items()
+    ]
+    terms = [F.get("weights", place) * F.col(step) for place, step in enumerate(_STEPS, start=1)]
     return (
-        prepared.select("city", origin_hour, F.inline(F.array(*map(forecast, HORIZONS))))
-        .withColumn("predicted_aqi", on_scale(F.col("sum")))
-        .drop("sum")
+        prepared.select("*", F.inline(F.array(*horizons)))
+        .withColumn("forecast", sum(terms, F.get("weights", 0)))
+        .select(
+            "city",
+            start_of_hour(F.col("hour")).alias("origin_hour"),
+            "horizon_hours",
+            "actual_aqi",
+            on_scale(F.col("forecast")).alias("predicted_aqi"),
+        )
     )
 
 

@@ -27,7 +27,7 @@ MAX_ITERATIONS = 20
 
 def prepare(snapshots: DataFrame) -> DataFrame:
     """The model's inputs for each current snapshot, and its label if it has a forecast."""
-    air, weather = F.col("aqicn"), measured_columns(Weather.of(snapshots))
+    air, weather = F.col("aqicn"), measured_columns(Weather())
     versions = snapshots.select(
         "snapshot_id",
         "city",

@@ -35,7 +35,7 @@ def run_results(log: DataFrame) -> DataFrame:
         .when(F.col("receipt").isNotNull(), "complete")
         .otherwise("stopped")
     )
-    return with_costly_columns(runs, document=js.parse(F.col("receipt"), _RECEIPT)).select(
+    return with_costly_columns(runs, document=js.parse("receipt", _RECEIPT)).select(
         "entry_id",
         "collector_id",
         "started_at",

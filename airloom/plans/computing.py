@@ -43,6 +43,12 @@ def compute(
     return load
 
 
+def compute_landed(lake: Lake, readings: DataFrame) -> None:
+    """Run stage 2 on the snapshots that stage 1 has landed since it last succeeded."""
+    for load in lake.snapshots.loads_missing_from(lake.daily_files):
+        compute(lake, lake.snapshots.read_loads(load), "run_id", readings, load.name)
+
+
 def compute_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
     """Run stage 2 on snapshot files, quarantining the unusable ones."""
     with cached(snapshot_files.scan_files(files)) as scanned:

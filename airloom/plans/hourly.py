@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom.features.rows import SOURCE_ID
-from airloom.plans.computing import compute
+from airloom.plans.computing import compute_landed
 from airloom.plans.lake import Lake
 from airloom.plans.landing import land
-from airloom.plans.storing import store
+from airloom.plans.storing import store_computed
 from airloom.sources.responses import side_by_side
 from airloom.sources.run_log import ERROR, SUCCESS
 
@@ -21,22 +21,14 @@ def run_hourly(
     cities: DataFrame,
     readings: DataFrame,
 ) -> None:
-    """Land the feeds' answers, then compute and store whatever has landed but is not stored.
+    """Land the feeds' answers, compute their feature rows and store them.
 
-    That includes the snapshots of an earlier run that stopped halfway, so the next run repairs
-    it even if its own input is different.
+    Each stage takes all that the previous one has written and it has not handled yet. A run thus
+    also finishes an earlier one that stopped halfway, even if its own input is different.
     """
     land(lake, air_responses, weather_responses, cities)
-    for load in lake.snapshots.loads_missing_from(lake.store.table):
-        compute_and_store(lake, lake.snapshots.read_loads(load), "run_id", readings, load.name)
-
-
-def compute_and_store(
-    lake: Lake, snapshots: DataFrame, source_id: str, readings: DataFrame, name: str
-) -> None:
-    """Run stages 2 and 3. Under the same ``name``, a second try does only what is left."""
-    computed = compute(lake, snapshots, source_id, readings, name)
-    store(lake, lake.history.read_loads(computed), [SOURCE_ID], name, lake.history.dates(computed))
+    compute_landed(lake, readings)
+    store_computed(lake)
 
 
 def run_outcomes(lake: Lake, air_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.features.rows import SOURCE_ID
 from airloom.operators.joins import lookup
 from airloom.plans.computing import compute_scanned
 from airloom.plans.lake import Lake
-from airloom.plans.storing import store
+from airloom.plans.storing import store_computed
 from airloom.session import materialize
 from airloom.sources import run_log, snapshot_files
 
@@ -32,7 +31,7 @@ def resume(lake: Lake, log: DataFrame, files: DataFrame, readings: DataFrame) ->
         snapshot_files.scan_files(files.join(wanted_ids, ["file_id", *_FILE_KEY])), "unstored-files"
     )
     compute_scanned(lake, wanted, readings)
-    store(lake, _feature_rows(lake, wanted), [SOURCE_ID])
+    store_computed(lake)
 
     outcome = F.when(F.col("status") == snapshot_files.OK, "stored").otherwise("unusable")
     outcomes = wanted.select(*_FILE_KEY, "file_id", outcome.alias("outcome"))
@@ -45,14 +44,6 @@ def resume(lake: Lake, log: DataFrame, files: DataFrame, readings: DataFrame) ->
     return resumed
 
 
-def _feature_rows(lake: Lake, scanned: DataFrame) -> DataFrame:
-    """The stored feature rows of these files, whichever attempt computed them."""
-    keys = scanned.select(
-        F.col("fetched_at_utc").alias("timestamp"), "city", F.col("file_id").alias(SOURCE_ID)
-    ).dropna()
-    return lake.history.read(lake.history.dates_of(keys)).join(keys, keys.columns, "left_semi")
-
-
 def _log_entries(resumed: DataFrame) -> DataFrame:
     """A success for each stage that a run had left, or an error for the first of them."""
     stored = F.col("outcome") == "stored"

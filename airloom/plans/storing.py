@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airloom import catalog
 from airloom.errors import MissingInputError
-from airloom.features.rows import from_own_history
+from airloom.features.rows import SOURCE_ID, from_own_history
 from airloom.operators.joins import without_matches
 from airloom.operators.ranking import latest
 from airloom.plans.lake import Lake
@@ -40,6 +40,12 @@ def store(
         details["store_upload"] = True
 
 
+def store_computed(lake: Lake) -> None:
+    """Run stage 3 on the rows that stage 2 has computed since it last succeeded."""
+    for load in lake.history.loads_missing_from(lake.store.table):
+        store(lake, lake.history.read_loads(load), [SOURCE_ID], load.name, lake.history.dates(load))
+
+
 def seed_store(lake: Lake, readings: DataFrame) -> None:
     """Add the measured history to the store, once per lake. It replaces no stored row."""
     lake.store.insert(current_readings(readings).withColumnRenamed("ts", "timestamp"), "seed")

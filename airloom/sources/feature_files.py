@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from airloom import schemas
 from airloom.functions.clock import parse_instant
@@ -54,47 +54,26 @@ def read_lines(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     that a file lacks is null, as is a numeric field that holds no finite number. An empty file
     has one row and an empty header.
     """
-    content, line, first_line = F.col("content"), F.col("line"), F.col("first_line")
-    columns = [field for field in schema or [] if field.name not in _KEY]
-    names = [*_KEY, *[field.name for field in columns]]
-    header = F.when(F.col("is_empty"), F.array()).otherwise(split_fields(F.col("lines")[0]))
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
-
-    per_file = with_costly_columns(files, lines=split_lines(content), is_empty=content == "")
-    per_file = with_costly_columns(per_file, first_line=F.col("lines")[0], header=header)
-    lines = per_file.withColumn("places", places).select(
-        "*", F.posexplode("lines").alias("position", "line")
-    )
-    texts = {name: _field(F.col("places")[index]) for index, name in enumerate(names)}
-    keyed = with_costly_columns(
-        with_costly_columns(lines, fields=split_fields(line)),
-        timestamp=parse_instant(texts["timestamp"]),
-        city=texts["city"],
+    types = {field.name: field.dataType for field in schema or [] if field.name not in _KEY}
+    names = [*_KEY, *types]
+
+    def text_of(name: str) -> Column:
+        return _field(F.get("places", names.index(name)))
+
+    def value_of(name: str) -> Column:
+        if types[name] == schemas.STRING:
+            return text_of(name)
+        number = F.get("numbers", names.index(name))
+        return whole(number, types[name]) if isinstance(types[name], IntegralType) else number
+
+    lines = with_costly_columns(
+        _split(files, names),
+        timestamp=parse_instant(text_of("timestamp")),
+        city=text_of("city"),
         numbers=F.transform(F.transform("places", _field), parse_number),
     )
-    surplus = F.array_size("fields") - F.array_size("header")
-    verdict = (
-        F.when(F.col("position") == 0, HEADER)
-        .when(line == "", BLANK)
-        .when(line == first_line, REPEATED_HEADER)
-        .when(surplus > 0, WIDE)
-        .when(surplus < 0, NARROW)
-        .when(F.col("timestamp").isNull() | F.col("city").isNull(), BAD_KEY)
-        .otherwise(GOOD)
-    )
-    values = {"line_no": F.col("position") + 1, "verdict": verdict}
-    for field in columns:
-        number = F.col("numbers")[names.index(field.name)]
-        match field.dataType:
-            case StringType():
-                values[field.name] = texts[field.name]
-            case IntegralType():
-                values[field.name] = whole(number, field.dataType)
-            case _:
-                values[field.name] = number
-    return keyed.withColumns(values).drop(
-        "content", "lines", "is_empty", "first_line", "places", "position", "numbers"
-    )
+    values = {name: value_of(name) for name in types} | {"verdict": _verdict()}
+    return lines.withColumns(values).drop("first_line", "places", "numbers")
 
 
 def parsed_once(lines: DataFrame) -> DataFrame:
@@ -124,6 +103,35 @@ def last_lines(files: DataFrame, schema: StructType) -> DataFrame:
     return latest(good_lines(read_lines(newest_files, schema)), ["collector_id"], ["line_no"])
 
 
+def _split(files: DataFrame, names: list[str]) -> DataFrame:
+    """Each line's ``fields``, with the ``places`` of ``names`` in them, found once per file."""
+    content, first_line = F.col("content"), F.get("lines", 0)
+    header = F.when(F.col("is_empty"), F.array()).otherwise(split_fields(first_line))
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
+    per_file = with_costly_columns(files, lines=split_lines(content), is_empty=content == "")
+    per_line = (
+        with_costly_columns(per_file, first_line=first_line, header=header)
+        .withColumn("places", places)
+        .select("*", F.posexplode("lines").alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no") + 1)
+        .drop("content", "lines", "is_empty")
+    )
+    return with_costly_columns(per_line, fields=split_fields(F.col("line")))
+
+
+def _verdict() -> Column:
+    line, surplus = F.col("line"), F.array_size("fields") - F.array_size("header")
+    return (
+        F.when(F.col("line_no") == 1, HEADER)
+        .when(line == "", BLANK)
+        .when(line == F.col("first_line"), REPEATED_HEADER)
+        .when(surplus > 0, WIDE)
+        .when(surplus < 0, NARROW)
+        .when(F.isnull("timestamp") | F.isnull("city"), BAD_KEY)
+        .otherwise(GOOD)
+    )
+
+
 def _field(place: Column) -> Column:
     """A line's field at a place counted from 1; null if it is empty or there is none."""
     text = F.get("fields", place - 1)

@@ -101,8 +101,9 @@ _FIRST_ERROR_STATUS = 400
 
 def parse_bodies(responses: DataFrame, schema: StructType) -> DataFrame:
     """Add the parsed body as ``document``; null after a failed request or for broken JSON."""
-    body = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, F.col("body"))
-    return with_costly_columns(responses, document=js.parse(body, schema))
+    served = F.when(F.col("http_status") < _FIRST_ERROR_STATUS, F.col("body"))
+    bodies = responses.withColumn("served", served)
+    return with_costly_columns(bodies, document=js.parse("served", schema)).drop("served")
 
 
 def check_air(responses: DataFrame, schema: StructType = AIR_HEADLINE) -> DataFrame:
@@ -201,7 +202,7 @@ def review_answers(air_responses: DataFrame, weather_responses: DataFrame) -> Da
 
     An answer that never came is listed as missing, under its partner's city and time.
     """
-    message = F.when(F.col("reason") == "refused", js.text(js.parse_value(F.col("body")), "data"))
+    message = F.when(F.col("reason") == "refused", js.text(js.parse_value("body"), "data"))
     answer = F.struct(
         "city", "fetched_at", "http_status", "body", "reason", message.alias("message")
     )

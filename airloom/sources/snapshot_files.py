@@ -1,4 +1,7 @@
-"""Turn snapshot files, one JSON document each, into typed snapshots."""
+"""Turn snapshot files, one JSON document each, into typed snapshots.
+
+The files come as a table, or from a folder through :func:`airloom.sources.folders.read_folder`.
+"""
 
 from __future__ import annotations
 
@@ -40,7 +43,7 @@ def scan_files(files: DataFrame) -> DataFrame:
     the time or one of the two records, and otherwise ``ok``.
     """
     content, air, weather = F.col("content"), F.col("document.aqicn"), F.col("document.openmeteo")
-    parsed = with_costly_columns(files, document=js.parse(content, schemas.record(**_DOCUMENT)))
+    parsed = with_costly_columns(files, document=js.parse("content", schemas.record(**_DOCUMENT)))
     named_air = air
     for name in _NAMES:
         named_air = named_air.withField(name, js.text(air[name]))
@@ -58,7 +61,7 @@ def scan_files(files: DataFrame) -> DataFrame:
 def raw_records(files: DataFrame) -> DataFrame:
     """The two records of every usable file as maps of variants, unknown keys included."""
     schema = schemas.record(**_KEY, **dict.fromkeys(RECORDS, schemas.VARIANT))
-    parsed = with_costly_columns(files, document=js.parse(F.col("content"), schema))
+    parsed = with_costly_columns(files, document=js.parse("content", schema))
     records = {name: js.members(F.col("document")[name]) for name in RECORDS}
     checked = _with_status(with_costly_columns(parsed, **records), map(F.col, RECORDS))
     return checked.where(F.col("status") == OK).select(*RECORDS)

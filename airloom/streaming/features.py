@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.features import history
-from airloom.plans.hourly import compute_and_store
+from airloom.plans.computing import compute, compute_files
 from airloom.plans.lake import Lake
+from airloom.plans.storing import store_computed
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record, types_of
-from airloom.session import cached
-from airloom.sources import snapshot_files
 from airloom.sources.tables import clean_readings, current_snapshots
 from airloom.streaming.job import StreamJob
 
@@ -55,7 +54,8 @@ class SnapshotFeatures(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         """Take one snapshot per city and instant through to the feature store."""
-        compute_and_store(self.lake, current_snapshots(batch), "snapshot_id", self.readings, name)
+        compute(self.lake, current_snapshots(batch), "snapshot_id", self.readings, name)
+        store_computed(self.lake)
 
 
 class LandedFileFeatures(SnapshotFeatures):
@@ -63,7 +63,5 @@ class LandedFileFeatures(SnapshotFeatures):
 
     def process(self, batch: DataFrame, name: str) -> None:
         """Quarantine the unusable files, and take the others through to the feature store."""
-        with cached(snapshot_files.scan_files(batch)) as scanned:
-            self.lake.rejected_files.append(snapshot_files.rejected(scanned), name)
-            snapshots = snapshot_files.last_versions(scanned)
-            compute_and_store(self.lake, snapshots, "file_id", self.readings, name)
+        compute_files(self.lake, batch, self.readings)
+        store_computed(self.lake)

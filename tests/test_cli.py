@@ -31,6 +31,14 @@ def test_the_hourly_job_ends_with_a_report(data_root, lake, capsys):
     assert f"{lake.store.table.read().count()}|" in report
 
 
+def test_the_stages_can_be_run_one_by_one(data_root, lake):
+    for stage in ("land", "compute", "store"):
+        assert lake.store.table.read().isEmpty()
+        assert main([stage, "--data", str(data_root / "sf0.001"), "--lake", lake.root]) == 0
+    landed = lake.snapshots.read().select("fetched_at_utc", "city").distinct()
+    assert lake.store.table.read().count() == landed.count() > 0
+
+
 def test_a_folder_is_computed_without_any_history_and_no_file_goes_missing(tmp_path, lake, inbox):
     inbox("raw_1.json", snapshot(0, 40))
     inbox("raw_2 ü+%20.json", snapshot(1, 50))

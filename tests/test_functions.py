@@ -118,7 +118,7 @@ def test_a_json_value_of_the_wrong_type_spoils_nothing_else(evaluate):
         '{"series": [1, "-", null, [2], 3], "n": 4}': {"series": [1, None, None, None, 3], "n": 4},
         '{"series": "NaN", "inner": {"v": "NaN"}}': {"inner": {"v": None}},
     }
-    results = evaluate(lambda text: json_values.parse(text, schema), "string", cases)
+    results = evaluate(lambda _: json_values.parse("value", schema), "string", cases)
     assert results == [blank | fields for fields in cases.values()]
 
 
@@ -126,5 +126,5 @@ def test_anything_but_one_complete_json_object_is_null(evaluate):
     texts = ["", "null", "[]", '[{"n": 1}]', '{"n": 1', '{"n": 1}}', '{"n": 1} x', "{},{}", "{}{}"]
     texts += ["{'n': 1}", '{"n": NaN}', '{"n": 1,}', '{"n": 1, "other": tru}', "{}]}", None]
     schema = StructType.fromDDL("n double")
-    results = evaluate(lambda text: json_values.parse(text, schema), "string", texts)
+    results = evaluate(lambda _: json_values.parse("value", schema), "string", texts)
     assert results == [None] * len(texts)
