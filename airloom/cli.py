@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from airloom.errors import MissingInputError
@@ -26,8 +27,7 @@ _OPTIONS = {
     "name": {"help": "name of a query; see the command 'list'"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--lake": {"required": True, "help": "folder in which the jobs keep their tables"},
-    "--files": {"help": "take the collectors' files from this folder"},
-    "--table": {"action": "store_true", "help": "take the collectors' files from their table"},
+    "--files": {"help": "take the collectors' files from this folder and not from their table"},
     "--inbox": {"required": True, "help": "folder in which snapshot files land"},
     "--last-only": {"action": "store_true", "help": "only each collector's very last row"},
     "--every": {"help": "keep polling at this interval, like '5 minutes'"},
@@ -53,15 +53,23 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compute(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage 2: compute the feature rows of what has landed, or of snapshot files."""
-    lake, readings = Lake(spark, args.lake), read_history(spark, args.data)
-    if args.files:
-        files = folders.read_folder(spark, args.files, folders.SNAPSHOT_PATTERN)
-        computing.compute_files(lake, files, readings)
-    elif args.table:
-        computing.compute_files(lake, read_documents(spark, args.data, "snapshot_files"), readings)
-    else:
-        computing.compute_landed(lake, readings)
+    """Stage 2: compute the feature rows of what has landed."""
+    computing.compute_landed(Lake(spark, args.lake), read_history(spark, args.data))
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 3: back up and upsert what has been computed."""
+    storing.store_computed(Lake(spark, args.lake))
+
+
+def _compute_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 2 for the collectors' own snapshot files."""
+    files = (
+        folders.read_folder(spark, args.files, folders.SNAPSHOT_PATTERN)
+        if args.files
+        else read_documents(spark, args.data, "snapshot_files")
+    )
+    computing.compute_files(Lake(spark, args.lake), files, read_history(spark, args.data))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,12 +78,9 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     computing.replay_latest(Lake(spark, args.lake), snapshots, read_history(spark, args.data))
 
 
-def _store(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage 3: back up and upsert what has been computed, or daily feature files."""
+def _store_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 3 for the collectors' own daily files, on a store that starts with the readings."""
     lake = Lake(spark, args.lake)
-    if not (args.files or args.table or args.last_only):
-        storing.store_computed(lake)
-        return
     files = (
         folders.read_folder(spark, args.files, folders.FEATURE_PATTERN)
         if args.files
@@ -148,9 +153,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {
     "run": (_run, ["--data", "--lake"]),
     "land": (_land, ["--data", "--lake"]),
-    "compute": (_compute, ["--data", "--lake", "--files", "--table"]),
+    "compute": (_compute, ["--data", "--lake"]),
+    "store": (_store, ["--lake"]),
+    "compute-files": (_compute_files, ["--data", "--lake", "--files"]),
     "replay": (_replay, ["--data", "--lake"]),
-    "store": (_store, ["--data", "--lake", "--files", "--table", "--last-only"]),
+    "store-files": (_store_files, ["--data", "--lake", "--files", "--last-only"]),
     "watch": (_watch, ["--data", "--lake", "--inbox", "--every"]),
     "resume": (_resume, ["--data", "--lake"]),
     "backfill": (_backfill, ["--data", "--lake"]),
@@ -182,7 +189,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, _ = _COMMANDS[args.command]
     try:
         command(SparkSession.getActiveSession() or build_session(), args)
-    except MissingInputError as error:
+    except (MissingInputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"airloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.errors import MissingInputError
 from airloom.operators.frames import empty_frame
 from airloom.operators.ranking import latest
 from airloom.schemas import INPUT_TABLES, READINGS
-from airloom.storage.files import find, measure
+from airloom.storage.files import exists, measure
 
 # The time leads each key because Spark sorts fastest on a nearly unique first column.
 READING_KEY = ("ts", "city")
@@ -26,7 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the readings. A new installation has no such table, and so no rows."""
-    if find(spark, data_dir, "readings.parquet"):
+    if not exists(spark, data_dir):
+        raise MissingInputError(f"There is no folder {data_dir}.")
+    if exists(spark, f"{data_dir}/readings.parquet"):
         return read_table(spark, data_dir, "readings")
     return empty_frame(spark, READINGS)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,22 +13,31 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below ``path``, and their size in bytes."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    summary = root.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(root)
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
     return summary.getFileCount(), summary.getLength()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths, relative to ``folder``, that match a glob pattern."""
-    jvm = spark._jvm
-    hadoop = jvm.org.apache.hadoop.fs
-    path = hadoop.Path(f"{literal_path(folder)}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    """The sorted names in ``folder`` that match a glob pattern."""
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    matches = file_system.globStatus(location)
     if not matches:
         return []
     # One text for all matches saves a call into the JVM for each.
-    paths = jvm.scala.Predef.genericWrapArray(hadoop.FileUtil.stat2Paths(matches)).mkString("\0")
-    depth = pattern.count("/") + 1
-    return sorted("/".join(match.split("/")[-depth:]) for match in paths.split("\0"))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    text = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in text.split("\0"))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

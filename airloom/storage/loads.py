@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from airloom.storage.files import find
+from airloom.storage.files import exists, find
 
 APPEND = "append"
 REPLACE = "replace"
@@ -57,6 +57,6 @@ def complete_loads(spark: SparkSession, path: str) -> list[Load]:
         # A number is only given out after the previous one has succeeded.
         if attempts[load.sequence] == 1 and attempts[load.sequence + 1]:
             return True
-        return bool(find(spark, path, f"{load.folder}/_SUCCESS"))
+        return exists(spark, f"{path}/{load.folder}/_SUCCESS")
 
     return list(filter(is_complete, begun))

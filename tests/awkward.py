@@ -7,6 +7,8 @@ thresholds, times lie within a microsecond of each boundary, and one key of ever
 from __future__ import annotations
 
 import json
+from itertools import cycle
+from math import nan
 from random import Random
 from typing import Any
 
@@ -44,18 +46,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
 
 def _readings(rng: Random) -> list[Record]:
     doubles = [field.name for field in schemas.MEASURES if field.dataType == schemas.DOUBLE]
+    stuck = {"aqi": 160, "pm25_iaqi": 160, "pm10_iaqi": None}
+    moods = cycle([{}, stuck, {}, {**stuck, "aqi": nan}, {}, {}, {**stuck, "pm10_iaqi": 9}])
     rows = []
     for city in _CITIES:
         hours = rng.choice([-24 * 370, -48, 0])
         while hours < 7 * 24:
-            stuck = {name: rng.choice([160, 160, None]) for name in ("aqi", *schemas.SUB_INDICES)}
-            forced = rng.choice([{}, {}, {}, {}, stuck, {"aqi": float("nan")}])
+            forced = next(moods)
             for _ in range(rng.choice([1, 5, 6, 30])):
                 hours += rng.choices([0, 0.5, 1, 8], [3, 6, 40, 1])[0]
                 ts = at(hours, rng.choice([0] * 20 + [1, 1, -1]))
                 delay = at(rng.choice([0] * 9 + [1, 3, 50]), rng.choice([0, 1])) - at(0)
                 rows.append(
-                    {name: rng.choice([*_MEASURES, float("nan")]) for name in doubles}
+                    {name: rng.choice([*_MEASURES, nan]) for name in doubles}
                     | {"city": city, "ts": ts, "stored_at": ts + delay, "aqi": rng.choice(_INDICES)}
                     | {"dominant_poll": rng.choice(["pm25", "PM25", "o3", "", None]), **forced}
                     | ({"humidity_pct": 55.3} if city == "Ébra 新区" else {})

@@ -32,9 +32,10 @@ def test_the_hourly_job_ends_with_a_report(data_root, lake, capsys):
 
 
 def test_the_stages_can_be_run_one_by_one(data_root, lake):
-    for stage in ("land", "compute", "store"):
-        assert lake.store.table.read().isEmpty()
+    for stage in ("land", "compute"):
         assert main([stage, "--data", str(data_root / "sf0.001"), "--lake", lake.root]) == 0
+    assert lake.store.table.read().isEmpty()
+    assert main(["store", "--lake", lake.root]) == 0
     landed = lake.snapshots.read().select("fetched_at_utc", "city").distinct()
     assert lake.store.table.read().count() == landed.count() > 0
 
@@ -44,7 +45,8 @@ def test_a_folder_is_computed_without_any_history_and_no_file_goes_missing(tmp_p
     inbox("raw_2 ü+%20.json", snapshot(1, 50))
     inbox("notes.txt", "no snapshot")
     folder = inbox("raw_3.json", "")
-    assert main(["compute", "--data", str(tmp_path), "--lake", lake.root, "--files", folder]) == 0
+    places = ["--data", str(tmp_path), "--lake", lake.root, "--files", folder]
+    assert main(["compute-files", *places]) == 0
     assert column(lake.history.read(), "aqi_lag_1h", "timestamp") == [None, 40]
     assert column(lake.rejected_files.read(), "file_name") == ["raw_3.json"]
 
@@ -58,7 +60,8 @@ def test_watching_handles_only_the_files_that_are_new(tmp_path, lake, inbox):
 
 def test_daily_files_are_stored_from_a_folder(tmp_path, lake, inbox):
     folder = inbox("features_1.csv", f"timestamp,city,aqi_lag_1h\n{at(0).isoformat()},Ébra,7\n")
-    assert main(["store", "--data", str(tmp_path), "--lake", lake.root, "--files", folder]) == 0
+    places = ["--data", str(tmp_path), "--lake", lake.root, "--files", folder]
+    assert main(["store-files", *places]) == 0
     assert lake.store.table.read().select("city", "aqi_lag_1h").collect() == [("Ébra", 7)]
 
 
@@ -73,6 +76,12 @@ def test_missing_input_is_a_message_and_an_exit_code(tmp_path, lake, capsys):
     assert "no snapshot to replay" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("command", ["run", "compute"])
+def test_a_mistyped_folder_is_not_taken_for_an_empty_history(tmp_path, lake, capsys, command):
+    assert main([command, "--data", str(tmp_path / "tabels"), "--lake", lake.root]) == 1
+    assert "tabels" in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -1,9 +1,15 @@
-"""Every query whose result can be stated exactly agrees with its SQL statement."""
+"""Every query whose result can be stated exactly agrees with its SQL statement.
+
+That is checked on the sample tables, and on awkward rows with blocks so small that keys are hot.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from airloom.operators.skew import MIN_BLOCK_ROWS_SETTING
 from airloom.queries import all_queries
 from airloom.sql_statements import statements
 from tests.compare import assert_same_table, run_sql
@@ -12,14 +18,26 @@ QUERIES = all_queries()
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+def compare(spark, data_dir, name):
+    expected = run_sql(STATEMENTS[name], data_dir)
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, running side by side since each keeps only one core busy."""
+    skewed = spark.newSession()
+    skewed.conf.set(MIN_BLOCK_ROWS_SETTING, "1")
+    inputs = {"sample": (spark, sample_dir), "awkward": (skewed, awkward_dir)}
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["tables"], case["name"]) for case in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(tables, name): pool.submit(compare, *inputs[tables], name) for tables, name in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("small_blocks")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, name):
-    expected = run_sql(STATEMENTS[name], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_query_agrees_with_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
