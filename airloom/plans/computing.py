@@ -22,17 +22,13 @@ OPEN_LOADS = 24
 
 def compute(
     lake: Lake,
-    snapshots: DataFrame,
-    source_id: str,
+    momentary: DataFrame,
     readings: DataFrame,
     name: str | None = None,
     simultaneous_readings_count: bool = True,
 ) -> Load:
-    """Append a feature row to the history and the daily files for each snapshot that has none."""
-    with (
-        lake.logged(COMPUTING) as details,
-        cached(momentary_features(snapshots, source_id)) as momentary,
-    ):
+    """Complete the ``momentary`` rows that are new, and append them to history and daily files."""
+    with lake.logged(COMPUTING) as details, cached(momentary):
         span = TimeSpan.of(momentary, "timestamp")
         new = lake.history.unstored(momentary, span.dates)
         earlier = _earlier_rows(lake, span)
@@ -46,7 +42,8 @@ def compute(
 def compute_landed(lake: Lake, readings: DataFrame) -> None:
     """Run stage 2 on the snapshots that stage 1 has landed since it last succeeded."""
     for load in lake.snapshots.loads_missing_from(lake.daily_files):
-        compute(lake, lake.snapshots.read_loads(load), "run_id", readings, load.name)
+        momentary = momentary_features(lake.snapshots.read_loads(load), "run_id")
+        compute(lake, momentary, readings, load.name)
 
 
 def compute_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
@@ -56,9 +53,14 @@ def compute_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
 
 
 def compute_scanned(lake: Lake, scanned: DataFrame, readings: DataFrame) -> None:
-    """Run stage 2 on files that are already parsed and cheap to read again."""
+    """Run stage 2 on files that are already parsed and cheap to read again.
+
+    A copy of a file from an earlier run adds nothing. A revision adds a row, which will replace
+    the earlier one in the store.
+    """
     lake.rejected_files.append_new(snapshot_files.rejected(scanned))
-    compute(lake, snapshot_files.last_versions(scanned), "file_id", readings)
+    momentary = momentary_features(snapshot_files.last_versions(scanned), "file_id")
+    compute(lake, lake.history.unstored(momentary, by=momentary.drop(SOURCE_ID).columns), readings)
 
 
 def replay_latest(lake: Lake, snapshots: DataFrame, readings: DataFrame) -> None:
@@ -66,7 +68,8 @@ def replay_latest(lake: Lake, snapshots: DataFrame, readings: DataFrame) -> None
     if snapshots.isEmpty():
         raise MissingInputError("There is no snapshot to replay. Land some first.")
     last = latest(snapshots, ["city"], ["fetched_at_utc", "snapshot_id"])
-    compute(lake, last, "snapshot_id", readings, simultaneous_readings_count=False)
+    momentary = momentary_features(last, "snapshot_id")
+    compute(lake, momentary, readings, simultaneous_readings_count=False)
 
 
 def _earlier_rows(lake: Lake, span: TimeSpan) -> DataFrame:

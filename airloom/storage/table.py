@@ -105,10 +105,10 @@ class Table:
         if scattered := [path for paths in by_date if len(paths) > 1 for path in paths]:
             self.replace(self._read(scattered))
 
-    def unstored(self, rows: DataFrame, dates: Dates = None) -> DataFrame:
-        """Those of ``rows`` whose key is not in the table."""
+    def unstored(self, rows: DataFrame, dates: Dates = None, by: Sequence[str] = ()) -> DataFrame:
+        """Those of ``rows`` that no stored row matches in its key, or in the columns ``by``."""
         stored = self._stored_beside(rows, dates)
-        return rows if stored is None else without_matches(rows, stored, self.key)
+        return rows if stored is None else without_matches(rows, stored, by or self.key)
 
     def dates(self, *loads: Load) -> set[date]:
         """The dates for which a dated table, or the given loads of it, hold rows."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.features import history
+from airloom.features.rows import momentary_features
 from airloom.plans.computing import compute, compute_files
 from airloom.plans.lake import Lake
 from airloom.plans.storing import store_computed
@@ -54,7 +55,8 @@ class SnapshotFeatures(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         """Take one snapshot per city and instant through to the feature store."""
-        compute(self.lake, current_snapshots(batch), "snapshot_id", self.readings, name)
+        momentary = momentary_features(current_snapshots(batch), "snapshot_id")
+        compute(self.lake, momentary, self.readings, name)
         store_computed(self.lake)
 
 

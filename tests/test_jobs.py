@@ -100,21 +100,23 @@ def test_computing_run_by_run_equals_a_backfill(spark, lake, monkeypatch):
         made = [snapshot(hour, hour if hour % 3 else None, snapshot_id=hour) for hour in hours]
         return frame(spark, made, schemas.SNAPSHOTS)
 
+    def compute(new):
+        return computing.compute(lake, rows.momentary_features(new, "snapshot_id"), no_readings)
+
     for hours in (range(1, 60), range(60, 70), range(65, 75), range(75, 80)):
-        computing.compute(lake, snapshots(hours), "snapshot_id", no_readings)
+        compute(snapshots(hours))
     assert_same_rows(lake.history.read(), rows.from_own_history(snapshots(range(1, 80))))
     assert lake.history_tails.read().count() == history.HISTORY_ROWS
 
     straggler = frame(spark, [snapshot(2.5, snapshot_id=99)], schemas.SNAPSHOTS)
-    load = computing.compute(lake, straggler, "snapshot_id", no_readings)
-    assert column(lake.history.read_loads(load), "aqi_lag_1h") == [2]
+    assert column(lake.history.read_loads(compute(straggler)), "aqi_lag_1h") == [2]
 
 
-def test_computing_files_again_adds_and_quarantines_nothing_twice(spark, lake, readings):
+def test_files_and_their_later_copies_are_computed_or_quarantined_once(spark, lake, readings):
     # The cut-off document is made up for the test.
     documents = [snapshot(0, 50), snapshot(0, 55), snapshot(1, city=None), '{"city": "Al']
-    files = frame(spark, map(samples.snapshot_file, range(4), documents), schemas.SNAPSHOT_FILES)
-    for _ in range(2):
+    for landed in (documents, [*documents, documents[1]]):
+        files = frame(spark, map(samples.snapshot_file, range(5), landed), schemas.SNAPSHOT_FILES)
         computing.compute_files(lake, files, readings)
     assert column(lake.history.read(), "aqi") == column(lake.daily_files.read(), "aqi") == [55]
     rejected = records(lake.rejected_files.read(), "file_id")
