@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 import pytest
 
@@ -11,98 +11,102 @@ from airloom.features import clock_history, history, rows
 from airloom.sources import snapshot_files
 from tests.samples import at, column, forecast, frame, reading, records, snapshot, snapshot_file
 
-EVENING = datetime(2026, 4, 24, 19, 26, 8, 420145, UTC)
-
-# A real evening's two records, and the feature row that was stored for them.
+# Two consecutive real runs: each value of their records, and of the rows that were stored.
+TIMES = (datetime(2026, 4, 24, 18, 19, tzinfo=UTC), datetime(2026, 4, 24, 19, 26, tzinfo=UTC))
 AIR = {
-    "aqi": 127,
-    "dominant_pollutant": "pm25",
-    **dict(zip(schemas.SUB_INDICES, [127, 63, 17.9, 20.4, 5.5, 4.1], strict=True)),
-    "forecast_pm25": forecast(EVENING, 144, 127, 156),
+    "aqi": (122, 127),
+    "dominant_pollutant": ("pm25", "pm25"),
+    "pm25_iaqi": (122, 127),
+    "o3_iaqi": (13.5, 20.4),
+    "forecast_pm25": (forecast(TIMES[0], 122, 144, 127), forecast(TIMES[1], 144, 127, 156)),
 }
 WEATHER = {
-    "current_temp_c": 30.1,
-    "current_wind_kmh": 10.7,
-    "current_wind_dir": 347,
-    "weathercode": 2,
-    "hourly_temp_c": 30.4,
-    "hourly_humidity": 31,
-    "apparent_temp_c": 29.0,
-    "precipitation_mm": 0.0,
-    "rain_mm": 0.0,
-    "windspeed_kmh": 11.4,
-    "winddir_deg": 348,
-    "windgusts_kmh": 20.2,
-    "uv_index": 0.0,
-    "visibility_m": 20800.0,
-    "pressure_hpa": 981.6,
-    "cloudcover_pct": 68,
-    "dewpoint_c": 11.1,
-    "hourly_temps": [30.4, 29.4, 28.6, 27.8, 27.2, 26.5, 26.1, 27.2, 29.8, 32.8, 35.8, 38.2]
-    + [39.3, 40.5, 40.2, 39.8, 40.0, 38.7, 36.8, 35.3, 34.0, 33.3, 32.5, 31.9],
-    "hourly_winds": [11.4, 8.8, 9.7, 5.2, 6.8, 9.6, 7.2, 5.2, 3.8, 3.1, 3.2, 0.9]
-    + [3.2, 9.5, 11.2, 12.3, 7.9, 13.9, 10.3, 9.1, 3.6, 1.0, 5.8, 7.7],
+    "current_temp_c": (30.8, 30.1),
+    "current_wind_kmh": (9.9, 10.7),
+    "current_wind_dir": (333, 347),
+    "weathercode": (2, 2),
+    "hourly_temp_c": (31.0, 30.4),
+    "hourly_humidity": (32, 31),
+    "apparent_temp_c": (30.2, 29.0),
+    "windspeed_kmh": (10.2, 11.4),
+    "winddir_deg": (332, 348),
+    "windgusts_kmh": (20.9, 20.2),
+    "uv_index": (0.0, 0.0),
+    "pressure_hpa": (982.5, 981.6),
+    "dewpoint_c": (12.6, 11.1),
+    "hourly_temps": (
+        [30.8, 30.3, 29.0, 27.9, 27.0, 27.8, 27.8, 28.8, 31.1, 34.0, 36.8, 38.3]
+        + [39.9, 40.7, 41.0, 40.3, 39.7, 36.7, 36.6, 35.2, 33.8, 32.8, 31.6, 31.0],
+        [30.4, 29.4, 28.6, 27.8, 27.2, 26.5, 26.1, 27.2, 29.8, 32.8, 35.8, 38.2]
+        + [39.3, 40.5, 40.2, 39.8, 40.0, 38.7, 36.8, 35.3, 34.0, 33.3, 32.5, 31.9],
+    ),
+    "hourly_winds": (
+        [4.3, 6.3, 8.1, 5.3, 2.7, 7.3, 6.5, 4.9, 1.9, 2.8, 5.3, 8.8]
+        + [8.7, 9.4, 12.2, 13.3, 18.0, 19.9, 15.2, 12.9, 12.7, 11.6, 11.5, 10.2],
+        [11.4, 8.8, 9.7, 5.2, 6.8, 9.6, 7.2, 5.2, 3.8, 3.1, 3.2, 0.9]
+        + [3.2, 9.5, 11.2, 12.3, 7.9, 13.9, 10.3, 9.1, 3.6, 1.0, 5.8, 7.7],
+    ),
 }
 STORED = {
-    "hour": 19,
-    "day_of_week": 4,
-    "month": 4,
-    "day_of_year": 114,
-    "hour_sin": -0.965926,
-    "hour_cos": 0.258819,
-    "month_sin": 0.866025,
-    "month_cos": -0.5,
-    "doy_sin": 0.924291,
-    "doy_cos": -0.381689,
-    "is_weekend": 0,
-    "is_peak_hour": 1,
-    "is_night": 0,
-    "season": 1,
-    "temp_c": 30.1,
-    "humidity_pct": 31,
-    "windspeed_kmh": 10.7,
-    "winddir_deg": 348,
-    "windgusts_kmh": 20.2,
-    "pressure_hpa": 981.6,
-    "dew_point_c": 11.1,
-    "heat_index_c": 28.92,
-    "wind_chill_c": None,
-    "apparent_temp_delta": -1.1,
-    "weathercode": 2,
-    "aqi": 127,
-    "dominant_poll": "pm25",
-    "aqi_cat_ordinal": 2,
-    "aqi_cat_label": "Unhealthy for Sensitive Groups",
-    "pollution_accumulation_idx": 15.5486,
-    "ventilation_idx": 8.4252,
-    "humidity_pm25_interaction": 39.37,
-    "uv_o3_interaction": 0,
-    "temp_range_c": 14.4,
-    "temp_variance": 23.415,
-    "wind_variance": 12.4875,
-    "aqi_lag_1h": 122,
-    "aqi_lag_3h": None,
-    "aqi_rolling_3h_mean": None,
-    "aqi_change_rate_1h": 0,
-    "target_aqi_current": 127,
-    "target_aqi_cat_current": 2,
-    "target_pm25_day1_avg": 144,
-    "target_aqi_cat_day1": 2,
-    "target_pm25_day2_avg": 127,
-    "target_aqi_cat_day2": 2,
-    "target_trend_direction": 1,
+    "hour": (18, 19),
+    "day_of_week": (4, 4),
+    "month": (4, 4),
+    "day_of_year": (114, 114),
+    "hour_sin": (-1, -0.965926),
+    "hour_cos": (0, 0.258819),
+    "month_sin": (0.866025, 0.866025),
+    "month_cos": (-0.5, -0.5),
+    "doy_sin": (0.924291, 0.924291),
+    "doy_cos": (-0.381689, -0.381689),
+    "is_weekend": (0, 0),
+    "is_peak_hour": (1, 1),
+    "is_night": (0, 0),
+    "season": (1, 1),
+    "temp_c": (30.8, 30.1),
+    "humidity_pct": (32, 31),
+    "windspeed_kmh": (9.9, 10.7),
+    "winddir_deg": (332, 348),
+    "windgusts_kmh": (20.9, 20.2),
+    "pressure_hpa": (982.5, 981.6),
+    "dew_point_c": (12.6, 11.1),
+    "heat_index_c": (29.71, 28.92),
+    "wind_chill_c": (None, None),
+    "apparent_temp_delta": (-0.6, -1.1),
+    "weathercode": (2, 2),
+    "aqi": (122, 127),
+    "dominant_poll": ("pm25", "pm25"),
+    "aqi_cat_ordinal": (2, 2),
+    "aqi_cat_label": ("Unhealthy for Sensitive Groups",) * 2,
+    "pollution_accumulation_idx": (16.2667, 15.5486),
+    "ventilation_idx": (8.1148, 8.4252),
+    "humidity_pm25_interaction": (39.04, 39.37),
+    "uv_o3_interaction": (0, 0),
+    "temp_range_c": (14.0, 14.4),
+    "temp_variance": (21.0129, 23.415),
+    "wind_variance": (21.7533, 12.4875),
+    "aqi_lag_1h": (122, 122),
+    "aqi_lag_3h": (None, None),
+    "aqi_rolling_3h_mean": (None, None),
+    "aqi_change_rate_1h": (None, 0),
+    "target_aqi_current": (122, 127),
+    "target_aqi_cat_current": (2, 2),
+    "target_pm25_day1_avg": (122, 144),
+    "target_aqi_cat_day1": (2, 2),
+    "target_pm25_day2_avg": (144, 127),
+    "target_aqi_cat_day2": (2, 2),
+    "target_trend_direction": (0, 1),
 }
 
 
-def test_a_real_snapshot_gives_the_row_that_was_stored_for_it(spark):
-    snapshots = [
-        snapshot(0, 122, snapshot_id=number, fetched_at_utc=EVENING - timedelta(hours=number))
-        for number in range(3)
-    ]
-    snapshots[0] |= {"aqicn": AIR, "openmeteo": WEATHER}
+def test_real_snapshots_give_the_rows_that_were_stored_for_them(spark):
+    snapshots = [snapshot(0, 122, snapshot_id=-1)]
+    for run, time in enumerate(TIMES):
+        air, weather = ({key: both[run] for key, both in part.items()} for part in (AIR, WEATHER))
+        fields = {"fetched_at_utc": time, "aqicn": air, "openmeteo": weather}
+        snapshots.append(snapshot(0, snapshot_id=run, **fields))
     features = rows.from_own_history(frame(spark, snapshots, schemas.SNAPSHOTS))
-    row = records(features, "timestamp")[-1]
-    assert {name: row[name] for name in STORED} == STORED
+    _, first, second = records(features, "timestamp")
+    assert {name: (first[name], second[name]) for name in STORED} == STORED
     declared = [(field.name, field.dataType.simpleString()) for field in catalog.FEATURE_SCHEMA]
     assert features.drop(rows.SOURCE_ID).dtypes == declared
     assert len(declared) == 68
