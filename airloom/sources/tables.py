@@ -35,15 +35,19 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of JSON or CSV texts, spread out for parsing.
+    """Read a table of JSON or CSV texts, spread out for parsing."""
+    return spread_out(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Give every core some of the ``rows`` that were read from ``path``.
 
     Text compresses so well that a few small files can hold far more work than one core should
-    do. A table that keeps all cores busy as it is gets parsed where it is scanned.
+    do. A table that keeps all cores busy as it is gets processed where it is scanned.
     """
-    documents = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files, size = measure(spark, f"{data_dir}/{name}.parquet")
-    return documents.repartition(cores) if max(files, size / _SPLIT_BYTES) < cores else documents
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files, size = measure(rows.sparkSession, path)
+    return rows.repartition(cores) if max(files, size / _SPLIT_BYTES) < cores else rows
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
