@@ -41,22 +41,20 @@ def clock_lag_features(readings: DataFrame) -> DataFrame:
 
 def clock_rolling_features(readings: DataFrame) -> DataFrame:
     """Statistics of the index over the 3, 6 and 24 hours before each reading."""
-    count = F.col("count")
-    mean = F.try_divide("total", count)
-    variance = F.try_divide("squares", count) - mean * mean
+    count, mean = F.col("count"), F.col("mean")
 
     def over(hours: int, value: Column) -> Column:
         return F.max(F.when(F.col("hours") == hours, value))
 
     statistics = {
         "mean_3h": over(3, mean),
-        "std_3h": over(3, F.sqrt(F.abs(variance))),
+        "std_3h": over(3, F.sqrt("variance")),
         "mean_6h": over(6, mean),
         "mean_24h": over(24, mean),
         "max_24h": over(24, F.col("peak")),
     }
     return (
-        _trailing_sums(readings)
+        _trailing_moments(readings)
         .groupBy("city", "ts")
         .agg(
             *[rounded(value, 2).alias(name) for name, value in statistics.items()],
@@ -98,12 +96,13 @@ def point_in_time_features(readings: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_sums(readings: DataFrame) -> DataFrame:
-    """``count``, ``total``, ``squares`` and ``peak`` per reading and span of ``hours``.
+def _trailing_moments(readings: DataFrame) -> DataFrame:
+    """``count``, ``mean``, ``variance`` and ``peak`` per reading and span of ``hours``.
 
     Cut time into periods as long as the span. A span is then the rest of the previous period
     plus the start of the present one. With every value copied one period ahead, those are a
     backward and a forward scan of the same period, and no sum is ever subtracted from another.
+    Each scan sums deviations from its first value, so a high level costs no precision.
     """
     keys = ["period", "city", "hours"]
 
@@ -117,26 +116,45 @@ def _trailing_sums(readings: DataFrame) -> DataFrame:
             .select(*keys, "at", "is_copy", "aqi")
         )
 
-    scans = {}
+    at, centres, scans = F.col("at"), {}, {}
     for side, is_copy, span in (("start", False, Span.BEFORE), ("rest", True, Span.AFTER)):
         value = F.when(F.col("is_copy") == is_copy, F.col("aqi"))
+        ranked = F.struct((at if is_copy else -at).alias("rank"), "aqi")
+        centres[f"centre_{side}"] = Running.max(F.when(value.isNotNull(), ranked), Span.WHOLE)
+        deviation = value - F.col(f"centre_{side}.aqi")
         scans[f"count_{side}"] = Running.sum(value.isNotNull().cast("double"), span)
-        scans[f"total_{side}"] = Running.sum(value, span)
-        scans[f"squares_{side}"] = Running.sum(value * value, span)
+        scans[f"total_{side}"] = Running.sum(deviation, span)
+        scans[f"squares_{side}"] = Running.sum(deviation * deviation, span)
         scans[f"peak_{side}"] = Running.max(value, span)
-    sums = {
-        name: or_zero(F.col(f"{name}_start")) + or_zero(F.col(f"{name}_rest"))
-        for name in ("count", "total", "squares")
-    }
+    order = KeyOrder.sampled_from(timeline(readings), keys, ["at", "is_copy"])
+    centred = order.running(timeline(current_readings(readings)), **centres)
     return (
-        KeyOrder.sampled_from(timeline(readings), keys, ["at", "is_copy"])
-        .running(timeline(current_readings(readings)), **scans)
+        order.running(centred, **scans)
         .where(~F.col("is_copy"))
         .select(
             "city",
             F.timestamp_micros("at").alias("ts"),
             "hours",
-            *named(sums),
+            *named(_pooled_moments()),
             F.greatest("peak_start", "peak_rest").alias("peak"),
         )
     )
+
+
+def _pooled_moments() -> dict[str, Column]:
+    """Combine the two scans by the update formula of Chan, Golub and LeVeque."""
+
+    def moments(side: str) -> tuple[Column, Column, Column]:
+        count, total = or_zero(F.col(f"count_{side}")), F.col(f"total_{side}")
+        shift = F.try_divide(total, count)
+        spread = F.col(f"squares_{side}") - total * shift
+        return count, or_zero(F.col(f"centre_{side}.aqi") + shift), or_zero(spread)
+
+    (n_start, start, start_spread), (n_rest, rest, rest_spread) = map(moments, ("start", "rest"))
+    count = n_start + n_rest
+    between = F.try_divide(n_start * n_rest, count) * (start - rest) * (start - rest)
+    return {
+        "count": count,
+        "mean": F.try_divide(n_start * start + n_rest * rest, count),
+        "variance": F.try_divide(start_spread + rest_spread + between, count),
+    }

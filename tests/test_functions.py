@@ -44,6 +44,7 @@ def test_a_change_of_exactly_five_is_stable(evaluate):
 
 def test_rounding_takes_ties_upward_despite_binary_noise(evaluate):
     cases = {2.675: 2.68, 0.125: 0.13, -0.125: -0.12, 1.004: 1.0, -0.001: 0.0, 1e20: 1e20}
+    cases[0.00499999] = 0.01
     results = evaluate(lambda value: numeric.rounded(value, 2), "double", cases)
     assert list(map(repr, results)) == list(map(repr, cases.values()))
 
