@@ -22,7 +22,9 @@ from airloom.sources.tables import current_snapshots
 
 # Stretches of whole hours before a snapshot that its fine dust is compared with.
 CONTEXT_HOURS = {"last_6h": (-6, -1), "last_day": (-24, -1), "day_before": (-48, -25)}
-MAX_ITERATIONS = 20
+# The fit ends once a step gains less than this. Spark also wants a number of steps.
+TOLERANCE = 1e-6
+_UNLIMITED_STEPS = 2**31 - 1
 
 
 def prepare(snapshots: DataFrame) -> DataFrame:
@@ -66,7 +68,11 @@ def train(snapshots: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     weights = past.groupBy("actual_direction").agg((1 / F.count("*")).alias("weight"))
     weighted = past.join(F.broadcast(weights), "actual_direction")
     classifier = LogisticRegression(
-        family="multinomial", weightCol="weight", maxIter=MAX_ITERATIONS, regParam=1e-3
+        family="multinomial",
+        weightCol="weight",
+        regParam=1e-3,
+        tol=TOLERANCE,
+        maxIter=_UNLIMITED_STEPS,
     )
     model = training.fit_and_save(
         [training.assembler(_inputs()), classifier],
