@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom import schemas
-from airloom.session import cached, new_folder
+from airloom.plans import loading
+from airloom.session import new_folder
 from airloom.sources import feature_files, responses, snapshot_files, snapshot_lists
 from airloom.sources.tables import read_documents, read_responses, read_table
-from airloom.storage.table import Table
 
 
 def air_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +26,7 @@ def weather_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write usable and failing answers to separate tables, and list the failing ones."""
     folder = new_folder(spark, "responses")
-    failing = F.col("reason").isNotNull()
-    with cached(responses.review_answers(*read_responses(spark, data_dir))) as answers:
-        accepted = Table(spark, f"{folder}/accepted", answers.schema)
-        quarantine = Table(spark, f"{folder}/quarantine", answers.schema)
-        accepted.append(answers.where(~failing))
-        quarantine.append(answers.where(failing))
+    quarantine = loading.load_responses(*read_responses(spark, data_dir), folder).quarantine
     return quarantine.read().select("run_id", "source", "city", "http_status", "reason", "message")
 
 
@@ -58,13 +52,8 @@ def air_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot files into a typed table or the quarantine, and account for each."""
-    folder = new_folder(spark, "snapshot-scan")
-    typed = Table(spark, f"{folder}/snapshots", snapshot_files.TYPED_SNAPSHOT)
-    quarantine = Table(spark, f"{folder}/quarantine", snapshot_files.REJECTED_FILE)
     files = read_documents(spark, data_dir, "snapshot_files")
-    with cached(snapshot_files.scan_files(files)) as scanned:
-        typed.append(snapshot_files.accepted(scanned))
-        quarantine.append(snapshot_files.rejected(scanned))
+    typed, quarantine = loading.load_snapshot_files(files, new_folder(spark, "snapshot-scan"))
     loaded = typed.read().select(
         "file_id",
         F.lit(snapshot_files.OK).alias("status"),
@@ -83,15 +72,5 @@ def snapshot_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load daily files with differing columns into one typed table, quarantining bad lines."""
-    folder = new_folder(spark, "daily-lines")
     files = feature_files.daily_files(read_documents(spark, data_dir, "feature_files"))
-    lines = feature_files.parsed_once(feature_files.read_lines(files, schemas.MEASURES))
-    rows = feature_files.good_lines(lines).select(
-        "file_id", "line_no", "timestamp", "city", *schemas.MEASURES.names
-    )
-    key = ["file_id", "line_no"]
-    table = Table(spark, f"{folder}/rows", rows.schema, key, dated_by="timestamp")
-    quarantine = Table(spark, f"{folder}/quarantine", feature_files.REJECTED_LINE, key)
-    table.append_new(rows, dates=table.dates_of(rows))
-    quarantine.append_new(feature_files.rejected_lines(lines))
-    return table.read()
+    return loading.load_daily_files(files, new_folder(spark, "daily-lines")).accepted.read()
