@@ -13,10 +13,9 @@ from airloom.operators.skew import MIN_BLOCK_ROWS_SETTING
 from airloom.plans.lake import Lake
 from airloom.session import CHECKPOINT_SETTING, build_session
 from tests.awkward import awkward_tables
+from tests.by_hand import Runner
 from tests.samples import write_tables
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -39,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,3 +67,9 @@ def small_blocks(spark: SparkSession) -> Iterator[None]:
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake."""
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Runner:
+    """Runs a query on tables that the test gives as lists of records."""
+    return Runner(spark, tmp_path)

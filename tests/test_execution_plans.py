@@ -49,6 +49,12 @@ def test_history_features_share_one_shuffle_of_four_columns(plan_of, name):
     assert "ReadSchema: struct<reading_id:bigint,city:string,ts:timestamp,aqi:double>" in plan
 
 
+def test_a_hot_city_is_windowed_in_blocks(plan_of, small_blocks):
+    plan = plan_of("lag_features")
+    assert re.search(r"lag\(aqi#\d+, -1, null\).*?windowspecdefinition\(city#\d+, _block#", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
 def test_only_the_lags_in_use_are_computed_and_a_city_filter_reaches_the_scan(plan_of):
     plan = plan_of("lag_features", F.col("city") == "Alder")
     assert len(re.findall(r"\blag\(", plan)) == 4
