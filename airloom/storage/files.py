@@ -1,11 +1,12 @@
-"""Listing of folders on whatever file system Spark is configured for."""
+"""Folders and small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -38,6 +39,46 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in text.split("\0"))
 
 
+def files_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    tasks = spark.sparkContext.defaultParallelism
+    uris = spark._jsc.sc().parallelize(listed, tasks, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

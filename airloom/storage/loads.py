@@ -23,6 +23,13 @@ from airloom.storage.files import exists, find
 
 APPEND = "append"
 REPLACE = "replace"
+# Replaces like the above, but brings nothing new for a table further downstream.
+COMPACT = "compact"
+
+
+def unique_name() -> str:
+    """A name that no other load has."""
+    return f"load-{uuid.uuid4().hex[:12]}"
 
 
 class Load(NamedTuple):
@@ -39,7 +46,13 @@ class Load(NamedTuple):
         if name is not None and not name.replace("-", "_").isidentifier():
             raise ValueError(f"A load name has only letters, digits, - and _, unlike {name!r}.")
         sequence, attempt = earlier[-1].sequence + 1 if earlier else 0, uuid.uuid4().hex[:12]
-        return cls(sequence, mode, name or f"load-{attempt}", attempt)
+        return cls(sequence, mode, name or unique_name(), attempt)
+
+    @classmethod
+    def named(cls, folder: str) -> Load:
+        """The load that has this :attr:`folder`."""
+        sequence, *rest = folder.split(".")
+        return cls(int(sequence), *rest)
 
     @property
     def folder(self) -> str:
@@ -49,8 +62,7 @@ class Load(NamedTuple):
 
 def complete_loads(spark: SparkSession, path: str) -> list[Load]:
     """The loads of the table at ``path`` that have succeeded, oldest first."""
-    parts = [folder.split(".") for folder in find(spark, path, "[0-9]*.*.*.*")]
-    begun = sorted(Load(int(sequence), *rest) for sequence, *rest in parts)
+    begun = sorted(map(Load.named, find(spark, path, "[0-9]*.*.*.*")))
     attempts = Counter(load.sequence for load in begun)
 
     def is_complete(load: Load) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,13 +14,16 @@ from airloom.functions.clock import ISO_TEXT_OPTIONS, utc_date
 from airloom.operators.frames import empty_frame
 from airloom.operators.joins import without_matches
 from airloom.session import tuned
-from airloom.storage.files import find, literal_path
-from airloom.storage.loads import APPEND, REPLACE, Load, complete_loads
+from airloom.storage.files import find, literal_path, make_folder, read_text, write_text
+from airloom.storage.loads import APPEND, COMPACT, REPLACE, Load, complete_loads
 
 Dates = Collection[date] | None
 
 # Up to this many dates, every task writes its own file for each, and no shuffle is needed.
 _FEW_DATES = 5
+# Every so many loads record the live folders, so that a reader lists only the loads since then.
+MANIFEST_EVERY = 8
+_MANIFEST = "_manifest.json"
 
 _CSV_OPTIONS = {
     **ISO_TEXT_OPTIONS,
@@ -74,7 +78,7 @@ class Table:
         return self._write(rows, APPEND, name, dates)
 
     def replace(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> Load:
-        """Let ``rows`` stand for the dates they fall on, or for all of an undated table."""
+        """Let ``rows`` stand for their dates and all given ones, or for all of an undated table."""
         return self._write(rows, REPLACE, name, dates)
 
     def append_new(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> Load:
@@ -95,24 +99,43 @@ class Table:
         return self.replace(reduce(self.read(dates).union(self._conform(rows))), name, dates)
 
     def follow(self, source: Table) -> None:
-        """Catch up with an append-only table by copying the loads that are missing here."""
+        """Catch up with another table by repeating the loads that are missing here."""
         for load in source.loads_missing_from(self):
-            self.append(source.read_loads(load), load.name, source.dates(load))
-
-    def compact(self) -> None:
-        """Rewrite each date that several appends have added to as one folder of larger files."""
-        by_date = self._folders_by_date().values()
-        if scattered := [path for paths in by_date if len(paths) > 1 for path in paths]:
-            self.replace(self._read(scattered))
-
-    def unstored(self, rows: DataFrame, dates: Dates = None, by: Sequence[str] = ()) -> DataFrame:
-        """Those of ``rows`` that no stored row matches in its key, or in the columns ``by``."""
+            self._write(source.read_loads(load), load.mode, load.name, source.dates(load))
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite each date that several appends have added to as one folder of larger files.
+
+        ``reduce`` drops superseded rows. It also gets the dates that a single append has written.
+        """
+        due = [
+            path
+            for paths in self._folders_by_date().values()
+            if len(paths) > 1 or (reduce and self._load_of(paths[0]).mode != COMPACT)
+            for path in paths
+        ]
+        if due:
+            self._write(reduce(self._read(due)) if reduce else self._read(due), COMPACT, None, None)
+
+    def unstored(self, rows: DataFrame, dates: Dates = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored."""
         stored = self._stored_beside(rows, dates)
-        return rows if stored is None else without_matches(rows, stored, by or self.key)
+        return rows if stored is None else without_matches(rows, stored, self.key)
 
     def dates(self, *loads: Load) -> set[date]:
-        """The dates for which a dated table, or the given loads of it, hold rows."""
-        return {day for load in loads or self.loads() for day in self._folders_of(load)}
+        """The dates that a dated table, or the given loads of it, have written."""
+        if not loads:
+            return set(self._folders_by_date())
+        return {day for load in loads for day in self._folders_of(load)}
+
+    def dates_changed_since(self, version: int) -> set[date]:
+        """The dates that have been written since :meth:`version` returned this number."""
+        by_date = self._folders_by_date()
+        return {day for day in by_date if self._load_of(by_date[day][-1]).sequence >= version}
+
+    def version(self) -> int:
+        """A number that grows with every load."""
+        return len(self.loads())
 
     def dates_of(self, rows: DataFrame) -> set[date]:
         """The dates that ``rows`` fall on. Their number is bounded by the calendar."""
@@ -123,18 +146,20 @@ class Table:
         return complete_loads(self.spark, self.path)
 
     def loads_missing_from(self, other: Table) -> list[Load]:
-        """The appends for which a table further downstream has no load of the same name."""
+        """The loads with news for which a table further downstream has none of the same name."""
         done = {load.name for load in other.loads()}
-        return [load for load in self.loads() if load.mode == APPEND and load.name not in done]
+        return [load for load in self.loads() if load.mode != COMPACT and load.name not in done]
 
     def folders(self, dates: Dates = None) -> list[str]:
         """The folders whose files make up the table, or the given dates of it."""
         by_date = self._folders_by_date()
         return [path for day in by_date if dates is None or day in dates for path in by_date[day]]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders whose data files later loads have replaced."""
-        written = {path for load in self.loads() for path in self._folders_of(load).values()}
+    def superseded_folders(self, *followers: Table) -> list[str]:
+        """The folders that later loads have replaced, and that no follower has still to read."""
+        pending = {load for other in followers for load in self.loads_missing_from(other)}
+        done = [load for load in self.loads() if load not in pending]
+        written = {path for load in done for path in self._folders_of(load).values()}
         return sorted(written.difference(self.folders()))
 
     def _write(self, rows: DataFrame, mode: str, name: str | None, dates: Dates) -> Load:
@@ -149,13 +174,22 @@ class Table:
             if dates is None or len(dates) > _FEW_DATES:
                 # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
                 rows = rows.hint("rebalance", "dt")
+        folder = f"{self.path}/{load.folder}"
+        if mode != APPEND and dates and earlier:
+            # A date for which no row is left must be replaced too.
+            for day in self.dates().intersection(dates):
+                make_folder(self.spark, f"{folder}/dt={day}")
         with tuned(rows.sparkSession):
             rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-                f"{self.path}/{load.folder}",
+                folder,
                 self.file_format,
+                mode="append",
                 partitionBy="dt" if self.dated_by else None,
                 **_WRITE_OPTIONS[self.file_format],
             )
+        if _has_manifest(load):
+            live = [path.removeprefix(f"{self.path}/") for path in self.folders()]
+            write_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(live))
         return load
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -186,14 +220,32 @@ class Table:
         return self._listings[load]
 
     def _folders_by_date(self) -> dict[date | None, list[str]]:
+        """The live folders, oldest first: those of the last manifest, as changed by later loads."""
         current: dict[date | None, list[str]] = {}
-        for load in self.loads():
+        later = []
+        for load in reversed(self.loads()):
+            manifest = f"{self.path}/{load.folder}/{_MANIFEST}"
+            if _has_manifest(load) and (text := read_text(self.spark, manifest)):
+                for folder in json.loads(text):
+                    day = date.fromisoformat(folder.partition("/dt=")[2]) if self.dated_by else None
+                    current.setdefault(day, []).append(f"{self.path}/{folder}")
+                break
+            later.append(load)
+        for load in reversed(later):
             for day, folder in self._folders_of(load).items():
-                if load.mode == REPLACE:
+                if load.mode != APPEND:
                     current.pop(day, None)
                 current.setdefault(day, []).append(folder)
         return current
 
+    def _load_of(self, folder: str) -> Load:
+        return Load.named(folder.removeprefix(f"{self.path}/").partition("/")[0])
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Order and describe the columns as declared; those that ``rows`` lack become null."""
         return rows.to(self.schema.toNullable())
+
+
+def _has_manifest(load: Load) -> bool:
+    """Whether the load is one to write a manifest. A stop may still have kept it from that."""
+    return (load.sequence + 1) % MANIFEST_EVERY == 0
