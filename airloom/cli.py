@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 from airloom.errors import MissingInputError
 from airloom.features import labels
-from airloom.plans import computing, hourly, landing, resuming, storing, upkeep
+from airloom.models import from_store
+from airloom.plans import computing, hourly, landing, loading, restoring, resuming, storing, upkeep
 from airloom.plans.labelling import write_labels
 from airloom.plans.lake import Lake
 from airloom.queries import all_queries
@@ -21,8 +22,15 @@ from airloom.session import build_session
 from airloom.sources import folders
 from airloom.sources.feature_files import daily_files
 from airloom.sources.tables import read_documents, read_history, read_responses, read_table
+from airloom.storage.feature_store import FeatureStore
 from airloom.streaming.features import LandedFileFeatures
 
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
 _OPTIONS = {
     "name": {"help": "name of a query; see the command 'list'"},
     "--data": {"required": True, "help": "folder of the input tables"},
@@ -31,7 +39,9 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "folder in which snapshot files land"},
     "--last-only": {"action": "store_true", "help": "only each collector's very last row"},
     "--every": {"help": "keep polling at this interval, like '5 minutes'"},
-    "--since": {"type": datetime.fromisoformat, "help": "skip readings before this time (UTC)"},
+    "--since": {"type": _instant, "help": "skip readings before this time (UTC)"},
+    "--cutoff": {"type": _instant, "required": True, "help": "test from this time on (UTC)"},
+    "--model": {"required": True, "help": "folder of the saved model"},
     "--out": {"help": "write the result as Parquet to this new folder and do not show it"},
 }
 
@@ -43,6 +53,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake)
     cities, readings = read_table(spark, args.data, "cities"), read_history(spark, args.data)
     hourly.run_hourly(lake, *read_responses(spark, args.data), cities, readings)
+    lake.store.save_newest_rows()
     _status(spark, args)
 
 
@@ -96,8 +107,7 @@ def _store_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stages 2 and 3 for the snapshot files that are new since the last start."""
     job = LandedFileFeatures(spark, args.lake, read_history(spark, args.data))
-    files = folders.watch_folder(spark, args.inbox, folders.SNAPSHOT_PATTERN)
-    job.start(files, args.every).awaitTermination()
+    job.watch(args.inbox, args.every).awaitTermination()
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,16 +123,45 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill the feature store from its CSV backup."""
-    storing.restore_store(Lake(spark, args.lake))
+    """Fill the store from its CSV backup, or store and history from the collectors' backups."""
+    lake = Lake(spark, args.lake)
+    if args.files:
+        backups = folders.read_folder(spark, args.files, folders.BACKUP_PATTERN)
+        restoring.restore_from_files(lake, backups)
+    else:
+        restoring.restore_store(lake)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Sort the raw answers and files into typed tables and quarantines, computing nothing."""
+    snapshots, daily = (
+        read_documents(spark, args.data, name) for name in ("snapshot_files", "feature_files")
+    )
+    loading.load_responses(*read_responses(spark, args.data), f"{args.lake}/loaded/responses")
+    loading.load_snapshot_files(snapshots, f"{args.lake}/loaded/snapshot_files")
+    loading.load_daily_files(daily_files(daily), f"{args.lake}/loaded/daily_files")
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn next hour's index from the store's training view, and show the test quality."""
+    from_store.train(_existing_store(spark, args).view(), args.cutoff, args.model)
+    spark.read.json(f"{args.model}/quality").show()
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast each city's next hour from its newest stored row."""
+    from_store.forecast(_existing_store(spark, args), args.model, f"{args.lake}/forecasts")
+
+
+def _existing_store(spark: SparkSession, args: argparse.Namespace) -> FeatureStore:
+    return FeatureStore.open(spark, Lake(spark, args.lake).store.path)
 
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store what was really measured an hour and a day after each reading."""
     readings = read_table(spark, args.data, "readings")
-    since = args.since and args.since.replace(tzinfo=args.since.tzinfo or UTC)
     for label in (labels.next_hour_labels, labels.next_day_labels):
-        write_labels(label, readings, f"{args.lake}/{label.__name__}", since)
+        write_labels(label, readings, f"{args.lake}/{label.__name__}", args.since)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +200,10 @@ _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {
     "watch": (_watch, ["--data", "--lake", "--inbox", "--every"]),
     "resume": (_resume, ["--data", "--lake"]),
     "backfill": (_backfill, ["--data", "--lake"]),
-    "restore": (_restore, ["--lake"]),
+    "restore": (_restore, ["--lake", "--files"]),
+    "load": (_load, ["--data", "--lake"]),
+    "train": (_train, ["--lake", "--model", "--cutoff"]),
+    "forecast": (_forecast, ["--lake", "--model"]),
     "label": (_label, ["--data", "--lake", "--since"]),
     "compact": (_compact, ["--lake"]),
     "status": (_status, ["--lake"]),

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from airloom.functions.numeric import rounded
 from airloom.operators.frames import named
 from airloom.operators.ordered import KeyOrder
-from airloom.operators.ranking import newest
+from airloom.operators.ranking import newest, top
 from airloom.sources.tables import READING_ORDER, clean_readings
 
 HISTORY_ROWS = 48
 LAGS = (1, 3, 6, 24)
 LAG_NAMES = tuple(f"aqi_lag_{steps}h" for steps in LAGS)
+AFFECTED = "_affected"
 
 _HISTORY_LENGTH = "_history_length"
 
@@ -37,10 +38,22 @@ def with_history(rows: DataFrame, cities: KeyOrder | None = None, of: str = "aqi
     return (cities or city_order(rows)).looking_back(rows, of, HISTORY_ROWS, partial(_history, of))
 
 
-def lead_in(rows: DataFrame, order: Sequence[str], since: Column) -> DataFrame:
-    """All that rows from ``since`` on need to know of the time before: each city's last rows."""
-    earlier = rows.where(F.col(order[0]) < since)
-    return newest(earlier, ["city"], order, HISTORY_ROWS).drop("recency")
+def around(rows: DataFrame, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``rows`` that matter to ``arrivals``, city by city. Other cities are left out.
+
+    ``AFFECTED`` marks those from a city's first arrival to 48 rows after its last, whose history
+    can have changed. The others are the 48 rows before, which are only history for these.
+    """
+    time, side = F.col(order[0]), F.col("_side")
+    bounds = arrivals.groupBy("city").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+    sided = rows.join(bounds, "city").withColumn(
+        "_side", F.when(time < F.col("_first"), -1).when(time > F.col("_last"), 1).otherwise(0)
+    )
+    # Each row between the arrivals is a group of its own, so all of them stay.
+    grouped = sided.withColumn("_own", F.when(side == 0, F.xxhash64(*order)))
+    nearest_first = [*[F.when(side < 0, F.col(name)).desc() for name in order], *map(F.asc, order)]
+    nearest = top(grouped, ["_own", "city", "_side"], nearest_first, HISTORY_ROWS, "_distance")
+    return nearest.select(*rows.columns, (side >= 0).alias(AFFECTED))
 
 
 def lag_columns() -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """Assemble the 68-column feature row of every snapshot.
 
-Snapshots come from runs, files or a typed table. Their id travels along as ``source_id``.
+Snapshots come from runs, files or a typed table. Which of these, and their id there, travel along
+as ``origin`` and ``source_id``.
 """
 
 from __future__ import annotations
@@ -16,27 +17,35 @@ from airloom.features.air import interaction_columns, pollutant_columns
 from airloom.features.calendar import calendar_columns
 from airloom.features.targets import target_columns
 from airloom.features.weather import Weather, diurnal_columns, measured_columns, thermal_columns
-from airloom.operators.frames import named
+from airloom.operators.frames import named, with_costly_columns
 from airloom.operators.ranking import latest
 from airloom.operators.slicing import TimeSpan
-from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from airloom.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
 from airloom.sources.snapshot_files import ABSENT_KEYS
 from airloom.sources.tables import clean_readings
 
+ORIGIN = "origin"
 SOURCE_ID = "source_id"
-# All that later rows need to know of a feature row.
-PAST_ROW = record(city=STRING, timestamp=TIMESTAMP, aqi=DOUBLE, **{SOURCE_ID: LONG})
+TIME_ORDER = ("timestamp", ORIGIN, SOURCE_ID)
+# All that later rows need to know of a feature row or a reading.
+PAST_ROW = record(city=STRING, timestamp=TIMESTAMP, origin=INT, source_id=LONG, aqi=DOUBLE)
 
-# At one instant, readings come before feature rows unless told otherwise; ids break other ties.
-_TIER = "tier"
-_ORDER = ("timestamp", _TIER, SOURCE_ID)
-_TIMELINE = ("city", *_ORDER, "aqi")
+
+class Origin:
+    """Where a row comes from. Rows of one city and instant follow each other in this order."""
+
+    BACKUP, ARCHIVE, READING, FILE, RUN = range(5)
+
+
+_ORIGIN_OF_ID = {"snapshot_id": Origin.ARCHIVE, "file_id": Origin.FILE, "run_id": Origin.RUN}
+_COMPLETE = (*catalog.FEATURE_SCHEMA.names, ORIGIN, SOURCE_ID)
 
 
 def momentary_features(snapshots: DataFrame, source_id: str) -> DataFrame:
     """The key and the 54 columns that need no history."""
     columns = _momentary_columns(from_files=ABSENT_KEYS in snapshots.columns)
-    return snapshots.select(F.col(source_id).alias(SOURCE_ID), *columns)
+    origin = F.lit(_ORIGIN_OF_ID[source_id]).alias(ORIGIN)
+    return snapshots.select(origin, F.col(source_id).alias(SOURCE_ID), *columns)
 
 
 def from_own_history(snapshots: DataFrame) -> DataFrame:
@@ -44,36 +53,42 @@ def from_own_history(snapshots: DataFrame) -> DataFrame:
     # Features come first, so that the lists of a snapshot are never shuffled.
     versions = momentary_features(snapshots, "snapshot_id")
     rows = latest(versions, catalog.KEY, [SOURCE_ID])
-    return _complete(history.with_history(rows, history.city_order(versions, ["timestamp"])))
+    timeline = history.with_history(rows, history.city_order(versions, ["timestamp"]))
+    return timeline.withColumns(history.history_columns()).select(*_COMPLETE)
 
 
-def on_stored_history(
-    momentary: DataFrame,
-    span: TimeSpan,
-    readings: DataFrame,
-    earlier_rows: DataFrame,
-    simultaneous_readings_count: bool = True,
-) -> DataFrame:
-    """Complete new rows with a history of readings, earlier feature rows and each other.
-
-    Of the stored rows, only those within the new rows' time ``span`` and each city's last 48
-    before it reach the window. ``momentary`` is read several times and should be cached.
-    """
-    new = momentary.withColumns({_TIER: F.lit(0), "is_new": F.lit(True)})
-    stored = (
+def as_past_rows(readings: DataFrame) -> DataFrame:
+    """The readings with the columns ``PAST_ROW``."""
+    return (
         clean_readings(readings)
         .withColumnsRenamed({"ts": "timestamp", "reading_id": SOURCE_ID})
-        .withColumn(_TIER, F.lit(-1 if simultaneous_readings_count else 1))
-        .select(*_TIMELINE)
-        .union(earlier_rows.withColumn(_TIER, F.lit(0)).select(*_TIMELINE))
+        .withColumn(ORIGIN, F.lit(Origin.READING))
+        .select(*PAST_ROW.names)
+    )
+
+
+def on_stored_history(arrivals: DataFrame, span: TimeSpan, past: DataFrame) -> DataFrame:
+    """The complete rows of ``arrivals``, and those feature rows of ``past`` that they change.
+
+    ``past`` holds readings and stored feature rows. Only those around a city's arrivals reach the
+    window. ``arrivals`` lie in ``span``, are read several times and should be cached.
+    """
+    meanwhile = past.where(F.col("timestamp").between(span.start, span.end))
+    busy = meanwhile.select("city", *TIME_ORDER).union(arrivals.select("city", *TIME_ORDER))
+    rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+        history.around(past, arrivals, TIME_ORDER), allowMissingColumns=True
     )
-    meanwhile = stored.where(F.col("timestamp").between(span.start, span.end))
-    context = history.lead_in(stored, _ORDER, span.start).union(meanwhile)
-    timeline = history.with_history(
-        new.unionByName(context, allowMissingColumns=True),
-        history.city_order(meanwhile.union(new.select(*_TIMELINE)), _ORDER),
+    columns = history.history_columns()
+    timeline = with_costly_columns(
+        history.with_history(rows, history.city_order(busy, TIME_ORDER)),
+        computed=F.struct(*named(columns)),
+    )
+    is_stored = F.col(history.AFFECTED) & (F.col(ORIGIN) != Origin.READING)
+    return (
+        timeline.where(F.col("is_new") | is_stored & (F.col("computed") != F.struct(*columns)))
+        .withColumns({name: F.col("computed")[name] for name in columns})
+        .select(*_COMPLETE)
     )
-    return _complete(timeline.where("is_new"))
 
 
 @cache
@@ -92,8 +107,3 @@ def _momentary_columns(from_files: bool) -> tuple[Column, ...]:
         **target_columns(air),
     }
     return tuple(named(columns))
-
-
-def _complete(rows: DataFrame) -> DataFrame:
-    with_features = rows.withColumns(history.history_columns())
-    return with_features.select(*catalog.FEATURE_SCHEMA.names, SOURCE_ID)

@@ -8,18 +8,32 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airloom.features.rows import from_own_history
-from airloom.models import backtest, next_day, next_hour, nowcast, per_city, sequence, trend
+from airloom.models import (
+    backtest,
+    from_store,
+    next_day,
+    next_hour,
+    nowcast,
+    per_city,
+    sequence,
+    trend,
+)
 from airloom.models.clusters import cluster_cities
 from airloom.models.importance import rank_features
-from airloom.session import new_folder
+from airloom.plans.lake import Lake
+from airloom.plans.storing import backfill_store
+from airloom.session import materialize, new_folder
 from airloom.sources.tables import read_table
 from airloom.storage.table import Table
 
 # By default, models learn from the time before these instants and are tested on the rest.
 READINGS_CUTOFF = datetime(2025, 3, 9, tzinfo=UTC)
 SNAPSHOTS_CUTOFF = datetime(2025, 3, 17, tzinfo=UTC)
+# By default, the store is asked for forecasts as it was at this instant.
+FORECAST_TIME = datetime(2025, 3, 17, 23, tzinfo=UTC)
 
 
 def next_hour_aqi_model(
@@ -63,6 +77,29 @@ def sequence_model_forecast(
     return sequence.train(readings, cutoff, new_folder(spark, "sequence-model"))
 
 
+def train_from_view(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SNAPSHOTS_CUTOFF
+) -> DataFrame:
+    """Learn next hour's index from the store's training view, and predict it from the cutoff on."""
+    lake = Lake.fresh(spark, "view-model")
+    backfill_store(lake, read_table(spark, data_dir, "snapshots"))
+    return from_store.train(lake.store.view(), cutoff, f"{lake.root}/model")
+
+
+def forecast_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = SNAPSHOTS_CUTOFF,
+    now: datetime = FORECAST_TIME,
+) -> DataFrame:
+    """Forecast each city's next hour from its newest stored row, with a saved model."""
+    lake = Lake.fresh(spark, "store-forecast")
+    snapshots = read_table(spark, data_dir, "snapshots")
+    backfill_store(lake, snapshots.where(F.col("fetched_at_utc") < F.lit(now)))
+    from_store.train(lake.store.view(), cutoff, f"{lake.root}/model")
+    return from_store.forecast(lake.store, f"{lake.root}/model", f"{lake.root}/forecasts").read()
+
+
 def city_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store how temperature, humidity and wind move each city's index."""
     fits = per_city.city_weather_regression(read_table(spark, data_dir, "readings"))
@@ -89,5 +126,5 @@ def city_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the columns of the feature row by how much a next-hour model depends on them."""
-    rows = from_own_history(read_table(spark, data_dir, "snapshots"))
+    rows = materialize(from_own_history(read_table(spark, data_dir, "snapshots")), "feature-rows")
     return rank_features(rows, new_folder(spark, "importance-model"))

@@ -23,14 +23,21 @@ class TimeSpan:
     start: Column
     end: Column
     dates: frozenset[date]
+    middle_date: date | None
 
     @classmethod
     def of(cls, rows: DataFrame, time_column: str) -> TimeSpan:
         """Measure ``rows`` in one pass. The calendar bounds the number of dates."""
         micros = F.unix_micros(time_column)
-        bounds = rows.agg(F.min(micros), F.max(micros), F.collect_set(utc_date(time_column)))
-        start, end, dates = bounds.first()
-        return cls(_instant(start), _instant(end), frozenset(dates))
+        day = utc_date(time_column)
+        median = F.percentile_approx(day, 0.5, _QUANTILE_ACCURACY)
+        bounds = rows.agg(F.min(micros), F.max(micros), F.collect_set(day), median)
+        start, end, dates, middle_date = bounds.first()
+        return cls(_instant(start), _instant(end), frozenset(dates), middle_date)
+
+    def begins_by(self, day: date) -> bool:
+        """Whether any of the rows is on ``day`` or before it."""
+        return any(own <= day for own in self.dates)
 
 
 def slice_number(rows: DataFrame, time_column: str, count: int) -> Column:

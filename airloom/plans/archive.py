@@ -1,13 +1,15 @@
-"""Keep the measured history as a keyed table, and export it as daily CSV files."""
+"""Keep the measured history as a keyed or a compacted table, and export it as daily CSV files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.clock import utc_date
+from airloom.functions.numeric import nan_to_null
+from airloom.operators.ranking import latest
 from airloom.schemas import LONG, READINGS, TIMESTAMP, record, types_of
-from airloom.session import concurrently
+from airloom.session import concurrently, materialize
 from airloom.sources.tables import READING_KEY, READING_VERSION, clean_readings
 from airloom.storage.table import Table
 
@@ -31,6 +33,44 @@ def merge_readings(table: Table, readings: DataFrame, load_name: str) -> None:
     table.merge(versions, _keep_last_version, load_name)
 
 
+def appended_history(spark: SparkSession, path: str) -> Table:
+    """The table to which readings are appended as they come, split by UTC date."""
+    return Table(spark, path, READINGS, dated_by="ts")
+
+
+def compact_history(table: Table) -> DataFrame:
+    """Merge each date's files, keeping the last stored version of every reading as a whole.
+
+    Dates without an append since the last time stay as they are. Returns the rows and files of
+    every date before and after, with totals of what it holds now.
+    """
+    day = utc_date("ts").alias("dt")
+
+    def sizes(when: str, *totals: Column) -> DataFrame:
+        return (
+            table.read()
+            .withColumn("file", F.input_file_name())
+            .groupBy(day)
+            .agg(
+                F.count("*").alias(f"rows_{when}"),
+                *totals,
+                F.count_distinct("file").alias(f"files_{when}"),
+            )
+        )
+
+    before = materialize(sizes("before"), "history-sizes")
+    table.compact(lambda versions: latest(versions, READING_KEY, READING_VERSION))
+    after = sizes(
+        "after",
+        F.count_distinct("city").alias("n_cities"),
+        F.count(nan_to_null("aqi")).alias("n_aqi"),
+        F.sum(nan_to_null("aqi")).alias("sum_aqi"),
+    )
+    return before.join(after, "dt").select(
+        "dt", "rows_before", *after.columns[1:-1], "files_before", "files_after"
+    )
+
+
 def export_daily(readings: DataFrame, folder: str) -> DataFrame:
     """Write all readings as CSV by date, twice, and summarize each date as read back.
 

@@ -1,39 +1,42 @@
-"""Stage 2: compute the feature rows of new snapshots on top of the stored history."""
+"""Stage 2: compute the feature rows of new snapshots on top of the stored history.
+
+The history holds one row per city and instant, however the snapshots are split over runs. Of two
+rivals, the one of the greater :class:`~airloom.features.rows.Origin` wins, and then the one with
+the greater id. Only runs are no rivals of each other: each is a measurement of its own.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airloom import catalog
 from airloom.errors import MissingInputError
-from airloom.features.history import HISTORY_ROWS
-from airloom.features.rows import PAST_ROW, SOURCE_ID, momentary_features, on_stored_history
-from airloom.operators.ranking import latest, newest
+from airloom.features.rows import ORIGIN, SOURCE_ID, Origin, momentary_features, on_stored_history
+from airloom.operators.ranking import latest
 from airloom.operators.slicing import TimeSpan
-from airloom.plans.lake import Lake
+from airloom.plans.lake import COMPUTED_IN, Lake
+from airloom.plans.past import past_rows
 from airloom.session import cached
 from airloom.sources import snapshot_files
 from airloom.sources.run_log import COMPUTING
-from airloom.storage.loads import Load
+from airloom.storage.loads import Load, unique_name
 
-# Runs overlap in time, so the newest loads of the history are always read whole.
-OPEN_LOADS = 24
 
+def compute(lake: Lake, momentary: DataFrame, readings: DataFrame, name: str | None = None) -> Load:
+    """Complete the ``momentary`` rows that win their key, for the history and the daily files.
 
-def compute(
-    lake: Lake,
-    momentary: DataFrame,
-    readings: DataFrame,
-    name: str | None = None,
-    simultaneous_readings_count: bool = True,
-) -> Load:
-    """Complete the ``momentary`` rows that are new, and append them to history and daily files."""
+    A late or revised row also mends the up to 48 later rows that it is history for. Only then are
+    dates rewritten; otherwise the rows are appended. ``momentary`` must hold no rivals.
+    """
+    name = name or unique_name()
     with lake.logged(COMPUTING) as details, cached(momentary):
         span = TimeSpan.of(momentary, "timestamp")
-        new = lake.history.unstored(momentary, span.dates)
-        earlier = _earlier_rows(lake, span)
-        rows = on_stored_history(new, span, readings, earlier, simultaneous_readings_count)
-        load = lake.history.append(rows, name, span.dates)
+        if any(map(span.begins_by, lake.history.dates())):
+            load = _merge(lake, momentary, span, readings, name)
+        else:
+            rows = on_stored_history(momentary, span, past_rows(lake, readings, momentary, span))
+            load = lake.history.append(rows.withColumn(COMPUTED_IN, F.lit(name)), name, span.dates)
         lake.daily_files.follow(lake.history)
         details["daily_files"] = lake.daily_files.path
     return load
@@ -53,14 +56,16 @@ def compute_files(lake: Lake, files: DataFrame, readings: DataFrame) -> None:
 
 
 def compute_scanned(lake: Lake, scanned: DataFrame, readings: DataFrame) -> None:
-    """Run stage 2 on files that are already parsed and cheap to read again.
-
-    A copy of a file from an earlier run adds nothing. A revision adds a row, which will replace
-    the earlier one in the store.
-    """
+    """Run stage 2 on files that are already parsed and cheap to read again."""
     lake.rejected_files.append_new(snapshot_files.rejected(scanned))
-    momentary = momentary_features(snapshot_files.last_versions(scanned), "file_id")
-    compute(lake, lake.history.unstored(momentary, by=momentary.drop(SOURCE_ID).columns), readings)
+    _compute_versions(lake, snapshot_files.accepted(scanned), "file_id", readings)
+
+
+def compute_snapshots(
+    lake: Lake, snapshots: DataFrame, readings: DataFrame, name: str | None = None
+) -> Load:
+    """Run stage 2 on typed snapshots, which may come in any order and repeat their keys."""
+    return _compute_versions(lake, snapshots, "snapshot_id", readings, name)
 
 
 def replay_latest(lake: Lake, snapshots: DataFrame, readings: DataFrame) -> None:
@@ -68,24 +73,45 @@ def replay_latest(lake: Lake, snapshots: DataFrame, readings: DataFrame) -> None
     if snapshots.isEmpty():
         raise MissingInputError("There is no snapshot to replay. Land some first.")
     last = latest(snapshots, ["city"], ["fetched_at_utc", "snapshot_id"])
-    momentary = momentary_features(last, "snapshot_id")
-    compute(lake, momentary, readings, simultaneous_readings_count=False)
-
+    compute(lake, momentary_features(last, "snapshot_id"), readings)
 
-def _earlier_rows(lake: Lake, span: TimeSpan) -> DataFrame:
-    """The stored feature rows that can be history for rows in ``span``.
 
-    Older loads are folded into each city's last 48 rows, so the cost of a run does not grow with
-    the age of the lake. Only a run that reaches back into their time reads everything.
-    """
-    history, tails = lake.history, lake.history_tails
+def _compute_versions(
+    lake: Lake, snapshots: DataFrame, source_id: str, readings: DataFrame, name: str | None = None
+) -> Load:
+    winners = latest(momentary_features(snapshots, source_id), catalog.KEY, [SOURCE_ID])
+    return compute(lake, winners, readings, name)
 
-    def last_rows(rows: DataFrame) -> DataFrame:
-        return newest(rows, ["city"], ["timestamp", SOURCE_ID], HISTORY_ROWS)
 
-    loads = history.loads_missing_from(tails)
-    for load in loads[:-OPEN_LOADS]:
-        tails.merge(history.read_loads(load), last_rows, load.name)
-    if tails.loads() and tails.read().where(F.col("timestamp") >= span.start).isEmpty():
-        return history.read_loads(*loads[-OPEN_LOADS:]).select(*PAST_ROW.names).union(tails.read())
-    return history.read()
+def _merge(
+    lake: Lake, momentary: DataFrame, span: TimeSpan, readings: DataFrame, name: str
+) -> Load:
+    """Write rows to a history that already reaches into their time."""
+    history = lake.history
+    with cached(_unrivalled(momentary, history.read(span.dates), unless_greater=True)) as arrivals:
+        past = _unrivalled(past_rows(lake, readings, arrivals, span), arrivals)
+        rows = on_stored_history(arrivals, span, past).withColumn(COMPUTED_IN, F.lit(name))
+        with cached(rows):
+            dates = history.dates_of(rows)
+            stored = history.read(dates)
+            if _join_rivals(stored, rows, "left_semi").isEmpty():
+                return history.append(rows, name, dates)
+            return history.replace(_unrivalled(stored, rows).unionByName(rows), name, dates)
+
+
+def _unrivalled(rows: DataFrame, others: DataFrame, unless_greater: bool = False) -> DataFrame:
+    """The ``rows`` without a rival among ``others``, and optionally those that beat theirs."""
+    return _join_rivals(rows, others, "left_anti", unless_greater)
+
+
+def _join_rivals(
+    rows: DataFrame, others: DataFrame, how: str, unless_greater: bool = False
+) -> DataFrame:
+    version, rival = F.struct(ORIGIN, SOURCE_ID), F.col("rival")
+    rivals = others.select(
+        version.alias("rival"), *[F.col(name).alias(f"rival_{name}") for name in catalog.KEY]
+    )
+    other_run = (F.least(F.col(ORIGIN), rival[ORIGIN]) == Origin.RUN) & (version != rival)
+    conditions = [F.col(name) == F.col(f"rival_{name}") for name in catalog.KEY]
+    conditions += [F.col(ORIGIN) != Origin.READING, ~other_run]
+    return rows.join(rivals, [*conditions, version <= rival] if unless_greater else conditions, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.features.rows import SOURCE_ID
+from airloom.features.rows import ORIGIN, SOURCE_ID, Origin
 from airloom.plans.computing import compute_landed
 from airloom.plans.lake import Lake
 from airloom.plans.landing import land
@@ -42,6 +42,7 @@ def run_outcomes(lake: Lake, air_responses: DataFrame, weather_responses: DataFr
     )
     rows = (
         lake.history.read(lake.history.dates_of(weather_responses.select(timestamp)))
+        .where(F.col(ORIGIN) == Origin.RUN)
         .withColumnRenamed(SOURCE_ID, "run_id")
         .withColumn("status", F.lit(SUCCESS))
     )

@@ -12,12 +12,12 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from airloom import catalog, schemas
-from airloom.features.rows import PAST_ROW, SOURCE_ID
+from airloom.features.rows import ORIGIN, PAST_ROW, SOURCE_ID
 from airloom.operators.frames import literal_frame
-from airloom.schemas import LONG, STRING, TIMESTAMP, record, types_of
+from airloom.schemas import INT, LONG, STRING, TIMESTAMP, record, types_of
 from airloom.session import new_folder
 from airloom.sources.feature_files import REJECTED_LINE
 from airloom.sources.run_log import ERROR, SUCCESS
@@ -27,10 +27,15 @@ from airloom.storage.table import Table
 
 # The jobs work for all collectors at once, and log under this id of their own.
 JOB_COLLECTOR_ID = 0
+# The name of the load in which a row of the history got its present values.
+COMPUTED_IN = "computed_in"
 
 LANDED_SNAPSHOT = record(run_id=LONG, **types_of(schemas.SNAPSHOT_DOCUMENT))
 FAILED_RUN = record(run_id=LONG, city=STRING, fetched_at_utc=TIMESTAMP, reason=STRING)
-HISTORY_ROW = StructType([*catalog.FEATURE_SCHEMA, StructField(SOURCE_ID, LONG)])
+HISTORY_ROW = StructType(
+    [*catalog.FEATURE_SCHEMA, *record(**{ORIGIN: INT, SOURCE_ID: LONG, COMPUTED_IN: STRING})]
+)
+SEED_ROW = record(timestamp=TIMESTAMP, city=STRING, **types_of(schemas.MEASURES))
 RESUMED_STAGE = record(
     run_entry_id=LONG, collector_id=LONG, ts=TIMESTAMP, stage=STRING, status=STRING, detail=STRING
 )
@@ -48,12 +53,11 @@ class Lake:
         self.snapshots = table(
             f"{self.root}/raw", LANDED_SNAPSHOT, ["run_id"], "fetched_at_utc", "json"
         )
-        self.history = table(
-            f"{self.root}/history", HISTORY_ROW, [*catalog.KEY, SOURCE_ID], "timestamp"
-        )
+        self.history = table(f"{self.root}/history", HISTORY_ROW, catalog.KEY, "timestamp")
         self.history_tails = table(f"{self.root}/history_tails", PAST_ROW)
         self.daily_files = table(f"{self.root}/features", features, (), "timestamp", "csv")
         self.backup = table(f"{self.root}/backup", features, (), "timestamp", "csv")
+        self.seed_backup = table(f"{self.root}/seed_backup", SEED_ROW, file_format="csv")
         self.store = FeatureStore(spark, f"{self.root}/store")
 
         quarantine = f"{self.root}/quarantine"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.functions.clock import utc_date
+from airloom.operators.joins import without_matches
 from airloom.plans.lake import Lake
 from airloom.session import cached
 from airloom.sources import responses
@@ -35,6 +37,7 @@ def assemble_runs(
     return runs.select(
         "run_id",
         F.coalesce("weather.fetched_at", "air.fetched_at").alias("fetched_at_utc"),
+        F.col("air.fetched_at").alias("air_fetched_at"),
         city.alias("city"),
         "weather.latitude",
         "weather.longitude",
@@ -47,15 +50,23 @@ def assemble_runs(
 def land(
     lake: Lake, air_responses: DataFrame, weather_responses: DataFrame, cities: DataFrame
 ) -> None:
-    """Write the snapshots that have not landed yet, and quarantine the runs that cannot."""
+    """Write the snapshots that have not landed yet, and quarantine the runs that cannot.
+
+    A quarantined run leaves the quarantine when it lands, and a landed one never enters it.
+    """
     failed = F.col("reason").isNotNull()
     with (
         lake.logged(LANDING) as details,
         cached(assemble_runs(air_responses, weather_responses, cities)) as runs,
     ):
-        dates = lake.snapshots.dates_of(runs)
-        lake.failed_runs.append_new(runs.where(failed), dates=dates)
-        load = lake.snapshots.append_new(runs.where(~failed), dates=dates)
+        # A run that lacked its weather answer was quarantined under the time of its air answer.
+        days = F.explode(F.array(utc_date("fetched_at_utc"), utc_date("air_fetched_at")))
+        dates = {row[0] for row in runs.select(days).dropna().distinct().collect()}
+        with cached(lake.snapshots.unstored(runs, dates)) as open_runs:
+            others = without_matches(lake.failed_runs.read(dates), runs, ["run_id"])
+            failures = open_runs.where(failed).select(*others.columns)
+            lake.failed_runs.replace(others.union(failures), dates=dates)
+            load = lake.snapshots.append(open_runs.where(~failed), dates=dates)
         details["snapshots"] = f"{lake.snapshots.path}/{load.folder}"
 
 

@@ -6,22 +6,31 @@ call the job functions with a :class:`~airloom.plans.lake.Lake`, or use the comm
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom import catalog
 from airloom.features import history, labels
 from airloom.features.rows import SOURCE_ID
+from airloom.operators.frames import empty_frame
+from airloom.operators.ranking import earliest
 from airloom.operators.slicing import slice_number
-from airloom.plans import archive, computing, hourly, landing, repair, resuming, storing
+from airloom.plans import archive, computing, hourly, landing, repair, restoring, resuming, storing
 from airloom.plans.labelling import write_labels
 from airloom.plans.lake import Lake
-from airloom.plans.upkeep import trim_log
+from airloom.plans.upkeep import city_totals, trim_log
+from airloom.schemas import READINGS
 from airloom.session import new_folder
-from airloom.sources.feature_files import daily_files
+from airloom.sources.feature_files import backup_files, daily_files
 from airloom.sources.tables import read_documents, read_responses, read_table
+from airloom.storage.feature_store import FeatureStore
 
 HISTORY_LOADS = 3
+# By default, a store is first published with the snapshots from before this instant.
+FIRST_PUBLISHED_AT = datetime(2025, 3, 17, tzinfo=UTC)
 
 
 def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +153,8 @@ def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the training view over a backfilled store, and return inputs with their labels."""
-    inputs, outcomes = _backfilled(spark, data_dir).store.view().split()
-    return inputs.join(outcomes, list(catalog.KEY)).select(
+    examples = _backfilled(spark, data_dir).store.view().examples()
+    return examples.select(
         "city",
         "timestamp",
         "hour",
@@ -157,6 +166,34 @@ def training_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_feature_store(
+    spark: SparkSession, data_dir: str, first_at: datetime = FIRST_PUBLISHED_AT
+) -> DataFrame:
+    """Publish store and view, load them twice, and report what a new session reads each time."""
+    lake = Lake.fresh(spark, "published")
+    snapshots = read_table(spark, data_dir, "snapshots")
+    early = snapshots.where(F.col("fetched_at_utc") < F.lit(first_at))
+    originals = earliest(early, ["fetched_at_utc", "city"], ["snapshot_id"])
+    reports = []
+    for number, load in enumerate([originals, snapshots.join(originals, "snapshot_id", "anti")], 1):
+        computing.compute_snapshots(lake, load, empty_frame(spark, READINGS))
+        storing.store_computed(lake)
+        lake.store.view()
+        totals = city_totals(FeatureStore.open(spark.newSession(), lake.store.path))
+        reports.append(totals.select(F.lit(number).alias("load_no"), "*"))
+    return reduce(DataFrame.union, reports, empty_frame(spark, reports[0].schema))
+
+
+def restore_from_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild history and store from the collectors' backups, and read the store back."""
+    lake = Lake.fresh(spark, "restored")
+    backups = backup_files(read_documents(spark, data_dir, "feature_files"))
+    restoring.restore_from_files(lake, backups)
+    return lake.store.table.read().select(
+        "city", "timestamp", "aqi", "pm25_iaqi", "temp_c", "aqi_lag_1h", "aqi_lag_6h", "aqi_lag_24h"
+    )
+
+
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each column of a backfilled store, and count the rows that fill it."""
     columns = _backfilled(spark, data_dir).store.describe()
@@ -183,6 +220,16 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the readings load by load, compact them, and report what each date keeps."""
+    table = archive.appended_history(spark, new_folder(spark, "appended-history"))
+    readings = read_table(spark, data_dir, "readings")
+    load = slice_number(readings, "stored_at", HISTORY_LOADS)
+    for number in range(HISTORY_LOADS):
+        table.append(readings.where(load == number), f"arrivals-{number}")
+    return archive.compact_history(table)
+
+
 def daily_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readings as daily CSV files with a backup, and total both as read back."""
     readings = read_table(spark, data_dir, "readings")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airloom.features import history
 from airloom.functions.clock import MICROS_PER_HOUR
 from airloom.operators.frames import named
-from airloom.operators.slicing import TimeSpan
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from airloom.session import materialize
 from airloom.sources.tables import READING_ORDER, clean_readings
@@ -31,25 +30,23 @@ def lag_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, LAG_ROW, ["reading_id"], dated_by="ts")
 
 
+def recomputed_lags(readings: DataFrame, late: DataFrame) -> DataFrame:
+    """The lags of each city's readings from its first ``late`` one to 48 rows after its last."""
+    timeline = clean_readings(readings).select("reading_id", "city", "ts", "aqi")
+    nearby = materialize(history.around(timeline, late, READING_ORDER), "near-late-readings")
+    affected = history.with_history(nearby).where(history.AFFECTED)
+    return affected.select("reading_id", "city", "ts", *named(history.lag_columns()))
+
+
 def repair_lags(table: Table, readings: DataFrame, late: DataFrame) -> DataFrame:
     """Bring ``table`` in line with ``readings``, of which it may lack the ``late`` ones.
 
-    Lags are recomputed from the earliest late reading on, and only dates with a difference are
+    Only the dates of :func:`recomputed_lags` are read, and only those with a difference are
     rewritten. Returns the changed rows with an ``action``, ``inserted`` or ``updated``.
     """
-    since = TimeSpan.of(late, "ts").start
-    affected = F.col("ts") >= since
-
-    timeline = clean_readings(readings).select("reading_id", "city", "ts", "aqi")
-    needed = timeline.where(affected).union(history.lead_in(timeline, READING_ORDER, since))
-    recomputed = (
-        history.with_history(needed, history.city_order(timeline.where(affected)))
-        .where(affected)
-        .select("reading_id", "city", "ts", *named(history.lag_columns()))
-    )
-
+    recomputed = recomputed_lags(readings, late)
     lags = F.struct(*history.LAG_NAMES)
-    stored = table.read().where(affected).select("reading_id", lags.alias("stored_lags"))
+    stored = table.read(table.dates_of(recomputed)).select("reading_id", lags.alias("stored_lags"))
     action = F.when(F.col("stored_lags").isNull(), "inserted").otherwise("updated")
     changes = materialize(
         recomputed.join(stored, "reading_id", "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,85 +12,57 @@ from pyspark.sql import functions as F
 from airloom import catalog
 from airloom.errors import MissingInputError
 from airloom.features.rows import SOURCE_ID, from_own_history
-from airloom.operators.joins import without_matches
+from airloom.functions.clock import utc_date
 from airloom.operators.ranking import latest
-from airloom.plans.lake import Lake
+from airloom.plans.lake import COMPUTED_IN, Lake
+from airloom.session import cached, concurrently, materialize
 from airloom.sources import feature_files
 from airloom.sources.run_log import STORING
 from airloom.sources.tables import current_readings
 from airloom.storage.table import Dates
 
 
-def store(
-    lake: Lake, rows: DataFrame, version: list[str], name: str | None = None, dates: Dates = None
-) -> None:
+def store(lake: Lake, rows: DataFrame, version: list[str]) -> DataFrame:
     """Back up and upsert ``rows``. Of several with one key, the greatest ``version`` counts.
 
-    The backup comes first, so it is complete even if the upsert fails. ``name`` marks the load
-    in the store, for callers that need to know later whether it got through. ``rows`` are read
-    several times and should come from a table.
+    Returns the whole store with an ``action``: ``inserted``, ``updated`` or ``kept``. ``rows``
+    are read twice and should come from a table.
     """
-    winners = latest(rows, catalog.KEY, version)
-    with lake.logged(STORING) as details:
-        details["store_upload"] = False
-        dates = lake.backup.dates_of(rows) if dates is None else dates
-        backup = lake.backup.append(_not_backed_up(lake, winners, dates), dates=dates)
-        details["csv_backup"] = f"{lake.backup.path}/{backup.folder}"
-        details["timestamp"] = datetime.now(UTC).isoformat()
-        details["feature_count"] = len(catalog.FEATURE_SCHEMA)
-        lake.store.upsert(winners, name, dates)
-        details["store_upload"] = True
+    return _store(lake, latest(rows, catalog.KEY, version), lake.backup.dates_of(rows))
 
 
 def store_computed(lake: Lake) -> None:
-    """Run stage 3 on the rows that stage 2 has computed since it last succeeded."""
-    for load in lake.history.loads_missing_from(lake.store.table):
-        store(lake, lake.history.read_loads(load), [SOURCE_ID], load.name, lake.history.dates(load))
+    """Run stage 3 on the rows that stage 2 has computed or mended since it last succeeded."""
+    history = lake.history
+    for load in history.loads_missing_from(lake.store.table):
+        dates = history.dates(load)
+        # Of runs at one instant the last is stored, even if an earlier load has brought it.
+        winners = latest(history.read(dates), catalog.KEY, [SOURCE_ID])
+        with (
+            cached(winners.where(F.col(COMPUTED_IN) == load.name)) as rows,
+            _backed_up(lake, rows, load.name, dates),
+        ):
+            lake.store.upsert(rows, load.name, dates)
 
 
 def seed_store(lake: Lake, readings: DataFrame) -> None:
-    """Add the measured history to the store, once per lake. It replaces no stored row."""
-    lake.store.insert(current_readings(readings).withColumnRenamed("ts", "timestamp"), "seed")
+    """Back up the measured history and add it to the store, once. It replaces no stored row."""
+    rows = current_readings(readings).withColumnRenamed("ts", "timestamp")
+    concurrently(
+        lake.spark,
+        lambda: lake.seed_backup.append(rows, "seed"),
+        lambda: lake.store.insert(rows, "seed"),
+    )
 
 
 def backfill_store(lake: Lake, snapshots: DataFrame) -> None:
-    """Compute the feature rows of a whole archive of snapshots and upsert them."""
-    lake.store.upsert(from_own_history(snapshots), dates=lake.snapshots.dates_of(snapshots))
-
-
-def restore_store(lake: Lake, dates: Dates = None) -> None:
-    """Upsert the backup, or some dates of it, after the store was lost or an upsert failed."""
-    lake.store.upsert(_last_backed_up(lake, dates))
+    """Compute the feature rows of a whole archive of snapshots, back them up and upsert them."""
+    _store(lake, from_own_history(snapshots), lake.snapshots.dates_of(snapshots))
 
 
 def store_files(lake: Lake, files: DataFrame) -> DataFrame:
-    """Run stage 3 on daily CSV files, quarantining the lines that do not fit their header.
-
-    Returns the whole store with an ``action``: ``inserted``, ``updated`` or ``kept``.
-    """
-    lines = feature_files.parsed_once(feature_files.read_lines(files, catalog.FEATURE_SCHEMA))
-    lake.rejected_lines.append_new(feature_files.rejected_lines(lines))
-    rows = feature_files.good_lines(lines)
-
-    table = lake.store.table
-    touched = table.dates_of(rows)
-    keys_before = table.read(touched).select(*catalog.KEY, F.lit(True).alias("was_stored"))
-    store(lake, rows, ["file_id", "line_no"], dates=touched)
-
-    keys_written = rows.select(*catalog.KEY, F.lit(True).alias("was_written")).distinct()
-    action = (
-        F.when(F.col("was_written").isNull(), "kept")
-        .when(F.col("was_stored"), "updated")
-        .otherwise("inserted")
-    )
-    changed_dates = (
-        table.read(touched)
-        .join(keys_written, list(catalog.KEY), "left")
-        .join(keys_before, list(catalog.KEY), "left")
-        .select(*table.schema.names, action.alias("action"))
-    )
-    other_dates = table.read(table.dates() - touched).withColumn("action", F.lit("kept"))
-    return changed_dates.union(other_dates)
+    """Like :func:`store`, for the lines of daily CSV files. The last line of a key counts."""
+    return store(lake, usable_lines(lake, files), ["file_id", "line_no"])
 
 
 def store_last_lines(lake: Lake, files: DataFrame) -> DataFrame:
@@ -100,13 +74,56 @@ def store_last_lines(lake: Lake, files: DataFrame) -> DataFrame:
     return rows
 
 
-def _last_backed_up(lake: Lake, dates: Dates) -> DataFrame:
-    """The backup keeps every version of a row, and its paths sort in the order of writing."""
-    versions = lake.backup.read(dates).withColumn("path", F.input_file_name())
-    return latest(versions, catalog.KEY, ["path"]).drop("path")
+def usable_lines(lake: Lake, files: DataFrame) -> DataFrame:
+    """The typed lines of CSV files. Those that do not fit their header are quarantined."""
+    lines = feature_files.parsed_once(feature_files.read_lines(files, catalog.FEATURE_SCHEMA))
+    lake.rejected_lines.append_new(feature_files.rejected_lines(lines))
+    return feature_files.good_lines(lines)
+
+
+def _store(lake: Lake, rows: DataFrame, dates: Dates) -> DataFrame:
+    """One join with the stored rows gives the dates' new content, the backup and the report."""
+    table = lake.store.table
+    merged = materialize(_merged(table.read(dates), rows.to(table.schema)), "merged")
+    changes = merged.where("is_change")
+    # A second try after a stop has the same name, and so does not repeat the backup.
+    digest, changed_dates = changes.agg(
+        F.bit_xor(F.xxhash64(*table.schema.names)), F.collect_set(utc_date(catalog.EVENT_TIME))
+    ).first()
+    name = f"rows_{table.version()}_{digest}"
+    with _backed_up(lake, changes, name, changed_dates):
+        on_changed_dates = merged.where(utc_date(catalog.EVENT_TIME).isin(changed_dates))
+        lake.store.replace(on_changed_dates, name, changed_dates)
+    other_dates = table.read(table.dates() - set(dates)).withColumn("action", F.lit("kept"))
+    return merged.drop("is_change").union(other_dates)
+
+
+def _merged(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    values = F.struct(*[name for name in stored.columns if name not in catalog.KEY])
+    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    return (
+        stored.select(*catalog.KEY, values.alias("old"))
+        .join(rows.select(*catalog.KEY, values.alias("new")), list(catalog.KEY), "full")
+        .withColumns(
+            {
+                "values": F.coalesce(new, old),
+                "action": action,
+                "is_change": new.isNotNull() & (old.isNull() | (new != old)),
+            }
+        )
+        .select(*catalog.KEY, "values.*", "action", "is_change")
+    )
 
 
-def _not_backed_up(lake: Lake, rows: DataFrame, dates: Dates) -> DataFrame:
-    if not lake.backup.folders(dates):
-        return rows
-    return without_matches(rows, _last_backed_up(lake, dates), catalog.FEATURE_SCHEMA.names)
+@contextmanager
+def _backed_up(lake: Lake, rows: DataFrame, name: str, dates: Dates) -> Iterator[None]:
+    """Back ``rows`` up before the enclosed upsert, which may fail, and log how both went."""
+    with lake.logged(STORING) as details:
+        details["store_upload"] = False
+        backup = lake.backup.append(rows, name, dates)
+        details["csv_backup"] = f"{lake.backup.path}/{backup.folder}"
+        details["timestamp"] = datetime.now(UTC).isoformat()
+        details["feature_count"] = len(catalog.FEATURE_SCHEMA)
+        yield
+        details["store_upload"] = True

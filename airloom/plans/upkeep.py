@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airloom import catalog
-from airloom.operators.ranking import latest
 from airloom.plans.lake import Lake
 from airloom.sources.run_log import ENTRIES_KEPT, recent_entries
+from airloom.storage.feature_store import FeatureStore
+from airloom.storage.files import files_of
 from airloom.storage.table import Table
 
 
@@ -26,14 +27,20 @@ def compact_lake(lake: Lake) -> list[str]:
     """Merge the small files of hourly runs date by date, and trim the lake's own log.
 
     The backup stays as it is, since the order of its loads tells the versions of a row apart.
-    Nothing is deleted. Returns the folders whose data files no new reader will need.
+    Nothing is deleted. Returns the folders whose data files neither a new reader nor a stage
+    that has yet to run will need.
     """
-    appended = [lake.snapshots, lake.failed_runs, lake.history, lake.daily_files]
-    for table in appended:
+    for table in (lake.snapshots, lake.history, lake.daily_files):
         table.compact()
     lake.run_log.replace(recent_entries(lake.run_log.read()))
-    tables = [*appended, lake.history_tails, lake.store.table, lake.run_log]
-    return [folder for table in tables for folder in table.superseded_folders()]
+    lake.store.save_newest_rows()
+    unfollowed = [lake.failed_runs, lake.history_tails, lake.daily_files, lake.run_log]
+    unfollowed += [lake.store.table, lake.store.newest]
+    return [
+        *lake.snapshots.superseded_folders(lake.daily_files),
+        *lake.history.superseded_folders(lake.daily_files, lake.store.table),
+        *[folder for table in unfollowed for folder in table.superseded_folders()],
+    ]
 
 
 def lake_status(lake: Lake) -> DataFrame:
@@ -41,15 +48,31 @@ def lake_status(lake: Lake) -> DataFrame:
     return lake.store.table.read().agg(
         F.count("*").alias("total_rows"),
         F.lit(len(catalog.FEATURE_SCHEMA)).alias("feature_count"),
-        F.lit(len(lake.backup.read().inputFiles())).alias("backup_files"),
+        F.lit(files_of(lake.backup.read()).count()).alias("backup_files"),
         F.lit(str(max(lake.backup.dates(), default="none"))).alias("last_backup"),
     )
 
 
+def city_totals(store: FeatureStore) -> DataFrame:
+    """Each city's rows in a store and in its training view, with sums to compare readers by."""
+    stored = store.table.read().groupBy("city").agg(F.count("*").alias("store_rows"))
+    viewed = (
+        store.open_view()
+        .read()
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("view_rows"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.sum("target_aqi_current").alias("sum_target_aqi"),
+            F.sum("aqi_lag_1h").alias("sum_lag_1h"),
+        )
+    )
+    return stored.join(viewed, "city", "full")
+
+
 def latest_conditions(lake: Lake) -> DataFrame:
-    """The newest stored conditions of each city that reported on the store's last date."""
-    table = lake.store.table
-    return latest(table.read(sorted(table.dates())[-1:]), ["city"], ["timestamp"]).select(
+    """The newest stored conditions of every city, however long ago it last reported."""
+    return lake.store.newest_rows().select(
         "city",
         "timestamp",
         "aqi",

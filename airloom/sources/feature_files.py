@@ -46,6 +46,11 @@ def daily_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("folder") == FEATURES_FOLDER)
 
 
+def backup_files(files: DataFrame) -> DataFrame:
+    """The collectors' backups of their daily files."""
+    return files.where(F.col("folder") == BACKUP_FOLDER)
+
+
 def read_lines(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     """One row per line, the header being line 1, with a ``verdict`` on how it fits the header.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.storage.files import files_of
+
 SNAPSHOT_PATTERN = "*.json"
 FEATURE_PATTERN = "features_*.csv"
+BACKUP_PATTERN = "feature_store_backup_*.csv"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _PATH_BITS = 30
@@ -20,23 +21,35 @@ def read_folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     Each subfolder stands for one collector. Ids rise with the time of the last change, so the
     newest version of a document has the greatest id.
     """
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    files = spark.read.load(path, "binaryFile", _BINARY_FILE, **options)
-    return _as_documents(files.unionByName(_empty_files(files), allowMissingColumns=True))
+    files = spark.read.load(path, "binaryFile", _BINARY_FILE, **_options(pattern))
+    return _as_documents(files).union(_empty_documents(files))
 
 
 def watch_folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    """Like :func:`read_folder`, as a stream of the files that appear and are not empty."""
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    return _as_documents(spark.readStream.load(path, "binaryFile", _BINARY_FILE, **options))
+    """Like :func:`read_folder`, as a stream of the files that appear.
+
+    An empty file starts a micro-batch but has no row in it, so add :func:`empty_files` there.
+    """
+    files = spark.readStream.load(path, "binaryFile", _BINARY_FILE, **_options(pattern))
+    return _as_documents(files)
+
+
+def empty_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """The rows of :func:`read_folder` for the files without content. No file is opened."""
+    return _empty_documents(spark.read.load(path, "binaryFile", _BINARY_FILE, **_options(pattern)))
+
+
+def _options(pattern: str) -> dict[str, str]:
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
+def _empty_documents(files: DataFrame) -> DataFrame:
     """Spark lists a file without content, but gives no row for it."""
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(paths, "path string")
-    return listed.join(files.select("path"), "path", "left_anti").withColumns(
-        {"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit(b"")}
+    unescaped = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    listed = files_of(files).select(F.regexp_replace(unescaped, ":///", ":/").alias("path"))
+    empty = listed.join(files.select("path"), "path", "left_anti")
+    return _as_documents(
+        empty.withColumns({"modificationTime": F.timestamp_seconds(F.lit(0)), "content": F.lit("")})
     )
 
 

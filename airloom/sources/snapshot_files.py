@@ -14,8 +14,6 @@ from airloom import schemas
 from airloom.functions import json_values as js
 from airloom.functions.clock import parse_instant
 from airloom.operators.frames import with_costly_columns
-from airloom.operators.ranking import latest
-from airloom.sources.tables import SNAPSHOT_KEY
 
 OK = "ok"
 RECORDS = ("aqicn", "openmeteo")
@@ -72,11 +70,6 @@ def accepted(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("status") == OK).select(*TYPED_SNAPSHOT.names)
 
 
-def last_versions(scanned: DataFrame) -> DataFrame:
-    """One typed snapshot per city and instant, from the usable file with the greatest id."""
-    return latest(accepted(scanned), SNAPSHOT_KEY, ["file_id"])
-
-
 def rejected(scanned: DataFrame) -> DataFrame:
     """The unusable files, with their content and their status as the reason."""
     return scanned.where(F.col("status") != OK).select(*REJECTED_FILE.names)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,27 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom import catalog
+from airloom.errors import MissingInputError
+from airloom.functions.clock import utc_date
 from airloom.operators.frames import literal_frame
-from airloom.schemas import INT, STRING, STRINGS, record
-from airloom.storage.files import literal_path
+from airloom.operators.ranking import latest
+from airloom.schemas import STRING, record
+from airloom.storage.files import exists, find, literal_path, read_text, write_text
 from airloom.storage.table import Dates, Table
 
 # The names under which consumers find the feature table and its training view.
 TABLE_NAME = "weather_aqi_features"
 TRAINING_VIEW = "aqi_training_view"
 
-_DEFINITION = record(name=STRING, version=INT, key=STRINGS, event_time=STRING, labels=STRINGS)
+# Followed by a name, this setting tells for which table a session has registered it with SQL.
+_REGISTERED = "spark.airloom.registered."
 _DESCRIPTION = record(column_name=STRING, store_type=STRING, role=STRING, description=STRING)
 
 
 @dataclass(frozen=True)
 class FeatureView:
-    """All columns of a feature table, some of them marked as labels."""
+    """All columns of a feature table, some of them marked as labels. Each read is up to date."""
 
     name: str
     table: Table
     label_columns: Sequence[str]
 
+    def read(self) -> DataFrame:
+        """The current rows, with all columns."""
+        return self.table.read()
+
     def examples(self, without: Sequence[str] = ()) -> DataFrame:
         """Key, model inputs and labels side by side. No other target is among them.
 
@@ -42,7 +52,7 @@ class FeatureView:
             for name in self.table.schema.names
             if catalog.role_of(name) == "feature" and name not in excluded
         ]
-        return self.table.read().select(*self.table.key, *inputs, *self.label_columns)
+        return self.read().select(*self.table.key, *inputs, *self.label_columns)
 
     def split(self, without: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """Model inputs and labels of the same rows as two DataFrames that share the key."""
@@ -52,41 +62,83 @@ class FeatureView:
 
 
 class FeatureStore:
-    """One version of the feature table, keyed by ``(timestamp, city)``."""
+    """One version of a named feature table, keyed by ``(timestamp, city)``.
+
+    Its definition and those of its views are files beside its rows, so any later session can
+    :meth:`open` it without a catalog server.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, version: int = 1) -> None:
-        self.spark = spark
-        self.version = version
-        root = f"{path}/{TABLE_NAME}_v{version}"
+    def __init__(
+        self, spark: SparkSession, path: str, name: str = TABLE_NAME, version: int = 1
+    ) -> None:
+        self.spark, self.path, self.name, self.version = spark, path, name, version
+        root = f"{path}/{name}_v{version}"
         self.table = Table(
             spark, f"{root}/rows", catalog.FEATURE_SCHEMA, catalog.KEY, catalog.EVENT_TIME
         )
-        self._definitions = Table(spark, f"{root}/definitions", _DEFINITION, file_format="json")
+        self.newest = Table(spark, f"{root}/newest", catalog.FEATURE_SCHEMA, ["city"])
+        self._definitions = f"{root}/definitions"
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, name: str = TABLE_NAME, version: int = 1
+    ) -> FeatureStore:
+        """A store that exists already, registered for SQL under its name. Nothing is written."""
+        store = cls(spark, path, name, version)
+        store.open_view(name)
+        return store
 
     def upsert(self, rows: DataFrame, name: str | None = None, dates: Dates = None) -> None:
         """Create the table if it is missing, and upsert rows with distinct keys."""
-        self._define(TABLE_NAME)
-        self.table.upsert(rows, name, dates)
+        with self._writing():
+            self.table.upsert(rows, name, dates)
 
     def insert(self, rows: DataFrame, name: str | None = None) -> None:
         """Like :meth:`upsert`, but a row that is already stored stays as it is."""
-        self._define(TABLE_NAME)
-        self.table.append_new(rows, name)
+        with self._writing():
+            self.table.append_new(rows, name)
+
+    def replace(self, rows: DataFrame, name: str, dates: Dates) -> None:
+        """Like :meth:`upsert`, for a caller that has merged its rows with those of ``dates``."""
+        with self._writing():
+            self.table.replace(rows, name, dates)
 
     def view(
         self, name: str = TRAINING_VIEW, labels: Sequence[str] = catalog.LABELS
     ) -> FeatureView:
-        """Get a view and register it for SQL. ``labels`` count only when it is first defined."""
+        """Define a view unless it exists, and open it."""
         self._define(name, labels)
-        self.table.read().createOrReplaceTempView(name)
-        return FeatureView(name, self.table, self.definition(name)["labels"])
+        return self.open_view(name)
+
+    def open_view(self, name: str = TRAINING_VIEW) -> FeatureView:
+        """A view that exists already, registered for SQL.
 
-    def definition(self, name: str = TABLE_NAME) -> dict[str, Any]:
+        SQL sees all later writes of this session, and those of others once it is opened again.
+        """
+        view = FeatureView(name, self.table, self.definition(name)["labels"])
+        view.read().createOrReplaceTempView(name)
+        self.spark.conf.set(_REGISTERED + name, self.table.path)
+        return view
+
+    def definition(self, name: str | None = None) -> dict[str, Any]:
         """The stored version, key, event time and labels of the table or of a view."""
-        row = self._definitions.read().where(F.col("name") == name).first()
-        if row is None:
-            raise LookupError(f"The feature store has no table or view named {name!r}.")
-        return row.asDict()
+        name = name or self.name
+        text = read_text(self.spark, f"{self._definitions}/{name}.json")
+        if text is None:
+            raise MissingInputError(f"{self.path} has no {name!r} of version {self.version}.")
+        return json.loads(text)
+
+    def newest_rows(self) -> DataFrame:
+        """Each city's newest row, however old: the saved one, or one on a date changed since."""
+        saved = self.newest.loads()
+        version = int(saved[-1].name.removeprefix("version_")) if saved else 0
+        changed = self.table.dates_changed_since(version)
+        unchanged = self.newest.read().where(~utc_date(catalog.EVENT_TIME).isin(*changed))
+        return latest(unchanged.union(self.table.read(changed)), ["city"], [catalog.EVENT_TIME])
+
+    def save_newest_rows(self) -> None:
+        """Spare later calls of :meth:`newest_rows` the dates written so far."""
+        self.newest.replace(self.newest_rows(), f"version_{self.table.version()}")
 
     def describe(self) -> DataFrame:
         """Type, role and description of each column as stored, and how many rows fill it."""
@@ -108,12 +160,25 @@ class FeatureStore:
         )
         return filled.join(literal_frame(self.spark, descriptions, _DESCRIPTION), "column_name")
 
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        self._define(self.name)
+        yield
+        for file in find(self.spark, self._definitions, "*.json"):
+            name = file.removesuffix(".json")
+            if self.spark.conf.get(_REGISTERED + name, None) == self.table.path:
+                self.open_view(name)
+
     def _define(self, name: str, labels: Sequence[str] = ()) -> None:
+        if not name.isidentifier():
+            raise ValueError(f"A name has only letters, digits and _, unlike {name!r}.")
         definition = {
             "name": name,
             "version": self.version,
             "key": self.table.key,
             "event_time": self.table.dated_by,
+            "columns": self.table.schema.names,
             "labels": labels,
         }
-        self._definitions.append(literal_frame(self.spark, [definition], _DEFINITION), name)
+        if not exists(self.spark, path := f"{self._definitions}/{name}.json"):
+            write_text(self.spark, path, json.dumps(definition))

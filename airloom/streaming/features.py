@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airloom.features import history
-from airloom.features.rows import momentary_features
-from airloom.plans.computing import compute, compute_files
+from airloom.plans.computing import compute_files, compute_snapshots
 from airloom.plans.lake import Lake
 from airloom.plans.storing import store_computed
 from airloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record, types_of
-from airloom.sources.tables import clean_readings, current_snapshots
+from airloom.sources import folders
+from airloom.sources.tables import clean_readings
 from airloom.streaming.job import StreamJob
+from airloom.streaming.state import KeyedState
 
 _RECENT_READING = record(reading_id=LONG, city=STRING, ts=TIMESTAMP, aqi=DOUBLE)
 
@@ -20,8 +22,8 @@ _RECENT_READING = record(reading_id=LONG, city=STRING, ts=TIMESTAMP, aqi=DOUBLE)
 class HistoryFeatures(StreamJob):
     """Give each reading its twelve lag, rolling and change features as it arrives.
 
-    Only each city's last 48 readings are carried between batches. If readings arrive in time
-    order, the result equals one batch job over all of them.
+    Only each city's last 48 readings are carried between batches, and a batch touches only those
+    of its own cities. If readings arrive in time order, the result equals one batch job.
     """
 
     reads = tuple(_RECENT_READING.names)
@@ -31,21 +33,23 @@ class HistoryFeatures(StreamJob):
         self._columns = history.history_columns()
         schema = record(**types_of(_RECENT_READING), **dict.fromkeys(self._columns, DOUBLE))
         self.features = self.table("features", schema, ["reading_id"])
-        self.recent = self.table("recent", _RECENT_READING, ["reading_id"])
+        log = self.table("recent", _RECENT_READING, ["city"])
+        self.recent = KeyedState(log, history.recent_history)
 
     def process(self, batch: DataFrame, name: str) -> None:
         """Append the features of the batch, then move each city's recent history on."""
         new = clean_readings(batch).select(*self.reads, F.lit(True).alias("is_new"))
-        rows = new.unionByName(self.recent.read(), allowMissingColumns=True)
+        rows = new.unionByName(self.recent.of(batch), allowMissingColumns=True)
         features = history.with_history(rows, history.city_order(batch)).where("is_new")
         self.features.append(features.withColumns(self._columns), name)
-        self.recent.replace(history.recent_history(rows), name)
+        self.recent.add(history.recent_history(batch), name)
 
 
 class SnapshotFeatures(StreamJob):
     """Stages 2 and 3 as a stream: compute and store the feature rows of arriving snapshots.
 
     ``folder`` is the root of the lake, and ``readings`` is the history from before the lake.
+    Snapshots may come late or be revised: the store always equals one run over all so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, readings: DataFrame) -> None:
@@ -55,15 +59,24 @@ class SnapshotFeatures(StreamJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         """Take one snapshot per city and instant through to the feature store."""
-        momentary = momentary_features(current_snapshots(batch), "snapshot_id")
-        compute(self.lake, momentary, self.readings, name)
+        compute_snapshots(self.lake, batch, self.readings, name)
         store_computed(self.lake)
 
 
 class LandedFileFeatures(SnapshotFeatures):
     """The same for a stream of snapshot files."""
 
+    _inbox: str | None = None
+
+    def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
+        """Like :meth:`start`, for the files that land in the folder ``inbox``."""
+        self._inbox = inbox
+        return self.start(folders.watch_folder(self.spark, inbox, folders.SNAPSHOT_PATTERN), every)
+
     def process(self, batch: DataFrame, name: str) -> None:
         """Quarantine the unusable files, and take the others through to the feature store."""
+        if self._inbox:
+            empty = folders.empty_files(self.spark, self._inbox, folders.SNAPSHOT_PATTERN)
+            batch = batch.union(empty)
         compute_files(self.lake, batch, self.readings)
         store_computed(self.lake)

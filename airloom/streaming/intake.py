@@ -11,6 +11,7 @@ from airloom.sources import responses, snapshot_files
 from airloom.sources.responses import AIR, WEATHER
 from airloom.sources.tables import SNAPSHOT_KEY
 from airloom.streaming.job import StreamJob
+from airloom.streaming.state import KeyedState
 
 _COUNTED_SNAPSHOT = record(**types_of(snapshot_files.TYPED_SNAPSHOT), n_files=LONG)
 _ANSWER = record(city=STRING, fetched_at=TIMESTAMP, value=DOUBLE)
@@ -36,13 +37,14 @@ class SnapshotIntake(StreamJob):
 class SourcePairing(StreamJob):
     """Pair the air and weather answers of each run, however far apart they arrive.
 
-    Pairs are final and only appended. Only the answers that still wait are carried along.
+    Pairs are final and only appended. Only the answers that still wait are carried along, and a
+    batch touches only those of its own runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.paired = self.table("paired", _RUN, ["run_id"], dated_by="last_at")
-        self.waiting = self.table("waiting", _RUN, ["run_id"])
+        self.waiting = KeyedState(self.table("waiting", _RUN, ["run_id"]), _unpaired)
 
     @staticmethod
     def answers(air_responses: DataFrame, weather_responses: DataFrame) -> DataFrame:
@@ -67,16 +69,13 @@ class SourcePairing(StreamJob):
                 return
             # A pair is dated by its later answer, so a copy of either is never dated after it.
             dates = {day for day in self.paired.dates() if day >= min(arrival_dates)}
-            # Those that wait are checked too: an earlier try of this batch may have paired them.
-            runs = (
-                responses.collapse_runs(batch.unionByName(self.waiting.read()))
-                .join(self.paired.read(dates), "run_id", "left_anti")
-                .withColumn("last_at", F.greatest("air.fetched_at", "weather.fetched_at"))
-            )
-            complete = F.col(AIR).isNotNull() & F.col(WEATHER).isNotNull()
-            with cached(runs):
-                self.paired.append(runs.where(complete), name, arrival_dates)
-                self.waiting.replace(runs.where(~complete), name)
+            waiting = self.waiting.of(batch)
+            with cached(_as_runs(batch.unionByName(waiting))) as runs:
+                new = runs.join(self.paired.read(dates), "run_id", "left_anti")
+                self.paired.append(new.where(_is_pair()), name, arrival_dates)
+                # Adding the pair to an answer that waits is what takes it out of the state.
+                ended = runs.where(_is_pair()).join(waiting, "run_id", "left_semi")
+                self.waiting.add(new.where(~_is_pair()).unionByName(ended), name)
 
     def runs(self) -> DataFrame:
         """Every run seen so far, with its ``state``: paired, or which answer it has."""
@@ -100,6 +99,19 @@ class SourcePairing(StreamJob):
         )
 
 
+def _is_pair() -> Column:
+    return F.col(AIR).isNotNull() & F.col(WEATHER).isNotNull()
+
+
+def _as_runs(answers: DataFrame) -> DataFrame:
+    last_at = F.greatest("air.fetched_at", "weather.fetched_at")
+    return responses.collapse_runs(answers).withColumn("last_at", last_at)
+
+
+def _unpaired(answers: DataFrame) -> DataFrame:
+    return _as_runs(answers).where(~_is_pair())
+
+
 def _keep_greatest_file(snapshots: DataFrame) -> DataFrame:
     values = [name for name in snapshots.columns if name not in (*SNAPSHOT_KEY, "n_files")]
     winner = F.max_by(F.struct(*values), "file_id")

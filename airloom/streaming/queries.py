@@ -34,9 +34,9 @@ def stream_snapshot_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute and store full feature rows as snapshots arrive; the store equals a backfill."""
+    """Compute and store the feature rows of snapshots in any order; the store equals a backfill."""
     job = SnapshotFeatures(spark, new_folder(spark, "live-lake"), empty_frame(spark, READINGS))
-    replay(job, read_table(spark, data_dir, "snapshots"), in_order_of="fetched_at_utc")
+    replay(job, read_table(spark, data_dir, "snapshots"))
     return job.lake.store.table.read()
 
 

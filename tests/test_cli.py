@@ -58,6 +58,23 @@ def test_watching_handles_only_the_files_that_are_new(tmp_path, lake, inbox):
     assert column(lake.store.table.read(), "aqi_lag_1h", "timestamp") == [None, 40]
 
 
+def test_watching_quarantines_an_empty_file(tmp_path, lake, inbox):
+    folder = inbox("raw_0.json", "")
+    assert main(["watch", "--data", str(tmp_path), "--lake", lake.root, "--inbox", folder]) == 0
+    assert column(lake.rejected_files.read(), "file_name") == ["raw_0.json"]
+
+
+def test_a_restored_store_feeds_a_model(spark, tmp_path, lake, inbox):
+    lines = [f"{at(hour).isoformat()},Alder,{50 + hour % 5}" for hour in range(30)]
+    folder = inbox("feature_store_backup_1.csv", "\n".join(["timestamp,city,aqi", *lines]))
+    places = ["--lake", lake.root, "--model", str(tmp_path / "model")]
+    assert main(["forecast", *places]) == 1
+    assert main(["restore", "--lake", lake.root, "--files", folder]) == 0
+    assert main(["train", *places, "--cutoff", "2025-03-06"]) == 0
+    assert main(["forecast", *places]) == 0
+    assert column(spark.read.parquet(f"{lake.root}/forecasts/*/dt=*"), "forecast_hour") == [at(30)]
+
+
 def test_daily_files_are_stored_from_a_folder(tmp_path, lake, inbox):
     folder = inbox("features_1.csv", f"timestamp,city,aqi_lag_1h\n{at(0).isoformat()},Ébra,7\n")
     places = ["--data", str(tmp_path), "--lake", lake.root, "--files", folder]

@@ -9,8 +9,8 @@ import pytest
 
 from airloom import catalog, schemas
 from airloom.errors import MissingInputError
-from airloom.features import history, labels, rows
-from airloom.plans import archive, computing, hourly, repair, resuming, storing, upkeep
+from airloom.features import history, labels
+from airloom.plans import archive, computing, hourly, repair, restoring, resuming, storing, upkeep
 from airloom.plans.labelling import write_labels
 from airloom.plans.lake import Lake
 from airloom.sources.tables import read_table
@@ -92,24 +92,12 @@ def test_a_compacted_lake_reports_the_same_and_goes_on(lake, run_hourly):
     assert lake.daily_files.read().count() == 3
 
 
-def test_computing_run_by_run_equals_a_backfill(spark, lake, monkeypatch):
-    monkeypatch.setattr(computing, "OPEN_LOADS", 1)
-    no_readings = frame(spark, [], schemas.READINGS)
-
-    def snapshots(hours):
-        made = [snapshot(hour, hour if hour % 3 else None, snapshot_id=hour) for hour in hours]
-        return frame(spark, made, schemas.SNAPSHOTS)
-
-    def compute(new):
-        return computing.compute(lake, rows.momentary_features(new, "snapshot_id"), no_readings)
-
-    for hours in (range(1, 60), range(60, 70), range(65, 75), range(75, 80)):
-        compute(snapshots(hours))
-    assert_same_rows(lake.history.read(), rows.from_own_history(snapshots(range(1, 80))))
-    assert lake.history_tails.read().count() == history.HISTORY_ROWS
-
-    straggler = frame(spark, [snapshot(2.5, snapshot_id=99)], schemas.SNAPSHOTS)
-    assert column(lake.history.read_loads(compute(straggler)), "aqi_lag_1h") == [2]
+def test_a_run_leaves_the_quarantine_for_good_when_it_lands(lake, run_hourly):
+    run_hourly({0: None, 24: None})
+    run_hourly({0: 70})
+    run_hourly({0: None})
+    assert column(lake.failed_runs.read(), "run_id") == [24]
+    assert column(lake.store.table.read(), "aqi") == [70]
 
 
 def test_files_and_their_later_copies_are_computed_or_quarantined_once(spark, lake, readings):
@@ -161,7 +149,7 @@ def test_a_lost_store_is_restored_with_the_last_version_of_each_row(spark, tmp_p
         storing.store(lake, frame(spark, [row], catalog.FEATURE_SCHEMA), ["aqi"])
     lost = lake.store.table.read()
     lake.store = FeatureStore(spark, str(tmp_path / "new store"))
-    storing.restore_store(lake)
+    restoring.restore_store(lake)
     assert_same_rows(lake.store.table.read(), lost)
 
 
@@ -220,6 +208,14 @@ def test_a_repaired_table_equals_a_full_recomputation(spark, tmp_path, awkward_d
     assert repair.repair_lags(table, readings, late).isEmpty()
 
 
+def test_a_late_reading_is_repaired_from_its_own_city_and_the_next_48_rows(spark):
+    rows = [reading(2 * i + j, i, i, city=city) for i in range(200) for j, city in enumerate("AB")]
+    readings = frame(spark, rows, schemas.READINGS)
+    recomputed = repair.recomputed_lags(readings, readings.where("reading_id = 200"))
+    assert column(recomputed, "reading_id") == list(range(200, 298, 2))
+    assert column(recomputed, "aqi_lag_24h") == list(range(76, 125))
+
+
 @pytest.mark.parametrize(
     ("label", "name"),
     [(labels.next_hour_labels, "next_aqi"), (labels.next_day_labels, "next_day_aqi")],

@@ -11,9 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from airloom import catalog, schemas
-from airloom.models import clusters, importance, next_day, next_hour, nowcast, sequence, trend
+from airloom.models import (
+    clusters,
+    from_store,
+    importance,
+    next_day,
+    next_hour,
+    nowcast,
+    sequence,
+    trend,
+)
 from airloom.models.queries import READINGS_CUTOFF, SNAPSHOTS_CUTOFF, feature_importance
 from airloom.models.training import load_model
+from airloom.plans.storing import backfill_store
 from airloom.sources.tables import read_table
 from airloom.sql_statements import with_shared_tables
 from airloom.streaming.queries import stream_forecast_scoring
@@ -40,6 +50,15 @@ DAY_PAIRS = f"""
     ) USING (city, dt)
     JOIN _categories ON trunc(tomorrow) BETWEEN low AND high
 """
+VIEW_EXAMPLES = """
+    SELECT city, "timestamp", aqi, aqi_lag_24h, actual_aqi
+    FROM (SELECT *, date_trunc('hour', "timestamp") + to_hours(1) AS next_hour FROM _feature_rows)
+    JOIN (
+        SELECT city, date_trunc('hour', "timestamp") AS next_hour,
+            arg_min(aqi, "timestamp") AS actual_aqi
+        FROM _feature_rows WHERE aqi IS NOT NULL GROUP BY ALL
+    ) USING (city, next_hour)
+"""
 
 
 @pytest.fixture
@@ -232,3 +251,32 @@ def test_every_numeric_feature_and_no_target_is_ranked(spark, awkward_dir):
     assert [row["rank"] for row in ranking] == list(range(1, 68 - 2 - 7 - 2 + 1))
     assert all(catalog.role_of(row["feature"]) == "feature" for row in ranking)
     assert math.isclose(sum(row["importance"] for row in ranking), 1)
+
+
+def test_the_store_feeds_a_model_that_beats_the_mean_and_never_peeks(spark, sample_dir, lake, sql):
+    backfill_store(lake, read_table(spark, sample_dir, "snapshots"))
+    model, other_model, path = (f"{lake.root}/{name}" for name in ("model", "other", "forecasts"))
+    predictions = from_store.train(lake.store.view(), SNAPSHOTS_CUTOFF, model)
+    tested = f"{VIEW_EXAMPLES} WHERE timestamp >= TIMESTAMPTZ '{SNAPSHOTS_CUTOFF}'"
+    assert_same_table(predictions.drop("predicted_aqi"), sql(tested))
+    quality = spark.read.json(f"{model}/quality").first()
+    assert quality.model_mae < 0.5 * quality.baseline_mae
+
+    forecasts = from_store.forecast(lake.store, model, path).read()
+    newest = """
+        SELECT city, "timestamp", aqi, aqi_lag_1h, aqi_rolling_24h_mean,
+            date_trunc('hour', "timestamp") + to_hours(1) AS forecast_hour
+        FROM _feature_rows QUALIFY "timestamp" = max("timestamp") OVER (PARTITION BY city)
+    """
+    assert_same_table(forecasts.drop("predicted_aqi", "predicted_category"), sql(newest))
+
+    stored = lake.store.table.read()
+    targets = [name for name in stored.columns if name.startswith("target_")]
+    later = stored.where(F.col("timestamp") >= F.lit(SNAPSHOTS_CUTOFF))
+    lake.store.upsert(later.withColumns({name: F.lit(3) for name in [*targets, "aqi", "temp_c"]}))
+    from_store.train(lake.store.view(), SNAPSHOTS_CUTOFF, other_model)
+    lake.store.upsert(stored.withColumns({name: F.lit(3) for name in targets}))
+    again = from_store.forecast(lake.store, other_model, path).read()
+    assert column(again, "predicted_aqi", "city") == pytest.approx(
+        column(forecasts, "predicted_aqi", "city")
+    )

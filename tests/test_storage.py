@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from airloom import catalog
+from airloom.errors import MissingInputError
 from airloom.schemas import DOUBLE, STRING, TIMESTAMP, record, types_of
-from airloom.storage.feature_store import TRAINING_VIEW, FeatureStore
-from airloom.storage.table import Table
+from airloom.storage import table as table_module
+from airloom.storage.feature_store import TABLE_NAME, TRAINING_VIEW, FeatureStore
+from airloom.storage.table import MANIFEST_EVERY, Table
 from tests.compare import assert_same_rows
 from tests.samples import at, column, frame, records
 
@@ -122,6 +126,21 @@ def test_compaction_keeps_the_rows_and_is_not_copied_downstream(spark, tmp_path,
     assert [Path(folder).name for folder in table.superseded_folders()] == ["dt=2025-03-05"] * 2
 
 
+def test_a_replaced_date_can_become_empty(table, rows):
+    table.append(rows({0: 1, 24: 2}))
+    table.replace(rows({}), dates=[date(2025, 3, 5)])
+    assert column(table.read(), "aqi") == [2]
+
+
+def test_opening_a_table_lists_only_the_loads_since_its_manifest(table, rows):
+    for hours in range(MANIFEST_EVERY + 2):
+        write = table.upsert if hours % 4 == 0 else table.append
+        write(rows({10 * hours: hours}))
+    with mock.patch.object(table_module, "find", wraps=table_module.find) as listing:
+        assert column(replace(table).read(), "aqi") == list(range(MANIFEST_EVERY + 2))
+    assert listing.call_count == 2
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
@@ -157,3 +176,29 @@ def test_a_view_keeps_targets_out_of_the_inputs_and_its_first_definition(spark,
     assert not [name for name in inputs.columns if name.startswith("target_")]
     assert inputs.join(labels, list(catalog.KEY)).count() == spark.table(TRAINING_VIEW).count() == 2
     assert store.view(labels=["aqi"]).label_columns == list(catalog.LABELS)
+
+
+def test_another_session_opens_store_and_view_by_name_and_sees_later_rows(spark, store):
+    store.view()
+    reader = spark.newSession()
+    view = FeatureStore.open(reader, store.path, TABLE_NAME, version=1).open_view(TRAINING_VIEW)
+    assert reader.table(TABLE_NAME).count() == 2 and view.label_columns == list(catalog.LABELS)
+
+    later = [{"timestamp": at(hours), "city": "A", "aqi": 5} for hours in (0, 50)]
+    store.upsert(frame(spark, later, catalog.FEATURE_SCHEMA))
+    for current in (view.read(), spark.table(TRAINING_VIEW)):
+        assert column(current, "aqi", "timestamp") == [5, None, 5]
+    with pytest.raises(MissingInputError, match="version 2"):
+        FeatureStore.open(reader, store.path, version=2)
+
+
+def test_the_newest_rows_cover_silent_cities_and_follow_revisions(spark, store):
+    def upsert(*rows):
+        made = [{"city": city, "timestamp": at(hours), "aqi": aqi} for city, hours, aqi in rows]
+        store.upsert(frame(spark, made, catalog.FEATURE_SCHEMA))
+
+    upsert(("B", -500, 300), ("C", 9_000, 1))
+    store.save_newest_rows()
+    assert len(store.newest_rows().inputFiles()) == 1
+    upsert(("A", 30, 7), ("B", -900, 2))
+    assert column(store.newest_rows(), "aqi", "city") == [7, 300, 1]

@@ -10,11 +10,13 @@ from airloom import schemas
 from airloom.models.reading_forecast import ReadingForecaster
 from airloom.sources.tables import READING_ORDER, READING_VERSION, read_table
 from airloom.storage.table import Table
+from airloom.streaming import state
 from airloom.streaming.arrivals import FirstArrivals, LateQuarantine
 from airloom.streaming.features import HistoryFeatures, LandedFileFeatures
 from airloom.streaming.intake import SnapshotIntake, SourcePairing
 from airloom.streaming.replay import replay
 from airloom.streaming.serving import ForecastScoring, HourlyCategories, OnlineStore
+from airloom.streaming.state import KeyedState
 from tests import samples
 from tests.compare import assert_same_rows
 from tests.outages import stopped_at
@@ -34,7 +36,7 @@ def run_with_outage(job, last_table, first, second):
     stream = job.spark.readStream.schema(first.schema).parquet(inbox)
     job.catch_up(stream)
     second.write.parquet(inbox, mode="append")
-    with stopped_at(last_table):
+    with stopped_at(last_table.log if isinstance(last_table, KeyedState) else last_table):
         job.catch_up(stream)
     for _ in range(2):
         job.catch_up(stream)
@@ -59,10 +61,22 @@ def test_cuts_and_restarts_change_no_table(
     whole.process(rows, "everything")
     run_with_outage(job, getattr(job, last_table), *halves(rows, order))
     for name, table in vars(job).items():
-        if isinstance(table, Table):
+        if isinstance(table, Table | KeyedState):
             assert_same_rows(table.read(), getattr(whole, name).read())
 
 
+def test_a_batch_writes_the_state_of_its_own_cities_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FOLD_AFTER_LOADS", 2)
+    job = HistoryFeatures(spark, str(tmp_path))
+    batches = [[samples.reading(i, i, i, city="AB"[i % 2]) for i in range(200)]]
+    batches += [[samples.reading(i, i, i, city="A")] for i in (200, 201, 202)]
+    for number, batch in enumerate(batches):
+        job.process(frame(spark, batch, schemas.READINGS), f"batch-{number}")
+    log = job.recent.log
+    assert [log.read_loads(load).count() for load in log.loads()] == [96, 1, 96, 1]
+    assert column(job.features.read(), "aqi_lag_3h", "reading_id")[-3:] == [194, 196, 198]
+
+
 def test_every_reading_is_either_history_or_quarantined(spark, tmp_path, awkward_dir):
     readings = read_table(spark, awkward_dir, "readings")
     job = LateQuarantine(spark, str(tmp_path))
