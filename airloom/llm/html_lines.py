@@ -72,6 +72,7 @@ class _Open(NamedTuple):
     """An element that has not ended yet, with what it inherits and passes on."""
 
     tag: str = ""
+    block: str = ""
     first_line: int = 0
     earlier_headlines: int = 0
     is_furniture: bool = False
@@ -104,7 +105,7 @@ class _LineParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: Attributes) -> None:
         if tag in _BLOCKS:
             self._end_line()
-            while self._stack[-1].tag in ("p", *_ENDED_BY.get(tag, ())) and tag != "br":
+            while self._stack[-1].block in ("p", *_ENDED_BY.get(tag, ())) and tag != "br":
                 self._pop()
         self._tags += 1
         if tag == "a":
@@ -116,8 +117,9 @@ class _LineParser(HTMLParser):
         is_furniture = tag != "main" and (outer.is_furniture or self._is_furniture(tag, attrs))
         in_form = tag == "form" or outer.in_form and tag not in ("article", "main")
         is_prose = tag in _PROSE or outer.is_prose
+        block = tag if tag in _BLOCKS or tag in _FURNITURE_TAGS else outer.block
         self._stack.append(
-            _Open(tag, len(self.lines), self._headlines, is_furniture, in_form, is_prose)
+            _Open(tag, block, len(self.lines), self._headlines, is_furniture, in_form, is_prose)
         )
         self._open[tag] += 1
         self._headlines += tag == "h1" and not is_furniture

@@ -47,6 +47,7 @@ def test_references_white_space_and_unclosed_tags():
         <li>one<li>two"""
     expected = "Fish & chips\ncafés €5 <b>\nnext\nsee this and more\none\ntwo"
     assert html_text.main_text(page) == expected
+    assert html_text.main_text('<p class="ad"><b>Buy now<p>Still the story') == "Still the story"
 
 
 def test_smoothing_lifts_a_short_line_between_long_ones():
