@@ -9,7 +9,7 @@ give every source its target of words and stay within a cap. They are an exponen
 with one ``tilt`` for each source: the multiplier of its constraint, which Newton's method finds
 from the convex dual. The rates are then rounded into whole copies.
 
-Sources are rows throughout, never a list on the Spark driver, so there may be any number of them.
+Sources are rows throughout and are never collected, so there may be any number of them.
 """
 
 from __future__ import annotations

@@ -53,8 +53,8 @@ def train(
     """Learn from the ``docs`` (doc_id, text) for which ``labels`` (doc_id, toxic) has a 0 or 1.
 
     At most ``max_examples_per_class`` labels of each class are used, chosen by a hash of the id,
-    and the ``max_ngrams`` most frequent n-grams. These two bound all that is broadcast or reaches
-    the Spark driver. For the other options, see :func:`kneser_ney.log_ratios`.
+    and the ``max_ngrams`` most frequent n-grams. These two bound all that is broadcast or
+    collected. For the other options, see :func:`kneser_ney.log_ratios`.
 
     Labels with a null are ignored. A text counts once however often it is repeated, and as toxic
     if its labels disagree. Without a toxic example, the model scores every text 0.
