@@ -52,6 +52,18 @@ def list_array(items: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
+def id_type(greatest: int) -> np.dtype:
+    """The little-endian unsigned type, of two or four bytes, for token ids up to ``greatest``."""
+    return np.dtype("<u4" if int(greatest) >> 16 else "<u2")
+
+
+def ended_lists(items: np.ndarray, end: int) -> pa.Array:
+    """The lists of 32-bit integers in ``items``, each of which is followed by the value ``end``."""
+    ends = np.flatnonzero(items == end)
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    return list_array(items[items != end].astype(np.int32), offsets)
+
+
 def matrix_of(vectors: pa.Array) -> np.ndarray:
     """One row for each list. Shorter lists are filled up with zeros."""
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()

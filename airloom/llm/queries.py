@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,10 +95,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = tokenize(docs, tokenizer_file(corpus.TOKENIZER_FILE), corpus.END_OF_DOCUMENT)
     token_files.write_tokens(encoded, path)
     return token_files.read_tokens(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_crc32_of_ids, "long")("token_ids").alias("ids_crc32"),
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
 
 
@@ -120,12 +114,5 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sha256_of_ids(token_ids: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(token_ids)], pa.string())
-
-
-def _crc32_of_ids(token_ids: pa.Array) -> pa.Array:
-    return pa.array(map(zlib.crc32, _as_uint32(token_ids)), pa.int64())
-
-
-def _as_uint32(token_ids: pa.Array) -> Iterator[np.ndarray]:
-    return (ids.values.to_numpy().astype("<u4") for ids in token_ids)
+    as_bytes = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
+    return pa.array([hashlib.sha256(each).hexdigest() for each in as_bytes], pa.string())

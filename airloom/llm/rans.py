@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from airloom.llm.arrays import offsets_of, places_within
+from airloom.llm.arrays import id_type, offsets_of, places_within
 
 PRECISION = 20
 LANE_SYMBOLS = 1024
@@ -49,15 +49,18 @@ def encode(blocks: Sequence[np.ndarray], frequencies: np.ndarray) -> list[Coded]
     below = np.append(offsets_of(frequencies)[:-1], 0)
     grid = np.full((LANE_SYMBOLS, bounds[-1]), len(frequencies), np.int32)
     for block, (first, stop) in zip(blocks, pairwise(bounds), strict=True):
-        grid[:, first:stop].flat[: len(block)] = block
+        steps, rest = divmod(len(block), max(stop - first, 1))
+        grid[:steps, first:stop] = block[: len(block) - rest].reshape(steps, stop - first)
+        grid[steps : steps + 1, first : first + rest] = block[len(block) - rest :]
 
     state = np.full(bounds[-1], _LEAST_STATE, _STATE)
     words, moved = np.empty(grid.shape, _WORD), np.empty(grid.shape, bool)
     for step in reversed(range(LANE_SYMBOLS)):
-        width = frequency[grid[step]]
+        symbol = grid[step].astype(np.intp)
+        width = frequency.take(symbol)
         words[step], moved[step] = state, state >> (63 - PRECISION) >= width
         quotient, remainder = np.divmod(state >> (32 * moved[step]), width)
-        state = (quotient << PRECISION) + remainder + below[grid[step]]
+        state = (quotient << PRECISION) + remainder + below.take(symbol)
     return [
         Coded(len(block), state[lanes].tobytes(), words[:, lanes][moved[:, lanes]].tobytes())
         for block, lanes in zip(blocks, map(slice, bounds, bounds[1:]), strict=True)
@@ -71,16 +74,16 @@ def decode(blocks: Sequence[Coded], frequencies: np.ndarray) -> list[np.ndarray]
     bounds, owner = offsets_of(lanes), np.repeat(np.arange(len(blocks)), lanes)
     steps = -((places_within(lanes) - sizes[owner]) // lanes[owner])
     below = offsets_of(frequencies)
-    symbol_at = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+    symbol_at = np.repeat(np.arange(len(frequencies), dtype=id_type(len(frequencies))), frequencies)
 
     state = np.frombuffer(b"".join(block.checkpoint for block in blocks), _STATE)
     words = np.frombuffer(b"".join([*(block.payload for block in blocks), bytes(4)]), _WORD)
     cursor = offsets_of([len(block.payload) // _WORD.itemsize for block in blocks])[:-1]
-    grid = np.empty((LANE_SYMBOLS, bounds[-1]), np.int32)
+    grid = np.empty((LANE_SYMBOLS, bounds[-1]), symbol_at.dtype)
     for step in range(steps.max(initial=0)):
         slot = state & ((1 << PRECISION) - 1)
-        symbol = grid[step] = symbol_at[slot]
-        earlier = frequencies[symbol] * (state >> PRECISION) + slot - below[symbol]
+        symbol = grid[step] = symbol_at.take(slot).astype(np.intp)
+        earlier = frequencies.take(symbol) * (state >> PRECISION) + slot - below.take(symbol)
         state = np.where(step < steps, earlier, state)
         # The lanes of a block that need a word take its next ones, from left to right.
         needy = np.flatnonzero(state < _LEAST_STATE)

@@ -22,18 +22,19 @@ from pyspark.sql import functions as F
 
 from airloom.llm import arrays, rans
 from airloom.llm.arrays import Batches
+from airloom.llm.rows import utf8
 from airloom.session import new_folder
 
 BLOCK_TOKENS = 1 << 16
 
-_PACKED = "doc_id long, length int, ids binary"
+_PACKED = "doc_id long, n_tokens long, token_ids binary"
 _BLOCKS = (
-    "part long, offset long, doc_ids array<long>, lengths array<int>, tokens long, "
+    "part long, offset long, doc_ids array<long>, lengths array<long>, tokens long, "
     "checkpoint binary, payload binary, crc32 long"
 )
-_DOCUMENTS = "doc_id long, start long, token_ids array<int>"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 # How much a task codes at a time: enough lanes for array operations to pay.
-_CODING_BYTES = 4 << 20
+_CODING_BYTES = 8 << 20
 _ROW_GROUP_BYTES = 16 << 20
 
 
@@ -44,22 +45,22 @@ class ChecksumError(ValueError):
 def write_tokens(docs: DataFrame, path: str, block_tokens: int = BLOCK_TOKENS) -> None:
     """Write the non-negative ``token_ids`` of all rows, by ascending ``doc_id``, to a new folder.
 
+    The ids are a list, or binary with a column ``n_tokens``, as :func:`tokenize` gives them.
+
     Every row is a document, also a repeated one. Null ids come last, and rows that share an id are
     ordered by their content. A null list is empty, null tokens are skipped, and other columns are
     ignored. A block ends with the document that fills it, however long that is.
     """
     spark = docs.sparkSession
-    token_ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    rows = docs.select(F.col("doc_id").cast("long"), token_ids.alias("token_ids"))
     scratch = new_folder(spark, "tokens")
-    rows.mapInArrow(_packed, _PACKED).write.parquet(scratch, compression="zstd")
+    _packed(docs).write.parquet(scratch, compression="zstd")
     packed = spark.read.schema(_PACKED).parquet(scratch)
 
     frequencies = rans.frequencies_of(_token_counts(packed))
     table = pa.table({"token_id": np.arange(len(frequencies)), "frequency": frequencies})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("ids")]
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("token_ids")]
     blocks = (
         packed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -75,8 +76,9 @@ def write_tokens(docs: DataFrame, path: str, block_tokens: int = BLOCK_TOKENS) -
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, ``token_ids`` and ``start``: the number of ids before it.
+    """Each document's doc_id, ``start`` (the number of ids before it), n_tokens and token_ids.
 
+    The ids are one binary value of little-endian unsigned 32-bit integers, as trainers take them.
     A task fails with :class:`ChecksumError` if one of its blocks is damaged.
     """
     frequencies = _by_token_id(spark.read.parquet(f"{path}/frequencies"), "frequency")
@@ -89,22 +91,27 @@ def _blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
 
 
-def _packed(batches: Batches) -> Batches:
-    """Each document's ids in two bytes each where that is enough, for the sort to move less."""
-    for batch in batches:
-        lists = [each.values.drop_null().to_numpy() for each in batch["token_ids"]]
-        ids = [each.astype("<u4" if each.max(initial=0) >> 16 else "<u2") for each in lists]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "length": pa.array(map(len, ids), pa.int32()),
-                "ids": pa.array(map(np.ndarray.tobytes, ids), pa.binary()),
-            }
-        )
+def _packed(docs: DataFrame) -> DataFrame:
+    """The ids as binary, which the sort moves far more cheaply than a list."""
+    doc_id = F.col("doc_id").cast("long")
+    if dict(docs.dtypes)["token_ids"] == "binary":
+        length = F.when(F.isnotnull("token_ids"), F.col("n_tokens")).otherwise(0).cast("long")
+        return docs.select(doc_id, length.alias("n_tokens"), utf8("token_ids").alias("token_ids"))
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            ids = batch["token_ids"].flatten().to_numpy()
+            offsets = arrays.offsets_of(batch["token_ids"].value_lengths())
+            binary = arrays.binary_array(ids.astype(arrays.id_type(ids.max(initial=0))), offsets)
+            columns = [batch["doc_id"], np.diff(offsets), binary]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "token_ids"])
+
+    lists = F.coalesce(F.array_compact("token_ids"), F.array())
+    return docs.select(doc_id, lists.alias("token_ids")).mapInArrow(pack, _PACKED)
 
 
 def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
-    documents = zip(batch["ids"].to_pylist(), batch["length"].to_pylist(), strict=True)
+    documents = zip(batch["token_ids"].to_pylist(), batch["n_tokens"].to_pylist(), strict=True)
     return np.concatenate(
         [np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4") for ids, n in documents]
     )
@@ -112,7 +119,7 @@ def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
 
 def _token_counts(packed: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Batches:
-        for batch in arrays.by_size(batches, "ids", _CODING_BYTES):
+        for batch in arrays.by_size(batches, "token_ids", _CODING_BYTES):
             counts = np.bincount(_unpacked(batch))
             yield pa.record_batch({"token_id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -131,11 +138,12 @@ def _by_token_id(rows: DataFrame, column: str) -> np.ndarray:
 
 def _coded(batches: Batches, frequencies: np.ndarray, block_tokens: int) -> Batches:
     part, written = TaskContext.get().partitionId(), 0
-    for batch in arrays.by_size(batches, "ids", _CODING_BYTES):
-        ids, starts = _unpacked(batch), arrays.offsets_of(batch["length"])
+    for batch in arrays.by_size(batches, "token_ids", _CODING_BYTES):
+        ids, starts = _unpacked(batch), arrays.offsets_of(batch["n_tokens"])
         bounds = np.append(arrays.run_starts(starts[:-1] // block_tokens), len(batch))
         blocks = [ids[first:stop] for first, stop in pairwise(starts[bounds])]
-        doc_ids, lengths = (arrays.list_array(batch[name], bounds) for name in ("doc_id", "length"))
+        doc_ids = arrays.list_array(batch["doc_id"], bounds)
+        lengths = arrays.list_array(batch["n_tokens"], bounds)
         tokens, checkpoints, payloads = zip(*rans.encode(blocks, frequencies), strict=True)
         yield pa.record_batch(
             {
@@ -169,7 +177,8 @@ def _decoded(batches: Batches, frequencies: np.ndarray) -> Batches:
             {
                 "doc_id": batch["doc_ids"].flatten(),
                 "start": offsets[:-1] + np.repeat(shifts, batch["lengths"].value_lengths()),
-                "token_ids": arrays.list_array(np.concatenate(blocks), offsets),
+                "n_tokens": np.diff(offsets),
+                "token_ids": arrays.binary_array(np.concatenate(blocks, dtype="<u4"), offsets),
             }
         )
 

@@ -3,35 +3,41 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from airloom.llm import arrays
 from airloom.llm.arrays import Batches
 from airloom.llm.rows import ROW, packed, unpacked, utf8
 
-_BATCH_BYTES = 8 << 20
-_WORDS_PER_CALL = 2_000
+_BATCH_BYTES = 16 << 20
+_WORDS_PER_CALL = 256
+# Keeps words apart that are merged in one call. No longer token may hold its spelling.
+_SEPARATOR, _SEPARATOR_SPELLING = "\x01", "ā"
 # No character beyond the ideographic space is white space.
 _SPACES = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFrame:
-    """Every row with ``token_ids`` in place of its ``text``, and of any column of that name.
+    """Every row with ``n_tokens`` and ``token_ids`` in place of its ``text`` and any such columns.
 
-    ``end_id`` follows the ids of each text, and is all that a null or empty text has. No other
-    special token is added, and their spellings in a text are ordinary text.
+    The ids are one binary value of little-endian unsigned integers, of two bytes each where that
+    is enough and else of four. ``end_id`` follows those of each text, and is all that a null or
+    empty text has. No other special token is added, and their spellings are ordinary text.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    by_word = _splits_before_spaces(json.loads(definition.value))
+    by_word = _splits_like_gpt2(json.loads(definition.value))
 
     def encode(batches: Batches) -> Batches:
         tokenizer = Tokenizer.from_str(definition.value)
@@ -41,24 +47,29 @@ def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFr
         ids_of = _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
         for batch in arrays.by_size(batches, "data", _BATCH_BYTES):
             ids, offsets = ids_of(batch["data"])
-            ended = np.insert(ids, offsets[1:], end_id)
-            token_ids = arrays.list_array(ended, offsets + np.arange(len(offsets)))
-            yield pa.record_batch({ROW: batch[ROW], "token_ids": token_ids})
+            narrow = ids.astype(arrays.id_type(max(ids.max(initial=0), end_id)), copy=False)
+            ended = np.insert(narrow, offsets[1:], end_id)
+            bounds = offsets + np.arange(len(offsets))
+            columns = [batch[ROW], np.diff(bounds), arrays.binary_array(ended, bounds)]
+            yield pa.record_batch(columns, [ROW, "n_tokens", "token_ids"])
 
     rows = packed(docs.withColumn("token_ids", F.lit(0)), without="text", data=utf8("text"))
-    schema = StructType([rows.schema[ROW], *StructType.fromDDL("token_ids array<int>")])
-    return unpacked(rows.mapInArrow(encode, schema), "token_ids")
+    schema = StructType([rows.schema[ROW]]).add("n_tokens", "long").add("token_ids", "binary")
+    return unpacked(rows.mapInArrow(encode, schema), "n_tokens", "token_ids")
 
 
-def _splits_before_spaces(definition: dict) -> bool:
-    """Whether no token reaches from a word into the white space after it, as in GPT-2."""
+def _splits_like_gpt2(definition: dict) -> bool:
+    """Whether it is plain byte-level BPE, whose tokens never cross one of :func:`_word_cuts`."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and "merges" in model
+        and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(map(model.get, ("dropout", "ignore_merges")))
+        and [len(token) for token in model["vocab"] if _SEPARATOR_SPELLING in token] == [1]
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
@@ -81,6 +92,9 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.merger = Tokenizer(tokenizer.model)
+        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.separator = tokenizer.token_to_id(_SEPARATOR_SPELLING)
         # A byte-level token is spelt with one character for each of its bytes.
         spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.token_bytes = np.fromiter(map(len, spellings), np.int32)
@@ -89,12 +103,27 @@ class _WordEncoder:
         data, offsets = arrays.flat_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = arrays.binary_array(data, cuts).dictionary_encode()
-        calls = range(0, max(len(words.dictionary), 1), _WORDS_PER_CALL)
-        distinct = [self._ids(words.dictionary.slice(first, _WORDS_PER_CALL)) for first in calls]
-        ids = pa.concat_arrays(distinct).take(words.indices)
+        # Splitting is most of the library's work, and a run of letters needs none.
+        is_plain = pc.match_substring_regex(words.dictionary.view(pa.string()), r"^ ?\pL+\z")
+        parts = [
+            encode(some.slice(first, _WORDS_PER_CALL))
+            for encode, some in (
+                (self._split_and_merged, words.dictionary.filter(pc.invert(is_plain))),
+                (self._merged, words.dictionary.filter(is_plain)),
+            )
+            for first in range(0, max(len(some), 1), _WORDS_PER_CALL)
+        ]
+        by_word = pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(is_plain)))
+        narrow = pa.list_(pa.from_numpy_dtype(arrays.id_type(len(self.token_bytes))))
+        ids = by_word.cast(narrow).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    def _ids(self, words: pa.Array) -> pa.Array:
+    def _merged(self, words: pa.Array) -> pa.Array:
+        text = _SEPARATOR.join([*words.view(pa.string()).to_numpy(zero_copy_only=False), ""])
+        (encoding,) = self.merger.encode_batch_fast([text], add_special_tokens=False)
+        return arrays.ended_lists(np.array(encoding.ids), self.separator)
+
+    def _split_and_merged(self, words: pa.Array) -> pa.Array:
         texts = list(_decoded(words))
         (encoding,) = self.tokenizer.encode_batch_fast(
             [texts], is_pretokenized=True, add_special_tokens=False
@@ -110,12 +139,21 @@ def _decoded(texts: pa.Array) -> Iterator[str]:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' offsets, and those of the blanks and line ends that follow no white space."""
+    """The texts' offsets, and places at which a pre-token ends whatever the rest of the text is.
+
+    These are the start of white space, and the end of a letter or of a single line break.
+    """
     may_end_space = np.zeros((256, 256), bool)
     for space in _SPACES:
         may_end_space[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+    # Blanks, line breaks, digits and most punctuation all come before the letters.
+    places = np.flatnonzero(data[2:-1] < ord("A"))
+    second_last, last, own, following = (data[shift:][places] for shift in range(4))
+    starts_space = ((own == ord(" ")) | (own == ord("\n"))) & ~may_end_space[second_last, last]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:][blanks[~may_end_space[data[blanks], data[1:][blanks]]]] = True
+    is_cut[2:][places[starts_space | is_letter[last]]] = True
+    is_cut[3:][places[starts_space & (own == ord("\n")) & is_letter[following]]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

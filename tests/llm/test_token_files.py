@@ -22,6 +22,11 @@ from tests.llm.inputs import documents, frame, odd_documents, with_clashes
 ENCODED = "doc_id long, token_ids array<int>"
 
 
+def ids_of(row):
+    is_narrow = len(row.token_ids) == 2 * row.n_tokens
+    return struct.unpack(f"<{row.n_tokens}{'H' if is_narrow else 'I'}", row.token_ids)
+
+
 def library_ids(name, texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True
@@ -31,18 +36,18 @@ def library_ids(name, texts):
 @pytest.mark.parametrize("name", [corpus.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(spark, name):
     chance = random.Random(0)
-    parts = [*" \n \t\r\x0b\x1c\x85\xa0  　à…'sa1.", "'ll", "  "]
+    parts = [*" \n \t\r\x0b\x1c\x85\xa0  　à…'sa1.\x01", "'ll", "  ", "\n", "Word"]
     jumbles = [(i, "".join(chance.choices(parts, k=chance.randint(0, 40)))) for i in range(1_000)]
     ids, texts = zip(*jumbles, *odd_documents(), strict=True)
     found = tokenize(documents(spark, zip(ids, texts)), tokenizer_file(name), 2).collect()
     expected = Counter(zip(ids, map(tuple, library_ids(name, texts)), strict=True))
-    assert Counter((row.doc_id, tuple(row.token_ids)) for row in found) == expected
+    assert Counter((row.doc_id, ids_of(row)) for row in found) == expected
 
 
 def test_a_batch_without_any_word_has_only_end_ids(spark):
     blank = documents(spark, [(1, None), (2, "")])
     found = tokenize(blank, tokenizer_file(corpus.TOKENIZER_FILE), 2).collect()
-    assert [row.token_ids for row in found] == [[2], [2]]
+    assert list(map(ids_of, found)) == [(2,), (2,)]
 
 
 def test_blocks_decode_alone_and_come_close_to_the_entropy():
@@ -71,11 +76,11 @@ def test_odd_documents_come_back_in_order(spark, tmp_path):
     token_files.write_tokens(docs, str(tmp_path / "ids"), block_tokens=2_000)
     found = token_files.read_tokens(spark, str(tmp_path / "ids")).collect()
     expected = Counter((i, *ids) for i, ids in [*rows, (10, []), (11, [6])])
-    assert Counter((row.doc_id, *row.token_ids) for row in found) == expected
+    assert Counter((row.doc_id, *ids_of(row)) for row in found) == expected
 
     stream = sorted((row for row in found if row.token_ids), key=lambda row: row.start)
     assert stream[-1].doc_id is None and stream[:-1] == sorted(stream[:-1])
-    ends = accumulate((len(row.token_ids) for row in stream[:-1]), initial=0)
+    ends = accumulate((len(ids_of(row)) for row in stream[:-1]), initial=0)
     assert [row.start for row in stream] == list(ends)
 
 
