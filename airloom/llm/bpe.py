@@ -21,8 +21,9 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -45,6 +46,7 @@ _SHARDS_PER_PARTITION = 4
 _WORD_END = b"\xff"
 _SLOT = np.dtype("<u4")
 _REASSEMBLY_BYTES = 1 << 20
+_DECODED_AT_ONCE = 256
 
 
 def encode(
@@ -55,8 +57,8 @@ def encode(
 ) -> DataFrame:
     """Every row with ``token_ids`` in place of its ``text``, and of any column of that name.
 
-    Each match of ``pattern`` is encoded separately, and there are no special tokens. Null and
-    empty texts have no ids. Rows need no key, so they may be repeated or null in any column.
+    Each match of ``pattern``, which must not capture, is encoded separately, without special
+    tokens. Null and empty texts have no ids. Rows may be repeated, or null in any column.
     ``block_bytes`` bounds the memory of a task, beyond its longest text, and changes no result.
     """
     rows = packed(docs.withColumn("token_ids", F.lit(0)), without="text", data=utf8("text"))
@@ -96,28 +98,27 @@ def encode(
     return unpacked(encoded, "token_ids")
 
 
-def token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> DataFrame:
+def token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
     """The vocabulary as a table of ``token_id`` and ``bytes``."""
-    columns = {"token_id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks)}
-    return spark.createDataFrame(pa.table(columns))
+    return pa.record_batch({"token_id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Every row with the bytes ``decoded`` in place of ``token_ids``, and of any such column.
 
-    The ids are exploded and joined to the token table. That is no larger than ``ranks``, so it is
-    broadcast, and a document's tokens stay together in their task, which concatenates them.
+    The ids are joined to the token table, which is no larger than ``ranks`` and is broadcast.
+    Each task hash-joins the flat ids of a whole batch, so no token becomes a row or is shuffled.
     Null and empty lists decode to no bytes, and so does an id that is null or unknown.
     """
-    rows = packed(encoded.withColumn("decoded", F.lit(0)), "token_ids", ids=F.col("token_ids"))
-    tokens = (
-        rows.select(ROW, F.posexplode_outer("ids").alias("position", "token_id"))
-        .join(F.broadcast(token_table(encoded.sparkSession, ranks)), "token_id", "left")
-        .withColumn("position", F.coalesce("position", F.lit(0)))
-        .select(F.when(F.col("position") == 0, F.col(ROW)).alias(ROW), "position", "bytes")
-    )
-    schema = StructType([_nullable_row(rows)]).add("decoded", "binary")
-    return unpacked(tokens.mapInArrow(_concatenated, schema), "decoded")
+    tokens = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
+
+    @F.arrow_udf("binary")
+    def joined(token_ids: pa.Array) -> pa.Array:
+        firsts = range(0, len(token_ids), _DECODED_AT_ONCE)
+        parts = (token_ids.slice(first, _DECODED_AT_ONCE) for first in firsts)
+        return pa.concat_arrays([_joined_bytes(part, tokens.value) for part in parts])
+
+    return encoded.withColumn("decoded", joined("token_ids")).drop("token_ids")
 
 
 def _nullable_row(rows: DataFrame) -> StructField:
@@ -167,11 +168,7 @@ def _reassembled(block: pa.Table, block_ids: pa.Table, id_type: np.dtype) -> pa.
     def joined(table: pa.Table, column: str, item_type: np.dtype) -> np.ndarray:
         return np.frombuffer(b"".join(table.sort_by("shard")[column].to_pylist()), item_type)
 
-    ids = joined(block_ids, "ids", id_type)
-    ends = np.flatnonzero(ids == np.iinfo(id_type).max)
-    by_word = arrays.list_array(
-        np.delete(ids, ends).astype(np.int32), np.append(0, ends - np.arange(len(ends)))
-    )
+    by_word = arrays.ended_lists(joined(block_ids, "ids", id_type), np.iinfo(id_type).max)
     slots = joined(block.filter(block["shard"].is_valid()), "slots", _SLOT)
     by_slot = by_word.take(np.argsort(slots))
 
@@ -186,21 +183,8 @@ def _reassembled(block: pa.Table, block_ids: pa.Table, id_type: np.dtype) -> pa.
     return pa.Table.from_batches(map(reassemble, arrays.by_size(docs, "slots", _REASSEMBLY_BYTES)))
 
 
-def _concatenated(tokens: Batches) -> Batches:
-    """One row for each run of tokens that begins at position 0."""
-
-    def with_documents(batches: Batches) -> Batches:
-        documents = 0
-        for batch in filter(len, batches):
-            numbers = documents + np.cumsum(batch["position"].to_numpy() == 0)
-            documents = numbers[-1]
-            yield batch.append_column("document", pa.array(numbers))
-
-    for batch in arrays.whole_groups(with_documents(tokens), "document"):
-        positions = batch["position"].to_numpy()
-        firsts = np.flatnonzero(positions == 0)
-        if np.count_nonzero(np.diff(positions) == 1) != len(batch) - len(firsts):
-            raise RuntimeError("The join has reordered the tokens of a document.")
-        data, offsets = arrays.flat_bytes(batch["bytes"].fill_null(b""))
-        decoded = arrays.binary_array(data, offsets[np.append(firsts, len(batch))])
-        yield pa.record_batch({ROW: batch[ROW].take(firsts), "decoded": decoded})
+def _joined_bytes(token_ids: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(token_ids.flatten(), tokens["token_id"])
+    data, offsets = arrays.flat_bytes(tokens["bytes"].take(matches).fill_null(b""))
+    lengths = token_ids.value_lengths().fill_null(0)
+    return arrays.binary_array(data, offsets[arrays.offsets_of(lengths)])
