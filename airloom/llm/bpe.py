@@ -87,7 +87,8 @@ def encode(
         .applyInArrow(encode_shard, "block long, shard long, ids binary")
     )
     encoded = (
-        blocks.drop("words")
+        blocks.where(F.col("shard").isNull())
+        .select("block", ROW, "slots")
         .groupBy("block")
         .cogroup(ids.groupBy("block"))
         .applyInArrow(
@@ -126,27 +127,27 @@ def _nullable_row(rows: DataFrame) -> StructField:
 
 
 def _exploded(docs: pa.RecordBatch, splitter: regex.Pattern, shards: int) -> pa.Table:
-    """A row with the ``slots`` of each document, then one with those of each shard's ``words``."""
-    slot_of: dict[str, int] = defaultdict(count().__next__)
+    """A row with the ``slots`` of each document, then one with the ``words`` of each shard.
+
+    Slots count the words shard by shard, so they need not travel with them.
+    """
+    number_of: dict[str, int] = defaultdict(count().__next__)
     texts = (data.as_py().decode(errors="replace") for data in docs["data"])
     by_position = [
-        np.fromiter(map(slot_of.__getitem__, splitter.findall(text)), _SLOT).tobytes()
-        for text in texts
+        np.fromiter(map(number_of.__getitem__, splitter.findall(text)), _SLOT) for text in texts
     ]
-    words = list(map(str.encode, slot_of))
-    by_shard = defaultdict(list)
-    for slot, word in enumerate(words):
-        by_shard[zlib.crc32(word) % shards].append(slot)
-    parcels = pa.table(
-        {
-            "slots": [np.array(slots, _SLOT).tobytes() for slots in by_shard.values()],
-            "shard": list(by_shard),
-            "words": [_WORD_END.join(map(words.__getitem__, each)) for each in by_shard.values()],
-        },
-        pa.schema({"slots": pa.binary(), "shard": pa.int64(), "words": pa.binary()}),
-    )
-    documents = pa.table({ROW: docs[ROW], "slots": by_position})
-    return pa.concat_tables([documents, parcels], promote_options="default")
+    words = list(map(str.encode, number_of))
+    hashes = np.fromiter(map(zlib.crc32, words), np.int64)
+    distinct = pa.record_batch({"shard": hashes % shards, "word": pa.array(words, pa.binary())})
+    # In alphabetical order, both the words and their ids compress better.
+    order = pc.sort_indices(distinct, [("shard", "ascending"), ("word", "ascending")])
+    distinct, slot_of = distinct.take(order), np.argsort(order).astype(_SLOT)
+    firsts = arrays.run_starts(distinct["shard"].to_numpy())
+    by_shard = arrays.list_array(distinct["word"], np.append(firsts, len(distinct)))
+    joined = pc.binary_join(by_shard, _WORD_END)
+    parcels = {"shard": distinct["shard"].take(firsts), "words": joined}
+    documents = {ROW: docs[ROW], "slots": [slot_of[numbers].tobytes() for numbers in by_position]}
+    return pa.concat_tables([pa.table(documents), pa.table(parcels)], promote_options="default")
 
 
 def _encoded(batches: Batches, ranks: Mapping[bytes, int], id_type: np.dtype) -> Batches:
@@ -164,13 +165,8 @@ def _encoded(batches: Batches, ranks: Mapping[bytes, int], id_type: np.dtype) ->
 
 def _reassembled(block: pa.Table, block_ids: pa.Table, id_type: np.dtype) -> pa.Table:
     """The documents of a block, each with the ids of the words at its positions."""
-
-    def joined(table: pa.Table, column: str, item_type: np.dtype) -> np.ndarray:
-        return np.frombuffer(b"".join(table.sort_by("shard")[column].to_pylist()), item_type)
-
-    by_word = arrays.ended_lists(joined(block_ids, "ids", id_type), np.iinfo(id_type).max)
-    slots = joined(block.filter(block["shard"].is_valid()), "slots", _SLOT)
-    by_slot = by_word.take(np.argsort(slots))
+    ids = np.frombuffer(b"".join(block_ids.sort_by("shard")["ids"].to_pylist()), id_type)
+    by_slot = arrays.ended_lists(ids, np.iinfo(id_type).max)
 
     def reassemble(docs: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = arrays.flat_bytes(docs["slots"])
@@ -179,8 +175,8 @@ def _reassembled(block: pa.Table, block_ids: pa.Table, id_type: np.dtype) -> pa.
         token_ids = arrays.list_array(by_position.values, bounds)
         return pa.record_batch({ROW: docs[ROW], "token_ids": token_ids})
 
-    docs = block.filter(block["shard"].is_null()).to_batches()
-    return pa.Table.from_batches(map(reassemble, arrays.by_size(docs, "slots", _REASSEMBLY_BYTES)))
+    parts = arrays.by_size(block.to_batches(), "slots", _REASSEMBLY_BYTES)
+    return pa.Table.from_batches(map(reassemble, parts))
 
 
 def _joined_bytes(token_ids: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
