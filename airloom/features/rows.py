@@ -38,7 +38,7 @@ class Origin:
 
 
 _ORIGIN_OF_ID = {"snapshot_id": Origin.ARCHIVE, "file_id": Origin.FILE, "run_id": Origin.RUN}
-_COMPLETE = (*catalog.FEATURE_SCHEMA.names, ORIGIN, SOURCE_ID)
+_COMPLETE = (*catalog.FEATURE_SCHEMA.names, SOURCE_ID)
 
 
 def momentary_features(snapshots: DataFrame, source_id: str) -> DataFrame:
@@ -87,7 +87,7 @@ def on_stored_history(arrivals: DataFrame, span: TimeSpan, past: DataFrame) -> D
     return (
         timeline.where(F.col("is_new") | is_stored & (F.col("computed") != F.struct(*columns)))
         .withColumns({name: F.col("computed")[name] for name in columns})
-        .select(*_COMPLETE)
+        .select(*_COMPLETE, ORIGIN)
     )
 
 
