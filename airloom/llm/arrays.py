@@ -95,15 +95,14 @@ def by_weight(
         yield pa.concat_batches(held)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 1) -> Batches:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Regroup rows that are sorted by ``key`` so that no key spans two batches."""
-    held, count = [], 0
+    held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_group = int(run_starts(batch[key].to_numpy())[-1])
-        if last_group and count + last_group >= min_rows:
+        if last_group or (held and held[-1][key][-1] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_group]])
-            held, count, batch = [], 0, batch[last_group:]
+            held, batch = [], batch[last_group:]
         held.append(batch)
-        count += len(batch)
     if held:
         yield pa.concat_batches(held)
