@@ -54,13 +54,20 @@ def log_ratios(
     ``counts`` has a row for each n-gram and a column for each class. Chance differences between
     a million rare n-grams would drown the real ones. The classes therefore keep estimates of their
     own only where these differ by ``min_log_ratio``, with a G statistic of ``min_evidence``.
-    Everywhere else both use the shared estimate, and the ratio, being 0, is left out.
+    Everywhere else both use the shared estimate, and the ratio, being 0, is left out. What a
+    byte gives up in this way passes to the next one of its word, so a stem counts as a whole even
+    if none of its bytes is surprising by itself.
     """
     seen = counts.any(axis=1)
     ngrams, counts = ngrams[seen], counts[seen]
     ordinary, marked = class_probabilities(ngrams, counts)
-    ratios = np.log(marked / ordinary)
-    distinct = (abs(ratios) >= min_log_ratio) & (_evidence(ngrams, counts) >= min_evidence)
+    own = ratios = np.log(marked / ordinary)
+    is_evident = _evidence(ngrams, counts) >= min_evidence
+    byte_before = pd.Index(ngrams).get_indexer(ngrams >> np.uint64(8))
+    distinct = np.ones(len(ngrams), bool)
+    for _ in range(ORDER):
+        ratios = own + np.append(ratios * ~distinct, 0.0)[byte_before]
+        distinct = is_evident & (abs(ratios) >= min_log_ratio)
     return pd.Series(ratios[distinct], ngrams[distinct])
 
 

@@ -47,8 +47,8 @@ def train(
     labels: DataFrame,
     max_examples_per_class: int = 20_000,
     max_ngrams: int = 500_000,
-    min_evidence: float = 25.0,
-    min_log_ratio: float = 1.0,
+    min_evidence: float = 15.0,
+    min_log_ratio: float = 2.0,
 ) -> ToxicityModel:
     """Learn from the ``docs`` (doc_id, text) for which ``labels`` (doc_id, toxic) has a 0 or 1.
 
