@@ -8,7 +8,7 @@ that go by the clock.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -93,7 +93,7 @@ def current_change_columns() -> dict[str, Column]:
 
 def history_columns() -> dict[str, Column]:
     """The twelve history features of a feature row."""
-    return lag_columns() | rolling_columns() | change_columns()
+    return dict(_history_columns())
 
 
 def lag_features(readings: DataFrame) -> DataFrame:
@@ -119,6 +119,12 @@ def recent_history(readings: DataFrame) -> DataFrame:
     return recent.select("reading_id", "city", "recency", "ts", "aqi")
 
 
+@cache
+def _history_columns() -> dict[str, Column]:
+    """Built once, since that takes many calls into the JVM and every batch needs them."""
+    return lag_columns() | rolling_columns() | change_columns()
+
+
 def _history(value: str, city: WindowSpec) -> dict[str, Column]:
     """The previous values, and how many values the 48 previous rows hold.
 
