@@ -70,8 +70,9 @@ def drop_near_duplicates(
     rows = materialize(docs.select(key.alias("key"), _node(shingle_words)), "fingerprints")
     rooted = with_roots(rows, links(rows, max_distance), "key")
     keepers = top(rooted, ["root"], [F.asc_nulls_last("key.doc_id"), F.asc("key")], 1, "rank")
-    distinct = packed(docs, key=key).dropDuplicates(["key"])
-    return unpacked(distinct.join(keepers, "key", "left_semi"))
+    # With keys of the very same type, one shuffle of the texts serves both steps.
+    distinct = packed(docs, key=key.cast(rows.schema["key"].dataType)).dropDuplicates(["key"])
+    return unpacked(distinct.join(keepers.select("key"), "key"))
 
 
 def links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SLICE_ROWS) -> DataFrame:

@@ -57,6 +57,15 @@ def test_exactly_one_row_of_each_component_stays(spark, rows, expected, small_bl
     assert set(found) <= set(rows)
 
 
+def test_dropping_shuffles_the_texts_once(spark, rows, capsys):
+    unbroadcast = spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    simhash.drop_near_duplicates(documents(unbroadcast, rows[:9])).explain()
+    plan = capsys.readouterr().out
+    # The other of these two moves the keys of the rows that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\((?!node|root)", plan)) == 2
+
+
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
 def test_signatures_lose_no_link_in_crowded_buckets(spark, distance):
     chance, values = random.Random(distance), {0}
