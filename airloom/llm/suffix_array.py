@@ -7,7 +7,7 @@ slot of the suffix array that belongs to it.
 
 from __future__ import annotations
 
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 
@@ -33,34 +33,39 @@ def _group_by_lyndon_prefix(data: bytes) -> tuple[list[int], list[int]]:
     bounds = offsets_of(np.bincount(symbols, minlength=256))
     by_symbol = np.argsort(symbols, kind="stable").tolist()
     group = [*bounds[symbols].tolist(), _NONE]
-    previous = [_NONE] * len(data)
-    members: dict[int, list[int]] = {}
+    previous = list(range(_NONE, len(data) - 1))
+    members: list[list[int] | None] = [None] * (len(data) + 1)
     end = [0] * (len(data) + 1)
     for rank, stop in zip(bounds.tolist(), bounds[1:].tolist(), strict=False):
         members[rank], end[rank] = by_symbol[rank:stop], stop
 
-    for rank in filter(members.__contains__, reversed(range(len(data)))):
-        extensions: dict[int, int] = {}
-        for suffix in members.pop(rank):
+    # New groups always lie below the visited one, so this lazy filter comes across them too.
+    for rank in compress(reversed(range(len(members))), reversed(members)):
+        extended = []
+        for suffix in members[rank]:
             if group[suffix] == rank:
-                smaller = suffix - 1
+                smaller = previous[suffix]
                 while group[smaller] >= rank:
                     smaller = previous[smaller]
-                if smaller != _NONE:
-                    previous[suffix] = smaller
-                    extensions[smaller] = extensions.get(smaller, 0) + 1
-
-        leaving: dict[tuple[int, int], list[int]] = {}
-        for suffix, times in extensions.items():
-            leaving.setdefault((times, group[suffix]), []).append(suffix)
-        # A prefix that is extended more often is the greater one, so it takes the higher slots.
-        for key in sorted(leaving, reverse=True) if len(leaving) > 1 else leaving:
-            old, suffixes = key[1], leaving[key]
-            stop = end[old]
-            new = end[old] = stop - len(suffixes)
-            members[new], end[new] = suffixes, stop
-            for suffix in suffixes:
-                group[suffix] = new
+                previous[suffix] = smaller
+                extended.append(smaller)
+
+        # A prefix that is extended several times is listed that often, and moves up each time.
+        while extended:
+            leaving: dict[int, list[int]] = {}
+            again, last = [], _NONE
+            for suffix in extended:
+                if suffix != last:
+                    leaving.setdefault(group[suffix], []).append(last := suffix)
+                elif suffix != _NONE:
+                    again.append(suffix)
+            for old, suffixes in leaving.items():
+                stop = end[old]
+                new = end[old] = stop - len(suffixes)
+                members[new], end[new] = suffixes, stop
+                for suffix in suffixes:
+                    group[suffix] = new
+            extended = again
     return group, previous
 
 
