@@ -85,7 +85,8 @@ def with_component_ids(rows: DataFrame, links: DataFrame, id_column: str) -> Dat
     """Add ``component_id``: the least id among the rows with the same :func:`with_roots` root."""
     rooted = materialize(with_roots(rows, links, id_column), "rooted")
     least = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))
-    return lookup(rooted, least, ["root"], id_column).drop("root")
+    # Spark splits a large component by itself only if the join does not follow the aggregation.
+    return lookup(rooted, materialize(least, "components"), ["root"], id_column).drop("root")
 
 
 def _are_stars(links: DataFrame) -> bool:
