@@ -3,13 +3,16 @@
 A crowded bucket is dealt into slices, and each pair of slices meets in a *cell* of its own. Any
 other bucket is one cell. So every two members of a bucket meet in exactly one cell, and none is
 dropped. Tasks verify the pairs of a cell where they are, and emit only what they conclude.
+
+Members of one *clique* are known to be linked and need not meet. The largest clique of a crowded
+bucket gets slices of its own, which meet only the others. Its cost is then linear in its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 512
@@ -20,31 +23,57 @@ _MAX_CROWDED_BUCKETS = 1_000_000
 
 
 def in_cells(
-    nodes: DataFrame, members_of: Callable[[DataFrame], DataFrame], slice_rows: int = SLICE_ROWS
+    nodes: DataFrame,
+    members_of: Callable[[DataFrame], DataFrame],
+    slice_rows: int = SLICE_ROWS,
+    clique: str | None = None,
 ) -> DataFrame:
     """The rows of ``members_of(nodes)``, partitioned and sorted by a new column ``cell``.
 
-    Members have a ``bucket`` and a ``node``. Two rows of a cell are a pair if their values in the
-    new column ``side`` add up to 0. A sample finds the crowded buckets; it only divides the work.
+    Members have a ``bucket`` and a ``node``, and may name their clique in the column ``clique``.
+    Two rows of a cell are a pair if their values in the new column ``side`` add up to 0. A sample
+    finds the crowded buckets; it only divides the work.
     """
+    own_clique = F.col(clique) if clique else F.lit(None).cast("long")
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    crowded = (
-        members_of(nodes.sample(fraction=fraction, seed=0))
-        .groupBy("bucket")
-        .agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("slices"))
-        .where(F.col("slices") > 2)
-        .orderBy(F.desc("slices"), "bucket")
-        .limit(_MAX_CROWDED_BUCKETS)
-    )
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
+    sampled = members_of(nodes.sample(fraction=fraction, seed=0))
+    crowded = _crowded_buckets(sampled, own_clique, fraction * slice_rows)
+
+    mixed, pure = F.coalesce("mixed_slices", F.lit(1)), F.coalesce("clique_slices", F.lit(0))
+    in_largest, draw = own_clique == F.col("largest_clique"), F.xxhash64("node")
+    own = F.when(in_largest, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
+    to_meet, other = F.when(in_largest, mixed).otherwise(mixed + pure), F.col("other")
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return (
+    return by_cell(
         members_of(nodes)
         .join(F.broadcast(crowded), "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
         .withColumns({"cell": cell, "side": F.signum(own - other).cast("byte")})
-        .drop("bucket", "slices", "other")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
+        .drop(*crowded.columns, "other")
+    )
+
+
+def by_cell(members: DataFrame) -> DataFrame:
+    """Bring the rows of each ``cell`` together."""
+    return members.repartition("cell").sortWithinPartitions("cell")
+
+
+def _crowded_buckets(sampled: DataFrame, clique: Column, per_slice: float) -> DataFrame:
+    """Each crowded bucket with its largest clique, and the slices for that and for the rest."""
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    members, in_largest = F.col("members"), F.coalesce("largest.count", F.lit(0))
+    return (
+        sampled.groupBy("bucket", clique.alias("clique"))
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("members"), largest.alias("largest"))
+        .where(members > 2 * per_slice)
+        .orderBy(members.desc(), "bucket")
+        .limit(_MAX_CROWDED_BUCKETS)
+        .select(
+            "bucket",
+            F.col("largest.clique").alias("largest_clique"),
+            F.ceil(in_largest / per_slice).alias("clique_slices"),
+            F.greatest(F.ceil((members - in_largest) / per_slice), F.lit(1)).alias("mixed_slices"),
+        )
     )

@@ -1,5 +1,9 @@
 """Near-duplicate embeddings: candidates from lattice hashing, verified by their cosine.
 
+A vector probes dozens of buckets, so only its short sketch is sent to them all. The vector itself
+follows where a sketch that is near enough waits for it. Large groups of near copies form balls,
+whose inner links are counted without any comparison.
+
 Pairs never leave the task that verifies them. Two vectors may meet in many tables, but only the
 first of those counts them, so tasks can emit link counts and a forest for each vector instead.
 """
@@ -14,16 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airloom.llm import arrays
+from airloom.llm import arrays, balls, sign_sketches
 from airloom.llm.arrays import Batches
-from airloom.llm.cells import SLICE_ROWS, in_cells
+from airloom.llm.cells import SLICE_ROWS, by_cell, in_cells
 from airloom.llm.components import Pairs, pooled, stars, with_component_ids
 from airloom.llm.lattice import LatticeHash
-from airloom.llm.vectors import is_finite
+from airloom.llm.vectors import is_finite, units_of
 from airloom.operators.joins import lookup
 from airloom.session import materialize
 
 _FINDINGS = "node long, root long, links long"
+_SEAT = ["node", "cell", "side", "table", "at_home"]
+# The part of the misses that the recall allows which is left to the sketches.
+_SKETCH_SHARE = 0.01
 _COSINES_AT_ONCE = 1 << 18
 _HASHED_AT_ONCE = 1_024
 
@@ -36,7 +43,7 @@ def near_duplicates(
 ) -> DataFrame:
     """For each row of ``embeddings`` (vec_id, embedding): vec_id, n_links, component_id and kept.
 
-    Rows link if they share a bucket and their cosine, in double precision, reaches ``threshold``.
+    Rows link if they are found and their cosine, in double precision, reaches ``threshold``.
     A pair right at the threshold is found with at least the probability ``recall``, a closer one
     far more surely, and copies always. ``n_links`` counts the other rows linked directly,
     ``component_id`` is the least id that links lead to, and the rows with that id are ``kept``.
@@ -51,14 +58,19 @@ def near_duplicates(
     rows = embeddings.select("vec_id", "embedding", usable.alias("usable"))
     digests = [F.xxhash64(F.lit(half), "embedding").alias(half) for half in ("low", "high")]
     keyed = rows.where("usable").withColumn("digest", F.struct(*digests))
+    centres = balls.find_centres(keyed, threshold, slice_rows)
     nodes = materialize(
         keyed.groupBy("digest", "embedding")
         .agg(F.count("*").alias("copies"))
+        .withColumn("ball", balls.ball_of("embedding", centres, threshold))
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    hashing = LatticeHash.planned(nodes.count(), threshold, recall)
-    findings = materialize(_findings(nodes, hashing, threshold, slice_rows), "findings")
+    sketch_miss = _SKETCH_SHARE * (1 - recall)
+    hashing = LatticeHash.planned(nodes.count(), threshold, recall + sketch_miss)
+    seats = _seats(nodes, hashing, sign_sketches.least_product(threshold, sketch_miss), slice_rows)
+    verified = _findings(by_cell(seats.join(nodes.drop("digest"), "node")), hashing, threshold)
+    findings = materialize(verified.union(balls.links_within(nodes)), "findings")
 
     outside = findings.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
@@ -73,58 +85,70 @@ def near_duplicates(
     return results.withColumn("kept", F.coalesce(is_first, F.lit(False)))
 
 
-def _findings(
-    nodes: DataFrame, hashing: LatticeHash, threshold: float, slice_rows: int
+def _seats(
+    nodes: DataFrame, hashing: LatticeHash, least_product: int, slice_rows: int
 ) -> DataFrame:
-    """Rows that each add ``links`` to a node's count, and connect it with ``root``."""
-
-    @F.arrow_udf("array<long>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        chunks = range(0, len(vectors), _HASHED_AT_ONCE)
-        keys = np.concatenate(
-            [hashing.buckets(_units(vectors.slice(first, _HASHED_AT_ONCE))) for first in chunks]
-        )
-        return arrays.list_array(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)
+    """A row for each node and cell in which the sketches leave it a possible partner."""
+
+    @F.arrow_udf("struct<buckets: array<long>, sketch: binary>")
+    def hashed(vectors: pa.Array) -> pa.Array:
+        parts = []
+        for first in range(0, len(vectors), _HASHED_AT_ONCE):
+            units = units_of(vectors.slice(first, _HASHED_AT_ONCE))
+            keys = hashing.buckets(units)
+            buckets = arrays.list_array(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)
+            fields = [buckets, sign_sketches.sketches_of(units)]
+            parts.append(pa.StructArray.from_arrays(fields, ["buckets", "sketch"]))
+        return pa.concat_arrays(parts)
 
     def members_of(some: DataFrame) -> DataFrame:
         place, probes = F.col("place"), hashing.blocks + 1
+        each_bucket = F.posexplode("hashed.buckets").alias("place", "bucket")
         return (
-            some.select("*", F.posexplode(buckets("embedding")).alias("place", "bucket"))
+            some.withColumn("hashed", hashed("embedding"))
+            .select("node", "ball", "hashed.sketch", each_bucket)
             .withColumns({"table": (place / probes).cast("int"), "at_home": place % probes == 0})
-            .drop("digest", "place")
+            .drop("place")
         )
 
+    def screen(batches: Batches) -> Batches:
+        for batch in arrays.whole_groups(batches, "cell"):
+            has_partner = np.zeros(len(batch), bool)
+            for pairs in _near_pairs(batch, sign_sketches.signs(batch["sketch"]), least_product):
+                has_partner[np.concatenate(pairs)] = True
+            yield batch.select(_SEAT).filter(has_partner)
+
+    members = in_cells(nodes, members_of, slice_rows, clique="ball")
+    return members.mapInArrow(screen, members.select(*_SEAT).schema)
+
+
+def _findings(seated: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
+    """Rows that each add ``links`` to a node's count, and connect it with ``root``."""
+
     def verify(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "cell"):
-            units = _units(batch["embedding"])
+            units = units_of(batch["embedding"])
             for pairs in pooled(_near_pairs(batch, units, threshold), _COSINES_AT_ONCE):
                 yield _concluded(batch, *_first_meetings(batch, units, hashing, *pairs))
 
-    return in_cells(nodes, members_of, slice_rows).mapInArrow(verify, _FINDINGS)
-
-
-def _units(vectors: pa.Array) -> np.ndarray:
-    matrix = arrays.matrix_of(vectors).astype(np.float64)
-    # Scaling first keeps the squares of extreme components in range.
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return seated.mapInArrow(verify, _FINDINGS)
 
 
-def _near_pairs(
-    members: pa.RecordBatch, units: np.ndarray, threshold: float
-) -> Iterator[Pairs]:
-    """The rows of each visitor of a cell, and of a near vector whose home it is."""
+def _near_pairs(members: pa.RecordBatch, vectors: np.ndarray, least: float) -> Iterator[Pairs]:
+    """The rows of each visitor of a cell, and of a host outside its ball with a high product."""
     cell, side = members["cell"].to_numpy(), members["side"].to_numpy()
     at_home = members["at_home"].to_numpy(zero_copy_only=False)
+    ball = members["ball"].fill_null(-1).to_numpy()
     for first, stop in pairwise([*arrays.run_starts(cell).tolist(), len(members)]):
         if stop - first < 2 or not len(hosts := first + np.flatnonzero(at_home[first:stop])):
             continue
         step = max(1, _COSINES_AT_ONCE // len(hosts))
         for start in range(first, stop, step):
-            cosines = units[start : min(start + step, stop)] @ units[hosts].T
-            visitor, host = np.nonzero(cosines >= threshold)
+            products = vectors[start : min(start + step, stop)] @ vectors[hosts].T
+            visitor, host = np.nonzero(products >= least)
             visitor, host = visitor + start, hosts[host]
             is_pair = (visitor != host) & (side[visitor] + side[host] == 0)
+            is_pair &= (ball[visitor] != ball[host]) | (ball[host] < 0)
             if is_pair.any():
                 yield visitor[is_pair], host[is_pair]
 

@@ -1,12 +1,16 @@
-"""Column expressions for embeddings."""
+"""Checks and conversions of embeddings."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airloom.llm.arrays import matrix_of
+
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is there and has only finite components; never null."""
@@ -22,3 +26,11 @@ def quantized(vector: Column | str, scale: float) -> Column:
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
     return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+
+
+def units_of(vectors: pa.Array) -> np.ndarray:
+    """Finite vectors other than zero as rows of length 1, in double precision."""
+    matrix = matrix_of(vectors).astype(np.float64)
+    # Scaling first keeps the squares of extreme components in range.
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

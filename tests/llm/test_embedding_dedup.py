@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from airloom.llm import embedding_dedup, lattice
+from airloom.llm import balls, embedding_dedup, lattice, sign_sketches
 from tests.llm.inputs import frame, least_reachable, with_clashes
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
@@ -69,6 +69,38 @@ def test_the_default_tables_find_nearly_all_links_and_no_others(spark):
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 1_000
 
 
+def test_sketches_pass_pairs_at_the_threshold_and_stop_unrelated_ones():
+    chance = np.random.default_rng(4)
+    one, unrelated = units(chance.normal(size=(5_000, 64))), units(chance.normal(size=(5_000, 64)))
+    across = units(unrelated - one * (one * unrelated).sum(axis=1, keepdims=True))
+
+    def passing(other):
+        mine, theirs = (sign_sketches.signs(sign_sketches.sketches_of(x)) for x in (one, other))
+        return ((mine * theirs).sum(axis=1) >= sign_sketches.least_product(0.9, 1e-4)).mean()
+
+    assert passing(0.9 * one + math.sqrt(1 - 0.9**2) * across) >= 0.999
+    assert passing(unrelated) == 0
+    assert sign_sketches.least_product(1.0, 1e-4) == sign_sketches.BITS
+
+
+def test_a_large_group_of_near_copies_is_a_ball_and_keeps_its_outer_links(spark):
+    chance = np.random.default_rng(5)
+    spreads = np.repeat([0.1, 0.4, 50], [900, 60, 300])[:, None]
+    vectors = chance.normal(size=64) + spreads * chance.normal(size=(len(spreads), 64))
+    vectors = np.concatenate([vectors, vectors[:5]]).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    embeddings = frame(spark, rows, EMBEDDINGS)
+    ball = balls.ball_of("embedding", balls.find_centres(embeddings, 0.9, 64), 0.9)
+    assert embeddings.where(ball == 0).count() >= 900
+
+    unit = units(vectors.astype(np.float64))
+    linked = (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+    assert linked[:900, 900:960].any()
+    found = sorted(deduplicated(spark, rows, recall=1 - 1e-7, slice_rows=64))
+    assert [row[1] for row in found] == linked.sum(axis=1).tolist()
+    assert {row[2] for row in found[:900]} == {0}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38]), (None, [1e-40, 0.0, 0.0])]
