@@ -17,16 +17,15 @@ from pyspark.sql import functions as F
 
 SLICE_ROWS = 512
 
+MembersOf = Callable[[DataFrame], DataFrame]
+
 _SAMPLES_PER_SLICE = 16
 # Bounds the broadcast. A bucket beyond it holds at most this small a part of all members.
 _MAX_CROWDED_BUCKETS = 1_000_000
 
 
 def in_cells(
-    nodes: DataFrame,
-    members_of: Callable[[DataFrame], DataFrame],
-    slice_rows: int = SLICE_ROWS,
-    clique: str | None = None,
+    nodes: DataFrame, members_of: MembersOf, slice_rows: int = SLICE_ROWS, clique: str | None = None
 ) -> DataFrame:
     """The rows of ``members_of(nodes)``, partitioned and sorted by a new column ``cell``.
 
@@ -34,13 +33,9 @@ def in_cells(
     Two rows of a cell are a pair if their values in the new column ``side`` add up to 0. A sample
     finds the crowded buckets; it only divides the work.
     """
-    own_clique = F.col(clique) if clique else F.lit(None).cast("long")
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sampled = members_of(nodes.sample(fraction=fraction, seed=0))
-    crowded = _crowded_buckets(sampled, own_clique, fraction * slice_rows)
-
+    crowded = _crowded_buckets(nodes, members_of, slice_rows, clique)
     mixed, pure = F.coalesce("mixed_slices", F.lit(1)), F.coalesce("clique_slices", F.lit(0))
-    in_largest, draw = own_clique == F.col("largest_clique"), F.xxhash64("node")
+    in_largest, draw = _clique_of(clique) == F.col("largest_clique"), F.xxhash64("node")
     own = F.when(in_largest, mixed + F.pmod(draw, pure)).otherwise(F.pmod(draw, mixed))
     to_meet, other = F.when(in_largest, mixed).otherwise(mixed + pure), F.col("other")
     cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
@@ -53,17 +48,40 @@ def in_cells(
     )
 
 
+def in_slices(nodes: DataFrame, members_of: MembersOf, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Like :func:`in_cells`, but of crowded buckets only, and each slice meets only itself.
+
+    No member is repeated, so this is a cheap first look in which to find cliques.
+    """
+    crowded = _crowded_buckets(nodes, members_of, slice_rows, None)
+    cell = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "node"), F.col("mixed_slices")))
+    return by_cell(
+        members_of(nodes)
+        .join(F.broadcast(crowded), "bucket")
+        .withColumns({"cell": cell, "side": F.lit(0).cast("byte")})
+        .drop(*crowded.columns)
+    )
+
+
 def by_cell(members: DataFrame) -> DataFrame:
     """Bring the rows of each ``cell`` together."""
     return members.repartition("cell").sortWithinPartitions("cell")
 
 
-def _crowded_buckets(sampled: DataFrame, clique: Column, per_slice: float) -> DataFrame:
+def _clique_of(column: str | None) -> Column:
+    return F.col(column) if column else F.lit(None).cast("long")
+
+
+def _crowded_buckets(
+    nodes: DataFrame, members_of: MembersOf, slice_rows: int, clique: str | None
+) -> DataFrame:
     """Each crowded bucket with its largest clique, and the slices for that and for the rest."""
+    per_slice = min(slice_rows, _SAMPLES_PER_SLICE)
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
     members, in_largest = F.col("members"), F.coalesce("largest.count", F.lit(0))
     return (
-        sampled.groupBy("bucket", clique.alias("clique"))
+        members_of(nodes.sample(fraction=per_slice / slice_rows, seed=0))
+        .groupBy("bucket", _clique_of(clique).alias("clique"))
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("members"), largest.alias("largest"))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.arrays import Batches, whole_groups
-from airloom.llm.cells import SLICE_ROWS, in_cells
-from airloom.llm.components import LINKS, Pairs, contracted, with_component_ids, with_roots
+from airloom.llm.cells import SLICE_ROWS, in_cells, in_slices
+from airloom.llm.components import LINKS, Pairs, contracted, roots, with_component_ids, with_roots
 from airloom.llm.rows import map_texts, packed, unpacked
 from airloom.operators.ranking import top
 from airloom.session import materialize
@@ -78,7 +78,9 @@ def drop_near_duplicates(
 def links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Few links that connect the fingerprints in column ``node`` just as all near pairs would.
 
-    Copies are indexed once, and each task reduces the pairs that it verifies to a forest.
+    Copies are indexed once, and each task reduces the pairs that it verifies to a forest. A first
+    pass within the slices of crowded buckets connects most of a large group of near copies. Its
+    members then meet only those that are still outside it, and not each other.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, not {max_distance}.")
@@ -86,14 +88,19 @@ def links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SLICE_RO
 
     def signatures(nodes: DataFrame) -> DataFrame:
         variant = F.col("node").bitwiseAND(F.col("mask"))
-        masked = nodes.select("node", F.explode(masks).alias("mask"))
-        return masked.select("node", F.xxhash64("mask", variant).alias("bucket"))
+        masked = nodes.withColumn("mask", F.explode(masks))
+        return masked.select(*nodes.columns, F.xxhash64("mask", variant).alias("bucket"))
 
     def verify(batches: Batches) -> Batches:
         return contracted(_near_pairs(batches, max_distance))
 
-    distinct = fingerprints.select("node").distinct()
-    return in_cells(distinct, signatures, slice_rows).mapInArrow(verify, LINKS)
+    def verified(members: DataFrame) -> DataFrame:
+        return members.select("cell", "node", "side").mapInArrow(verify, LINKS)
+
+    distinct = materialize(fingerprints.select("node").distinct(), "fingerprints")
+    groups = roots(verified(in_slices(distinct, signatures, slice_rows)))
+    grouped = distinct.join(groups, "node", "left")
+    return verified(in_cells(grouped, signatures, slice_rows, clique="root")).union(groups)
 
 
 def signature_masks(max_distance: int) -> list[int]:

@@ -78,5 +78,17 @@ def test_signatures_lose_no_link_in_crowded_buckets(spark, distance):
     assert least_reachable(signed, found) == least_reachable(signed, near_pairs(signed, distance))
 
 
+def test_a_dense_group_is_connected_and_its_strays_are_not(spark):
+    chance = random.Random(0)
+    flips = [chance.sample(range(0, 63, 3), chance.randint(1, 4)) for _ in range(900)]
+    flips += [chance.sample(range(63), chance.randint(4, 8)) for _ in range(60)]
+    values = sorted({sum(1 << bit for bit in bits) for bits in flips})
+    links = simhash.links(frame(spark, zip(values), "node long"), 4, slice_rows=32).collect()
+    place = {value: index for index, value in enumerate(values)}
+    found = least_reachable(values, [(place[link.node], place[link.root]) for link in links])
+    assert found == least_reachable(values, near_pairs(values, 4))
+    assert 1 < len(set(found)) < 60
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
