@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import string
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from airloom.llm import arrays
 from airloom.llm.arrays import Batches
 from airloom.llm.rows import ROW, packed, unpacked, utf8
 
 _BATCH_BYTES = 16 << 20
-_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 12 << 20
+_WORDS_PER_CALL = 64
 # Keeps words apart that are merged in one call. No longer token may hold its spelling.
-_SEPARATOR, _SEPARATOR_SPELLING = "\x01", "ā"
+_SEPARATOR, _SEPARATOR_SPELLING = 1, "ā"
+# Byte-level vocabularies spell a visible byte as itself, and the others as characters from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_SPELLINGS = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 # No character beyond the ideographic space is white space.
 _SPACES = [char.encode() for char in map(chr, range(0x3001)) if char.isspace()]
 
@@ -40,11 +47,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFr
     by_word = _splits_like_gpt2(json.loads(definition.value))
 
     def encode(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids_of = _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+        ids_of = _encoder(definition.value, by_word)
         for batch in arrays.by_size(batches, "data", _BATCH_BYTES):
             ids, offsets = ids_of(batch["data"])
             narrow = ids.astype(arrays.id_type(max(ids.max(initial=0), end_id)), copy=False)
@@ -58,6 +61,16 @@ def tokenize(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFr
     return unpacked(rows.mapInArrow(encode, schema), "n_tokens", "token_ids")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, by_word: bool) -> _TextEncoder | _WordEncoder:
+    """One for each worker process, so that a task profits from the words of earlier ones."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+
+
 def _splits_like_gpt2(definition: dict) -> bool:
     """Whether it is plain byte-level BPE, whose tokens never cross one of :func:`_word_cuts`."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
@@ -88,40 +101,60 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Gives the same as :class:`_TextEncoder`, but encodes each distinct word of a batch once."""
+    """Gives the same as :class:`_TextEncoder`, but encodes only words it has not met lately."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
         self.merger = Tokenizer(tokenizer.model)
-        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.separator = tokenizer.token_to_id(_SEPARATOR_SPELLING)
         # A byte-level token is spelt with one character for each of its bytes.
         spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.token_bytes = np.fromiter(map(len, spellings), np.int32)
+        narrow = pa.from_numpy_dtype(arrays.id_type(len(self.token_bytes)))
+        self.recent_words, self.recent_ids = pa.array([], "binary"), pa.array([], pa.list_(narrow))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.flat_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = arrays.binary_array(data, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then displace the least recent ones from memory."""
+        places = pc.index_in(self.recent_words, words)
+        known, unused = places.drop_null().to_numpy(), places.is_null()
+        new = np.delete(np.arange(len(words)), known)
+        parts = [self.recent_ids.filter(places.is_valid()), self._encoded(words.take(new))]
+        ids = _put_back(pa.concat_arrays(parts), np.concatenate([known, new]))
+
+        remembered = pa.concat_arrays([words, self.recent_words.filter(unused)])
+        fitting = np.searchsorted(arrays.flat_bytes(remembered)[1][1:], _REMEMBERED_BYTES)
+        self.recent_words = remembered[:fitting]
+        self.recent_ids = pa.concat_arrays([ids, self.recent_ids.filter(unused)])[:fitting]
+        return ids
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
         # Splitting is most of the library's work, and a run of letters needs none.
-        is_plain = pc.match_substring_regex(words.dictionary.view(pa.string()), r"^ ?\pL+\z")
+        is_plain = pc.match_substring_regex(words.view(pa.string()), r"^ ?\pL+\z")
+        mixed = words.filter(pc.invert(is_plain))
         parts = [
-            encode(some.slice(first, _WORDS_PER_CALL))
-            for encode, some in (
-                (self._split_and_merged, words.dictionary.filter(pc.invert(is_plain))),
-                (self._merged, words.dictionary.filter(is_plain)),
-            )
-            for first in range(0, max(len(some), 1), _WORDS_PER_CALL)
+            self._split_and_merged(mixed.slice(first, _WORDS_PER_CALL))
+            for first in range(0, len(mixed), _WORDS_PER_CALL)
         ]
-        by_word = pa.concat_arrays(parts).take(np.argsort(pc.sort_indices(is_plain)))
-        narrow = pa.list_(pa.from_numpy_dtype(arrays.id_type(len(self.token_bytes))))
-        ids = by_word.cast(narrow).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        ids = pa.concat_arrays([*parts, self._merged(words.filter(is_plain))])
+        return _put_back(ids.cast(self.recent_ids.type), pc.sort_indices(is_plain).to_numpy())
 
     def _merged(self, words: pa.Array) -> pa.Array:
-        text = _SEPARATOR.join([*words.view(pa.string()).to_numpy(zero_copy_only=False), ""])
-        (encoding,) = self.merger.encode_batch_fast([text], add_special_tokens=False)
-        return arrays.ended_lists(np.array(encoding.ids), self.separator)
+        data, offsets = arrays.flat_bytes(words)
+        text, _ = codecs.charmap_decode(np.insert(data, offsets[1:], _SEPARATOR), None, _SPELLINGS)
+        starts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL].tolist()
+        encode = self.merger.encode_batch_fast
+        ids = chain.from_iterable(
+            encode([text[start:stop]], add_special_tokens=False)[0].ids
+            for start, stop in pairwise([*starts, len(text)])
+        )
+        return arrays.ended_lists(np.fromiter(ids, np.int32), self.separator)
 
     def _split_and_merged(self, words: pa.Array) -> pa.Array:
         texts = list(_decoded(words))
@@ -134,6 +167,13 @@ class _WordEncoder:
         return arrays.list_array(ids, np.searchsorted(token_offsets, word_offsets))
 
 
+def _put_back(items: pa.Array, places: np.ndarray) -> pa.Array:
+    """``items``, each moved to its place."""
+    order = np.empty(len(places), np.int64)
+    order[places] = np.arange(len(places))
+    return items.take(order)
+
+
 def _decoded(texts: pa.Array) -> Iterator[str]:
     return (data.decode(errors="replace") for data in texts.to_numpy(zero_copy_only=False))
 

@@ -9,15 +9,16 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airloom.llm import corpus, queries, rans, token_files
+from airloom.llm import corpus, queries, rans, token_files, tokenizing
 from airloom.llm.tokenizing import tokenize
 from airloom.llm.vocabulary import tokenizer_file
-from tests.llm.inputs import documents, frame, odd_documents, with_clashes
+from tests.llm.inputs import documents, frame, odd_documents, prose, with_clashes
 
 ENCODED = "doc_id long, token_ids array<int>"
 
@@ -44,6 +45,17 @@ def test_ids_equal_those_of_whole_texts(spark, name):
     assert Counter((row.doc_id, ids_of(row)) for row in found) == expected
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
+def test_remembered_and_forgotten_words_keep_their_ids(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", remembered_bytes)
+    path = tokenizer_file(corpus.TOKENIZER_FILE)
+    encoder = tokenizing._WordEncoder(Tokenizer.from_file(str(path)))
+    letters = " ".join(filter(str.isalpha, map(chr, range(0x600))))
+    texts = [prose(1, 300), prose(1, 300), "", f"{prose(2, 300)}, 12é!", letters, prose(1, 300)]
+    found = [[*encoder(pa.array([text.encode()]))[0].tolist(), 2] for text in texts]
+    assert found == library_ids(corpus.TOKENIZER_FILE, texts)
+
+
 def test_a_batch_without_any_word_has_only_end_ids(spark):
     blank = documents(spark, [(1, None), (2, "")])
     found = tokenize(blank, tokenizer_file(corpus.TOKENIZER_FILE), 2).collect()
