@@ -2,7 +2,8 @@
 
 A window's *anchor* is the least hash among its substrings of a third of its length, so it depends
 on nothing but the window's bytes (Roberts et al., 2004). Neighbouring windows mostly share their
-anchor. A *piece* is a run of such windows.
+anchor. A *piece* is a run of such windows. Longer substrings give shorter pieces, and anchors that
+fewer different windows share.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from airloom.llm.arrays import places_within, run_starts
 _CHUNK_WINDOWS = 1 << 15
 # The base of the polynomial hash: 2^64 divided by the golden ratio, which is odd.
 _BASE = 0x9E3779B97F4A7C15
+# From one length of anchors to the next, pieces have about this many times fewer windows.
+_REFINEMENT = 4
 
 
 class Pieces(NamedTuple):
@@ -31,9 +34,20 @@ class Pieces(NamedTuple):
     periodic: np.ndarray
 
 
-def cut(data: np.ndarray, offsets: np.ndarray, width: int) -> Pieces:
-    """Pieces that hold every window of the texts between ``offsets`` once, and no other."""
-    changes, anchors, led = _scan(data, width)
+def anchor_lengths(width: int) -> list[int]:
+    """Ever longer substrings to take anchors from. The last one is the window itself."""
+    lengths = [max(1, width // 3)]
+    while lengths[-1] < width:
+        lengths.append(width - (width - lengths[-1] - 1) // _REFINEMENT)
+    return lengths
+
+
+def cut(data: np.ndarray, offsets: np.ndarray, width: int, gram: int | None = None) -> Pieces:
+    """Pieces that hold every window of the texts between ``offsets`` once, and no other.
+
+    Anchors come from substrings of ``gram`` bytes, by default the first of :func:`anchor_lengths`.
+    """
+    changes, anchors, led = _scan(data, width, gram or anchor_lengths(width)[0])
     window_stops = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     bounds = np.sort(np.concatenate([changes, offsets, window_stops]))
     starts, counts = bounds[:-1], np.diff(bounds)
@@ -51,9 +65,8 @@ def cut(data: np.ndarray, offsets: np.ndarray, width: int) -> Pieces:
     return Pieces(anchors[np.searchsorted(changes, starts, "right") - 1], starts, counts, periodic)
 
 
-def _scan(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _scan(data: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows at which the anchor changes, their anchors, and those that begin with theirs."""
-    gram = max(1, width // 3)
     rising, falling = (
         np.cumprod(np.full(_CHUNK_WINDOWS + width, pow(_BASE, sign, 1 << 64), np.uint64))
         for sign in (1, -1)

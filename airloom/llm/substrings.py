@@ -11,11 +11,14 @@ independent parts:
 3. The remaining pieces of each anchor are fetched and suffix-sorted, which finds their repeats.
 4. The repeated windows go back to their block of documents, where they are cut out.
 
-An anchor that is too common for one task is split up by the windows themselves.
+The pieces of an anchor that is too common for one task are cut again, by longer anchors, and go
+back to step 2. The longest anchor is the window itself, which few different pieces can share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -41,7 +44,6 @@ from airloom.llm.rows import (
     utf8,
 )
 from airloom.llm.suffix_array import suffix_array
-from airloom.operators.ranking import earliest
 from airloom.session import materialize
 
 MAX_ANCHOR_PIECES = 1_000
@@ -61,6 +63,11 @@ _SAMPLES_PER_HOT_ANCHOR = 10
 _MAX_HOT_ANCHORS = 1_000_000
 # Anchors are sorted together until they have this many pieces.
 _PIECES_PER_SORT = 64
+# Crowded pieces are cut again in batches of this size.
+_RECUT_BYTES = 2 << 20
+
+# Turns texts, or fetched pieces, into ``_PIECES``.
+_Cut = Callable[[DataFrame], DataFrame]
 
 
 def remove_repeats(
@@ -114,15 +121,16 @@ def _cleaned(
         raise ValueError("min_bytes must be positive.")
     blocks = _in_blocks(docs, block_bytes)
     texts = blocks.select("block", "place", "doc_id", "data")
-    pieces = materialize(_shared_pieces(texts, min_bytes, max_anchor_pieces), "pieces")
-    fetched = materialize(
-        _with_bytes(pieces.where(F.col("fate") != _COPY), texts, min_bytes), "fetched"
-    )
+    cut = partial(_cut_texts, width=min_bytes)
+    pieces = materialize(_shared_pieces(texts, cut, max_anchor_pieces), "pieces")
+    is_copy = F.col("fate") == _COPY
+    fetched = materialize(_with_bytes(pieces.where(~is_copy), texts, min_bytes), "fetched")
+    refined = _uncrowded(fetched, min_bytes, max_anchor_pieces)
     repeats = (
-        pieces.where(F.col("fate") == _COPY)
+        pieces.unionByName(refined.drop("data"))
+        .where(is_copy)
         .select("block", "start", "windows")
-        .union(_repeats_by_sorting(fetched.where(F.col("fate") == _SORTED), min_bytes))
-        .union(_repeats_by_window(fetched.where(F.col("fate") == _CROWDED), min_bytes))
+        .union(_repeats_by_sorting(refined.where(~is_copy), min_bytes))
     )
     return (
         blocks.groupBy("block")
@@ -151,11 +159,11 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return stored_by_block(rows.mapInArrow(number, schema), "texts")
 
 
-def _shared_pieces(texts: DataFrame, width: int, max_pieces: int) -> DataFrame:
+def _shared_pieces(texts: DataFrame, cut: _Cut, max_pieces: int) -> DataFrame:
     """The pieces that can hold a repeated window, or its original, each with its ``fate``."""
-    pieces = texts.groupBy("block").applyInArrow(lambda block: _pieces_of(block, width), _PIECES)
+    pieces = cut(texts)
     spread = F.when(F.col("copy"), F.xxhash64("block", "start")).when(F.col("hot"), F.col("digest"))
-    salted = pieces.join(_hot_anchors(texts, width, max_pieces), "anchor", "left").select(
+    salted = pieces.join(_hot_anchors(texts, cut, max_pieces), "anchor", "left").select(
         *pieces.columns, spread.alias("salt")
     )
     in_order = Window.partitionBy("anchor", "salt").orderBy("digest", *_CORPUS_ORDER)
@@ -167,16 +175,31 @@ def _shared_pieces(texts: DataFrame, width: int, max_pieces: int) -> DataFrame:
         .when(F.col("salt").isNotNull() | (F.count("*").over(whole) > max_pieces), _CROWDED)
         .when(differing | F.col("periodic"), _SORTED)
     )
-    fated = salted.select("anchor", *_CORPUS_ORDER, "windows", fate.alias("fate"))
+    fated = salted.withColumn("fate", fate).drop("digest", "copy", "periodic", "salt")
     return fated.where(F.col("fate").isNotNull())
 
 
-def _hot_anchors(texts: DataFrame, width: int, max_pieces: int) -> DataFrame:
+def _uncrowded(pieces: DataFrame, width: int, max_pieces: int) -> DataFrame:
+    """Replace the fetched pieces of crowded anchors by their shared parts, until all can be sorted.
+
+    Most parts turn out to be copies or alone. Only those at the edge of a common passage go on.
+    """
+    is_crowded, settled = F.col("fate") == _CROWDED, []
+    for gram in minimizers.anchor_lengths(width)[1:]:
+        crowded = pieces.where(is_crowded)
+        if crowded.isEmpty():
+            break
+        settled.append(pieces.where(~is_crowded))
+        cut = partial(_cut_pieces, width=width, gram=gram)
+        pieces = materialize(_shared_pieces(crowded, cut, max_pieces), "pieces")
+    return reduce(DataFrame.unionByName, settled, pieces)
+
+
+def _hot_anchors(texts: DataFrame, cut: _Cut, max_pieces: int) -> DataFrame:
     """A broadcast table of anchors that, going by a sample, have more than ``max_pieces``."""
     fraction = min(1.0, _SAMPLES_PER_HOT_ANCHOR / max_pieces)
-    sample = texts.sample(fraction=fraction, seed=0).groupBy("block")
     return F.broadcast(
-        sample.applyInArrow(lambda block: _pieces_of(block, width), _PIECES)
+        cut(texts.sample(fraction=fraction, seed=0))
         .where(~F.col("copy"))
         .groupBy("anchor")
         .agg(F.count_distinct("digest").alias("pieces"))
@@ -187,26 +210,57 @@ def _hot_anchors(texts: DataFrame, width: int, max_pieces: int) -> DataFrame:
     )
 
 
-def _pieces_of(block: pa.Table, width: int) -> pa.Table:
-    """``_PIECES``, where ``copy`` marks those that the block itself has shown before."""
-    block, data, offsets = _laid_out(block)
-    anchors, starts, windows, periodic = minimizers.cut(data, offsets, width)
+def _cut_texts(texts: DataFrame, width: int) -> DataFrame:
+    def cut(block: pa.Table) -> pa.Table:
+        block, data, offsets = _laid_out(block)
+        return _pieces_of(block, data, offsets, offsets[:-1], width)[0]
+
+    return texts.groupBy("block").applyInArrow(cut, _PIECES)
+
+
+def _cut_pieces(pieces: DataFrame, width: int, gram: int) -> DataFrame:
+    def cut(batches: Batches) -> Batches:
+        for batch in arrays.by_size(batches, "data", _RECUT_BYTES):
+            rows = pa.table(batch).sort_by([(name, "ascending") for name in _CORPUS_ORDER])
+            data, offsets = arrays.flat_bytes(rows["data"].combine_chunks())
+            parts, spans = _pieces_of(rows, data, offsets, rows["start"].to_numpy(), width, gram)
+            contents = [data[start:stop].tobytes() for start, stop in spans.tolist()]
+            yield from parts.append_column("data", pa.array(contents, pa.binary())).to_batches()
+
+    return pieces.mapInArrow(cut, f"{_PIECES}, data binary")
+
+
+def _pieces_of(
+    rows: pa.Table,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    places: np.ndarray,
+    width: int,
+    gram: int | None = None,
+) -> tuple[pa.Table, np.ndarray]:
+    """``_PIECES`` of rows in corpus order, and where in ``data`` each of them starts and stops.
+
+    ``places`` are the rows' starts in their blocks. ``copy`` marks the pieces seen before in here.
+    """
+    anchors, starts, windows, periodic = minimizers.cut(data, offsets, width, gram)
     view, stops = memoryview(data), starts + windows + width - 1
     contents = map(view.__getitem__, map(slice, starts.tolist(), stops.tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
-    owners = block.select(["doc_id", "block"]).take(np.searchsorted(offsets, starts, "right") - 1)
-    return pa.table(
+    row = np.searchsorted(offsets, starts, "right") - 1
+    owners = rows.select(["doc_id", "block"]).take(row)
+    pieces = pa.table(
         {
             "anchor": anchors,
             "digest": digests,
             "doc_id": owners["doc_id"],
             "block": owners["block"],
-            "start": starts.astype(np.int32),
+            "start": (places[row] + starts - offsets[row]).astype(np.int32),
             "windows": windows.astype(np.int32),
             "copy": pd.DataFrame({"anchor": anchors, "digest": digests}).duplicated().to_numpy(),
             "periodic": periodic,
         }
     )
+    return pieces, np.column_stack([starts, stops])
 
 
 def _laid_out(block: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -262,21 +316,6 @@ def _as_runs(pieces: pa.RecordBatch, piece: np.ndarray, shift: np.ndarray) -> pa
     )
 
 
-def _repeats_by_window(pieces: DataFrame, width: int) -> DataFrame:
-    """Split crowded anchors so finely that all suffixes of a part begin with the same window."""
-    shift = F.col("shift")
-    windows = pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    windows = windows.select(
-        F.substring("data", shift + 1, width).alias("window"),
-        "doc_id",
-        "block",
-        (F.col("start") + shift).alias("start"),
-    )
-    firsts = earliest(windows, ["window"], _CORPUS_ORDER)
-    later = windows.join(firsts, ["block", "start"], "left_anti")
-    return later.select("block", "start", F.lit(1).alias("windows"))
-
-
 def _cut_out(block: pa.Table, repeats: pa.Table, width: int) -> pa.Table:
     """The caller's columns and the ``_RESULTS`` of a block."""
     block, data, offsets = _laid_out(block)

@@ -15,6 +15,7 @@ from airloom.llm import corpus, minimizers, queries, substrings
 from airloom.llm.arrays import offsets_of
 from airloom.llm.suffix_array import suffix_array
 from tests.llm.inputs import documents, odd_documents, prose
+from tests.metrics import shuffled_rows
 
 
 def brute_force(rows, width):
@@ -87,6 +88,30 @@ def test_tiny_blocks_and_crowded_anchors_change_nothing(spark, width, max_anchor
     assert_exact(spark, rows, width, block_bytes=900, max_anchor_pieces=max_anchor_pieces)
 
 
+def test_a_common_passage_is_not_taken_apart_into_its_windows(spark):
+    passage = prose(77, 25)
+    rows = [(i, f"{prose(i + 100, 20)} {passage} {prose(i + 900, 20)}") for i in range(400)]
+    options = {"block_bytes": 20_000, "max_anchor_pieces": 10}
+    assert_exact(spark, rows, 100, **options)
+    cleaned = substrings.remove_repeats(documents(spark, rows), 100, **options)
+    assert max(shuffled_rows(cleaned)) < 20 * len(rows)
+
+
+@pytest.mark.parametrize("width", [1, 2, 30, 100])
+def test_longer_anchors_end_with_the_window_itself(width):
+    data = np.frombuffer((prose(1, 90) + "a" * 300 + "ab" * 90).encode(), np.uint8)
+    for gram in minimizers.anchor_lengths(width):
+        pieces = minimizers.cut(data, offsets_of([len(data)]), width, gram)
+        anchored = {
+            (anchor, data[start : start + width].tobytes())
+            for anchor, first, count, _ in zip(*pieces, strict=True)
+            for start in range(first, first + count)
+        }
+        assert pieces.windows.sum() == len(data) - width + 1
+        assert len(anchored) == len({window for _, window in anchored})
+    assert len(anchored) == len(set(pieces.anchors))
+
+
 def test_a_cut_leaves_valid_text_and_drops_what_it_empties(spark):
     # The two halves that are left of "é" and "Ą" would together spell "Ä".
     rows = [(1, "©abcdefĀ"), (2, "1éabcdefĄ2"), (3, "abcdef"), (4, None), (5, "")]
