@@ -63,6 +63,20 @@ def in_slices(nodes: DataFrame, members_of: MembersOf, slice_rows: int = SLICE_R
     )
 
 
+def in_crowds(nodes: DataFrame, members_of: MembersOf, max_rows: int) -> DataFrame:
+    """The distinct ``nodes`` that are members of a bucket with more than ``max_rows`` rows."""
+    members = members_of(nodes)
+    crowded = (
+        members.groupBy("bucket")
+        .count()
+        .where(F.col("count") > max_rows)
+        .orderBy(F.desc("count"), "bucket")
+        .limit(_MAX_CROWDED_BUCKETS)
+    )
+    crowding = members.join(F.broadcast(crowded), "bucket", "left_semi")
+    return crowding.select(*nodes.columns).distinct()
+
+
 def by_cell(members: DataFrame) -> DataFrame:
     """Bring the rows of each ``cell`` together."""
     return members.repartition("cell").sortWithinPartitions("cell")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airloom.llm.arrays import Batches, whole_groups
-from airloom.llm.cells import SLICE_ROWS, in_cells, in_slices
+from airloom.llm.cells import SLICE_ROWS, in_cells, in_crowds, in_slices
 from airloom.llm.components import LINKS, Pairs, contracted, roots, with_component_ids, with_roots
 from airloom.llm.rows import map_texts, packed, unpacked
 from airloom.operators.ranking import top
@@ -81,15 +81,14 @@ def links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SLICE_RO
     Copies are indexed once, and each task reduces the pairs that it verifies to a forest. A first
     pass within the slices of crowded buckets connects most of a large group of near copies. Its
     members then meet only those that are still outside it, and not each other.
+
+    A bucket holds two values of a segment, so it is crowded only if one of them fills a slice.
+    The first pass makes signatures only for the fingerprints that have such a segment.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, not {max_distance}.")
-    masks = F.array(*[F.lit(mask).cast("long") for mask in signature_masks(max_distance)])
-
-    def signatures(nodes: DataFrame) -> DataFrame:
-        variant = F.col("node").bitwiseAND(F.col("mask"))
-        masked = nodes.withColumn("mask", F.explode(masks))
-        return masked.select(*nodes.columns, F.xxhash64("mask", variant).alias("bucket"))
+    segments = partial(_in_buckets, masks=segment_masks(max_distance))
+    signatures = partial(_in_buckets, masks=signature_masks(max_distance))
 
     def verify(batches: Batches) -> Batches:
         return contracted(_near_pairs(batches, max_distance))
@@ -98,23 +97,43 @@ def links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SLICE_RO
         return members.select("cell", "node", "side").mapInArrow(verify, LINKS)
 
     distinct = materialize(fingerprints.select("node").distinct(), "fingerprints")
-    groups = roots(verified(in_slices(distinct, signatures, slice_rows)))
+    crowding = materialize(in_crowds(distinct, segments, slice_rows), "fingerprints")
+    groups = roots(verified(in_slices(crowding, signatures, slice_rows)))
     grouped = distinct.join(groups, "node", "left")
     return verified(in_cells(grouped, signatures, slice_rows, clique="root")).union(groups)
 
 
+def segment_masks(max_distance: int) -> list[int]:
+    """The bits of each segment, as a signed integer."""
+    return _signed([(1 << stop) - (1 << first) for first, stop in _segments(max_distance)])
+
+
 def signature_masks(max_distance: int) -> list[int]:
     """For each bit, the other bits of its segment, as a signed integer."""
-    segments = max_distance // 2 + 1
-    bounds = [BITS * index // segments for index in range(segments + 1)]
     masks = [
         (1 << stop) - (1 << first) - (1 << wildcard)
-        for first, stop in pairwise(bounds)
+        for first, stop in _segments(max_distance)
         for wildcard in range(first, stop)
     ]
+    return _signed(masks)
+
+
+def _segments(max_distance: int) -> Iterator[tuple[int, int]]:
+    count = max_distance // 2 + 1
+    return pairwise(BITS * index // count for index in range(count + 1))
+
+
+def _signed(masks: list[int]) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _in_buckets(nodes: DataFrame, masks: list[int]) -> DataFrame:
+    """A row for each node and mask, in the ``bucket`` of all that agree on the mask's bits."""
+    each_mask = F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks]))
+    bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
+    return nodes.withColumn("mask", each_mask).select(*nodes.columns, bucket.alias("bucket"))
+
+
 def _node(shingle_words: int) -> Column:
     of_text = partial(fingerprint, shingle_words=shingle_words)
     return map_texts(of_text, "text", "long").alias("node")

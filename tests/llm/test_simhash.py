@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 import xxhash
@@ -90,5 +91,15 @@ def test_a_dense_group_is_connected_and_its_strays_are_not(spark):
     assert 1 < len(set(found)) < 60
 
 
+def test_the_first_pass_leaves_out_fingerprints_far_from_any_crowd(spark):
+    chance, crowd = random.Random(0), range(300)
+    values = [*crowd, *(chance.getrandbits(63) for _ in range(2_000))]
+    with patch.object(simhash, "in_slices", wraps=simhash.in_slices) as first_pass:
+        links = simhash.links(frame(spark, zip(values), "node long"), 4, slice_rows=32).collect()
+    assert sorted(row.node for row in first_pass.call_args.args[0].collect()) == list(crowd)
+    assert {end for link in links for end in link} == set(crowd)
+    assert least_reachable(crowd, links) == [0] * len(crowd)
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
