@@ -17,7 +17,7 @@ from airloom.features.air import interaction_columns, pollutant_columns
 from airloom.features.calendar import calendar_columns
 from airloom.features.targets import target_columns
 from airloom.features.weather import Weather, diurnal_columns, measured_columns, thermal_columns
-from airloom.operators.frames import named, with_costly_columns
+from airloom.operators.frames import named
 from airloom.operators.ranking import latest
 from airloom.operators.slicing import TimeSpan
 from airloom.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, record
@@ -27,6 +27,10 @@ from airloom.sources.tables import clean_readings
 ORIGIN = "origin"
 SOURCE_ID = "source_id"
 TIME_ORDER = ("timestamp", ORIGIN, SOURCE_ID)
+# No two rows of a history agree in all of these.
+IDENTITY = (*TIME_ORDER, "city")
+IS_NEW = "is_new"
+IS_CHANGE = "is_change"
 # All that later rows need to know of a feature row or a reading.
 PAST_ROW = record(city=STRING, timestamp=TIMESTAMP, origin=INT, source_id=LONG, aqi=DOUBLE)
 
@@ -68,29 +72,45 @@ def as_past_rows(readings: DataFrame) -> DataFrame:
 
 
 def on_stored_history(arrivals: DataFrame, span: TimeSpan, past: DataFrame) -> DataFrame:
-    """The complete rows of ``arrivals``, and those feature rows of ``past`` that they change.
+    """The history features of ``arrivals``, and of the feature rows of ``past`` in their reach.
 
     ``past`` holds readings and stored feature rows. Only those around a city's arrivals reach the
     window. ``arrivals`` lie in ``span``, are read several times and should be cached.
+
+    Beside the twelve features, a result has only its ``IDENTITY``, ``IS_NEW`` for an arrival, and
+    ``IS_CHANGE`` unless it is stored with just these values. :func:`completed` adds the rest.
     """
-    meanwhile = past.where(F.col("timestamp").between(span.start, span.end))
-    busy = meanwhile.select("city", *TIME_ORDER).union(arrivals.select("city", *TIME_ORDER))
-    rows = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-        history.around(past, arrivals, TIME_ORDER), allowMissingColumns=True
-    )
     columns = history.history_columns()
-    timeline = with_costly_columns(
-        history.with_history(rows, history.city_order(busy, TIME_ORDER)),
-        computed=F.struct(*named(columns)),
-    )
+    new = arrivals.select(*PAST_ROW.names, F.lit(True).alias(IS_NEW))
+    stored = past.select(*PAST_ROW.names, F.lit(False).alias(IS_NEW), *columns)
+    meanwhile = past.where(F.col("timestamp").between(span.start, span.end))
+    busy = meanwhile.select(*IDENTITY).union(arrivals.select(*IDENTITY))
+    rows = new.unionByName(history.around(stored, arrivals, TIME_ORDER), allowMissingColumns=True)
     is_stored = F.col(history.AFFECTED) & (F.col(ORIGIN) != Origin.READING)
+    is_change = F.col(IS_NEW) | (F.struct(*columns) != F.col("stored"))
     return (
-        timeline.where(F.col("is_new") | is_stored & (F.col("computed") != F.struct(*columns)))
-        .withColumns({name: F.col("computed")[name] for name in columns})
-        .select(*_COMPLETE, ORIGIN)
+        history.with_history(rows, history.city_order(busy, TIME_ORDER))
+        .where(F.col(IS_NEW) | is_stored)
+        .select(*IDENTITY, IS_NEW, F.struct(*columns).alias("stored"), *named(columns))
+        .select(*IDENTITY, IS_NEW, is_change.alias(IS_CHANGE), *columns)
     )
 
 
+def completed(momentary: DataFrame, features: DataFrame) -> DataFrame:
+    """The whole rows of the arrivals for which :func:`on_stored_history` gave ``features``."""
+    rows = beside(momentary, features.where(IS_NEW), "features", "inner")
+    values = {name: F.col("features")[name] for name in history.history_columns()}
+    return rows.withColumns(values).select(*_COMPLETE, ORIGIN)
+
+
+def beside(rows: DataFrame, others: DataFrame, name: str, how: str) -> DataFrame:
+    """Join on ``IDENTITY``, and add the further columns of ``others`` as the struct ``name``."""
+    keys = {f"_other_{key}": F.col(key) for key in IDENTITY}
+    packed = others.select(*named(keys), F.struct(*others.drop(*IDENTITY).columns).alias(name))
+    same = [key.eqNullSafe(F.col(other)) for other, key in keys.items()]
+    return rows.join(packed, same, how).drop(*keys)
+
+
 @cache
 def _momentary_columns(from_files: bool) -> tuple[Column, ...]:
     """Built once, since that takes thousands of calls into the JVM and a stream repeats it."""

@@ -1,4 +1,4 @@
-"""A lookup join that spreads hot keys over many tasks, and a null-safe anti join."""
+"""A lookup join that spreads hot keys over many tasks, and null-safe semi and anti joins."""
 
 from __future__ import annotations
 
@@ -42,10 +42,19 @@ def lookup(
     return salted.drop(_SALTS).join(repeated.drop(_SALTS), [*keys, _SALT], "left").drop(_SALT)
 
 
+def with_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` that one of ``others`` equals in ``columns``, where null equals null."""
+    return _matched(rows, others, columns, "left_semi")
+
+
 def without_matches(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that none of ``others`` equals in ``columns``, where null equals null."""
+    return _matched(rows, others, columns, "left_anti")
+
+
+def _matched(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     values = F.struct(*columns)
-    return rows.join(others.select(values.alias("_other")), values == F.col("_other"), "left_anti")
+    return rows.join(others.select(values.alias("_other")), values == F.col("_other"), how)
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

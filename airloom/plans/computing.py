@@ -12,12 +12,25 @@ from pyspark.sql import functions as F
 
 from airloom import catalog
 from airloom.errors import MissingInputError
-from airloom.features.rows import ORIGIN, SOURCE_ID, Origin, momentary_features, on_stored_history
+from airloom.features.history import history_columns
+from airloom.features.rows import (
+    IDENTITY,
+    IS_CHANGE,
+    IS_NEW,
+    ORIGIN,
+    PAST_ROW,
+    SOURCE_ID,
+    Origin,
+    beside,
+    completed,
+    momentary_features,
+    on_stored_history,
+)
 from airloom.operators.ranking import latest
 from airloom.operators.slicing import TimeSpan
 from airloom.plans.lake import COMPUTED_IN, Lake
 from airloom.plans.past import past_rows
-from airloom.session import cached
+from airloom.session import cached, materialize
 from airloom.sources import snapshot_files
 from airloom.sources.run_log import COMPUTING
 from airloom.storage.loads import Load, unique_name
@@ -35,7 +48,8 @@ def compute(lake: Lake, momentary: DataFrame, readings: DataFrame, name: str | N
         if any(map(span.begins_by, lake.history.dates())):
             load = _merge(lake, momentary, span, readings, name)
         else:
-            rows = on_stored_history(momentary, span, past_rows(lake, readings, momentary, span))
+            past = past_rows(lake, readings, momentary, span)
+            rows = completed(momentary, on_stored_history(momentary, span, past))
             load = lake.history.append(rows.withColumn(COMPUTED_IN, F.lit(name)), name, span.dates)
         lake.daily_files.follow(lake.history)
         details["daily_files"] = lake.daily_files.path
@@ -86,17 +100,38 @@ def _compute_versions(
 def _merge(
     lake: Lake, momentary: DataFrame, span: TimeSpan, readings: DataFrame, name: str
 ) -> Load:
-    """Write rows to a history that already reaches into their time."""
-    history = lake.history
-    with cached(_unrivalled(momentary, history.read(span.dates), unless_greater=True)) as arrivals:
+    """Write rows to a history that already reaches into their time.
+
+    What changes is worked out on a few columns. Whole rows move only once, to be written.
+    """
+    history, offered = lake.history, momentary.select(*PAST_ROW.names)
+    with cached(_unrivalled(offered, history.read(span.dates), unless_greater=True)) as arrivals:
         past = _unrivalled(past_rows(lake, readings, arrivals, span), arrivals)
-        rows = on_stored_history(arrivals, span, past).withColumn(COMPUTED_IN, F.lit(name))
-        with cached(rows):
-            dates = history.dates_of(rows)
-            stored = history.read(dates)
-            if _join_rivals(stored, rows, "left_semi").isEmpty():
-                return history.append(rows, name, dates)
-            return history.replace(_unrivalled(stored, rows).unionByName(rows), name, dates)
+        computed = materialize(on_stored_history(arrivals, span, past), "history-features")
+    # Before the write, Spark would copy every feature's expression into this filter.
+    features = computed.where(IS_CHANGE)
+    dates = history.dates_of(features)
+    stored = history.read(dates)
+    new = completed(momentary, features).withColumn(COMPUTED_IN, F.lit(name))
+    displaced = _join_rivals(stored.select(*IDENTITY), features.where(IS_NEW), "left_semi")
+    edits = features.where(~F.col(IS_NEW)).unionByName(
+        displaced.withColumn("is_displaced", F.lit(True)), allowMissingColumns=True
+    )
+    if edits.isEmpty():
+        return history.append(new, name, dates)
+    return history.replace(_edited(stored, edits, name).unionByName(new), name, dates)
+
+
+def _edited(stored: DataFrame, edits: DataFrame, name: str) -> DataFrame:
+    """The ``stored`` rows that are not displaced, with the features that ``edits`` has for them."""
+    edit = F.col("edit")
+    values = {column: edit[column] for column in history_columns()} | {COMPUTED_IN: F.lit(name)}
+    mended = {
+        column: F.when(edit.isNull(), F.col(column)).otherwise(value)
+        for column, value in values.items()
+    }
+    rows = beside(stored, edits, "edit", "left").where(edit["is_displaced"].isNull())
+    return rows.withColumns(mended).drop("edit")
 
 
 def _unrivalled(rows: DataFrame, others: DataFrame, unless_greater: bool = False) -> DataFrame:

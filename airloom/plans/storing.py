@@ -13,9 +13,10 @@ from airloom import catalog
 from airloom.errors import MissingInputError
 from airloom.features.rows import SOURCE_ID, from_own_history
 from airloom.functions.clock import utc_date
+from airloom.operators.joins import with_matches, without_matches
 from airloom.operators.ranking import latest
 from airloom.plans.lake import COMPUTED_IN, Lake
-from airloom.session import cached, concurrently, materialize
+from airloom.session import concurrently, materialize
 from airloom.sources import feature_files
 from airloom.sources.run_log import STORING
 from airloom.sources.tables import current_readings
@@ -37,11 +38,8 @@ def store_computed(lake: Lake) -> None:
     for load in history.loads_missing_from(lake.store.table):
         dates = history.dates(load)
         # Of runs at one instant the last is stored, even if an earlier load has brought it.
-        winners = latest(history.read(dates), catalog.KEY, [SOURCE_ID])
-        with (
-            cached(winners.where(F.col(COMPUTED_IN) == load.name)) as rows,
-            _backed_up(lake, rows, load.name, dates),
-        ):
+        rows = _last_of_each_key(history.read(dates)).where(F.col(COMPUTED_IN) == load.name)
+        with _backed_up(lake, rows, load.name, dates):
             lake.store.upsert(rows, load.name, dates)
 
 
@@ -81,6 +79,14 @@ def usable_lines(lake: Lake, files: DataFrame) -> DataFrame:
     return feature_files.good_lines(lines)
 
 
+def _last_of_each_key(rows: DataFrame) -> DataFrame:
+    """Only the rows that share a key are ranked. The others are read without a shuffle."""
+    counts = rows.groupBy(*catalog.KEY).count()
+    shared = materialize(counts.where(F.col("count") > 1).drop("count"), "shared-keys")
+    last = latest(with_matches(rows, shared, catalog.KEY), catalog.KEY, [SOURCE_ID])
+    return without_matches(rows, shared, catalog.KEY).union(last)
+
+
 def _store(lake: Lake, rows: DataFrame, dates: Dates) -> DataFrame:
     """One join with the stored rows gives the dates' new content, the backup and the report."""
     table = lake.store.table

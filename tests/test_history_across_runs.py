@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import shutil
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from airloom import catalog, schemas
-from airloom.features import rows
+from airloom.features import history, rows
 from airloom.features.history import HISTORY_ROWS
 from airloom.plans import archive, computing, queries, restoring, storing, upkeep
 from airloom.plans.lake import LANDED_SNAPSHOT, Lake
@@ -90,6 +91,19 @@ def test_late_and_revised_snapshots_mend_later_rows_and_the_tails(spark, lake, n
     assert lake.history_tails.read().count() == HISTORY_ROWS + 2
 
 
+def test_mending_neither_windows_nor_ranks_whole_rows(spark, lake, no_readings):
+    deliver(lake, snapshots(spark, [2, 4]), no_readings)
+    with (
+        patch.object(history, "with_history", wraps=history.with_history) as window,
+        patch.object(storing, "latest", wraps=storing.latest) as ranking,
+    ):
+        deliver(lake, snapshots(spark, [1, 5]), no_readings)
+    windowed = set(window.call_args.args[0].columns).intersection(catalog.FEATURE_SCHEMA.names)
+    assert windowed == {*catalog.KEY, "aqi", *history.history_columns()}
+    assert ranking.call_args.args[0].isEmpty()
+    assert_lake_equals_backfill(lake, snapshots(spark, [1, 2, 4, 5]))
+
+
 def test_a_second_run_appends_and_does_not_depend_on_old_readings(spark, lake, no_readings):
     old = frame(spark, [reading(i, i - 900, i) for i in range(60)], schemas.READINGS)
     computing.compute_snapshots(lake, snapshots(spark, [1]), old)
